@@ -12,13 +12,20 @@ from macroloom.plans import (
     etl,
     extracts,
     loading,
+    models,
+    patterns,
     recovery,
     retrieval,
     series,
+    sketches,
     wages,
 )
+from macroloom.streaming import feeds, revisions
 
-_MODULES = (extracts, etl, recovery, loading, audits, dashboard, retrieval, currency, series, wages)
+_MODULES = (
+    *(extracts, etl, recovery, loading, audits, dashboard, retrieval),
+    *(currency, series, wages, sketches, patterns, models, feeds, revisions),
+)
 
 
 def _is_job(name: str, member: object) -> bool:

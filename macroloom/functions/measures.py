@@ -19,6 +19,11 @@ def positive(number: Column | str) -> Column:
     return F.when(column > 0, column)
 
 
+def clipped(number: Column, low: float, high: float) -> Column:
+    """The nearest value to a non-null number between ``low`` and ``high``."""
+    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+
+
 def percent_of(amount: Column | str, base: Column | str) -> Column:
     """The amount on a scale where ``base`` is 100, unrounded."""
     return F.try_divide(amount, base) * 100

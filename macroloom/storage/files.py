@@ -17,12 +17,16 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a folder, and not a file or nothing, at this path."""
+        return self._files.isDirectory(self._at(""))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
     def names(self) -> list[str]:
         """The visible entries in order; none if the folder does not exist."""
-        if not self.has(""):
+        if not self.exists():
             return []
         entries = (entry.getPath().getName() for entry in self._files.listStatus(self._at("")))
         return sorted(name for name in entries if not name.startswith((".", "_")))

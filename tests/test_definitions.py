@@ -10,10 +10,12 @@ from macroloom.plans import (
     etl_sql,
     extracts_sql,
     loading_sql,
+    patterns_sql,
     retrieval_sql,
     series_sql,
     wages_sql,
 )
+from macroloom.streaming import feeds_sql, revisions_sql
 from tests.support import assert_matches_sql
 
 MODULES = (
@@ -23,9 +25,12 @@ MODULES = (
     etl_sql,
     extracts_sql,
     loading_sql,
+    patterns_sql,
     retrieval_sql,
     series_sql,
     wages_sql,
+    feeds_sql,
+    revisions_sql,
 )
 DEFINITIONS = {
     name: getattr(module, name.upper())
