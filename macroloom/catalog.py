@@ -1,7 +1,8 @@
 """The jobs by name, for the command line."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,21 +23,19 @@ from macroloom.plans import (
 )
 from macroloom.streaming import feeds, revisions
 
+_JOB_ARGUMENTS = ["spark", "data_dir"]
 _MODULES = (
     *(extracts, etl, recovery, loading, audits, dashboard, retrieval),
     *(currency, series, wages, sketches, patterns, models, feeds, revisions),
 )
 
 
-def _is_job(name: str, member: object) -> bool:
-    if name.startswith("_") or not inspect.isfunction(member):
-        return False
-    return inspect.getfullargspec(member).args == ["spark", "data_dir"]
+def _jobs_of(module: ModuleType) -> Iterator[Callable[..., DataFrame]]:
+    """The module's own public functions that take a session and a data folder."""
+    for name, member in vars(module).items():
+        is_own = inspect.isfunction(member) and member.__module__ == module.__name__
+        if is_own and name[0] != "_" and inspect.getfullargspec(member).args == _JOB_ARGUMENTS:
+            yield member
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if _is_job(name, member)
-}
+JOBS = {job.__name__: job for module in _MODULES for job in _jobs_of(module)}
