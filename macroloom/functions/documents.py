@@ -21,7 +21,8 @@ def json_document(body: Column, schema: str) -> Column:
     """A whole body by a declared schema; null unless it is exactly one valid JSON value."""
     # Spark stops reading after the first value. Nesting the body makes trailing text an error.
     nested = json_part(F.concat(F.lit("["), body, F.lit(",null]")), f"array<{schema}>")
-    return F.when(F.size(nested) == 2, F.get(nested, 0))
+    # The index is out of range unless there are two values. A CASE would parse the body twice.
+    return F.get(nested, 2 - F.size(nested))
 
 
 def csv_records(body: Column) -> Column:

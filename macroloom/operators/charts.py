@@ -1,22 +1,28 @@
-"""The dashboard's two charts, for any number of requests at once.
+"""The dashboard's charts, for any number of requests at once.
 
 The store is packed into one row per series or country before it meets the requests, and a chart
 is then worked out inside its own row. The joins thus emit one row per request and code, a popular
-country can be split over tasks, and the plotted points, which far outnumber both inputs, are
+country is dealt over many tasks, and the plotted points, which far outnumber both inputs, are
 produced last and never shuffled one by one.
 
 ``stored`` is any table with the store's key, ``country_name``, ``value`` and ``value_usd``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.labels import country_label
 from macroloom.functions.measures import index_value
 from macroloom.model import SERIES
-from macroloom.operators.requests import COUNTRY, compared_countries, of_kind, points_in_range
+from macroloom.operators.requests import (
+    charted_countries,
+    compared_countries,
+    points_in_range,
+    with_series,
+)
 from macroloom.operators.series import pack_series
-from macroloom.operators.skew import lookup
 
 _AMOUNTS = ("value", "value_usd")
 _PLOTTED = ("year", "measure", "base_year", "index_value")
@@ -24,10 +30,13 @@ _PLOTTED = ("year", "measure", "base_year", "index_value")
 
 def country_charts(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """All indicators of one country, indexed to the latest of their first visible years."""
-    asked = of_kind(requests, COUNTRY).withColumn("country_code", F.get("codes", 0))
-    charts = lookup(asked, _country_lines(stored), ["country_code"], "inner")
-    visible = charts.withColumn("lines", _thinned(points_in_range))
-    plotted = _plot(_in_measure(visible).withColumn("base_year", _latest_start()), "indicator_type")
+    charts = _requested_lines(requests, stored).withColumn("base_year", _latest_start())
+    return _plot(charts, "indicator_type").select("request_id", *SERIES, *_PLOTTED)
+
+
+def own_base_charts(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """All indicators of one country, each indexed to its own first visible year."""
+    plotted = _plot(_requested_lines(requests, stored), "indicator_type", _start(F.col("line")))
     return plotted.select("request_id", *SERIES, *_PLOTTED)
 
 
@@ -49,7 +58,7 @@ def comparison_charts(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """
     series = pack_series(stored, (*_AMOUNTS, "country_name"))
     visible = (
-        lookup(compared_countries(requests), series, SERIES, "inner")
+        with_series(compared_countries(requests), series, SERIES)
         .select("request_id", "usd", _line(F.col("country_code"), points_in_range("points")))
         .groupBy("request_id", "usd")
         .agg(_drawable(F.collect_list("line")).alias("lines"))
@@ -67,7 +76,7 @@ def _drawable(lines: Column) -> Column:
     return F.filter(lines, lambda line: F.size(line["points"]) > 0)
 
 
-def _thinned(choose_points) -> Column:
+def _thinned(choose_points: Callable[[Column], Column]) -> Column:
     """The chart's lines with only the chosen points, less the lines that keep none."""
     return _drawable(
         F.transform("lines", lambda line: _line(line["name"], choose_points(line["points"])))
@@ -80,6 +89,11 @@ def _country_lines(stored: DataFrame) -> DataFrame:
     return series.groupBy("country_code").agg(lines.alias("lines"))
 
 
+def _requested_lines(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    charts = with_series(charted_countries(requests), _country_lines(stored), ["country_code"])
+    return _in_measure(charts.withColumn("lines", _thinned(points_in_range)))
+
+
 def _in_measure(charts: DataFrame) -> DataFrame:
     """Switch to dollars where ``usd`` asks for it and any point has them, dropping the rest."""
     priced = _thinned(lambda points: F.filter(points, lambda point: point["value_usd"].isNotNull()))
@@ -92,8 +106,12 @@ def _in_measure(charts: DataFrame) -> DataFrame:
     )
 
 
+def _start(line: Column) -> Column:
+    return F.get(line["points"], 0)["year"]
+
+
 def _latest_start() -> Column:
-    return F.array_max(F.transform("lines", lambda line: F.get(line["points"], 0)["year"]))
+    return F.array_max(F.transform("lines", _start))
 
 
 def _first_common_year() -> Column:
@@ -103,14 +121,16 @@ def _first_common_year() -> Column:
     return F.array_min(F.aggregate("lines", F.get("lines", 0)["points"]["year"], shared))
 
 
-def _plot(charts: DataFrame, line_column: str) -> DataFrame:
-    """One row per point, with its index against its own line's point in ``base_year``."""
+def _plot(charts: DataFrame, line_column: str, line_base: Column | None = None) -> DataFrame:
+    """One row per point, indexed to its line's point in the chart's or the line's base year."""
 
     def amount(point: Column) -> Column:
         return F.when(F.col("measure") == "usd", point["value_usd"]).otherwise(point["value"])
 
     # The outer explode keeps Spark from working out the lines again just to test for emptiness.
     lines = charts.withColumn("line", F.explode_outer("lines"))
+    if line_base is not None:
+        lines = lines.withColumn("base_year", line_base)
     base_point = F.get("line.points", F.array_position("line.points.year", F.col("base_year")) - 1)
     based = lines.withColumns({line_column: F.col("line.name"), "base_point": base_point})
     points = based.withColumn("point", F.explode("line.points"))

@@ -7,7 +7,7 @@ alone, and since no pass raises the sum of squares they are never worse than tha
 
 import json
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.operators.ranking import number_rows
@@ -31,20 +31,16 @@ def k_means(
     ordered = number_rows(points.withColumn("_level", level), ["_level", identity])
     count = ordered.count()
     mean = F.array(*(F.avg(F.get(vector, place)) for place in range(size))).alias("mean")
-
-    def summary(cluster: Column, *measures: Column) -> list[Row]:
-        return ordered.groupBy(cluster.alias("cluster")).agg(mean, *measures).collect()
+    moved = F.count_if(F.col("nearest.cluster") != F.col("label")).alias("moved")
+    farthest = F.max(F.struct("nearest.distance", vector)).alias("farthest")
 
     labels = F.floor((F.col("place") - 1) * min(k, count) / max(count, 1)).cast("int")
-    centres = {row.cluster: row.mean for row in summary(labels)}
+    centres = dict(ordered.groupBy(labels).agg(mean).collect())
     seeds: Centres = {}
     for _ in range(MAX_PASSES):
         nearest = F.array_min(_distances(vector, centres | seeds))
-        clusters = summary(
-            nearest["cluster"],
-            F.count_if(nearest["cluster"] != labels).alias("moved"),
-            F.max(F.struct(nearest["distance"], vector)).alias("farthest"),
-        )
+        assigned = ordered.select(vector, nearest.alias("nearest"), labels.alias("label"))
+        clusters = assigned.groupBy("nearest.cluster").agg(mean, moved, farthest).collect()
         outliers = sorted(row.farthest for row in clusters if row.farthest[0] > _SAME_POINT)
         is_full = len(centres) == k or not (seeds or outliers)
         if is_full and sum(row.moved for row in clusters) <= unsettled * count:

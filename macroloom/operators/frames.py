@@ -1,6 +1,7 @@
 """Small general-purpose steps."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,15 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame that is read several times, for the length of a ``with`` block."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)

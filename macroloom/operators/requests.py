@@ -1,9 +1,12 @@
 """What the fields of a user's request mean."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.model import MAX_COMPARED
+from macroloom.operators.skew import salted_lookup
 from macroloom.reporting import counted
 
 COUNTRY = "country"
@@ -35,6 +38,11 @@ def is_overlong() -> Column:
     return too_many.eqNullSafe(True)
 
 
+def charted_countries(requests: DataFrame) -> DataFrame:
+    """One row per request for a country chart, with the first of its codes as ``country_code``."""
+    return of_kind(requests, COUNTRY).withColumn("country_code", F.get("codes", 0)).drop("codes")
+
+
 def compared_countries(requests: DataFrame) -> DataFrame:
     """One row per comparison and ``country_code``. Overlong comparisons are refused and counted."""
     comparisons = counted(of_kind(requests, COMPARE), "comparisons", refused=is_overlong())
@@ -42,6 +50,11 @@ def compared_countries(requests: DataFrame) -> DataFrame:
     return accepted.withColumn("country_code", F.explode(distinct_codes())).drop("codes")
 
 
+def with_series(asked: DataFrame, packed: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Give each request its row of packed series, or nulls. Popular countries are spread out."""
+    return salted_lookup(asked, packed, on, identity="request_id")
+
+
 def fetched_countries(requests: DataFrame) -> DataFrame:
     """One row per data request and ``country_code``, in whichever case it was asked for."""
     codes = F.array_distinct(F.transform(F.array_compact("codes"), lambda code: F.upper(code)))

@@ -15,12 +15,15 @@ def containing(rows: DataFrame, text: str, needles: DataFrame) -> DataFrame:
     (needle,) = needles.columns
     widths = needles.agg(F.collect_set(F.length(needle))).scalar()
     width = F.col("_width")
-    starts = F.sequence(F.lit(1), F.length(text) - width + 1)
-    pieces = F.array_distinct(F.transform(starts, lambda start: F.substr(text, start, width)))
-    cut = (
-        rows.withColumn("_widths", widths)
+    # A fixed number of tasks, since the size of the texts says little about that of their pieces.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = (
+        rows.repartition(tasks, *rows.columns)
+        .withColumn("_widths", widths)
         .withColumn("_width", F.explode_outer("_widths"))
         .where(width.between(1, F.length(text)))
-        .select(*rows.columns, F.explode(pieces).alias(needle))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - width + 1)))
+        .withColumn(needle, F.substr(text, "_start", width))
     )
-    return lookup(cut, needles, [needle], "left_semi")
+    first_occurrences = pieces.where(F.position(needle, text) == F.col("_start"))
+    return lookup(first_occurrences.select(*rows.columns, needle), needles, [needle], "left_semi")

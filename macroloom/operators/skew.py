@@ -10,7 +10,9 @@ from macroloom.storage.workspace import pinned
 # The most rows of one group that a single window task is given.
 MAX_GROUP_ROWS = 100_000
 MAX_BROADCAST_ROWS = 500_000
-SALTS = 32
+MAX_SALTED_KEYS = 10_000
+SALT_SHARE = 500
+STREAM_SALTS = 32
 
 SLICE = "_slice"
 SEQUENCE = "_sequence"
@@ -28,6 +30,35 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     return joined.drop(*key_hash)
 
 
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], identity: str, share: int = SALT_SHARE
+) -> DataFrame:
+    """Left join narrow facts to a table whose rows are far larger, such as whole series.
+
+    Adaptive execution judges skew by the bytes that go into a join, and would miss a key whose
+    facts are small but whose result is huge. So the facts are counted per key, and those of a
+    frequent key are dealt out by ``identity``, about ``share`` of them to each copy of its row.
+    """
+    on = list(on)
+    # The limit bounds the broadcast. A key beyond it is joined all the same, just without salt.
+    frequent = F.broadcast(
+        facts.dropna(subset=on)
+        .groupBy(on)
+        .agg(F.ceil(F.count("*") / share).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), *on)
+        .limit(MAX_SALTED_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    has_key = F.array_size(F.array_compact(F.array(*on))) == len(on)
+    # Facts without a key match nothing, and must not gather in one task either.
+    salt = F.when(has_key, F.pmod(F.xxhash64(identity), salts)).otherwise(F.xxhash64(identity))
+    dealt = facts.join(frequent, on, "left").select(*facts.columns, salt.alias("_salt"))
+    copies = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    repeated = table.join(frequent, on, "left").select(*table.columns, copies)
+    return dealt.join(repeated, [*on, "_salt"], "left").drop("_salt")
+
+
 def stream_lookup(
     stream: DataFrame,
     table: DataFrame,
@@ -42,8 +73,8 @@ def stream_lookup(
     table = pinned(table)
     if table.count() <= max_broadcast_rows:
         return stream.join(F.broadcast(table), list(on), "left")
-    dealt = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(SALTS)))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(STREAM_SALTS)))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
     return dealt.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 

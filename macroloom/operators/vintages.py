@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from macroloom.model import KEY, SERIES
 from macroloom.operators.frames import latest_per_key
-from macroloom.operators.requests import in_range
-from macroloom.operators.skew import MAX_GROUP_ROWS, lookup
+from macroloom.operators.requests import in_range, with_series
+from macroloom.operators.skew import MAX_GROUP_ROWS
 from macroloom.operators.timeline import Timeline, along
 
 PRECEDENCE = ("ingested_at", "revision_id")
@@ -73,7 +73,7 @@ def figures_as_of(
     versions = _versions(stored, revisions)
     keys = stored.select(*KEY).unionByName(revisions.select(*KEY))
     years = keys.groupBy(*SERIES).agg(F.collect_set("year").alias("years"))
-    questions = lookup(asked, years, SERIES, "inner").select(
+    questions = with_series(asked, years, SERIES).select(
         "request_id",
         *SERIES,
         F.explode(F.filter("years", in_range)).alias("year"),

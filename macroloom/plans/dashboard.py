@@ -1,14 +1,9 @@
 """Jobs that answer the dashboard's questions, for all logged requests at once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from macroloom.functions.labels import country_label, display_name
-from macroloom.model import SERIES
-from macroloom.operators import charts, requests
-from macroloom.operators.currency import with_dollars, with_rates
-from macroloom.operators.ranking import number_rows
-from macroloom.operators.skew import lookup
+from pyspark.sql import DataFrame, SparkSession
+
+from macroloom.operators import charts, selections
+from macroloom.operators.currency import with_dollars
 from macroloom.operators.summary import overview
 from macroloom.sources.tables import read_table, table_bytes
 from macroloom.storage.table import Layout, Table
@@ -29,6 +24,15 @@ def country_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.country_charts(asked, _valued(spark, data_dir))
 
 
+def country_view_own_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw each requested country chart with every indicator starting at 100 in the visible range.
+
+    Unlike a common base year, this never blanks an indicator that has a gap in that year.
+    """
+    asked = read_table(spark, data_dir, "view_requests")
+    return charts.own_base_charts(asked, _valued(spark, data_dir))
+
+
 def compare_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw each requested comparison: one indicator for up to eight countries on one index."""
     asked = read_table(spark, data_dir, "view_requests")
@@ -47,82 +51,27 @@ def country_views_precomputed(
 
 def view_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each chart request its status, the bounds of its year slider and its dollar switch."""
-    rated = with_rates(
-        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "fx_rates")
-    )
-    series = rated.groupBy(*SERIES).agg(
-        F.collect_list("year").alias("years"),
-        F.collect_list(F.when(F.col("exchange_rate") != 0, F.col("year"))).alias("priced_years"),
-    )
-    is_country = F.col("kind") == requests.COUNTRY
-    codes = F.when(is_country, F.slice("codes", 1, 1)).otherwise(requests.distinct_codes())
-    asked = (
-        requests.of_kind(
-            read_table(spark, data_dir, "view_requests"), requests.COUNTRY, requests.COMPARE
-        )
-        .withColumnRenamed("indicator_type", "compared")
-        .withColumn("too_many", requests.is_overlong())
-        .withColumn("country_code", F.explode_outer(F.when(~F.col("too_many"), codes)))
-    )
-    selected = is_country | (F.col("indicator_type") == F.col("compared"))
-    years = F.when(selected, F.col("years"))
-    controls = (
-        lookup(asked, series, ["country_code"])
-        .groupBy("request_id", "too_many")
-        .agg(
-            F.min(F.array_min(years)).alias("min_year"),
-            F.max(F.array_max(years)).alias("max_year"),
-            F.sum(F.array_size(F.filter(years, requests.in_range))).alias("visible_rows"),
-            F.count_if(selected & F.exists("priced_years", requests.in_range)).alias("priced"),
-        )
-    )
-    status = F.when(F.col("too_many"), "too_many").when(F.isnull("min_year"), "no_data")
-    return controls.select(
-        "request_id",
-        status.otherwise("ok").alias("status"),
-        "min_year",
-        "max_year",
-        F.zeroifnull("visible_rows").alias("visible_rows"),
-        (F.col("priced") > 0).alias("has_usd"),
-    )
+    asked = read_table(spark, data_dir, "view_requests")
+    return selections.chart_controls(asked, _valued(spark, data_dir))
 
 
 def missing_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each comparison which of its countries have no data for the chosen indicator."""
-    asked = requests.compared_countries(read_table(spark, data_dir, "view_requests"))
-    has_data = F.array_contains("indicators", F.col("indicator_type")).eqNullSafe(True)
-    place = F.row_number().over(Window.partitionBy("request_id").orderBy("country_code"))
-    return (
-        lookup(asked, _countries(spark, data_dir), ["country_code"])
-        .where(~has_data)
-        .withColumns({"country_label": country_label(), "place": place})
-        .select("request_id", "country_code", "country_label", "place")
-    )
+    asked = read_table(spark, data_dir, "view_requests")
+    return selections.missing_countries(asked, read_table(spark, data_dir, "observations"))
 
 
 def country_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sorted country picker, with one name per code and the indicators on offer."""
-    options = _countries(spark, data_dir).select(
-        "country_code",
-        "country_name",
-        country_label().alias("country_label"),
-        F.array_join(F.sort_array("indicators"), ",").alias("indicators"),
-    )
-    return number_rows(options, ["country_code"])
+    return selections.country_picker(read_table(spark, data_dir, "observations"))
+
+
+def indicator_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the sorted indicator picker, with labels and the number of countries to compare."""
+    return selections.indicator_picker(read_table(spark, data_dir, "observations"))
 
 
 def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_dollars(
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "fx_rates")
     )
-
-
-def _countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (
-        read_table(spark, data_dir, "observations")
-        .groupBy("country_code")
-        .agg(
-            display_name().alias("country_name"),
-            F.collect_set("indicator_type").alias("indicators"),
-        )
-    )

@@ -51,6 +51,15 @@ FROM measured m JOIN bases USING (request_id)
 LEFT JOIN measured b
   ON b.request_id = m.request_id AND b.indicator_type = m.indicator_type AND b.year = base_year"""
 
+COUNTRY_VIEW_OWN_BASE = f"""
+WITH visible AS (FROM ({_COUNTRY_ROWS}) WHERE {IN_RANGE}), measured AS ({_MEASURED})
+SELECT request_id, country_code, indicator_type, year, measure, base_year,
+       {index("amount", "base")} AS index_value
+FROM measured JOIN (
+    SELECT request_id, indicator_type, min(year) AS base_year, arg_min(amount, year) AS base
+    FROM measured GROUP BY ALL
+) USING (request_id, indicator_type)"""
+
 COMPARE_VIEW = f"""
 WITH visible AS (FROM ({_COMPARED_ROWS}) WHERE {IN_RANGE}
 ), measured AS ({_MEASURED}
@@ -107,6 +116,10 @@ FROM (
            string_agg(DISTINCT indicator_type, ',' ORDER BY indicator_type) AS indicators
     FROM observations GROUP BY country_code)"""
 
+INDICATOR_OPTIONS = f"""
+SELECT indicator_type, label, countries FROM ({DASHBOARD_OVERVIEW}) WHERE scope = 'indicator'
+ORDER BY indicator_type"""
+
 MISSING_SELECTION = f"""
 SELECT request_id, country_code, coalesce(country_label, country_code || ' — ') AS country_label,
        (row_number() OVER (PARTITION BY request_id ORDER BY country_code))::INT AS place

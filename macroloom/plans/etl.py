@@ -6,7 +6,7 @@ size. Publishing and reporting both start from there, and so does any task that
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.labels import translated
@@ -26,7 +26,6 @@ from macroloom.operators.codes import fill_names
 from macroloom.operators.currency import restate_rates, restate_wages, with_dollars, with_rates
 from macroloom.operators.frames import stacked
 from macroloom.operators.series import is_sparse, rebase_to_year, without_sparse_wages
-from macroloom.operators.summary import overview
 from macroloom.operators.validation import has_country_code
 from macroloom.plans import extracts
 from macroloom.reporting import Tally, counted, report
@@ -112,8 +111,7 @@ def run(
     valued = with_dollars(indexed, restate_rates(rates, history))
     store.overwrite(valued.withColumn("ingested_at", F.lit(run_time)).select(*_PUBLISHED))
 
-    metrics = [_feed_sizes(figures), _stage_sizes(unified, rates), _store_summary(store.read())]
-    run_report = pinned(stacked(metrics))
+    run_report = pinned(_run_report(figures, rates, store.read()))
     report("run", dict(run_report.collect()))
     return run_report
 
@@ -160,42 +158,40 @@ def _unified(figures: DataFrame) -> DataFrame:
     return figures.where(has_country_code()).withColumn("source", source)
 
 
-def _as_metrics(totals: DataFrame) -> DataFrame:
-    return totals.unpivot([], None, "metric", "amount")
-
-
-def _feed_sizes(figures: DataFrame) -> DataFrame:
-    feed = F.col("indicator_type")
-    sizes = [F.count_if(feed == name).alias(metric) for name, metric in _FEED_METRICS.items()]
-    return _as_metrics(figures.agg(*sizes))
-
-
-def _stage_sizes(unified: DataFrame, rates: DataFrame) -> DataFrame:
-    series = (
-        with_rates(unified, rates)
+def _run_report(figures: DataFrame, rates: DataFrame, stored: DataFrame) -> DataFrame:
+    """One ``amount`` per ``metric``, from a summary of each decoded and each published series."""
+    decoded = (
+        with_rates(figures, rates)
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("points"), F.count_if(F.col("exchange_rate") != 0).alias("priced"))
+        .agg(F.count("*").alias("decoded"), F.count_if(F.col("exchange_rate") != 0).alias("priced"))
     )
-    sparse = is_sparse(F.col("points"))
-    return _as_metrics(
-        series.agg(
-            F.zeroifnull(F.sum("points")).alias("unified_rows"),
-            F.zeroifnull(F.sum("priced")).alias("usd_rows"),
-            F.count_if(sparse).alias("sparse_countries"),
-            F.zeroifnull(F.sum(F.when(sparse, F.col("points")))).alias("sparse_rows"),
-        )
+    published = stored.groupBy(*SERIES).agg(
+        F.count("*").alias("published"), F.min("year").alias("first"), F.max("year").alias("last")
     )
 
-
-def _store_summary(stored: DataFrame) -> DataFrame:
-    summary = overview(stored)
-    is_total = F.col("scope") == "total"
-    extent = {"published_rows": "records"} | {
-        name: name for name in ("countries", "first_year", "last_year")
+    def total(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)))
+
+    indicator = F.col("indicator_type")
+    is_unified = has_country_code() & (indicator != FX_FEED)
+    sparse = is_unified & is_sparse(F.col("decoded"))
+    is_published = F.isnotnull("published")
+    metrics = {metric: total("decoded", indicator == feed) for feed, metric in _FEED_METRICS.items()}
+    metrics |= {
+        "unified_rows": total("decoded", is_unified),
+        "usd_rows": total("priced", is_unified),
+        "sparse_countries": F.count_if(sparse),
+        "sparse_rows": total("decoded", sparse),
+        "published_rows": F.sum("published"),
+        "countries": F.count_distinct(F.when(is_published, F.col("country_code"))),
+        "indicators": F.count_distinct(F.when(is_published, indicator)),
+        "first_year": F.min("first"),
+        "last_year": F.max("last"),
     }
-    totals = summary.agg(
-        *(F.max(F.when(is_total, F.col(column))).alias(name) for name, column in extent.items()),
-        F.count_if(~is_total).alias("indicators"),
+    totals = decoded.unionByName(published, allowMissingColumns=True).agg(
+        *(F.zeroifnull(amount).alias(metric) for metric, amount in metrics.items())
+    )
+    by_indicator = stored.groupBy(F.concat(F.lit("rows:"), indicator).alias("metric")).agg(
+        F.count("*").alias("amount")
     )
-    metric = F.concat(F.lit("rows:"), "indicator_type").alias("metric")
-    return _as_metrics(totals).unionByName(stored.groupBy(metric).agg(F.count("*").alias("amount")))
+    return totals.unpivot([], None, "metric", "amount").unionByName(by_indicator)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.text import unquoted
-from macroloom.model import SERIES
+from macroloom.model import RUN_YEAR
 from macroloom.operators import requests
 from macroloom.operators.search import containing
-from macroloom.operators.series import pack_series
+from macroloom.operators.selections import fetched_series
 from macroloom.operators.skew import lookup
 from macroloom.operators.validation import is_valid
 from macroloom.operators.vintages import figures_as_of
+from macroloom.plans.etl import unified_feeds
 from macroloom.sources import food
 from macroloom.sources.tables import read_table
 from macroloom.storage.workspace import pinned
@@ -18,13 +19,18 @@ from macroloom.storage.workspace import pinned
 
 def multi_country_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each data request with one series per code, an empty one where there is no data."""
-    asked = requests.fetched_countries(read_table(spark, data_dir, "view_requests"))
-    series = pack_series(read_table(spark, data_dir, "observations"))
-    return (
-        lookup(asked, series, SERIES)
-        .withColumn("points", F.coalesce(requests.points_in_range("points"), F.array()))
-        .select("request_id", "country_code", F.size("points").alias("point_count"), "points")
-    )
+    asked = read_table(spark, data_dir, "view_requests")
+    return fetched_series(asked, read_table(spark, data_dir, "observations"))
+
+
+def feed_fetch(spark: SparkSession, data_dir: str, *, run_year: int = RUN_YEAR) -> DataFrame:
+    """Answer each data request straight from the landed feeds, without waiting for a publish.
+
+    Gives one row per request, code and year. A code without data has one row, with nulls.
+    """
+    asked = read_table(spark, data_dir, "view_requests")
+    series = fetched_series(asked, unified_feeds(spark, data_dir, run_year=run_year))
+    return series.select("request_id", "country_code", F.inline_outer("points"))
 
 
 def fetch_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs that answer data requests return, in DuckDB SQL."""
 
+from macroloom.plans.etl_sql import UNIFIED_FEEDS
 from macroloom.plans.terms_sql import FOOD_ROWS, IN_RANGE, NEWEST_FIRST, VERSIONS, unquoted
 
 _FETCHED = """
@@ -16,6 +17,11 @@ FROM ({_FETCHED}) f LEFT JOIN observations o
   ON o.country_code = f.country_code AND o.indicator_type = f.indicator_type AND {IN_RANGE}
 GROUP BY request_id, f.country_code"""
 
+FEED_FETCH = f"""
+SELECT request_id, f.country_code, year, value
+FROM ({_FETCHED}) f LEFT JOIN ({UNIFIED_FEEDS}) u
+  ON u.country_code = f.country_code AND u.indicator_type = f.indicator_type AND {IN_RANGE}"""
+
 FETCH_AS_OF = f"""
 SELECT request_id, country_code, year, value, ingested_at
 FROM ({_FETCHED}) JOIN ({VERSIONS}) USING (country_code, indicator_type)

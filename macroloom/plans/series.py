@@ -21,6 +21,23 @@ def drop_sparse_wages(
     return rows.where(~is_wage()).unionByName(wages)
 
 
+def sparse_wage_series(
+    spark: SparkSession, data_dir: str, *, min_points: int = MIN_WAGE_POINTS
+) -> DataFrame:
+    """List the countries whose wage series is too short to chart, and so is left out of a run."""
+    return (
+        read_table(spark, data_dir, "observations")
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("points"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+        )
+        .where(series.is_sparse(F.col("points"), min_points))
+        .drop("indicator_type")
+    )
+
+
 def rebase_fixed_year(
     spark: SparkSession, data_dir: str, *, base_year: int = BASE_YEAR
 ) -> DataFrame:

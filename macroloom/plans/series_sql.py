@@ -8,6 +8,10 @@ WHERE indicator_type <> 'monthly_wage' OR country_code IN (
     SELECT country_code FROM observations WHERE indicator_type = 'monthly_wage'
     GROUP BY country_code HAVING count(*) >= 3)"""
 
+SPARSE_WAGE_SERIES = """
+SELECT country_code, count(*) AS points, min(year) AS first_year, max(year) AS last_year
+FROM observations WHERE indicator_type = 'monthly_wage' GROUP BY country_code HAVING count(*) < 3"""
+
 REBASE_FIXED_YEAR = f"""
 SELECT country_code, indicator_type, year, value, value_rebased FROM ({rebased("observations")})"""
 

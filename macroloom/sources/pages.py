@@ -16,7 +16,7 @@ CPI_FEED = "cpi"
 FX_FEED = "fx"
 FIRST_YEARS = {CPI_FEED: 1980, FX_FEED: 1960}
 
-FIGURE_KEY = ("feed", "country_code", "year")
+FIGURE_KEY = ("country_code", "year", "feed")
 # Of two records for one figure, the one that is later in this order counts.
 PRECEDENCE = ("fetched_at", "response_id", "position")
 
@@ -27,19 +27,30 @@ _RECORD = (
 )
 
 
-def _opened(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by the text of its ``paging`` and, if it has a list, of its ``records``."""
-    parts = responses.withColumn("body", json_document(F.col("body"), "array<string>"))
-    second = F.get("body", 1)
-    return parts.withColumns(
-        {"paging": F.get("body", 0), "records": F.when(second.startswith("["), second)}
-    ).drop("body")
+def _opened(responses: DataFrame, record: str) -> DataFrame:
+    """Replace ``body`` by its ``paging`` and its ``records``, which are null without a list.
 
-
-def _records(text: Column) -> Column:
-    # One element that is no object fails the whole list; only then is each parsed by itself.
-    one_by_one = F.transform(json_part(text, "array<string>"), lambda one: json_part(one, _RECORD))
-    return F.coalesce(json_part(text, f"array<{_RECORD}>"), one_by_one)
+    No schema fits an array of an object and a list. The usual page is therefore cut after its flat
+    paging object and both halves are given names, so that one pass reads it. A page of any other
+    shape takes a slower, general route.
+    """
+    head = F.substring_index("body", "}", 1)
+    tail = F.substr("body", F.length(head) + 2)
+    named = F.concat(F.lit('{"head":'), head, F.lit('}],"tail":[null'), tail, F.lit("}"))
+    halves = json_document(named, f"struct<head: array<{_PAGING}>, tail: array<array<{record}>>>")
+    is_usual = (F.size("halves.head") == 1) & F.get("halves.tail", 1).isNotNull()
+
+    general = json_document(F.col("body"), "variant")
+    paging = json_part(F.to_json(F.try_variant_get(general, "$[0]", "variant")), _PAGING)
+    records = F.transform(
+        F.try_variant_get(general, "$[1]", "array<variant>"),
+        lambda element: json_part(F.to_json(element), record),
+    )
+    parts = {
+        "paging": F.when(is_usual, F.get("halves.head", 0)).otherwise(paging),
+        "records": F.when(is_usual, F.get("halves.tail", 1)).otherwise(records),
+    }
+    return responses.withColumn("halves", halves).withColumns(parts).drop("body", "halves")
 
 
 def page_records(responses: DataFrame, first_years: Mapping[str, int], last_year: int) -> DataFrame:
@@ -48,9 +59,9 @@ def page_records(responses: DataFrame, first_years: Mapping[str, int], last_year
     Works on a batch or a stream. Unusable bodies and records are skipped and counted.
     """
     stage = " and ".join(first_years)
-    pages = _opened(responses.where(F.col("feed").isin(*first_years)))
+    pages = _opened(responses.where(F.col("feed").isin(*first_years)), _RECORD)
     pages = counted(pages, f"{stage} pages", unusable=F.isnull("records"))
-    listed = pages.select("*", F.posexplode(_records(F.col("records"))).alias("position", "record"))
+    listed = pages.select("*", F.posexplode("records").alias("position", "record"))
     records = listed.select(
         "feed",
         or_empty("record.countryiso3code").alias("country_code"),
@@ -80,9 +91,8 @@ def page_headers(responses: DataFrame) -> DataFrame:
 
     All four are null unless the body has whole paging figures and at least one record.
     """
-    parsed = _opened(responses.where(F.col("feed").isin(*FIRST_YEARS))).withColumns(
-        {"paging": json_part(F.col("paging"), _PAGING), "records": F.json_array_length("records")}
-    )
+    paged = responses.where(F.col("feed").isin(*FIRST_YEARS))
+    parsed = _opened(paged, "struct<date: string>").withColumn("records", F.array_size("records"))
     figures = {name: F.col(f"paging.{name}") for name in ("page", "pages", "total")}
     usable = F.col("records") > 0
     for figure in figures.values():

@@ -36,8 +36,8 @@ SCHEMAS = {
     ),
 }
 
-# Tables whose rows are whole documents: a few stored bytes mean much decoding work.
-_DOCUMENT_TABLES = ("api_responses", "wage_files", "food_archives")
+# Tables whose every row, a document or a request, turns into hundreds of rows.
+_EXPANDING_TABLES = ("api_responses", "wage_files", "food_archives", "view_requests")
 _BYTES_PER_CORE = 16 << 20
 
 
@@ -56,15 +56,15 @@ def table_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
     return sum(int(plan.stats().sizeInBytes()) for plan in plans)
 
 
-def spread_documents(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal the documents of a table over all cores if its files are too small to occupy them."""
+def spread_out(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal an expanding table over all cores if its files are too small to occupy them."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if name in _DOCUMENT_TABLES and table_bytes(spark, data_dir, name) < cores * _BYTES_PER_CORE:
+    if name in _EXPANDING_TABLES and table_bytes(spark, data_dir, name) < cores * _BYTES_PER_CORE:
         return rows.repartition(cores, rows.columns[0])
     return rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by its declared schema, ready to be worked on. A missing table raises."""
-    return spread_documents(scan_table(spark, data_dir, name), data_dir, name)
+    return spread_out(scan_table(spark, data_dir, name), data_dir, name)

@@ -26,8 +26,8 @@ from macroloom.storage.files import Folder
 
 SHARD_BYTES = 256 << 20
 MAX_SHARDS = 1024
-MAX_PATCHES = 16
-# Patches are folded into the base once they reach this share of its size.
+MAX_LOADS = 16
+# A table is rewritten once its later loads reach this share of the size of its first.
 REWRITE_SHARE = 0.25
 
 
@@ -95,7 +95,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows of the newest version."""
-        return self._rows(self._published(), F.lit(True))
+        return self._rows(self._published())
 
     def find(self, *values) -> DataFrame:
         """The rows whose first sort column has one of ``values``, from their shards only."""
@@ -132,26 +132,34 @@ class Table:
         old = self._published()
         base = [*old.base, self._write(rows, old)]
         self._publish(replace(old, base=base, batch_id=max(old.batch_id, batch_id)))
+        if len(base) >= MAX_LOADS:
+            self.compact()
 
     def upsert(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Add or replace rows by key. ``batch_id`` is published with them."""
         old = self._published()
         patches = [*old.patches, self._write(rows, old)]
         self._publish(replace(old, patches=patches, batch_id=max(old.batch_id, batch_id)))
-        if len(patches) >= MAX_PATCHES:
+        if len(patches) >= MAX_LOADS:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the patches into one, or into the base once that is worth a rewrite."""
+        """Merge the small later loads, or rewrite the table once they have grown large."""
         old = self._published()
-        patch_bytes = sum(self._data.bytes_under(f"load={load}") for load in old.patches)
-        base_bytes = sum(self._data.bytes_under(f"load={load}") for load in old.base)
-        if patch_bytes > REWRITE_SHARE * base_bytes:
-            load = self._write(self.read(), old)
-            self._publish(replace(old, base=[load], patches=[], replaced={}))
-        elif len(old.patches) > 1:
-            patches = self._rows(replace(old, base=[]), F.lit(True))
-            self._publish(replace(old, patches=[self._write(patches, old)]))
+        first, appended = old.base[:1], old.base[1:]
+
+        def size(loads: list[str]) -> int:
+            return sum(self._data.bytes_under(f"load={load}") for load in loads)
+
+        def merged(base: list[str], patches: list[str]) -> list[str]:
+            rows = self._rows(replace(old, base=base, patches=patches))
+            return [self._write(rows, old)] if base or patches else []
+
+        if size(appended + old.patches) > REWRITE_SHARE * size(first):
+            new = replace(old, base=merged(old.base, old.patches), patches=[], replaced={})
+        else:
+            new = replace(old, base=first + merged(appended, []), patches=merged([], old.patches))
+        self._publish(new)
 
     def unused_folders(self) -> list[str]:
         """Data of old versions and stopped writes, for a retention policy to remove."""
@@ -186,7 +194,8 @@ class Table:
 
     def _write(self, rows: DataFrame, version: Version) -> str:
         load = f"v{version.number + 1:010d}-{uuid.uuid4().hex}"
-        rows = self.arranged(rows.to(_schema(version)), version)
+        schema = _schema(version)
+        rows = self.arranged(rows.select(schema.names).to(schema), version)
         rows.write.partitionBy(*self._folders()).parquet(f"{self._data.path}/load={load}")
         return load
 
@@ -214,7 +223,7 @@ class Table:
             rows = rows.where(F.col("load") >= or_empty(translated(partition, version.replaced)))
         return rows
 
-    def _rows(self, version: Version, within: Column) -> DataFrame:
+    def _rows(self, version: Version, within: Column | str = "true") -> DataFrame:
         rows = self._scan(version, version.base).where(within)
         if version.patches:
             key = list(self.layout.key)

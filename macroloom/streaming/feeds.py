@@ -35,7 +35,7 @@ def stream_api_ingest(
     """
     job = StreamJob(spark, data_dir, "api_responses", work_dir)
     records = pages.page_records(job.read(batches), pages.FIRST_YEARS, last_year)
-    columns = (*pages.FIGURE_KEY, "value", "response_id", "fetched_at")
+    columns = ("feed", *COUNTRY_YEAR, "value", "response_id", "fetched_at")
     table = job.table("figures", LATEST_FIGURES, records.select(*columns).schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.text import or_empty
 from macroloom.model import BASE_YEAR, KEY, SERIES
 from macroloom.operators.currency import restate_rates, restate_wages, with_dollars
-from macroloom.operators.frames import empty_frame, latest_per_key
+from macroloom.operators.frames import cached, empty_frame, latest_per_key
 from macroloom.operators.series import rebase_to_year
 from macroloom.operators.validation import failed_checks, is_valid
 from macroloom.operators.vintages import PRECEDENCE, as_unrevised
@@ -42,8 +42,9 @@ def stream_revision_upsert(
         store.overwrite(as_unrevised(read_table(spark, data_dir, "observations")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        quarantine.upsert(batch.where(F.col("failed") != ""), batch_id)
-        store.upsert(latest_per_key(batch.where(F.col("failed") == ""), KEY, PRECEDENCE), batch_id)
+        with cached(batch):
+            quarantine.upsert(batch.where(~is_valid()), batch_id)
+            store.upsert(latest_per_key(batch.where(is_valid()), KEY, PRECEDENCE), batch_id)
 
     return job.run(checked, store, upsert)
 
@@ -90,8 +91,9 @@ def stream_rebase(
     table = job.table("index", LIVE_INDEX, indexed(empty_frame(spark, figures.schema)).schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        known = table.matching(batch.select(*SERIES).distinct()).select(batch.columns)
-        table.upsert(indexed(known.unionByName(batch)), batch_id)
+        with cached(batch):
+            known = table.matching(batch.select(*SERIES).distinct()).select(batch.columns)
+            table.upsert(indexed(known.unionByName(batch)), batch_id)
 
     return job.run(figures, table, upsert).drop(*PRECEDENCE)
 

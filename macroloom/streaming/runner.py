@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from macroloom.operators.frames import empty_frame
 from macroloom.reporting import report
-from macroloom.sources.tables import SCHEMAS, scan_table, spread_documents, table_bytes, table_path
+from macroloom.sources.tables import SCHEMAS, scan_table, spread_out, table_bytes, table_path
 from macroloom.storage.files import Folder
 from macroloom.storage.table import Layout, Table
 from macroloom.storage.workspace import new_folder
@@ -41,7 +41,7 @@ class StreamJob:
         files = len(self.spark.read.schema(SCHEMAS[self.name]).parquet(source).inputFiles())
         reader = self.spark.readStream.schema(SCHEMAS[self.name])
         rows = reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(source)
-        return spread_documents(rows, self.data_dir, self.name)
+        return spread_out(rows, self.data_dir, self.name)
 
     def table(self, name: str, layout: Layout, schema: StructType | None = None) -> Table:
         """A table in the work folder. With a schema it is created if it is missing."""

@@ -1,6 +1,9 @@
 """Builders of small input tables, and comparison of results."""
 
+import io
+import json
 import math
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -65,6 +68,36 @@ def code_entry(scheme, code, iso3, name=None) -> dict:
     return {"scheme": scheme, "code": code, "iso3": iso3, "name": name}
 
 
+def record(code, year, value, name=None) -> dict:
+    figure = {"countryiso3code": code, "date": str(year), "value": value}
+    return figure | ({"country": {"id": "X", "value": name}} if name else {})
+
+
+def page(*records, **paging) -> str:
+    return json.dumps([{"page": 1, "pages": 1, "total": len(records)} | paging, records])
+
+
+def responses(feed: str, *bodies, first_id: int = 1, **other) -> list[dict]:
+    shared = {"pull_id": 1, "feed": feed, "fetched_at": day(0)} | other
+    return [shared | {"response_id": n, "body": body} for n, body in enumerate(bodies, first_id)]
+
+
+def wage_files(*bodies) -> list[dict]:
+    return [{"file_id": n, "fetched_at": day(0), "body": body} for n, body in enumerate(bodies)]
+
+
+def house_row(code, period, value) -> dict:
+    return {"ref_area": code, "time_period": period, "obs_value": value}
+
+
+def zipped(*members: bytes) -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for number, member in enumerate(members):
+            archive.writestr(f"{number}.csv", member)
+    return buffer.getvalue()
+
+
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
