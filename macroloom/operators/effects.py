@@ -127,12 +127,13 @@ def _sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (
-        (panel.as_py(), _System(years.values.to_numpy(), np.reshape(terms.values, (len(years), -1))))
-        for batch in batches
-        for panel, years, terms in zip(*batch.columns)
-    )
-    for panels, systems in _merged(parts):
+    def parts() -> Iterator[tuple[str, _System]]:
+        for batch in batches:
+            columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for panel, years, terms in zip(*columns):
+                yield panel, _System(years, terms.reshape(len(years), -1))
+
+    for panels, systems in _merged(parts()):
         solutions = [system.solution() for system in systems]
         repeats = np.repeat(np.arange(len(panels)), [len(system.years) for system in systems])
         columns = {name: np.concatenate([one[name] for one in solutions]) for name in solutions[0]}

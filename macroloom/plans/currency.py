@@ -107,7 +107,7 @@ def usd_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wage_break_detection(spark: SparkSession, data_dir: str, *, factor: float = 5.0) -> DataFrame:
-    """Find real wages that rise or fall by ``factor`` in one step: likely unlisted currency events."""
+    """Find real wages that jump or drop by ``factor`` at once: likely unlisted currency events."""
     panel = wages_beside_prices(
         read_table(spark, data_dir, "observations"),
         read_table(spark, data_dir, "currency_history"),

@@ -176,7 +176,7 @@ def _run_report(figures: DataFrame, rates: DataFrame, stored: DataFrame) -> Data
     is_unified = has_country_code() & (indicator != FX_FEED)
     sparse = is_unified & is_sparse(F.col("decoded"))
     is_published = F.isnotnull("published")
-    metrics = {metric: total("decoded", indicator == feed) for feed, metric in _FEED_METRICS.items()}
+    metrics = {name: total("decoded", indicator == feed) for feed, name in _FEED_METRICS.items()}
     metrics |= {
         "unified_rows": total("decoded", is_unified),
         "usd_rows": total("priced", is_unified),

@@ -1,4 +1,4 @@
-"""What the whole run, its report and the restart drill return, in DuckDB SQL."""
+"""What the whole run and its report return, in DuckDB SQL."""
 
 from macroloom.plans.extracts_sql import (
     CPI_EXTRACT,
@@ -57,12 +57,3 @@ UNION ALL SELECT 'indicators', count(DISTINCT indicator_type) FROM published
 UNION ALL SELECT 'first_year', coalesce(min(year), 0) FROM published
 UNION ALL SELECT 'last_year', coalesce(max(year), 0) FROM published
 UNION ALL SELECT 'rows:' || indicator_type, count(*) FROM published GROUP BY indicator_type"""
-
-ETL_RESTART = f"""{_STAGES}
-SELECT phase, indicator_type, count(*) AS row_count, count(DISTINCT country_code) AS countries,
-       min(year) AS first_year, max(year) AS last_year
-FROM (
-    SELECT 'stopped' AS phase, indicator_type, country_code, year FROM observations
-    UNION ALL
-    SELECT unnest(['restarted', 'repeated']), indicator_type, country_code, year FROM published)
-GROUP BY phase, indicator_type"""

@@ -123,7 +123,9 @@ def cpi_refresh(
     return compared.withColumn("outcome", outcome)
 
 
-def revision_history(spark: SparkSession, data_dir: str, *, history: str | None = None) -> DataFrame:
+def revision_history(
+    spark: SparkSession, data_dir: str, *, history: str | None = None
+) -> DataFrame:
     """Publish every vintage of each figure with the time span in which it was current."""
     size = table_bytes(spark, data_dir, "observations", "revisions")
     table = Table(spark, history or new_folder(spark, "history"), HISTORY, size)

@@ -121,7 +121,7 @@ def series_quality(spark: SparkSession, data_dir: str, *, base_year: int = BASE_
 def coverage_by_year(
     spark: SparkSession, data_dir: str, *, base_year: int = BASE_YEAR
 ) -> DataFrame:
-    """Count per indicator and year the countries with data, a rate and a base; flag the best year."""
+    """Count per indicator and year the countries with data, a rate and a base; flag the best."""
     rated = with_rates(
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "fx_rates")
     )

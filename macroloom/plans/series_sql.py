@@ -79,8 +79,9 @@ WITH runs AS (
         FROM observations)
     GROUP BY country_code, indicator_type, run
 ), gaps AS (
-    SELECT *, opens - 1 - lag(closes) OVER (PARTITION BY country_code, indicator_type ORDER BY opens)
-              AS gap
+    SELECT *, opens - 1 - lag(closes) OVER (
+        PARTITION BY country_code, indicator_type ORDER BY opens
+    ) AS gap
     FROM runs
 )
 SELECT country_code, indicator_type, sum(size)::INT AS points, min(opens) AS first_year,

@@ -61,7 +61,8 @@ def in_euros(rates: str) -> str:
     SELECT r.*, h.country_code IS NOT NULL AS converted,
            r.exchange_rate / coalesce(h.conversion, 1) AS rate
     FROM {rates} r LEFT JOIN currency_history h
-      ON h.country_code = r.country_code AND r.year < h.adoption_year AND h.conversion IS NOT NULL"""
+      ON h.country_code = r.country_code AND r.year < h.adoption_year
+     AND h.conversion IS NOT NULL"""
 
 
 def rebased(rows: str) -> str:
@@ -70,7 +71,8 @@ def rebased(rows: str) -> str:
     WITH series AS MATERIALIZED (FROM {rows})
     SELECT r.*, b.value AS base, {index("r.value", "b.value")} AS value_rebased
     FROM series r LEFT JOIN series b
-      ON b.country_code = r.country_code AND b.indicator_type = r.indicator_type AND b.year = 2016"""
+      ON b.country_code = r.country_code AND b.indicator_type = r.indicator_type
+     AND b.year = 2016"""
 
 
 IN_RANGE = "(year_from IS NULL OR year >= year_from) AND (year_to IS NULL OR year <= year_to)"

@@ -112,8 +112,8 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def land(spark: SparkSession, downloads: str, data_dir: str) -> list[str]:
     """Write a new input table for each folder of downloads, and return the tables' names."""
-    present = Folder(spark, downloads).names()
-    tables = {name: READERS[name](spark, f"{downloads}/{name}") for name in READERS.keys() & present}
+    present = READERS.keys() & Folder(spark, downloads).names()
+    tables = {name: READERS[name](spark, f"{downloads}/{name}") for name in present}
     if "food_archives" in tables and "food_prices" not in tables:
         tables["food_prices"] = food.archive_rows(tables["food_archives"])
     for name, rows in tables.items():

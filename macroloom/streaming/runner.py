@@ -89,7 +89,8 @@ class StreamJob:
         work = Folder(self.spark, self.work_dir)
         if not work.has("pieces"):
             pieces = new_folder(self.spark, f"{self.name}-pieces")
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces)
+            piece_rows = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", piece_rows).parquet(pieces)
             work.add_text("pieces", pieces)
         return work.read_text("pieces")
 

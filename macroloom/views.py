@@ -66,7 +66,12 @@ class StoreViews:
         return selections.fetched_series(request, stored).drop("request_id").orderBy("country_code")
 
     def _request(
-        self, kind: str, codes: Sequence[str], indicator: str | None, years: Years, usd: bool = False
+        self,
+        kind: str,
+        codes: Sequence[str],
+        indicator: str | None,
+        years: Years,
+        usd: bool = False,
     ) -> DataFrame:
         if kind == COMPARE and len(set(codes)) > MAX_COMPARED:
             raise ValueError(f"a comparison takes at most {MAX_COMPARED} countries")

@@ -74,8 +74,8 @@ def test_downloads_are_landed_and_published(spark, command, tmp_path):
 
 
 def test_a_job_writes_its_result_and_prints_its_counts(spark, command, data_root, tmp_path):
-    output = tmp_path / "result"
-    figures = command("drop_sparse_wages", data_root / "sf0.001", "--min-points", 99, "--output", output)
+    data_dir, output = data_root / "sf0.001", tmp_path / "result"
+    figures = command("drop_sparse_wages", data_dir, "--min-points", 99, "--output", output)
     assert figures["sparse wages"]["removed_rows"] == figures["sparse wages"]["rows"] > 0
     assert ("monthly_wage",) not in rows_of(spark.read.parquet(str(output)), "indicator_type")
 

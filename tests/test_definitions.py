@@ -1,47 +1,30 @@
 """Every job with an SQL definition returns the rows, column names and types of that definition."""
 
+from importlib import import_module
+
 import pytest
 
 from macroloom.catalog import JOBS
-from macroloom.plans import (
-    audits_sql,
-    currency_sql,
-    dashboard_sql,
-    etl_sql,
-    extracts_sql,
-    loading_sql,
-    patterns_sql,
-    retrieval_sql,
-    series_sql,
-    wages_sql,
-)
-from macroloom.streaming import feeds_sql, revisions_sql
 from tests.support import assert_matches_sql
 
-MODULES = (
-    audits_sql,
-    currency_sql,
-    dashboard_sql,
-    etl_sql,
-    extracts_sql,
-    loading_sql,
-    patterns_sql,
-    retrieval_sql,
-    series_sql,
-    wages_sql,
-    feeds_sql,
-    revisions_sql,
-)
-DEFINITIONS = {
-    name: getattr(module, name.upper())
-    for name in JOBS
-    for module in MODULES
-    if hasattr(module, name.upper())
+# SQL cannot state these. Their tests use brute force or held-out rows instead.
+WITHOUT_DEFINITION = {
+    "food_archive_extract",
+    "approx_overview",
+    "approx_wage_quantiles",
+    "similar_countries",
+    "inflation_clusters",
+    "survey_splicing",
+    "world_wage_trend",
+    "inflation_forecast",
+    "wage_imputation",
+    "redenomination_classifier",
 }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_DEFINITION])
 def test_job_matches_its_definition(spark, data_root, name, folder):
-    data_dir = data_root / folder
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), DEFINITIONS[name], data_dir)
+    job, data_dir = JOBS[name], data_root / folder
+    definition = getattr(import_module(f"{job.__module__}_sql"), name.upper())
+    assert_matches_sql(job(spark, str(data_dir)), definition, data_dir)

@@ -96,8 +96,8 @@ def sdmx(series: dict, units=("EUR", "USD_PPP"), **data_set) -> str:
         "observation": [{"values": periods}],
     }
     content = {key: {"observations": observations} for key, observations in series.items()}
-    structures = [{"dimensions": dimensions}]
-    return json.dumps({"data": {"dataSets": [{"series": content} | data_set], "structures": structures}})
+    data = {"dataSets": [{"series": content} | data_set]}
+    return json.dumps({"data": data | {"structures": [{"dimensions": dimensions}]}})
 
 
 def test_sdmx_positions_are_resolved_by_each_documents_own_lists(spark, tables):
@@ -113,8 +113,10 @@ def test_sdmx_positions_are_resolved_by_each_documents_own_lists(spark, tables):
     with Tally() as tally:
         result = extracts.annual_wage_extract(spark, data_dir)
 
-    expected = [(1, "AAA", "Land", 2000, 2), (1, "AAA", "Land", 2001, 1.5), (2, "BBB", "", 2001, 10)]
-    assert_rows(result, expected)
+    assert_rows(
+        result,
+        [(1, "AAA", "Land", 2000, 2), (1, "AAA", "Land", 2001, 1.5), (2, "BBB", "", 2001, 10)],
+    )
     assert tally.read()["annual wage documents"] == {"rows": 5, "unusable": 3}
 
 
@@ -126,7 +128,8 @@ def test_wage_files_are_read_by_their_own_headers(spark, tables):
         "AAA,SEX_T,CUR_TYPE_USD,2002,12\r\n"
         'AAA,SEX_T,CUR_TYPE_LCU,2003,"1,204.5"\r\n'
         "AAA,SEX_T,CUR_TYPE_LCU",
-        'time,note,"obs_value",classif1,sex,ref_area\n2004,"a,""b""\nc",1e3,CUR_TYPE_LCU,SEX_T,BBB\n',
+        'time,note,"obs_value",classif1,sex,ref_area\n'
+        '2004,"a,""b""\nc",1e3,CUR_TYPE_LCU,SEX_T,BBB\n',
         "ref_area,sex,classif1,time,obs_value\n",
         "ref_area,sex,classif1,time\nAAA,SEX_T,CUR_TYPE_LCU,2005\n",
         "",
@@ -226,7 +229,8 @@ def test_quarters_are_averaged_within_plausible_years(spark, tables):
 
 
 def test_only_the_first_member_of_a_readable_archive_counts(spark, tables):
-    text = "Item Code,Area,Year,Value\r\n23013,\"Île, Grande\",2025,1.5\r\n23014,x,2025,2\r\n".encode()
+    lines = ["Item Code,Area,Year,Value", '23013,"Île, Grande",2025,1.5', "23014,x,2025,2"]
+    text = "\r\n".join(lines).encode()
     good = zipped(text, text)
     damaged = good[:50] + bytes(8) + good[58:]
     contents = [good, None, b"", good[:-30], damaged, zipped(), zipped(b"\xff" + text)]
@@ -254,4 +258,5 @@ def test_archives_decode_as_with_the_standard_library(spark, data_root, folder):
             if line["Item Code"].strip() == "23013" and math.isfinite(value):
                 code = line["Area Code (M49)"].strip().strip("'\"")
                 expected.append((row["archive_id"], code, line["Area"].strip(), year, value))
-    assert rows_of(extracts.food_archive_extract(spark, str(data_root / folder))) == sorted(expected)
+    result = extracts.food_archive_extract(spark, str(data_root / folder))
+    assert rows_of(result) == sorted(expected)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions import documents, labels, text
 
-NOT_NUMBERS = [None, "", " ", "n/a", "..", "NaN", "inf", "Infinity", "1,204.5", "<0.1", "1d", "0x1p3"]
+NOT_NUMBERS = [None, "", " ", *"n/a .. NaN inf Infinity 1,204.5 <0.1 1d 0x1p3".split()]
 
 
 def evaluate(spark, expression, texts: list) -> list:
@@ -39,7 +39,8 @@ def test_text_expressions(spark, expression, cases):
 def test_a_json_document_is_one_whole_strict_value(spark):
     # Made-up broken bodies.
     broken = [None, "", "[1", "[1] x", "[1]]", "[1],[2]", "[1][2]", "['1']", "[NaN]", "<html>"]
-    parsed = evaluate(spark, lambda b: documents.json_document(b, "array<string>"), [" [1]\n", *broken])
+    bodies = [" [1]\n", *broken]
+    parsed = evaluate(spark, lambda body: documents.json_document(body, "array<string>"), bodies)
     assert parsed == [["1"], *[None] * len(broken)]
 
 

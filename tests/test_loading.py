@@ -32,7 +32,8 @@ def test_publishing_twice_is_publishing_once(spark, tables, tmp_path):
         observation("AAA", 2000, 1, country_name=None),
         observation("AAA", 2000, 2, "hourly_wage", country_name=""),
     ]
-    loading.store_publish(spark, tables(observations=[observation("OLD", 1, 1)]), store=str(tmp_path))
+    earlier = tables(observations=[observation("OLD", 1, 1)])
+    loading.store_publish(spark, earlier, store=str(tmp_path))
     for _ in range(2):
         assert_rows(
             loading.store_publish(spark, tables(observations=stored), store=str(tmp_path)),
@@ -161,7 +162,8 @@ def test_rejected_rows_are_quarantined_with_their_raw_fields(spark, tables, tmp_
             ("house_prices", "kept", 1),
         ],
     )
-    assert Table(spark, str(tmp_path)).read().collect() == [("house_prices", "bad_value", faulty, 2)]
+    quarantined = Table(spark, str(tmp_path)).read()
+    assert quarantined.collect() == [("house_prices", "bad_value", faulty, 2)]
 
 
 def test_a_pull_is_complete_once_its_retried_page_has_landed(spark, tables):

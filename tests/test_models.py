@@ -89,7 +89,9 @@ def test_imputation_beats_copying_the_nearest_year(spark, data_root, folder):
     with Tally() as tally:
         result = models.wage_imputation(spark, str(data_root / folder))
 
-    expected = [(*k, role, wages.get(k)) for k, role in roles.items() if len(train_years[k[0]]) >= 3]
+    expected = [
+        (*key, role, wages.get(key)) for key, role in roles.items() if len(train_years[key[0]]) >= 3
+    ]
     assert_rows(result.drop("predicted"), expected)
     errors, copy_errors = [], []
     for code, year, role, actual, predicted in rows_of(result):

@@ -72,7 +72,7 @@ def test_peers_are_nearly_all_the_true_nearest(spark, data_root, folder):
     seventh = {code: distance for code, _, _, distance in true_neighbours(paths, 7)}
     found = rows_of(patterns.similar_countries(spark, str(data_root / folder)))
 
-    assert [row[:2] for row in found] == [(c, place) for c in sorted(paths) for place in range(1, 8)]
+    assert [row[:2] for row in found] == [(code, n) for code in sorted(paths) for n in range(1, 8)]
     assert len({(code, peer) for code, _, peer, _ in found if code != peer}) == len(found)
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
     for code, _, peer, distance in found:
@@ -118,7 +118,8 @@ def test_fewer_countries_than_peers_get_all_others(spark, tables):
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1"])
 def test_clusters_are_settled_and_beat_equal_groups(spark, data_root, folder):
     paths = inflation_paths(data_root / folder)
-    codes, labels, distances = zip(*rows_of(patterns.inflation_clusters(spark, f"{data_root}/{folder}")))
+    result = patterns.inflation_clusters(spark, str(data_root / folder))
+    codes, labels, distances = zip(*rows_of(result))
     matrix, labels = np.array([paths[code] for code in codes]), np.array(labels)
 
     assert list(codes) == sorted(paths) and set(labels) == set(range(5))
@@ -209,7 +210,8 @@ def test_a_survey_that_starts_does_not_shift_the_level(spark, tables):
 
 def test_levels_of_a_panel_that_is_spread_over_tasks_and_batches(spark):
     chance = random.Random(4)
-    rows = [(f"u{chance.randrange(150)}", chance.randrange(30), chance.random()) for _ in range(600)]
+    units = [f"u{chance.randrange(150)}" for _ in range(600)]
+    rows = [(unit, chance.randrange(30), chance.random()) for unit in units]
     frame = spark.createDataFrame(rows, "unit string, year int, value double")
     scattered = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -234,7 +236,7 @@ def test_world_trend_is_the_least_squares_fit(spark, data_root):
 def test_world_trend_has_no_index_for_years_cut_off_from_the_base(spark, tables):
     wages = {"AAA": {2016: 1, 2017: 2}, "BBB": {2017: 50, 2018: 150}, "CCC": {1990: 5, 1991: 6}}
     data_dir = tables(
-        observations=[row for c, known in wages.items() for row in series(c, "monthly_wage", known)],
+        observations=[row for code in wages for row in series(code, "monthly_wage", wages[code])],
         fx_rates=[row for c, known in wages.items() for row in rates(c, dict.fromkeys(known, 1))],
     )
     assert_rows(
@@ -246,7 +248,8 @@ def test_world_trend_has_no_index_for_years_cut_off_from_the_base(spark, tables)
 def test_elasticity_is_null_where_nothing_varies(spark, tables):
     def country(code, prices, wages):
         levels = {"cpi": prices, "monthly_wage": wages}
-        return [r for name, v in levels.items() for r in series(code, name, dict(enumerate(v, 2000)))]
+        by_year = {name: dict(enumerate(values, 2000)) for name, values in levels.items()}
+        return [row for name, values in by_year.items() for row in series(code, name, values)]
 
     stored = [
         *country("AAA", [1, 2, 8, 64], [1, 4, 64, 4096]),

@@ -1,4 +1,4 @@
-"""What holds for every job: it copes with empty tables, and its plan has no step that cannot scale."""
+"""Every job copes with empty tables, and has no step in its plan that cannot scale."""
 
 import re
 

@@ -40,7 +40,11 @@ def test_rates_are_converted_only_before_the_adoption_year(spark, tables):
     )
     assert_rows(
         currency.euro_rate_conversion(spark, data_dir).drop("published_rate"),
-        [("AAA", 1998, 1.7597 / 1.95583, True), ("AAA", 1999, 0.94, False), ("BBB", 1998, 3, False)],
+        [
+            ("AAA", 1998, 1.7597 / 1.95583, True),
+            ("AAA", 1999, 0.94, False),
+            ("BBB", 1998, 3, False),
+        ],
     )
 
 

@@ -91,7 +91,8 @@ def test_numbering_never_gathers_a_group(facts):
 
 def test_ties_share_a_rank_across_ranges(facts):
     rows = facts.fillna("none")
-    ranked = ranking.rank_descending(rows, rows.select("key"), "measure", ["id"], max_group_rows=100)
+    members = rows.select("key")
+    ranked = ranking.rank_descending(rows, members, "measure", ["id"], max_group_rows=100)
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("measure")))
     assert_rows(ranked, rows_of(rows.withColumn("place", rank)))
 
@@ -110,8 +111,8 @@ def busy_figure(tables):
         value = 1 if 200 < on_day < 600 else chance.randrange(3)
         staged += [revision(number, code(), 2000, value, on_day)] * chance.randint(1, 2)
     asked = [
-        request(number, "fetch", [code()], "cpi", requested_at=day(chance.choice([number - 150, 7])))
-        for number in range(1500)
+        request(n, "fetch", [code()], "cpi", requested_at=day(chance.choice([n - 150, 7])))
+        for n in range(1500)
     ]
     stored = [observation(name, year, 9) for name in ("HOT", "C01") for year in (2000, 2001)]
     return tables(observations=stored, revisions=staged, view_requests=asked)

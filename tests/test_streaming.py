@@ -93,7 +93,8 @@ def test_an_old_page_that_lands_late_changes_nothing(deliver):
 
 def test_a_total_replaces_the_fallback(deliver):
     def landed(sex, wage):
-        return deliver(feeds.stream_sector_wages, "wage_sectors", sector_row("A", "2000", wage, sex))
+        row = sector_row("A", "2000", wage, sex)
+        return deliver(feeds.stream_sector_wages, "wage_sectors", row)
 
     assert_rows(landed("SEX_M", "30"), [])
     assert_rows(landed("SEX_F", "10"), [("A", 2000, 20, True)])

@@ -24,9 +24,8 @@ RATES = rates("AAA", {2001: 0, 2002: 2, 2003: 5}) + rates("BBB", {2001: 1, 2002:
 def views(spark, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("t"), {"observations": STORED, "fx_rates": RATES})
     store = open_store(spark, f"{folder}/store", expected_bytes=3 * SHARD_BYTES)
-    store.overwrite(
-        with_dollars(read_table(spark, folder, "observations"), read_table(spark, folder, "fx_rates"))
-    )
+    stored, fx_rates = (read_table(spark, folder, name) for name in ("observations", "fx_rates"))
+    store.overwrite(with_dollars(stored, fx_rates))
     return StoreViews(spark, store.path)
 
 
@@ -60,7 +59,8 @@ def test_a_chart_without_rates_stays_in_local_currency(views):
 
 
 def test_a_comparison_picks_its_base_before_switching_to_dollars(views):
-    assert views.compare("cpi", ["AAA", "BBB", "ZZZ"], usd=True).drop("country_label").collect() == [
+    chart = views.compare("cpi", ["AAA", "BBB", "ZZZ"], usd=True)
+    assert chart.drop("country_label").collect() == [
         ("BBB", 2001, "usd", 2001, 100),
         ("AAA", 2002, "usd", 2001, None),
         ("BBB", 2002, "usd", 2001, 150),
@@ -69,7 +69,8 @@ def test_a_comparison_picks_its_base_before_switching_to_dollars(views):
 
 
 def test_a_comparison_without_a_common_year_has_no_index(views):
-    assert_rows(views.compare("cpi", ["BBB", "CCC"]), [(None, None)] * 3, "base_year", "index_value")
+    chart = views.compare("cpi", ["BBB", "CCC"])
+    assert_rows(chart, [(None, None)] * 3, "base_year", "index_value")
     assert views.compare("cpi", []).isEmpty()
 
 
