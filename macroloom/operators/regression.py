@@ -7,6 +7,8 @@ blown up, get a huge weight by chance, and wreck the prediction wherever it does
 
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Enough shrinkage to keep a fit on few or redundant rows well defined, too little to bias others.
 _RIDGE = 1e-4
+# Weights are cut to this precision, so that the order in which tasks finish does not show in them.
+_DECIMALS = 7
 
 
 def fit_median_line(
@@ -62,6 +66,6 @@ def _examples(rows: DataFrame, features: Sequence[str], label: str, *more: Colum
     return rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"), *more)
 
 
-def _line(model, features: Sequence[str]) -> Column:
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+def _line(model: Model, features: Sequence[str]) -> Column:
+    intercept, *weights = np.round([model.intercept, *model.coefficients], _DECIMALS).tolist()
+    return sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))

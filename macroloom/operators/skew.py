@@ -1,7 +1,8 @@
 """Ways to keep one very frequent key from landing in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,11 +74,28 @@ def stream_lookup(
     table = pinned(table)
     if table.count() <= max_broadcast_rows:
         return stream.join(F.broadcast(table), list(on), "left")
-    dealt = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(STREAM_SALTS)))
+    # With the partition in the hash, even identical rows get different salts.
+    salt = F.pmod(F.hash(*stream.columns, F.spark_partition_id()), F.lit(STREAM_SALTS))
+    dealt = stream.withColumn("_salt", salt)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
     return dealt.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 
+def stream_distinct(stream: DataFrame) -> DataFrame:
+    """Each row of a stream the first time it comes, however late it is repeated.
+
+    Unlike a batch, a stream does not thin out duplicates before the shuffle, so all copies of a row
+    would meet in one task. This first reduces every Arrow batch to its distinct rows.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates()
+
+
 def split_hot_groups(
     rows: DataFrame, members: DataFrame, max_rows: int = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.text import finite_number, integer, or_null, trimmed, unpadded, unquoted
+from macroloom.functions.text import trimmed, unpadded, unquoted
 from macroloom.model import COUNTRY_YEAR, KEY, RUN_YEAR
-from macroloom.operators.codes import ISO2, M49, dictionary, listed_names, m49_key
+from macroloom.operators.codes import ISO2, M49, dictionary, listed_names
 from macroloom.operators.frames import stacked
+from macroloom.operators.screening import screen
 from macroloom.operators.skew import lookup
 from macroloom.operators.validation import Verdict
 from macroloom.reporting import report
@@ -44,54 +45,25 @@ def feed_rejects(
 ) -> DataFrame:
     """Count what becomes of every raw CSV row, and quarantine the faulty ones with their fields.
 
-    A quarantined row has ``feed``, ``outcome``, its raw ``fields`` and its number of ``copies``.
+    A quarantined row has ``feed``, ``outcome``, its raw ``fields`` as JSON, and its ``copies``.
     """
+    checks = {
+        "food_prices": food.row_checks(),
+        "wage_sectors": wages.row_checks(),
+        "house_prices": housing.row_checks(run_year),
+    }
     codes = read_table(spark, data_dir, "country_codes")
-
-    def with_country(feed: str, scheme: str, code: Column) -> DataFrame:
-        raw = read_table(spark, data_dir, feed)
-        mapped = lookup(raw.withColumn("code", code), dictionary(codes, scheme), ["code"])
-        return mapped.select(*raw.columns, F.col("iso3").alias("country_code"))
-
-    food_rows = with_country("food_prices", M49, m49_key(unquoted("area_code_m49")))
-    house_rows = with_country("house_prices", ISO2, trimmed("ref_area"))
-    wage_rows = read_table(spark, data_dir, "wage_sectors")
-    wage_rows = wage_rows.withColumn("country_code", or_null(trimmed("ref_area")))
-    house_year = housing.plausible_year(run_year)
     outcomes = stacked(
-        [
-            _outcomes("food_prices", food_rows, food.in_scope(), "value", integer("year")),
-            _outcomes("wage_sectors", wage_rows, wages.in_scope(), "obs_value", integer("time")),
-            _outcomes("house_prices", house_rows, F.lit(True), "obs_value", house_year),
-        ]
+        screen(read_table(spark, data_dir, feed), rules, codes).withColumn("feed", F.lit(feed))
+        for feed, rules in checks.items()
     )
-    # One pass serves both results: sound rows shrink to a count, faulty ones keep their fields.
-    ledger = pinned(outcomes.groupBy(outcomes.columns).agg(F.count("*").alias("copies")))
-    faulty = ledger.where(F.isnotnull("fields")).withColumn("fields", F.map_from_entries("fields"))
-    Table(spark, quarantine or new_folder(spark, "quarantine")).overwrite(faulty)
+    # One pass serves both results: sound rows shrink to a count, rejected ones keep their fields.
+    ledger = pinned(outcomes.groupBy("feed", "outcome", "fields").agg(F.count("*").alias("copies")))
+    rejected = ledger.where(F.isnotnull("fields"))
+    Table(spark, quarantine or new_folder(spark, "quarantine")).overwrite(rejected)
     return ledger.groupBy("feed", "outcome").agg(F.sum("copies").alias("row_count"))
 
 
-def _outcomes(feed: str, rows: DataFrame, in_scope: Column, value: str, year: Column) -> DataFrame:
-    outcome = (
-        F.when(~in_scope.eqNullSafe(True), "out_of_scope")
-        .when(finite_number(value).isNull(), "bad_value")
-        .when(year.isNull(), "bad_year")
-        .when(F.isnull("country_code"), "bad_area")
-        .otherwise("kept")
-    )
-    fields = [
-        F.struct(F.lit(name).alias("name"), F.col(name).alias("text"))
-        for name in rows.columns
-        if name != "country_code"
-    ]
-    return rows.withColumn("outcome", outcome).select(
-        F.lit(feed).alias("feed"),
-        "outcome",
-        F.when(F.col("outcome").startswith("bad_"), F.array(*fields)).alias("fields"),
-    )
-
-
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each paged pull that all the pages and records it announced have landed."""
     headers = pages.page_headers(read_table(spark, data_dir, "api_responses"))

@@ -10,7 +10,7 @@ from macroloom.storage.table import Layout, Table
 from macroloom.storage.workspace import new_folder
 
 _CHART_POINT = ("country_code", "measure", "indicator_type", "year")
-SERVING = Layout(key=_CHART_POINT, sort_by=_CHART_POINT)
+SERVING = Layout(key=_CHART_POINT, shard_by="country_code", sort_by=_CHART_POINT)
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ The feeds are decoded once, into a staged table of annual figures that is a smal
 size. Publishing and reporting both start from there, and so does any task that has to be repeated.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from macroloom.model import (
     CPI,
     FOOD_CPI,
     HOUSING,
+    INDICATORS,
     MONTHLY_WAGE,
     PUBLISHERS,
     RUN_TIME,
@@ -29,14 +31,14 @@ from macroloom.operators.series import is_sparse, rebase_to_year, without_sparse
 from macroloom.operators.validation import has_country_code
 from macroloom.plans import extracts
 from macroloom.reporting import Tally, counted, report
+from macroloom.sources import pages
 from macroloom.sources.pages import CPI_FEED, FX_FEED
 from macroloom.sources.tables import read_table, scan_table, table_bytes
 from macroloom.storage.store import open_store
 from macroloom.storage.table import Table
-from macroloom.storage.workspace import pinned, staged
+from macroloom.storage.workspace import pinned, staged_briefly
 
 _FIGURE = ("country_code", "country_name", "year", "value")
-_PUBLISHED = (*_FIGURE, "value_rebased", "value_usd", "indicator_type", "source", "ingested_at")
 _CSV_FEEDS = ("food_prices", "wage_files", "wage_sectors", "house_prices")
 _FEED_METRICS = {
     CPI: "cpi_rows",
@@ -53,9 +55,9 @@ class MissingFeed(RuntimeError):
 
 def unified_feeds(spark: SparkSession, data_dir: str, *, run_year: int = RUN_YEAR) -> DataFrame:
     """Stack the four indicator feeds into one long table with country codes and filled names."""
-    feeds = _indicator_feeds(spark, data_dir, run_year)
-    sizes = {_FEED_METRICS[name]: F.col("indicator_type") == name for name in feeds}
-    figures = counted(_tagged(feeds), "feeds", **sizes, unified_rows=has_country_code())
+    figures = _annual_figures(spark, data_dir, run_year, [CPI_FEED])
+    sizes = {_FEED_METRICS[name]: F.col("indicator_type") == name for name in INDICATORS}
+    figures = counted(figures, "feeds", **sizes, unified_rows=_is_unified())
     return fill_names(_unified(figures), read_table(spark, data_dir, "country_codes"))
 
 
@@ -99,23 +101,35 @@ def run(
     """
     spark = store.spark
     _require_feeds(spark, data_dir)
-    figures = _staged_figures(spark, data_dir, run_time.year)
-    is_rate = F.col("indicator_type") == FX_FEED
-    rates = figures.where(is_rate).select(*COUNTRY_YEAR, F.col("value").alias("exchange_rate"))
-    unified = _unified(figures.where(~is_rate))
-
-    history = read_table(spark, data_dir, "currency_history")
-    named = fill_names(unified, read_table(spark, data_dir, "country_codes"))
-    # Names, currency units and the series windows all work by country and share one shuffle.
-    indexed = rebase_to_year(without_sparse_wages(restate_wages(named, history)), base_year)
-    valued = with_dollars(indexed, restate_rates(rates, history))
-    store.overwrite(valued.withColumn("ingested_at", F.lit(run_time)).select(*_PUBLISHED))
-
-    run_report = pinned(_run_report(figures, rates, store.read()))
+    with Tally() as skipped:
+        decoded = _annual_figures(spark, data_dir, run_time.year, [CPI_FEED, FX_FEED])
+    with staged_briefly(decoded, "annual-figures") as figures:
+        for stage, counts in skipped.read().items():
+            report(stage, counts)
+        rows = finished_rows(
+            figures,
+            read_table(spark, data_dir, "country_codes"),
+            read_table(spark, data_dir, "currency_history"),
+            base_year,
+        )
+        store.overwrite(rows.withColumn("ingested_at", F.lit(run_time)))
+        run_report = pinned(_run_report(figures, store.read()))
     report("run", dict(run_report.collect()))
     return run_report
 
 
+def finished_rows(
+    figures: DataFrame, country_codes: DataFrame, currency_history: DataFrame, base_year: int
+) -> DataFrame:
+    """The rows to publish, from the annual figures of all five feeds."""
+    named = fill_names(_unified(figures), country_codes)
+    # Names, currency units and the series windows all work by country and share one shuffle.
+    restated = restate_wages(named, currency_history)
+    indexed = rebase_to_year(without_sparse_wages(restated), base_year)
+    valued = with_dollars(indexed, restate_rates(_rates(figures), currency_history))
+    return valued.select(*_FIGURE, "value_rebased", "value_usd", "indicator_type", "source")
+
+
 def _require_feeds(spark: SparkSession, data_dir: str) -> None:
     responses = scan_table(spark, data_dir, "api_responses")
     landed = {feed: responses.where(F.col("feed") == feed) for feed in (CPI_FEED, FX_FEED)}
@@ -125,43 +139,42 @@ def _require_feeds(spark: SparkSession, data_dir: str) -> None:
         raise MissingFeed(f"nothing has landed in {data_dir} for: {', '.join(missing)}")
 
 
-def _indicator_feeds(spark: SparkSession, data_dir: str, run_year: int) -> dict[str, DataFrame]:
-    wages = extracts.monthly_wage_merge(spark, data_dir)
-    return {
-        CPI: extracts.cpi_extract(spark, data_dir, last_year=run_year),
-        FOOD_CPI: extracts.food_cpi_annual(spark, data_dir),
-        MONTHLY_WAGE: wages.withColumn("country_name", F.lit("")),
-        HOUSING: extracts.housing_extract(spark, data_dir, run_year=run_year),
-    }
-
-
-def _tagged(feeds: dict[str, DataFrame]) -> DataFrame:
-    return stacked(
-        rows.select(*_FIGURE, F.lit(name).alias("indicator_type")) for name, rows in feeds.items()
-    )
+def _annual_figures(
+    spark: SparkSession, data_dir: str, run_year: int, paged_feeds: Sequence[str]
+) -> DataFrame:
+    """The feeds as one table, told apart by ``indicator_type``. Paged feeds share one scan."""
+    responses = read_table(spark, data_dir, "api_responses")
+    first_years = {feed: pages.FIRST_YEARS[feed] for feed in paged_feeds}
+    records = pages.page_records(responses, first_years, run_year)
+    paged = pages.latest_figures(records, "country_name")
+    wages = extracts.monthly_wage_merge(spark, data_dir).withColumn("country_name", F.lit(""))
+    feeds = [
+        (paged, F.col("feed")),
+        (extracts.food_cpi_annual(spark, data_dir), F.lit(FOOD_CPI)),
+        (wages, F.lit(MONTHLY_WAGE)),
+        (extracts.housing_extract(spark, data_dir, run_year=run_year), F.lit(HOUSING)),
+    ]
+    return stacked(rows.select(*_FIGURE, name.alias("indicator_type")) for rows, name in feeds)
 
 
-def _staged_figures(spark: SparkSession, data_dir: str, run_year: int) -> DataFrame:
-    """Decode all five feeds in one job, so that they run side by side, and log what was skipped."""
-    with Tally() as skipped:
-        feeds = _indicator_feeds(spark, data_dir, run_year)
-        rates = extracts.fx_extract(spark, data_dir, last_year=run_year)
-    feeds[FX_FEED] = rates.withColumnRenamed("exchange_rate", "value")
-    figures = staged(_tagged(feeds), "annual-figures")
-    for stage, counts in skipped.read().items():
-        report(stage, counts)
-    return figures
+def _is_unified() -> Column:
+    return has_country_code() & (F.col("indicator_type") != FX_FEED)
 
 
 def _unified(figures: DataFrame) -> DataFrame:
     source = translated("indicator_type", PUBLISHERS)
-    return figures.where(has_country_code()).withColumn("source", source)
+    return figures.where(_is_unified()).withColumn("source", source)
+
+
+def _rates(figures: DataFrame) -> DataFrame:
+    rates = figures.where(F.col("indicator_type") == FX_FEED)
+    return rates.select(*COUNTRY_YEAR, F.col("value").alias("exchange_rate"))
 
 
-def _run_report(figures: DataFrame, rates: DataFrame, stored: DataFrame) -> DataFrame:
+def _run_report(figures: DataFrame, stored: DataFrame) -> DataFrame:
     """One ``amount`` per ``metric``, from a summary of each decoded and each published series."""
     decoded = (
-        with_rates(figures, rates)
+        with_rates(figures, _rates(figures))
         .groupBy(*SERIES)
         .agg(F.count("*").alias("decoded"), F.count_if(F.col("exchange_rate") != 0).alias("priced"))
     )
@@ -173,13 +186,12 @@ def _run_report(figures: DataFrame, rates: DataFrame, stored: DataFrame) -> Data
         return F.sum(F.when(condition, F.col(column)))
 
     indicator = F.col("indicator_type")
-    is_unified = has_country_code() & (indicator != FX_FEED)
-    sparse = is_unified & is_sparse(F.col("decoded"))
+    sparse = _is_unified() & is_sparse(F.col("decoded"))
     is_published = F.isnotnull("published")
     metrics = {name: total("decoded", indicator == feed) for feed, name in _FEED_METRICS.items()}
     metrics |= {
-        "unified_rows": total("decoded", is_unified),
-        "usd_rows": total("priced", is_unified),
+        "unified_rows": total("decoded", _is_unified()),
+        "usd_rows": total("priced", _is_unified()),
         "sparse_countries": F.count_if(sparse),
         "sparse_rows": total("decoded", sparse),
         "published_rows": F.sum("published"),

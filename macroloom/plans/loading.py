@@ -19,11 +19,14 @@ from macroloom.storage.store import display_rows, open_store
 from macroloom.storage.table import Layout, Table
 from macroloom.storage.workspace import new_folder, pinned, staged
 
-HISTORY = Layout(key=(*KEY, "version_no"), sort_by=(*KEY, "version_no"))
+HISTORY = Layout(key=(*KEY, "version_no"), shard_by="country_code", sort_by=(*KEY, "version_no"))
 
 
 def store_publish(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Check and publish the observations as the store, and load it back as a dashboard does."""
+    """Check and publish the observations as the store, and load it back as a dashboard does.
+
+    The store is created if it is missing, and otherwise replaced in full.
+    """
     table = _store(spark, data_dir, store)
     table.overwrite(read_table(spark, data_dir, "observations"))
     return display_rows(table.read())

@@ -26,11 +26,11 @@ def similar_countries(
     *,
     peers: int = MAX_COMPARED - 1,
     last_year: int = LAST_PATH_YEAR,
-    reach: float = 0.6,
+    reach: float = 1.0,
 ) -> DataFrame:
     """Suggest peers for a comparison: the countries with the most similar recent inflation.
 
-    Distances are exact. The choice of peers is exact with a ``reach`` of 1, and nearly so below.
+    The search is exact. A ``reach`` below 1 makes it cheaper and misses a few of the true peers.
     """
     paths = _inflation_paths(spark, data_dir, last_year).toDF("id", "vector")
     nearest = nearest_neighbours(paths, peers, reach)

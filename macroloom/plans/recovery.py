@@ -1,9 +1,11 @@
 """A drill that shows what readers see while a run fails, is restarted and is repeated."""
 
-from pyspark.errors import SparkRuntimeException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.model import CPI
 from macroloom.operators.frames import stacked
 from macroloom.operators.summary import overview
 from macroloom.plans import etl
@@ -15,20 +17,19 @@ _STOP = "stopped on purpose by the restart drill"
 _ROWS_PER_TASK = 1 << 33
 
 
-class StoppingTable(Table):
-    """A table whose write job fails in its tasks once they have written ``rows`` rows each."""
+class StoppingStore(Table):
+    """A store whose write job fails: each task writes its consumer prices, and stops after them."""
 
-    def __init__(self, table: Table, rows: int) -> None:
-        super().__init__(table.spark, table.path, table.layout)
-        self._rows_before_stop = rows
+    def __init__(self, store: Table) -> None:
+        super().__init__(store.spark, store.path, store.layout)
 
     def arranged(self, rows: DataFrame, version: Version) -> DataFrame:
         written = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
-        tripwire = F.assert_true(written < self._rows_before_stop, _STOP)
+        tripwire = F.assert_true((written == 0) | (F.col("indicator_type") == CPI), _STOP)
         return super().arranged(rows, version).where(tripwire.isNull())
 
 
-def etl_restart(spark: SparkSession, data_dir: str, *, stop_after_rows: int = 1) -> DataFrame:
+def etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run in the middle of its write, restart it, repeat it, and read the store each time.
 
     The drill works on a store of its own that starts as a copy of the observations.
@@ -36,7 +37,7 @@ def etl_restart(spark: SparkSession, data_dir: str, *, stop_after_rows: int = 1)
     store = etl.sized_store(spark, data_dir, None)
     store.overwrite(read_table(spark, data_dir, "observations"))
 
-    _run_until_stopped(data_dir, StoppingTable(store, stop_after_rows))
+    _run_until_stopped(data_dir, StoppingStore(store))
     readings = [_reading("stopped", store)]
     for phase in ("restarted", "repeated"):
         etl.run(data_dir, store)
@@ -44,10 +45,10 @@ def etl_restart(spark: SparkSession, data_dir: str, *, stop_after_rows: int = 1)
     return stacked(readings)
 
 
-def _run_until_stopped(data_dir: str, store: StoppingTable) -> None:
+def _run_until_stopped(data_dir: str, store: StoppingStore) -> None:
     try:
         etl.run(data_dir, store)
-    except SparkRuntimeException as error:
+    except (PySparkException, Py4JJavaError) as error:
         if _STOP not in str(error):
             raise
     else:

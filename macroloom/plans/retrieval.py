@@ -73,16 +73,16 @@ def food_area_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def _area_spellings(food_prices: DataFrame) -> DataFrame:
     year = F.when(F.isnotnull("value"), F.col("year"))
     return (
-        food.typed_rows(food_prices)
+        food.typed_rows(food_prices, "area")
         .where(F.col("m49_code") != "")
-        .groupBy("m49_code", "area_code", "area_name")
+        .groupBy("m49_code", "area_code", "area")
         .agg(
             F.count("*").alias("row_count"),
             F.count(year).alias("records"),
             F.min(year).alias("first_year"),
             F.max(year).alias("last_year"),
         )
-        .withColumn("name", F.lower("area_name"))
+        .withColumn("name", F.lower("area"))
     )
 
 

@@ -36,7 +36,7 @@ WITH searches AS (
     SELECT query, m49_code, CASE WHEN value IS NOT NULL THEN year END AS year,
            CASE WHEN query IN (m49_code, area_code) THEN 'code' ELSE 'name' END AS matched_by
     FROM (SELECT DISTINCT query FROM searches) JOIN ({FOOD_ROWS})
-      ON query IN (m49_code, area_code) OR contains(lower(area_name), lower(query))
+      ON query IN (m49_code, area_code) OR contains(lower(area), lower(query))
     WHERE m49_code <> ''
 ), best AS (
     SELECT query, matched_by, m49_code, count(year) AS records, min(year) AS first_year,

@@ -93,7 +93,7 @@ WHERE wage > 0 AND p.value > 0"""
 
 FOOD_ROWS = f"""
 SELECT {trimmed("area_code")} AS area_code, coalesce({unquoted("area_code_m49")}, '') AS m49_code,
-       coalesce({trimmed("area")}, '') AS area_name, coalesce({trimmed("item")}, '') AS item,
+       area, coalesce({trimmed("area")}, '') AS area_name, coalesce({trimmed("item")}, '') AS item,
        {integer("month")} AS month, {integer("year")} AS year, {number("value")} AS value
 FROM food_prices WHERE {trimmed("item_code")} = '23013'"""
 

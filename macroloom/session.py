@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A whole run generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.labels import display_name
 from macroloom.functions.text import finite_number, integer, or_empty, trimmed, unpadded, unquoted
 from macroloom.operators.codes import M49, dictionary, m49_key
+from macroloom.operators.screening import RowChecks
 from macroloom.operators.skew import lookup
 from macroloom.reporting import counted
 from macroloom.sources.csv_bodies import csv_rows, first_members
@@ -31,6 +32,12 @@ def in_scope() -> Column:
     return item.contains(FOOD_INDEX_ITEM) & (trimmed(item) == FOOD_INDEX_ITEM)
 
 
+def row_checks() -> RowChecks:
+    """What a raw row must have to be used."""
+    area = m49_key(unquoted("area_code_m49"))
+    return RowChecks(in_scope(), finite_number("value"), integer("year"), area, M49)
+
+
 def archive_rows(archives: DataFrame) -> DataFrame:
     """The raw rows in zipped deliveries, with ``archive_id``. Unreadable archives are counted."""
     needed = ("Item Code", "Year", "Value")

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.measures import INDEX_DECIMALS
-from macroloom.functions.text import finite_number, trimmed
+from macroloom.functions.text import finite_number, or_null, trimmed
 from macroloom.operators.codes import ISO2, dictionary
+from macroloom.operators.screening import RowChecks
 from macroloom.reporting import counted
 
 FIRST_YEAR = 1980
@@ -17,6 +18,12 @@ def plausible_year(run_year: int) -> Column:
     return F.when(year.between(FIRST_YEAR, run_year + 1), year)
 
 
+def row_checks(run_year: int) -> RowChecks:
+    """What a raw row must have to be used."""
+    area = or_null(trimmed("ref_area"))
+    return RowChecks(F.lit(True), finite_number("obs_value"), plausible_year(run_year), area, ISO2)
+
+
 def quarterly_records(house_prices: DataFrame) -> DataFrame:
     """``area_code``, ``year`` and ``quarter`` of the rows with a value and a proper period."""
     period, area = trimmed("time_period"), trimmed("ref_area")
@@ -33,10 +40,9 @@ def annual_means(house_prices: DataFrame, country_codes: DataFrame, run_year: in
 
     A country that the dictionary gives no name is named by its code.
     """
+    checks = row_checks(run_year)
     typed = house_prices.select(
-        trimmed("ref_area").alias("code"),
-        plausible_year(run_year).alias("year"),
-        finite_number("obs_value").alias("value"),
+        checks.area.alias("code"), checks.year.alias("year"), checks.value.alias("value")
     )
     sound = F.isnotnull("year") & F.isnotnull("value")
     areas = (

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.text import finite_number, integer, or_empty, trimmed
+from macroloom.functions.text import finite_number, integer, or_empty, or_null, trimmed
 from macroloom.model import COUNTRY_YEAR
+from macroloom.operators.screening import RowChecks
 from macroloom.reporting import counted
 from macroloom.sources.csv_bodies import csv_rows
 
@@ -62,6 +63,12 @@ def in_scope() -> Column:
     )
 
 
+def row_checks() -> RowChecks:
+    """What a raw by-sector row must have to be used."""
+    area = or_null(trimmed("ref_area"))
+    return RowChecks(in_scope(), finite_number("obs_value"), integer("time"), area)
+
+
 def whole_economy_wages(wage_sectors: DataFrame) -> DataFrame:
     """One ``gross_wage`` per country and year from the by-sector feed, as a batch or a stream.
 

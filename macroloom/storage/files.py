@@ -5,14 +5,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, with the session's settings."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(settings)
+
+
 class Folder:
     """A folder on a Hadoop file system. Nothing here deletes or replaces a file."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.path).getFileSystem(settings)
+        self._files = file_system(spark, self.path)
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.labels import indicator_label
-from macroloom.model import COUNTRY_YEAR, KEY, REQUIRED
+from macroloom.model import KEY, REQUIRED
 from macroloom.storage.table import Layout, Table
 from macroloom.storage.workspace import new_folder
 
-# A filter on the indicator prunes folders, ``Table.find`` prunes shards by country, and the sort
-# order lets Parquet statistics skip most of each remaining file.
-STORE = Layout(key=KEY, required=REQUIRED, partition_by="indicator_type", sort_by=COUNTRY_YEAR)
+# A read by indicator or, through ``Table.find``, by country skips folders; one by year skips pages.
+STORE = Layout(
+    key=KEY,
+    required=REQUIRED,
+    partition_by="indicator_type",
+    shard_by="country_code",
+    sort_by=("year", "country_code"),
+)
 
 _DISPLAYED = ("country_code", "country_name", "year", "value", "value_usd", "indicator_type")
 

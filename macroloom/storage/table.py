@@ -38,13 +38,15 @@ class Layout:
     key:          columns that identify a row
     required:     columns that may not be null; with any, full writes are checked before publishing
     partition_by: a non-null text column with few values, each of which gets a folder
-    sort_by:      row order within files; the hash of its first column picks the shard folder
+    shard_by:     a column with many values, whose hash picks one of a fixed number of folders
+    sort_by:      the order within a shard, which lets Parquet statistics skip most of it
     newest_by:    what decides between two rows of a key, ahead of the order of writing
     """
 
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     partition_by: str | None = None
+    shard_by: str | None = None
     sort_by: tuple[str, ...] = ()
     newest_by: tuple[str, ...] = ()
 
@@ -98,18 +100,18 @@ class Table:
         return self._rows(self._published())
 
     def find(self, *values) -> DataFrame:
-        """The rows whose first sort column has one of ``values``, from their shards only."""
+        """The rows whose ``shard_by`` column has one of ``values``, from their shards only."""
         version = self._published()
         shards = [_shard(F.lit(value), version) for value in values]
         rows = self._rows(version, F.col("shard").isin(*shards))
-        return rows.where(F.col(self.layout.sort_by[0]).isin(*values))
+        return rows.where(F.col(self.layout.shard_by).isin(*values))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, which has the first sort column."""
+        """The rows that agree with a row of ``wanted``, which has the ``shard_by`` column."""
         version = self._published()
         within = F.lit(True)
         if version.shards > 1:
-            shards = wanted.select(_shard(self.layout.sort_by[0], version)).distinct().collect()
+            shards = wanted.select(_shard(self.layout.shard_by, version)).distinct().collect()
             within = F.col("shard").isin([shard for (shard,) in shards])
         rows = self._rows(version, within)
         return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
@@ -174,12 +176,12 @@ class Table:
 
     def arranged(self, rows: DataFrame, version: Version) -> DataFrame:
         """The rows as they go into files: evenly spread over tasks, and sorted."""
-        if not self.layout.sort_by:
+        shard_by = self.layout.shard_by
+        if not shard_by:
             return rows.withColumn("shard", F.lit(0))
-        leading = self.layout.sort_by[0]
         return (
-            rows.withColumn("shard", _shard(leading, version))
-            .hint("rebalance", "shard" if version.shards > 1 else leading)
+            rows.withColumn("shard", _shard(shard_by, version))
+            .hint("rebalance", "shard" if version.shards > 1 else shard_by)
             .sortWithinPartitions(*self._folders(), *self.layout.sort_by)
         )
 

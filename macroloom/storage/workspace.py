@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macroloom.storage.files import file_system
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -34,7 +38,21 @@ def pinned(frame: DataFrame) -> DataFrame:
 
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """Like ``pinned``, but as Parquet: later steps get pruning and the true size for planning."""
+    return _written(frame, new_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def staged_briefly(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Stage ``frame`` in a folder of its own making, and remove that folder after the block."""
     spark = frame.sparkSession
-    path = new_folder(spark, purpose)
+    own_folder = new_folder(spark, purpose)
+    try:
+        yield _written(frame, own_folder)
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        file_system(spark, own_folder).delete(location, True)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -12,10 +12,11 @@ from macroloom.sources.tables import read_table
 from macroloom.storage.table import Layout
 from macroloom.streaming.runner import BATCHES, StreamJob
 
-ANNUAL = Layout(key=COUNTRY_YEAR, sort_by=COUNTRY_YEAR)
+ANNUAL = Layout(key=COUNTRY_YEAR, shard_by="country_code", sort_by=COUNTRY_YEAR)
 LATEST_FIGURES = Layout(
     key=pages.FIGURE_KEY,
     partition_by="feed",
+    shard_by="country_code",
     sort_by=COUNTRY_YEAR,
     newest_by=("fetched_at", "response_id"),
 )

@@ -10,6 +10,7 @@ from macroloom.model import BASE_YEAR, KEY, SERIES
 from macroloom.operators.currency import restate_rates, restate_wages, with_dollars
 from macroloom.operators.frames import cached, empty_frame, latest_per_key
 from macroloom.operators.series import rebase_to_year
+from macroloom.operators.skew import stream_distinct
 from macroloom.operators.validation import failed_checks, is_valid
 from macroloom.operators.vintages import PRECEDENCE, as_unrevised
 from macroloom.reporting import counted
@@ -19,8 +20,8 @@ from macroloom.storage.table import Layout
 from macroloom.streaming.runner import BATCHES, StreamJob
 
 REVISED_STORE = replace(STORE, newest_by=PRECEDENCE)
-BY_REVISION = Layout(key=("revision_id",), sort_by=("revision_id",))
-LIVE_INDEX = Layout(key=KEY, sort_by=(*SERIES, "year"))
+BY_REVISION = Layout(key=("revision_id",), shard_by="revision_id", sort_by=("revision_id",))
+LIVE_INDEX = Layout(key=KEY, shard_by="country_code", sort_by=(*SERIES, "year"))
 DAILY = Layout(key=("day_start", "source"))
 
 _SECONDS_PER_DAY = 86_400
@@ -43,7 +44,7 @@ def stream_revision_upsert(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            quarantine.upsert(batch.where(~is_valid()), batch_id)
+            quarantine.upsert(batch.where(~is_valid()).distinct(), batch_id)
             store.upsert(latest_per_key(batch.where(is_valid()), KEY, PRECEDENCE), batch_id)
 
     return job.run(checked, store, upsert)
@@ -57,7 +58,7 @@ def stream_usd_conversion(
     history = read_table(spark, data_dir, "currency_history")
     rates = restate_rates(read_table(spark, data_dir, "fx_rates"), history)
     columns = ("revision_id", *KEY, "value")
-    first_deliveries = _valid(job.read(batches)).select(*columns).dropDuplicates(["revision_id"])
+    first_deliveries = stream_distinct(_valid(job.read(batches)).select(*columns))
 
     def converted(batch: DataFrame) -> DataFrame:
         return with_dollars(restate_wages(batch, history), rates).select(*columns, "value_usd")
@@ -121,9 +122,9 @@ def stream_load_monitor(
             F.when(~as_country, F.col("revision_id")).alias("revision"),
             F.when(~as_country & is_valid(), F.col("year")).alias("valid_year"),
         )
-        .dropDuplicates()
     )
-    days = sightings.groupBy("day_start", "source").agg(
+    by_day = stream_distinct(sightings).groupBy("day_start", "source")
+    days = by_day.agg(
         F.count("revision").alias("revision_count"),
         (F.count("revision") - F.count("valid_year")).alias("invalid_count"),
         F.count("country").alias("countries"),

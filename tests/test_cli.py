@@ -59,7 +59,7 @@ def test_downloads_are_landed_and_published(spark, command, tmp_path):
     }
     figures = command("indicator_etl", data, "--store", store, "--run-time", "2025-09-02")
 
-    assert figures["cpi pages"] == {"rows": 2, "unusable": 1}
+    assert figures["cpi and fx pages"] == {"rows": 3, "unusable": 1}
     assert figures["run"]["published_rows"] == 6
     assert_rows(
         open_store(spark, str(store)).read().where("year = 2016"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from macroloom.plans import etl
-from macroloom.plans.recovery import StoppingTable
+from macroloom.plans.recovery import StoppingStore
 from macroloom.reporting import Tally
 from macroloom.storage.store import open_store
 from tests.support import (
@@ -100,7 +100,7 @@ def test_a_stopped_run_changes_nothing_and_can_be_started_again(spark, tables, t
     before = rows_of(etl.indicator_etl(spark, data_dir, store=store.path, base_year=2005))
 
     with pytest.raises(SparkRuntimeException, match="stopped on purpose"):
-        etl.run(data_dir, StoppingTable(store, rows=3))
+        etl.run(data_dir, StoppingStore(store))
     assert rows_of(store.read()) == before
 
     restarted = rows_of(etl.indicator_etl(spark, data_dir, store=store.path))

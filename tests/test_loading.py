@@ -1,5 +1,7 @@
 """What the jobs that update the store leave behind in their tables."""
 
+import json
+
 import pytest
 
 from macroloom.operators.series import rebase_to_year
@@ -148,9 +150,9 @@ def test_the_key_check_gives_a_verdict(spark, tables):
 
 
 def test_rejected_rows_are_quarantined_with_their_raw_fields(spark, tables, tmp_path):
-    faulty = house_row(" ZZ", "2020-Q1", None)
+    faulty, unmapped = house_row(" ZZ", "2020-Q1", None), house_row(" ZZ", "2020-Q1", "1")
     data_dir = tables(
-        house_prices=[faulty, faulty, house_row("AA", "2020-Q1", "1")],
+        house_prices=[faulty, faulty, unmapped, house_row("AA", "2020-Q1", "1")],
         food_prices=[{}],
         country_codes=[code_entry("iso2", "AA", "AAA")],
     )
@@ -158,12 +160,16 @@ def test_rejected_rows_are_quarantined_with_their_raw_fields(spark, tables, tmp_
         audits.feed_rejects(spark, data_dir, quarantine=str(tmp_path)),
         [
             ("food_prices", "out_of_scope", 1),
+            ("house_prices", "bad_area", 1),
             ("house_prices", "bad_value", 2),
             ("house_prices", "kept", 1),
         ],
     )
-    quarantined = Table(spark, str(tmp_path)).read()
-    assert quarantined.collect() == [("house_prices", "bad_value", faulty, 2)]
+    quarantined = rows_of(Table(spark, str(tmp_path)).read(), "outcome", "fields", "copies")
+    assert [(outcome, json.loads(fields), copies) for outcome, fields, copies in quarantined] == [
+        ("bad_area", unmapped, 1),
+        ("bad_value", faulty, 2),
+    ]
 
 
 def test_a_pull_is_complete_once_its_retried_page_has_landed(spark, tables):

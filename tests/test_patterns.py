@@ -66,11 +66,17 @@ def least_squares_levels(rows: list[tuple]) -> dict[int, float]:
     return dict(zip(years, year_means @ (values - by_unit @ offsets)))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.1"])
+def test_peers_are_the_true_nearest(spark, data_root, folder):
+    expected = true_neighbours(inflation_paths(data_root / folder), 7)
+    assert_rows(patterns.similar_countries(spark, str(data_root / folder)), expected)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.1"])
-def test_peers_are_nearly_all_the_true_nearest(spark, data_root, folder):
+def test_a_shorter_reach_finds_nearly_all_true_peers(spark, data_root, folder):
     paths = inflation_paths(data_root / folder)
     seventh = {code: distance for code, _, _, distance in true_neighbours(paths, 7)}
-    found = rows_of(patterns.similar_countries(spark, str(data_root / folder)))
+    found = rows_of(patterns.similar_countries(spark, str(data_root / folder), reach=0.6))
 
     assert [row[:2] for row in found] == [(code, n) for code in sorted(paths) for n in range(1, 8)]
     assert len({(code, peer) for code, _, peer, _ in found if code != peer}) == len(found)

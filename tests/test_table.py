@@ -11,7 +11,7 @@ from macroloom.storage.table import MAX_LOADS, SHARD_BYTES, Layout, Table
 from tests.support import assert_rows, executed_plan, rows_of
 
 SCHEMA = "code string, kind string, stamp int, amount int"
-LAYOUT = Layout(key=("code", "kind"), required=("amount",), partition_by="kind", sort_by=("code",))
+LAYOUT = Layout(key=("code", "kind"), required=("amount",), partition_by="kind", shard_by="code")
 FIRST_ROWS = [("A", "x", 5, 1), ("A", "y", 5, 2), ("B", "x", 5, 3)]
 
 
