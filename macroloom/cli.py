@@ -31,12 +31,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_job(
-    spark: SparkSession, job: Callable[..., DataFrame], output: str | None, **options
+    spark: SparkSession,
+    job: Callable[..., DataFrame],
+    output: str | None,
+    output_format: str,
+    output_option: list[tuple[str, str]],
+    **options,
 ) -> dict:
     with Tally() as tally:
         result = job(spark, **options)
     if output:
-        result.write.parquet(output)
+        result.write.format(output_format).options(**dict(output_option)).save(output)
     else:
         # Showing alone would stop after a few rows and leave the counts short.
         pinned(result).show(truncate=40)
@@ -54,6 +59,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--output", help="new folder for the result; without it, a preview")
+        command.add_argument("--output-format", default="parquet", help="any format Spark writes")
+        command.add_argument(
+            "--output-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+        )
         for keyword, default in (job.__kwdefaults__ or {}).items():
             command.add_argument(f"--{keyword.replace('_', '-')}", **_option(default))
     return parser

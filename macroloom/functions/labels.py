@@ -1,20 +1,13 @@
 """Display text for indicators and countries."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from macroloom.functions.literals import translated
 from macroloom.functions.text import or_empty, or_null
 from macroloom.model import LABELS
 
 
-def translated(key: Column | str, table: Mapping) -> Column:
-    """The entry of a small constant table, or null."""
-    entries = [F.lit(item) for pair in table.items() for item in pair]
-    return F.try_element_at(F.create_map(*entries), key)
-
-
 def indicator_label(indicator: Column | str = "indicator_type") -> Column:
     """The label of a known indicator, else null."""
     return translated(indicator, LABELS)

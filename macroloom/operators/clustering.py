@@ -2,17 +2,18 @@
 
 MLlib starts from a random choice that depends on how the rows happen to be partitioned. This
 starts from equally large groups in order of level instead, so the clusters depend on the data
-alone, and since no pass raises the sum of squares they are never worse than that plain grouping.
+alone, and since no step raises the sum of squares they are never worse than that plain grouping.
 """
 
-import json
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from macroloom.functions.literals import constant
 from macroloom.operators.ranking import number_rows
 
 MAX_PASSES = 500
+_BANDS_PER_CLUSTER = 100
 # A point this close to its centre differs from it only by the error of summation.
 _SAME_POINT = 1e-12
 
@@ -25,49 +26,68 @@ def k_means(
     """Add ``cluster_no`` and the ``distance`` to the mean of the cluster's members.
 
     ``vector`` has ``size`` elements. Each pass is one aggregation to at most ``k`` rows; passes end
-    when at most the share ``unsettled`` of the points has a nearer centre than its own.
+    when at most the share ``unsettled`` of the points has a nearer centre than its own. A cluster
+    that runs empty starts again from the point that lies farthest out.
     """
-    level = F.aggregate(vector, F.lit(0.0), lambda total, element: total + element)
-    ordered = number_rows(points.withColumn("_level", level), ["_level", identity])
+    ordered = number_rows(points.withColumn("_level", _total(vector)), ["_level", identity])
     count = ordered.count()
     mean = F.array(*(F.avg(F.get(vector, place)) for place in range(size))).alias("mean")
     moved = F.count_if(F.col("nearest.cluster") != F.col("label")).alias("moved")
     farthest = F.max(F.struct("nearest.distance", vector)).alias("farthest")
+    band = F.floor((F.col("place") - 1) * k * _BANDS_PER_CLUSTER / max(count, 1))
 
-    labels = F.floor((F.col("place") - 1) * min(k, count) / max(count, 1)).cast("int")
-    centres = dict(ordered.groupBy(labels).agg(mean).collect())
-    seeds: Centres = {}
+    centres = _rough_centres(ordered.groupBy(band).agg(mean, F.count("*")).collect())
+    labels, seeds = F.lit(-1), {}
     for _ in range(MAX_PASSES):
         nearest = F.array_min(_distances(vector, centres | seeds))
         assigned = ordered.select(vector, nearest.alias("nearest"), labels.alias("label"))
         clusters = assigned.groupBy("nearest.cluster").agg(mean, moved, farthest).collect()
-        outliers = sorted(row.farthest for row in clusters if row.farthest[0] > _SAME_POINT)
-        is_full = len(centres) == k or not (seeds or outliers)
-        if is_full and sum(row.moved for row in clusters) <= unsettled * count:
+        if not seeds and sum(row.moved for row in clusters) <= unsettled * count:
             break
         labels, centres = nearest["cluster"], {row.cluster: row.mean for row in clusters}
-        vacant = sorted(set(range(k)) - set(centres))
-        seeds = {cluster: point for cluster, (_, point) in zip(vacant, reversed(outliers))}
+        seeds = _seeds(clusters, k)
     else:
         raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
 
     # Numbers that stayed vacant are closed up.
-    cluster_no = F.array_position(F.lit(sorted(centres)).cast("array<int>"), labels) - 1
+    cluster_no = F.array_position(constant(sorted(centres), "array<int>"), labels) - 1
     distance = F.get(_distances(vector, centres), "cluster_no")["distance"]
     return ordered.withColumn("cluster_no", cluster_no.cast("int")).select(
         *points.columns, "cluster_no", distance.alias("distance")
     )
 
 
+def _rough_centres(bands: list[Row]) -> Centres:
+    """Let a fixed number of level bands move as wholes first, which saves most of the passes."""
+    if not bands:
+        return {}
+    numbers, means, sizes = (np.array(column) for column in zip(*sorted(bands)))
+    labels = numbers // _BANDS_PER_CLUSTER
+    for _ in range(MAX_PASSES):
+        weights = (labels == np.unique(labels)[:, None]) * sizes
+        centres = weights @ means / weights.sum(axis=1, keepdims=True)
+        before, labels = labels, np.linalg.norm(means[:, None] - centres, axis=2).argmin(axis=1)
+        if np.array_equal(labels, before):
+            break
+    return dict(enumerate(centres.tolist()))
+
+
+def _seeds(clusters: list[Row], k: int) -> Centres:
+    vacant = sorted(set(range(k)) - {row.cluster for row in clusters})
+    outliers = sorted((row.farthest for row in clusters), reverse=True)
+    return dict(zip(vacant, (point for distance, point in outliers if distance > _SAME_POINT)))
+
+
+def _total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def _distances(vector: str, centres: Centres) -> Column:
     """``distance`` and ``cluster`` for each centre, in order of cluster."""
-    # As one constant value the centres stay out of the generated code, which all passes share.
-    listed = json.dumps([{"cluster": number, "at": centres[number]} for number in sorted(centres)])
-    constant = F.from_json(F.lit(listed), "array<struct<cluster: int, at: array<double>>>")
 
     def measured(centre: Column) -> Column:
         squares = F.zip_with(vector, centre["at"], lambda a, b: (a - b) * (a - b))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        return F.struct(distance.alias("distance"), centre["cluster"].alias("cluster"))
+        return F.struct(F.sqrt(_total(squares)).alias("distance"), centre["no"].alias("cluster"))
 
-    return F.transform(constant, measured)
+    listed = [{"no": number, "at": centres[number]} for number in sorted(centres)]
+    return F.transform(constant(listed, "array<struct<no: int, at: array<double>>>"), measured)

@@ -40,8 +40,12 @@ def listed_names(country_codes: DataFrame) -> DataFrame:
     )
 
 
-def fill_names(rows: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """Give rows without a ``country_name`` the listed one, or ''."""
+def fill_names(rows: DataFrame, country_codes: DataFrame, listed_only: bool = False) -> DataFrame:
+    """Give rows without a ``country_name`` the listed one, or ''.
+
+    With ``listed_only``, rows whose code the dictionary lacks are dropped.
+    """
     name = F.coalesce(or_null("country_name"), "listed_name", F.lit(""))
-    named = rows.join(listed_names(country_codes), "country_code", "left")
+    how = "inner" if listed_only else "left"
+    named = rows.join(listed_names(country_codes), "country_code", how)
     return named.withColumn("country_name", name).select(rows.columns)

@@ -69,9 +69,14 @@ def with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return rows.join(rates.select(*COUNTRY_YEAR, "exchange_rate"), list(COUNTRY_YEAR), "left")
 
 
-def with_dollars(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ``exchange_rate`` and ``value_usd``, which is null if the rate is missing or zero."""
-    return with_rates(rows, rates).withColumn("value_usd", in_dollars("value", "exchange_rate"))
+def with_dollars(rows: DataFrame, rates: DataFrame, wages_only: bool = False) -> DataFrame:
+    """Add ``exchange_rate`` and ``value_usd``, which is null if the rate is missing or zero.
+
+    Price indices are converted too, to show prices as a dollar earner sees them, unless
+    ``wages_only`` is set.
+    """
+    amount = F.when(is_wage(), F.col("value")) if wages_only else F.col("value")
+    return with_rates(rows, rates).withColumn("value_usd", in_dollars(amount, "exchange_rate"))
 
 
 def dollar_wages(wages: DataFrame, rates: DataFrame, currency_history: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroloom.functions.literals import constant
 from macroloom.operators.skew import (
     MAX_GROUP_ROWS,
     SEQUENCE,
@@ -24,7 +25,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     for number, first_sequence, size in ranges:
         shifts[number] = next_place - first_sequence
         next_place += size
-    place = F.col(SEQUENCE) + F.get(F.lit(shifts), SLICE)
+    place = F.col(SEQUENCE) + F.get(constant(shifts, "array<bigint>"), SLICE)
     return sliced.select(*rows.columns, place.alias("place"))
 
 

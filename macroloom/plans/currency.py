@@ -33,11 +33,10 @@ def euro_rate_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated.select(*COUNTRY_YEAR, "published_rate", "exchange_rate", "converted")
 
 
-def usd_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def usd_conversion(spark: SparkSession, data_dir: str, *, wages_only: bool = False) -> DataFrame:
     """Add a dollar value to every observation, at its country's rate of that year as it stands."""
-    valued = with_dollars(
-        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "fx_rates")
-    ).select(*KEY, "value", "exchange_rate", "value_usd")
+    stored = read_table(spark, data_dir, "observations").select(*KEY, "value")
+    valued = with_dollars(stored, read_table(spark, data_dir, "fx_rates"), wages_only)
     return counted(valued, "dollar values", with_usd=F.isnotnull("value_usd"))
 
 

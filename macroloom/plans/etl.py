@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.labels import translated
+from macroloom.functions.literals import translated
 from macroloom.model import (
     BASE_YEAR,
     COUNTRY_YEAR,
@@ -53,12 +53,17 @@ class MissingFeed(RuntimeError):
     """A feed delivered nothing. Publishing without it would erase its indicator."""
 
 
-def unified_feeds(spark: SparkSession, data_dir: str, *, run_year: int = RUN_YEAR) -> DataFrame:
-    """Stack the four indicator feeds into one long table with country codes and filled names."""
+def unified_feeds(
+    spark: SparkSession, data_dir: str, *, run_year: int = RUN_YEAR, listed_only: bool = False
+) -> DataFrame:
+    """Stack the four indicator feeds into one long table with country codes and filled names.
+
+    Some regional totals have three-character codes too; ``listed_only`` leaves them out.
+    """
     figures = _annual_figures(spark, data_dir, run_year, [CPI_FEED])
     sizes = {_FEED_METRICS[name]: F.col("indicator_type") == name for name in INDICATORS}
     figures = counted(figures, "feeds", **sizes, unified_rows=_is_unified())
-    return fill_names(_unified(figures), read_table(spark, data_dir, "country_codes"))
+    return fill_names(_unified(figures), read_table(spark, data_dir, "country_codes"), listed_only)
 
 
 def indicator_etl(

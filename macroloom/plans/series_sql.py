@@ -102,15 +102,15 @@ GROUP BY indicator_type, year"""
 
 FOOD_MONTHLY_INFLATION = f"""
 WITH months AS (
-    SELECT ltrim(m49_code, '0') AS area, year, month, avg(value) AS price_index
+    SELECT ltrim(m49_code, '0') AS code, year, month, avg(value) AS price_index
     FROM ({FOOD_ROWS})
-    WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 AND value > 0 AND area <> ''
+    WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 AND value > 0 AND code <> ''
     GROUP BY ALL
 ), looks_back AS (SELECT *, unnest(range(13)) AS back FROM months)
-SELECT m.area AS m49_code, m.year, m.month, m.price_index,
+SELECT m.code AS m49_code, m.year, m.month, m.price_index,
        m.price_index / max(p.price_index) FILTER (back = 12) AS year_ratio,
        CASE count(*) FILTER (back < 12) WHEN 12 THEN avg(p.price_index) FILTER (back < 12) END
            AS trailing_mean
 FROM looks_back m JOIN months p
-  ON p.area = m.area AND p.year * 12 + p.month = m.year * 12 + m.month - back
-GROUP BY m.area, m.year, m.month, m.price_index"""
+  ON p.code = m.code AND p.year * 12 + p.month = m.year * 12 + m.month - back
+GROUP BY m.code, m.year, m.month, m.price_index"""

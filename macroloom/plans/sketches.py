@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.labels import translated
+from macroloom.functions.literals import translated
 from macroloom.functions.text import or_empty
 from macroloom.reporting import counted
 from macroloom.sources import wages

@@ -54,7 +54,8 @@ def csv_rows(
         csv_value(F.get("_fields", F.get("_places", place))).alias(name)
         for place, name in enumerate(columns.values())
     ]
-    return records.select(*carried, *values)
+    # Counting here also keeps later filters from being pushed down, to split each record again.
+    return counted(records.select(*carried, *values), f"records in {stage}")
 
 
 def first_members(archives: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.documents import json_document, json_part
-from macroloom.functions.labels import translated
+from macroloom.functions.literals import translated
 from macroloom.functions.measures import finite
 from macroloom.functions.text import integer, or_empty
 from macroloom.operators.frames import latest_per_key

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macroloom.functions.labels import translated
+from macroloom.functions.literals import translated
 from macroloom.functions.text import or_empty
 from macroloom.operators.frames import empty_frame, latest_per_key
 from macroloom.operators.validation import check_rows

@@ -80,6 +80,13 @@ def test_a_job_writes_its_result_and_prints_its_counts(spark, command, data_root
     assert ("monthly_wage",) not in rows_of(spark.read.parquet(str(output)), "indicator_type")
 
 
+def test_a_result_can_be_written_in_another_format(command, data_root, tmp_path):
+    as_csv = ("--output-format", "csv", "--output-option", "header", "true")
+    command("indicator_options", data_root / "sf0.001", "--output", tmp_path / "result", *as_csv)
+    (written,) = tmp_path.glob("result/*.csv")
+    assert written.read_text().startswith("indicator_type,label,countries\ncpi,CPI,")
+
+
 def test_bulk_csv_is_read_by_header_names(spark, tmp_path):
     rows = landing.food_prices(spark, download(tmp_path, {"a.csv": FOOD}))
     assert_rows(rows, [("'001", 'Ay, "the" first', None)], "area_code_m49", "area", "month")

@@ -5,7 +5,8 @@ from importlib import import_module
 import pytest
 
 from macroloom.catalog import JOBS
-from tests.support import assert_matches_sql
+from tests.crowded import CrowdedTables
+from tests.support import assert_matches_sql, write_tables
 
 # SQL cannot state these. Their tests use brute force or held-out rows instead.
 WITHOUT_DEFINITION = {
@@ -22,9 +23,15 @@ WITHOUT_DEFINITION = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "crowded"])
+def data_dir(request, spark, data_root, tmp_path_factory) -> str:
+    if request.param == "crowded":
+        return write_tables(tmp_path_factory.mktemp("crowded"), CrowdedTables(seed=1).all())
+    return str(data_root / request.param)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_DEFINITION])
-def test_job_matches_its_definition(spark, data_root, name, folder):
-    job, data_dir = JOBS[name], data_root / folder
+def test_job_matches_its_definition(spark, data_dir, name):
+    job = JOBS[name]
     definition = getattr(import_module(f"{job.__module__}_sql"), name.upper())
-    assert_matches_sql(job(spark, str(data_dir)), definition, data_dir)
+    assert_matches_sql(job(spark, data_dir), definition, data_dir)

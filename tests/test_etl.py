@@ -71,6 +71,14 @@ def test_a_run_corrects_converts_drops_and_rebases(spark, tables):
     assert expected.items() <= figures["run"].items()
 
 
+def test_regional_totals_pass_unless_only_listed_codes_are_wanted(spark, tables):
+    prices = responses("cpi", page(record("AAA", 2004, 1), record("WLD", 2004, 1)))
+    data_dir = tables(api_responses=prices, country_codes=FEEDS["country_codes"])
+    naming = ("country_code", "country_name")
+    assert_rows(etl.unified_feeds(spark, data_dir), [("AAA", "Ay"), ("WLD", "")], *naming)
+    assert_rows(etl.unified_feeds(spark, data_dir, listed_only=True), [("AAA", "Ay")], *naming)
+
+
 @pytest.mark.parametrize(
     ("change", "feed"),
     [({"house_prices": []}, "house_prices"), ({"api_responses": responses("cpi", PRICES)}, "fx")],

@@ -141,6 +141,7 @@ def test_wage_files_are_read_by_their_own_headers(spark, tables):
     assert_rows(result, [(0, "AAA", 2000, 10), (1, "BBB", 2004, 1000)])
     assert tally.read() == {
         "wage files": {"rows": 6, "unusable": 3},
+        "records in wage files": {"rows": 6},
         "primary wage rows": {"rows": 4, "malformed": 2},
     }
 

@@ -55,6 +55,8 @@ def test_a_missing_or_zero_rate_gives_no_dollar_value(spark, tables):
         result = currency.usd_conversion(spark, data_dir)
     assert_rows(result, [(2000, -0.3333), (2001, None), (2002, None)], "year", "value_usd")
     assert tally.read()["dollar values"] == {"rows": 3, "with_usd": 1}
+    wages_only = currency.usd_conversion(spark, data_dir, wages_only=True)
+    assert_rows(wages_only, [(None,)] * 3, "value_usd")
 
 
 def test_only_short_wage_series_are_dropped(spark, tables):
