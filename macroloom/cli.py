@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import macroloom
 from macroloom.catalog import JOBS
+from macroloom.model import RUN_TIME
+from macroloom.plans.etl import snapshot
 from macroloom.reporting import Tally, log
 from macroloom.session import build_session
 from macroloom.sources.landing import land
@@ -26,6 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if command == "land":
         print(json.dumps({"landed": land(spark, **options)}))
+    elif command == "snapshot":
+        print(json.dumps({"written": snapshot(spark, **options)}))
     else:
         print(json.dumps(_run_job(spark, JOBS[command], **options)))
 
@@ -54,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     landing = commands.add_parser("land", help="Turn downloaded files into the input tables.")
     landing.add_argument("downloads", help="folder with one subfolder of files per table")
     landing.add_argument("data_dir", help="folder to write the input tables to")
+    taking = commands.add_parser("snapshot", help="Make observations and fx_rates from the feeds.")
+    taking.add_argument("data_dir", help="folder of the input tables, where both are written")
+    taking.add_argument("--run-time", **_option(RUN_TIME))
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)

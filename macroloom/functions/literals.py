@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(column: Column | str) -> Column:
+    """A column, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def constant(value: list | dict, schema: str) -> Column:
     """A nested value as a single literal, where ``lit`` would build one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), schema)

@@ -1,13 +1,17 @@
 """Cleaning and conversion of feed text. Text that does not convert gives null, never an error."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from macroloom.functions.literals import as_column
 from macroloom.functions.measures import finite
 
 _WHITE_SPACE = " \t\n\r\f\v"
-_INTEGER = r"^\s*+[+-]?+\d++\s*+\z"
-_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+# A cast to double also takes Java's literals '1d', '1f' and '0x1p3'. These letters give them away.
+_LITERAL_LETTERS = "dDfFxX"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -37,17 +41,11 @@ def or_null(text: Column | str) -> Column:
 
 def integer(text: Column | str) -> Column:
     """Digits with an optional sign and padding, as an int."""
-    return _matching(text, _INTEGER).try_cast("int")
+    return as_column(text).try_cast("int")
 
 
 def finite_number(text: Column | str) -> Column:
-    """A decimal number with an optional exponent and padding, as a double.
-
-    A bare cast would also accept 'NaN', 'Infinity', '1d' and hexadecimal notation.
-    """
-    return finite(_matching(text, _NUMBER).try_cast("double"))
-
-
-def _matching(text: Column | str, pattern: str) -> Column:
-    column = F.col(text) if isinstance(text, str) else text
-    return F.when(column.rlike(pattern), column)
+    """A decimal number with an optional exponent and padding, as a double."""
+    column = as_column(text)
+    is_literal = reduce(or_, map(column.contains, _LITERAL_LETTERS))
+    return finite(F.when(~is_literal, column).try_cast("double"))

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 KEY = ("country_code", "year", "indicator_type")
 SERIES = ("country_code", "indicator_type")
 COUNTRY_YEAR = ("country_code", "year")
+FIGURE = ("country_code", "country_name", "year", "value")
 REQUIRED = ("country_code", "year", "value", "indicator_type", "source", "ingested_at")
 
 CPI = "cpi"
@@ -13,6 +14,12 @@ MONTHLY_WAGE = "monthly_wage"
 HOUSING = "housing_price_index"
 INDICATORS = (CPI, FOOD_CPI, MONTHLY_WAGE, HOUSING)
 
+# The feed of an indicator has that indicator's name. These two feeds are not published.
+FX_FEED = "fx"
+ANNUAL_WAGE_FEED = "annual_wage"
+RUN_FEEDS = (*INDICATORS, FX_FEED)
+ALL_FEEDS = (*RUN_FEEDS, ANNUAL_WAGE_FEED)
+
 # Display label and publisher of each indicator.
 LABELS = {
     CPI: "CPI",

@@ -79,6 +79,22 @@ def with_dollars(rows: DataFrame, rates: DataFrame, wages_only: bool = False) ->
     return with_rates(rows, rates).withColumn("value_usd", in_dollars(amount, "exchange_rate"))
 
 
+def rates_by_country(rates: DataFrame) -> DataFrame:
+    """One row per country with ``rates``, a map from year to rate."""
+    entries = F.collect_list(F.struct("year", "exchange_rate"))
+    return rates.groupBy("country_code").agg(F.map_from_entries(entries).alias("rates"))
+
+
+def series_with_dollars(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Like ``with_dollars``, for annual series that are worked on by country afterwards.
+
+    The join is by country alone, so the windows and groupings that follow share its shuffle.
+    """
+    paired = rows.repartition("country_code").join(rates_by_country(rates), "country_code", "left")
+    rated = paired.select(*rows.columns, F.col("rates")[F.col("year")].alias("exchange_rate"))
+    return rated.withColumn("value_usd", in_dollars("value", "exchange_rate"))
+
+
 def dollar_wages(wages: DataFrame, rates: DataFrame, currency_history: DataFrame) -> DataFrame:
     """Unrounded dollar wages for the years with a positive wage and a positive rate.
 

@@ -28,6 +28,7 @@ CELL_POINTS = 1024
 _MIN_CELL_POINTS = 64
 _MAX_DEPTH = 14
 _SAMPLE_PER_CELL = 16
+_MIN_SAMPLE = 1024
 _PAIRS_PER_BLOCK = 1 << 20
 _MARGIN = 1 + 1e-9
 
@@ -124,8 +125,9 @@ def _fit_grid(members: DataFrame, cell_points: int) -> _Grid:
     cores = members.sparkSession.sparkContext.defaultParallelism
     cells = max(1, count / cell_points, min(cores, count // _MIN_CELL_POINTS))
     depth = min(_MAX_DEPTH, math.ceil(math.log2(cells)))
-    drawn = members.orderBy(F.xxhash64("id")).limit(_SAMPLE_PER_CELL << depth).select("vector")
-    return _Grid.fit(np.array([row.vector for row in drawn.collect()] or [[0.0]]), depth)
+    share = min(1.0, max(_SAMPLE_PER_CELL << depth, _MIN_SAMPLE) / max(count, 1))
+    drawn = members.select("vector").sample(share, seed=0).collect()
+    return _Grid.fit(np.array([row.vector for row in drawn] or [[0.0]]), depth)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -6,7 +6,7 @@ large the table is. The windows share one partitioning, so a chain of them costs
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macroloom.functions.measures import in_current_units, index_value
@@ -15,6 +15,11 @@ from macroloom.operators.currency import is_wage, with_events
 from macroloom.reporting import counted
 
 
+def country_years() -> WindowSpec:
+    """A window along each country's years, for rows that have one row per country and year."""
+    return Window.partitionBy("country_code").orderBy("year")
+
+
 def in_year(value: Column, year: int, series: Sequence[str] = SERIES) -> Column:
     """The series' ``value`` in the given year, on each of its rows."""
     return F.max(F.when(F.col("year") == year, value)).over(Window.partitionBy(*series))
@@ -30,8 +35,8 @@ def rebase_to_year(
     rows: DataFrame, base_year: int = BASE_YEAR, series: Sequence[str] = SERIES
 ) -> DataFrame:
     """Add ``value_rebased``: 100 in the base year, null where that is missing or zero."""
-    base = in_year(F.col("value"), base_year, series)
-    return rows.withColumn("value_rebased", index_value("value", base))
+    based = rows.withColumn("_base", in_year(F.col("value"), base_year, series))
+    return based.withColumn("value_rebased", index_value("value", "_base")).drop("_base")
 
 
 def rebase_to_first(
@@ -39,12 +44,10 @@ def rebase_to_first(
 ) -> DataFrame:
     """Add the series' first year as ``base_year``, and ``index_value`` with that year as 100."""
     whole = Window.partitionBy(*series)
-    return rows.withColumns(
-        {
-            "base_year": F.min("year").over(whole),
-            "index_value": index_value(value, F.min_by(value, "year").over(whole)),
-        }
+    based = rows.withColumns(
+        {"base_year": F.min("year").over(whole), "_base": F.min_by(value, "year").over(whole)}
     )
+    return based.withColumn("index_value", index_value(value, "_base")).drop("_base")
 
 
 def is_sparse(points: Column, min_points: int = MIN_WAGE_POINTS) -> Column:
@@ -52,6 +55,13 @@ def is_sparse(points: Column, min_points: int = MIN_WAGE_POINTS) -> Column:
     return is_wage() & (points < min_points)
 
 
+def sparse_wages(rows: DataFrame, min_points: int = MIN_WAGE_POINTS) -> DataFrame:
+    """The rows of the wage series that are too short to chart."""
+    points = F.count("*").over(Window.partitionBy(*SERIES))
+    measured = rows.where(is_wage()).withColumn("_points", points)
+    return measured.where(is_sparse(F.col("_points"), min_points)).drop("_points")
+
+
 def without_sparse_wages(rows: DataFrame, min_points: int = MIN_WAGE_POINTS) -> DataFrame:
     """Drop the wage series that are too short to chart, counting what goes."""
     whole = Window.partitionBy(*SERIES)

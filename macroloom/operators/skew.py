@@ -81,11 +81,12 @@ def stream_lookup(
     return dealt.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 
-def stream_distinct(stream: DataFrame) -> DataFrame:
+def stream_distinct(stream: DataFrame, identity: list[str] | None = None) -> DataFrame:
     """Each row of a stream the first time it comes, however late it is repeated.
 
     Unlike a batch, a stream does not thin out duplicates before the shuffle, so all copies of a row
-    would meet in one task. This first reduces every Arrow batch to its distinct rows.
+    would meet in one task. This first reduces every Arrow batch to its distinct rows. If some
+    columns are a row's ``identity``, only they are kept as state.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +94,7 @@ def stream_distinct(stream: DataFrame) -> DataFrame:
             groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates()
+    return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates(identity)
 
 
 def split_hot_groups(

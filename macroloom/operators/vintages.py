@@ -15,6 +15,8 @@ from macroloom.operators.timeline import Timeline, along
 
 PRECEDENCE = ("ingested_at", "revision_id")
 
+_REVISABLE = ("country_name", "value", "source", "ingested_at")
+
 
 def as_unrevised(stored: DataFrame) -> DataFrame:
     """Stored rows with the null ``revision_id`` that lets them compete with revisions."""
@@ -22,16 +24,25 @@ def as_unrevised(stored: DataFrame) -> DataFrame:
 
 
 def effective_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Each key's winning revision unless the stored row is later, with the ``stored_value``."""
-    current = stored.select(
-        *KEY, F.col("value").alias("stored_value"), F.col("ingested_at").alias("stored_at")
-    )
-    return (
-        latest_per_key(revisions, KEY, PRECEDENCE)
-        .join(current, list(KEY), "left")
-        .where(F.isnull("stored_at") | (F.col("ingested_at") >= F.col("stored_at")))
-        .drop("stored_at")
-    )
+    """Each key's winning revision unless the stored row is later, with the ``stored`` row."""
+    return _met(stored, revisions, "right").where("revised")
+
+
+def with_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each key's row after the revisions, whether it was ``revised``, and the ``stored`` row."""
+    return _met(stored, revisions, "full")
+
+
+def _met(stored: DataFrame, revisions: DataFrame, how: str) -> DataFrame:
+    old = stored.select(*KEY, F.struct(*stored.drop(*KEY).columns).alias("stored"))
+    new = latest_per_key(revisions, KEY, PRECEDENCE).select(*KEY, F.struct(*_REVISABLE).alias("new"))
+    is_in_time = F.col("new.ingested_at") >= F.col("stored.ingested_at")
+    revised = F.coalesce(is_in_time, F.isnull("stored"))
+    current = {
+        name: F.when(revised, F.col("new")[name]).otherwise(F.col("stored")[name])
+        for name in _REVISABLE
+    }
+    return old.join(new, list(KEY), how).withColumns(current | {"revised": revised}).drop("new")
 
 
 def _versions(stored: DataFrame, revisions: DataFrame) -> DataFrame:

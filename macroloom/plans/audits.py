@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.text import trimmed, unpadded, unquoted
-from macroloom.model import COUNTRY_YEAR, KEY, RUN_YEAR
+from macroloom.model import COUNTRY_YEAR, INDICATORS, KEY, RUN_YEAR, SERIES
 from macroloom.operators.codes import ISO2, M49, dictionary, listed_names
 from macroloom.operators.frames import stacked
+from macroloom.operators.indicators import indicator_rows
 from macroloom.operators.screening import screen
 from macroloom.operators.skew import lookup
 from macroloom.operators.validation import Verdict
 from macroloom.reporting import report
 from macroloom.sources import food, housing, pages, wages
+from macroloom.sources.feeds import annual_figures
 from macroloom.sources.tables import read_table
 from macroloom.storage.table import Table
 from macroloom.storage.workspace import new_folder, pinned
@@ -170,3 +172,31 @@ def wage_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         found_in.alias("found_in"),
         F.try_divide("sector_wage", "primary_wage").alias("ratio"),
     )
+
+
+def feed_drift(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.001, run_year: int = RUN_YEAR
+) -> DataFrame:
+    """Show per series what a run would change: years added, removed, revised and unchanged.
+
+    A run replaces the store in full, so this is the place to notice a feed that lost countries or
+    moved its base. A figure is revised if it moves by more than the share ``tolerance``.
+    ``largest_change`` is the greatest such share; it leaves out stored zeros.
+    """
+    landed = indicator_rows(annual_figures(spark, data_dir, INDICATORS, run_year))
+    stored = read_table(spark, data_dir, "observations")
+    new = landed.select(*KEY, F.col("value").alias("new"))
+    old = stored.select(*KEY, F.col("value").alias("old"))
+    change = F.abs(F.col("new") - F.col("old"))
+    is_revised = change > tolerance * F.abs("old")
+    return (
+        old.join(new, list(KEY), "full")
+        .groupBy(*SERIES)
+        .agg(
+            F.count_if(F.isnull("old")).alias("added"),
+            F.count_if(F.isnull("new")).alias("removed"),
+            F.count_if(is_revised).alias("revised"),
+            F.count_if(~is_revised).alias("unchanged"),
+            F.max(F.try_divide(change, F.abs("old"))).alias("largest_change"),
+        )
+    )

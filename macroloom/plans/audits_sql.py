@@ -1,5 +1,6 @@
 """What the audit jobs return, in DuckDB SQL."""
 
+from macroloom.plans.etl_sql import UNIFIED_FEEDS
 from macroloom.plans.extracts_sql import DOCUMENTS, WAGE_PRIMARY_EXTRACT, WAGE_SECTOR_EXTRACT
 from macroloom.plans.terms_sql import FOOD_ROWS, HOUSE_ROWS, SECTOR_ROWS, trimmed, unquoted
 
@@ -112,3 +113,12 @@ FROM (
     SELECT country_code, year, avg(gross_wage) AS primary_wage
     FROM ({WAGE_PRIMARY_EXTRACT}) GROUP BY country_code, year)
 FULL JOIN ({WAGE_SECTOR_EXTRACT}) USING (country_code, year)"""
+
+FEED_DRIFT = f"""
+SELECT country_code, indicator_type,
+       count(*) FILTER (o.value IS NULL) AS added, count(*) FILTER (n.value IS NULL) AS removed,
+       count(*) FILTER (abs(n.value - o.value) > 0.001 * abs(o.value)) AS revised,
+       count(*) FILTER (abs(n.value - o.value) <= 0.001 * abs(o.value)) AS unchanged,
+       max(abs(n.value - o.value) / abs(nullif(o.value, 0))) AS largest_change
+FROM observations o FULL JOIN ({UNIFIED_FEEDS}) n USING (country_code, year, indicator_type)
+GROUP BY ALL"""

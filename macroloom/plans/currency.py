@@ -1,19 +1,23 @@
 """Jobs that correct currency units, convert to dollars and check the corrections."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.measures import positive
+from macroloom.functions.measures import in_current_units, positive
 from macroloom.model import COUNTRY_YEAR, CPI, KEY
 from macroloom.operators.currency import (
     dollar_wages,
     is_wage,
+    rates_by_country,
     restate_rates,
     restate_wages,
     with_dollars,
+    with_events,
+    with_rates,
 )
-from macroloom.operators.series import wages_beside_prices
+from macroloom.operators.series import country_years, wages_beside_prices
 from macroloom.reporting import counted
+from macroloom.sources import wages
 from macroloom.sources.tables import read_table
 
 
@@ -48,12 +52,10 @@ def redenomination_fx_check(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "currency_history").select(
         "country_code", F.posexplode("events").alias("position", "event")
     )
-    rates = (
+    rates = rates_by_country(
         read_table(spark, data_dir, "fx_rates")
         .where(F.col("exchange_rate") > 0)
         .join(events, "country_code", "left_semi")
-        .groupBy("country_code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("year", "exchange_rate"))).alias("rates"))
     )
     year, ratio = F.col("switch_year"), F.col("rate_ratio")
     verdict = (
@@ -73,8 +75,8 @@ def redenomination_fx_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def usd_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the step in dollar wages across each currency change, without and with corrections."""
     history = read_table(spark, data_dir, "currency_history")
-    wages = read_table(spark, data_dir, "observations").where(is_wage())
-    concerned = wages.join(history, "country_code", "left_semi")
+    stored = read_table(spark, data_dir, "observations")
+    concerned = stored.where(is_wage()).join(history, "country_code", "left_semi")
     in_dollars = dollar_wages(concerned, read_table(spark, data_dir, "fx_rates"), history)
 
     redenominations = history.select(
@@ -107,18 +109,66 @@ def usd_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wage_break_detection(spark: SparkSession, data_dir: str, *, factor: float = 5.0) -> DataFrame:
     """Find real wages that jump or drop by ``factor`` at once: likely unlisted currency events."""
+    return _real_wage_steps(spark, data_dir, factor).where(F.isnotnull("direction"))
+
+
+def redenomination_proposals(
+    spark: SparkSession, data_dir: str, *, factor: float = 5.0
+) -> DataFrame:
+    """Propose entries for the list of redenominations, from lasting drops in real wages.
+
+    A drop next to a jump is a stray figure and not a new currency. For any other the proposed
+    ``factor`` is the nearest power of ten, and ``remaining_ratio`` is the step that would be left
+    with it. The switch lies between ``earliest_year`` and ``latest_year``.
+    """
+    before, after = (step("direction").over(country_years()) for step in (F.lag, F.lead))
+    proposed = F.pow(10, F.round(-F.log10("real_ratio")))
+    return (
+        _real_wage_steps(spark, data_dir, factor)
+        .withColumn("is_stray", before.eqNullSafe("jump") | after.eqNullSafe("jump"))
+        .where((F.col("direction") == "drop") & ~F.col("is_stray"))
+        .select(
+            "country_code",
+            (F.col("previous_year") + 1).alias("earliest_year"),
+            F.col("year").alias("latest_year"),
+            proposed.alias("factor"),
+            (F.col("real_ratio") * proposed).alias("remaining_ratio"),
+        )
+    )
+
+
+def implied_rate_check(spark: SparkSession, data_dir: str, *, margin: float = 1.5) -> DataFrame:
+    """Check the corrected exchange rates against those that the wage feed itself implies.
+
+    The by-sector feed gives each wage in local currency and in dollars, and so an independent rate
+    in the currency of that year. ``applied_rate`` is what a run would in effect divide that wage
+    by. They should agree within the factor ``margin``; if not, a currency change is listed wrongly.
+    """
+    history = read_table(spark, data_dir, "currency_history")
+    rates = restate_rates(read_table(spark, data_dir, "fx_rates"), history)
+    implied = wages.implied_rates(read_table(spark, data_dir, "wage_sectors"))
+    unit = in_current_units(F.lit(1.0), F.col("year"), F.col("events"))
+    return (
+        with_events(with_rates(implied, rates), history)
+        .select(*implied.columns, (positive("exchange_rate") / unit).alias("applied_rate"))
+        .withColumn("ratio", F.col("applied_rate") / F.col("implied_rate"))
+        .withColumn("agrees", F.col("ratio").between(1 / margin, margin))
+    )
+
+
+def _real_wage_steps(spark: SparkSession, data_dir: str, factor: float) -> DataFrame:
+    """Each real wage over the one before, with a ``direction`` where it moves by ``factor``."""
     panel = wages_beside_prices(
         read_table(spark, data_dir, "observations"),
         read_table(spark, data_dir, "currency_history"),
         [CPI],
     )
     real = panel.withColumn("real", positive("wage") / positive(CPI)).where(F.isnotnull("real"))
-    onward = Window.partitionBy("country_code").orderBy("year")
     steps = real.select(
         *COUNTRY_YEAR,
-        F.lag("year").over(onward).alias("previous_year"),
-        F.try_divide("real", F.lag("real").over(onward)).alias("real_ratio"),
+        F.lag("year").over(country_years()).alias("previous_year"),
+        F.try_divide("real", F.lag("real").over(country_years())).alias("real_ratio"),
     )
     ratio = F.col("real_ratio")
     direction = F.when(ratio <= 1 / factor, "drop").when(ratio >= factor, "jump")
-    return steps.withColumn("direction", direction).where(F.isnotnull("direction"))
+    return steps.withColumn("direction", direction)

@@ -1,6 +1,13 @@
 """What the currency jobs return, in DuckDB SQL."""
 
-from macroloom.plans.terms_sql import DOLLAR_WAGES, WAGES_AND_PRICES, dollars, in_euros, restated
+from macroloom.plans.terms_sql import (
+    DOLLAR_WAGES,
+    SECTOR_RECORDS,
+    WAGES_AND_PRICES,
+    dollars,
+    in_euros,
+    restated,
+)
 
 REDENOMINATE_WAGES = f"""
 SELECT country_code, year, indicator_type, value AS reported_value, rounded_amount AS value,
@@ -52,3 +59,29 @@ SELECT u.country_code, u.year, p.year AS previous_year, u.real_wage / p.real_wag
        CASE WHEN real_ratio < 1 THEN 'drop' ELSE 'jump' END AS direction
 FROM usable u ASOF JOIN usable p ON p.country_code = u.country_code AND u.year > p.year
 WHERE real_ratio <= 0.2 OR real_ratio >= 5"""
+
+REDENOMINATION_PROPOSALS = f"""
+WITH breaks AS ({WAGE_BREAK_DETECTION})
+SELECT country_code, previous_year + 1 AS earliest_year, year AS latest_year,
+       pow(10, round(-log10(real_ratio))) AS factor, real_ratio * factor AS remaining_ratio
+FROM breaks d
+WHERE direction = 'drop' AND NOT EXISTS (
+    FROM breaks j WHERE j.country_code = d.country_code AND j.direction = 'jump'
+     AND (j.year = d.previous_year OR j.previous_year = d.year))"""
+
+IMPLIED_RATE_CHECK = f"""
+WITH means AS (
+    SELECT country_code, year, source, classif2, avg(wage) AS wage FROM ({SECTOR_RECORDS})
+    WHERE classif1 = 'ECO_SECTOR_TOTAL' AND sex = 'SEX_T' AND source <> '' AND wage > 0
+    GROUP BY ALL
+), implied AS (
+    SELECT country_code, year, 'monthly_wage' AS indicator_type, 1::DOUBLE AS value,
+           count(*) AS surveys, geomean(l.wage / d.wage) AS implied_rate
+    FROM means l JOIN means d USING (country_code, year, source)
+    WHERE l.classif2 = 'CUR_TYPE_LCU' AND d.classif2 = 'CUR_TYPE_USD'
+    GROUP BY country_code, year
+)
+SELECT country_code, year, surveys, implied_rate,
+       CASE WHEN rate > 0 THEN rate / amount END AS applied_rate,
+       applied_rate / implied_rate AS ratio, ratio BETWEEN 1 / 1.5 AND 1.5 AS agrees
+FROM ({restated("implied")}) LEFT JOIN ({in_euros("fx_rates")}) USING (country_code, year)"""

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.operators import charts, selections
-from macroloom.operators.currency import with_dollars
+from macroloom.operators.currency import series_with_dollars
 from macroloom.operators.summary import overview
 from macroloom.sources.tables import read_table, table_bytes
-from macroloom.storage.table import Layout, Table
+from macroloom.storage.table import Table
+from macroloom.storage.versions import Layout
 from macroloom.storage.workspace import new_folder
 
 _CHART_POINT = ("country_code", "measure", "indicator_type", "year")
@@ -72,6 +73,6 @@ def indicator_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_dollars(
+    return series_with_dollars(
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "fx_rates")
     )

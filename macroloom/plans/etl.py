@@ -4,54 +4,23 @@ The feeds are decoded once, into a staged table of annual figures that is a smal
 size. Publishing and reporting both start from there, and so does any task that has to be repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.literals import translated
-from macroloom.model import (
-    BASE_YEAR,
-    COUNTRY_YEAR,
-    CPI,
-    FOOD_CPI,
-    HOUSING,
-    INDICATORS,
-    MONTHLY_WAGE,
-    PUBLISHERS,
-    RUN_TIME,
-    RUN_YEAR,
-    SERIES,
-)
+from macroloom.model import BASE_YEAR, INDICATORS, RUN_FEEDS, RUN_TIME, RUN_YEAR
+from macroloom.operators import indicators
 from macroloom.operators.codes import fill_names
-from macroloom.operators.currency import restate_rates, restate_wages, with_dollars, with_rates
-from macroloom.operators.frames import stacked
-from macroloom.operators.series import is_sparse, rebase_to_year, without_sparse_wages
-from macroloom.operators.validation import has_country_code
-from macroloom.plans import extracts
 from macroloom.reporting import Tally, counted, report
-from macroloom.sources import pages
-from macroloom.sources.pages import CPI_FEED, FX_FEED
-from macroloom.sources.tables import read_table, scan_table, table_bytes
+from macroloom.sources.feeds import annual_figures, require_run_feeds
+from macroloom.sources.tables import read_table, table_bytes, write_table
 from macroloom.storage.store import open_store
 from macroloom.storage.table import Table
 from macroloom.storage.workspace import pinned, staged_briefly
 
-_FIGURE = ("country_code", "country_name", "year", "value")
-_CSV_FEEDS = ("food_prices", "wage_files", "wage_sectors", "house_prices")
-_FEED_METRICS = {
-    CPI: "cpi_rows",
-    FOOD_CPI: "food_rows",
-    MONTHLY_WAGE: "wage_rows",
-    HOUSING: "housing_rows",
-    FX_FEED: "fx_rows",
-}
-
-
-class MissingFeed(RuntimeError):
-    """A feed delivered nothing. Publishing without it would erase its indicator."""
-
 
 def unified_feeds(
     spark: SparkSession, data_dir: str, *, run_year: int = RUN_YEAR, listed_only: bool = False
@@ -60,10 +29,10 @@ def unified_feeds(
 
     Some regional totals have three-character codes too; ``listed_only`` leaves them out.
     """
-    figures = _annual_figures(spark, data_dir, run_year, [CPI_FEED])
-    sizes = {_FEED_METRICS[name]: F.col("indicator_type") == name for name in INDICATORS}
-    figures = counted(figures, "feeds", **sizes, unified_rows=_is_unified())
-    return fill_names(_unified(figures), read_table(spark, data_dir, "country_codes"), listed_only)
+    figures = annual_figures(spark, data_dir, INDICATORS, run_year)
+    figures = counted(figures, "feeds", **indicators.feed_metrics(*INDICATORS))
+    country_codes = read_table(spark, data_dir, "country_codes")
+    return fill_names(indicators.indicator_rows(figures), country_codes, listed_only)
 
 
 def indicator_etl(
@@ -105,110 +74,43 @@ def run(
     Nothing changes for readers unless the run completes, so a stopped run is simply started again.
     """
     spark = store.spark
-    _require_feeds(spark, data_dir)
-    with Tally() as skipped:
-        decoded = _annual_figures(spark, data_dir, run_time.year, [CPI_FEED, FX_FEED])
-    with staged_briefly(decoded, "annual-figures") as figures:
-        for stage, counts in skipped.read().items():
-            report(stage, counts)
-        rows = finished_rows(
+    with _decoded_feeds(spark, data_dir, run_time.year) as figures:
+        rows = indicators.finished_rows(
             figures,
             read_table(spark, data_dir, "country_codes"),
             read_table(spark, data_dir, "currency_history"),
             base_year,
         )
         store.overwrite(rows.withColumn("ingested_at", F.lit(run_time)))
-        run_report = pinned(_run_report(figures, store.read()))
-    report("run", dict(run_report.collect()))
+        run_report = pinned(indicators.run_report(figures, store.read()))
+    report("run", dict(sorted(run_report.collect())))
     return run_report
 
 
-def finished_rows(
-    figures: DataFrame, country_codes: DataFrame, currency_history: DataFrame, base_year: int
-) -> DataFrame:
-    """The rows to publish, from the annual figures of all five feeds."""
-    named = fill_names(_unified(figures), country_codes)
-    # Names, currency units and the series windows all work by country and share one shuffle.
-    restated = restate_wages(named, currency_history)
-    indexed = rebase_to_year(without_sparse_wages(restated), base_year)
-    valued = with_dollars(indexed, restate_rates(_rates(figures), currency_history))
-    return valued.select(*_FIGURE, "value_rebased", "value_usd", "indicator_type", "source")
-
-
-def _require_feeds(spark: SparkSession, data_dir: str) -> None:
-    responses = scan_table(spark, data_dir, "api_responses")
-    landed = {feed: responses.where(F.col("feed") == feed) for feed in (CPI_FEED, FX_FEED)}
-    landed |= {name: scan_table(spark, data_dir, name) for name in _CSV_FEEDS}
-    missing = [name for name, rows in landed.items() if rows.isEmpty()]
-    if missing:
-        raise MissingFeed(f"nothing has landed in {data_dir} for: {', '.join(missing)}")
-
-
-def _annual_figures(
-    spark: SparkSession, data_dir: str, run_year: int, paged_feeds: Sequence[str]
-) -> DataFrame:
-    """The feeds as one table, told apart by ``indicator_type``. Paged feeds share one scan."""
-    responses = read_table(spark, data_dir, "api_responses")
-    first_years = {feed: pages.FIRST_YEARS[feed] for feed in paged_feeds}
-    records = pages.page_records(responses, first_years, run_year)
-    paged = pages.latest_figures(records, "country_name")
-    wages = extracts.monthly_wage_merge(spark, data_dir).withColumn("country_name", F.lit(""))
-    feeds = [
-        (paged, F.col("feed")),
-        (extracts.food_cpi_annual(spark, data_dir), F.lit(FOOD_CPI)),
-        (wages, F.lit(MONTHLY_WAGE)),
-        (extracts.housing_extract(spark, data_dir, run_year=run_year), F.lit(HOUSING)),
-    ]
-    return stacked(rows.select(*_FIGURE, name.alias("indicator_type")) for rows, name in feeds)
-
-
-def _is_unified() -> Column:
-    return has_country_code() & (F.col("indicator_type") != FX_FEED)
-
-
-def _unified(figures: DataFrame) -> DataFrame:
-    source = translated("indicator_type", PUBLISHERS)
-    return figures.where(_is_unified()).withColumn("source", source)
-
-
-def _rates(figures: DataFrame) -> DataFrame:
-    rates = figures.where(F.col("indicator_type") == FX_FEED)
-    return rates.select(*COUNTRY_YEAR, F.col("value").alias("exchange_rate"))
-
-
-def _run_report(figures: DataFrame, stored: DataFrame) -> DataFrame:
-    """One ``amount`` per ``metric``, from a summary of each decoded and each published series."""
-    decoded = (
-        with_rates(figures, _rates(figures))
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("decoded"), F.count_if(F.col("exchange_rate") != 0).alias("priced"))
-    )
-    published = stored.groupBy(*SERIES).agg(
-        F.count("*").alias("published"), F.min("year").alias("first"), F.max("year").alias("last")
-    )
-
-    def total(column: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(column)))
-
-    indicator = F.col("indicator_type")
-    sparse = _is_unified() & is_sparse(F.col("decoded"))
-    is_published = F.isnotnull("published")
-    metrics = {name: total("decoded", indicator == feed) for feed, name in _FEED_METRICS.items()}
-    metrics |= {
-        "unified_rows": total("decoded", _is_unified()),
-        "usd_rows": total("priced", _is_unified()),
-        "sparse_countries": F.count_if(sparse),
-        "sparse_rows": total("decoded", sparse),
-        "published_rows": F.sum("published"),
-        "countries": F.count_distinct(F.when(is_published, F.col("country_code"))),
-        "indicators": F.count_distinct(F.when(is_published, indicator)),
-        "first_year": F.min("first"),
-        "last_year": F.max("last"),
-    }
-    totals = decoded.unionByName(published, allowMissingColumns=True).agg(
-        *(F.zeroifnull(amount).alias(metric) for metric, amount in metrics.items())
-    )
-    by_indicator = stored.groupBy(F.concat(F.lit("rows:"), indicator).alias("metric")).agg(
-        F.count("*").alias("amount")
-    )
-    return totals.unpivot([], None, "metric", "amount").unionByName(by_indicator)
+def snapshot(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> list[str]:
+    """Write what the feeds report as the tables that analyses read, and return the tables' names.
+
+    These are ``observations`` and ``fx_rates``, before any correction. Neither may exist yet.
+    """
+    country_codes = read_table(spark, data_dir, "country_codes")
+    with _decoded_feeds(spark, data_dir, run_time.year) as figures:
+        reported = fill_names(indicators.indicator_rows(figures), country_codes)
+        tables = {
+            "observations": reported.withColumn("ingested_at", F.lit(run_time)),
+            "fx_rates": indicators.exchange_rates(figures),
+        }
+        for name, rows in tables.items():
+            write_table(rows, data_dir, name)
+    return sorted(tables)
+
+
+@contextmanager
+def _decoded_feeds(spark: SparkSession, data_dir: str, run_year: int) -> Iterator[DataFrame]:
+    """The annual figures of the five feeds, staged for a block. Logs what was skipped."""
+    require_run_feeds(spark, data_dir)
+    with Tally() as skipped:
+        decoded = annual_figures(spark, data_dir, RUN_FEEDS, run_year)
+    with staged_briefly(decoded, "annual-figures") as figures:
+        for stage, counts in skipped.read().items():
+            report(stage, counts)
+        yield figures

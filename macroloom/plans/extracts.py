@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.model import COUNTRY_YEAR, RUN_YEAR
+from macroloom.model import ALL_FEEDS, COUNTRY_YEAR, CPI, FX_FEED, RUN_YEAR
+from macroloom.operators.series import pack_series
 from macroloom.sources import food, housing, pages, sdmx, wages
+from macroloom.sources.feeds import annual_figures
 from macroloom.sources.tables import read_table
 
 
@@ -12,12 +14,12 @@ def cpi_extract(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_year: int = pages.FIRST_YEARS[pages.CPI_FEED],
+    first_year: int = pages.FIRST_YEARS[CPI],
     last_year: int = RUN_YEAR,
 ) -> DataFrame:
     """Decode the consumer price pages into the latest figure per country and year."""
     responses = read_table(spark, data_dir, "api_responses")
-    records = pages.page_records(responses, {pages.CPI_FEED: first_year}, last_year)
+    records = pages.page_records(responses, {CPI: first_year}, last_year)
     return pages.latest_figures(records, "country_name", "indicator_id", "indicator_name").select(
         "country_code", "country_name", "year", "value", "indicator_id", "indicator_name"
     )
@@ -27,12 +29,12 @@ def fx_extract(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_year: int = pages.FIRST_YEARS[pages.FX_FEED],
+    first_year: int = pages.FIRST_YEARS[FX_FEED],
     last_year: int = RUN_YEAR,
 ) -> DataFrame:
     """Decode the exchange rate pages into the latest rate per country and year."""
     responses = read_table(spark, data_dir, "api_responses")
-    records = pages.page_records(responses, {pages.FX_FEED: first_year}, last_year)
+    records = pages.page_records(responses, {FX_FEED: first_year}, last_year)
     return pages.latest_figures(records, "country_name").select(
         "country_code", "country_name", "year", F.col("value").alias("exchange_rate")
     )
@@ -90,3 +92,10 @@ def housing_extract(spark: SparkSession, data_dir: str, *, run_year: int = RUN_Y
 def annual_wage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the SDMX-JSON documents into annual wages in purchasing-power dollars."""
     return sdmx.annual_wages(read_table(spark, data_dir, "api_responses"))
+
+
+def feed_series(spark: SparkSession, data_dir: str, *, run_year: int = RUN_YEAR) -> DataFrame:
+    """Decode all six feeds into one year-ordered series per feed and country, as reported."""
+    figures = annual_figures(spark, data_dir, ALL_FEEDS, run_year)
+    packed = pack_series(figures, series=("feed", "country_code"))
+    return packed.select("feed", "country_code", F.size("points").alias("point_count"), "points")

@@ -143,3 +143,12 @@ SELECT response_id, coalesce(area ->> 'id', '') AS country_code,
        amount AS annual_wage_usd
 FROM entries
 WHERE amount IS NOT NULL AND regexp_full_match(period, '[0-9]+') AND try_cast(period AS INT) > 0"""
+
+ANNUAL_FIGURES = f"""
+SELECT 'cpi' AS feed, country_code, year, value FROM ({CPI_EXTRACT})
+UNION ALL SELECT 'fx', country_code, year, exchange_rate FROM ({FX_EXTRACT})
+UNION ALL SELECT 'food_cpi', country_code, year, value FROM ({FOOD_CPI_ANNUAL})
+UNION ALL SELECT 'monthly_wage', country_code, year, value FROM ({MONTHLY_WAGE_MERGE})
+UNION ALL SELECT 'housing_price_index', country_code, year, value FROM ({HOUSING_EXTRACT})
+UNION ALL SELECT 'annual_wage', country_code, year, avg(annual_wage_usd)
+          FROM ({ANNUAL_WAGE_EXTRACT}) GROUP BY country_code, year"""

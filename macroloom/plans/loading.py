@@ -12,11 +12,12 @@ from macroloom.functions.measures import index_value
 from macroloom.model import BASE_YEAR, COUNTRY_YEAR, CPI, KEY, PUBLISHERS, RUN_TIME, SERIES
 from macroloom.operators.series import in_year, rebase_to_year
 from macroloom.operators.validation import failed_checks, has_country_code, is_valid
-from macroloom.operators.vintages import effective_revisions, validity_spans
+from macroloom.operators.vintages import effective_revisions, validity_spans, with_revisions
 from macroloom.plans.extracts import cpi_extract
 from macroloom.sources.tables import read_table, table_bytes
 from macroloom.storage.store import display_rows, open_store
-from macroloom.storage.table import Layout, Table
+from macroloom.storage.table import Table
+from macroloom.storage.versions import Layout
 from macroloom.storage.workspace import new_folder, pinned, staged
 
 HISTORY = Layout(key=(*KEY, "version_no"), shard_by="country_code", sort_by=(*KEY, "version_no"))
@@ -58,11 +59,12 @@ def revision_upsert(
     table = _filled_store(data_dir, store, read_table(spark, data_dir, "observations"))
     revisions = read_table(spark, data_dir, "revisions")
     _set_aside(revisions, quarantine)
-    changes = staged(effective_revisions(table.read(), revisions.where(is_valid())), "changes")
+    action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
+    winners = effective_revisions(table.read(), revisions.where(is_valid()))
+    changes = staged(winners.withColumn("action", action).drop("stored"), "changes")
     table.upsert(changes)
-    action = F.when(F.isnull("stored_value"), "inserted").otherwise("updated")
     stored = table.read()
-    return stored.join(changes.select(*KEY, action.alias("action")), list(KEY), "left").select(
+    return stored.join(changes.select(*KEY, "action"), list(KEY), "left").select(
         *stored.columns, F.coalesce("action", F.lit("kept")).alias("action")
     )
 
@@ -77,25 +79,18 @@ def incremental_rebase(
     observations = read_table(spark, data_dir, "observations")
     table = _filled_store(data_dir, store, rebase_to_year(observations, base_year))
     revisions = read_table(spark, data_dir, "revisions").where(is_valid())
-    old = table.matching(revisions.select(*SERIES).distinct())
-
-    payload = F.struct("country_name", "value", "source", "ingested_at")
-    before = old.select(*KEY, payload.alias("old"), F.col("value_rebased").alias("old_rebased"))
-    after = effective_revisions(old, revisions).select(*KEY, payload.alias("revised"))
-    merged = (
-        before.join(after, list(KEY), "full")
-        .withColumns({"new": F.coalesce("revised", "old"), "old_value": F.col("old.value")})
-        .select(*KEY, "new.*", "old_value", "old_rebased", F.isnotnull("revised").alias("revised"))
-    )
-    value, old_value = F.col("value"), F.col("old_value")
-    base, old_base = in_year(value, base_year), in_year(old_value, base_year)
-    compared = merged.withColumns(
-        {
-            "value_rebased": index_value(value, base),
-            "changed": ~(value.eqNullSafe(old_value) & base.eqNullSafe(old_base)),
-        }
-    )
-    changes = pinned(compared.where(F.col("changed") | F.col("revised")))
+    touched = table.matching(revisions.select(*SERIES).distinct())
+
+    value, old_value = F.col("value"), F.col("stored.value")
+    bases = {"base": in_year(value, base_year), "old_base": in_year(old_value, base_year)}
+    results = {
+        "old_value": old_value,
+        "old_rebased": F.col("stored.value_rebased"),
+        "value_rebased": index_value(value, "base"),
+        "changed": ~(value.eqNullSafe(old_value) & F.equal_null("base", "old_base")),
+    }
+    compared = with_revisions(touched, revisions).withColumns(bases).withColumns(results)
+    changes = pinned(compared.where(F.col("changed") | F.col("revised")).drop("stored", *bases))
     table.upsert(changes)
     return changes.where("changed").select(
         *SERIES, "year", "old_value", "value", "old_rebased", "value_rebased"

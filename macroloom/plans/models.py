@@ -2,14 +2,19 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.measures import clipped, positive
 from macroloom.model import COUNTRY_YEAR, CPI, MONTHLY_WAGE
 from macroloom.operators.currency import with_events
 from macroloom.operators.regression import fit_median_line, fit_probability
-from macroloom.operators.series import side_by_side, wages_beside_prices, years_earlier
+from macroloom.operators.series import (
+    country_years,
+    side_by_side,
+    wages_beside_prices,
+    years_earlier,
+)
 from macroloom.reporting import report
 from macroloom.sources.tables import read_table
 from macroloom.storage.workspace import pinned
@@ -37,15 +42,15 @@ def inflation_forecast(spark: SparkSession, data_dir: str, *, train_until: int =
     )
     change = F.ln(F.col("value") / years_earlier(F.col("value"), 1, ["country_code"]))
     rates = prices.select(*COUNTRY_YEAR, change.alias("rate")).where(F.isnotnull("rate"))
-    so_far = _onward().rowsBetween(Window.unboundedPreceding, 0)
+    so_far = country_years().rowsBetween(Window.unboundedPreceding, 0)
     next_year = F.col("year") + 1
-    is_continued = F.lead("year").over(_onward()) == next_year
+    is_continued = F.lead("year").over(country_years()) == next_year
     cases = rates.select(
         "country_code",
         next_year.alias("year"),
-        F.when(is_continued, F.lead("rate").over(_onward())).alias("actual"),
+        F.when(is_continued, F.lead("rate").over(country_years())).alias("actual"),
         F.col("rate").alias("naive"),
-        F.coalesce(F.lag("rate").over(_onward()), "rate").alias("before"),
+        F.coalesce(F.lag("rate").over(country_years()), "rate").alias("before"),
         F.percentile("rate", 0.5).over(so_far).alias("usual"),
     )
     excess, earlier_excess = (F.col(name) - F.col("usual") for name in ("naive", "before"))
@@ -116,7 +121,7 @@ def wage_imputation(
 def _between_known_years(years: DataFrame) -> DataFrame:
     """Describe each year by the two nearest ``known`` years on either side of it, not by itself."""
     neighbours = {
-        name: F.expr(f"lead(known, {offset}) IGNORE NULLS").over(_onward())
+        name: F.expr(f"lead(known, {offset}) IGNORE NULLS").over(country_years())
         for name, offset in {"far_before": -2, "before": -1, "after": 1, "far_after": 2}.items()
     }
     low, high = F.coalesce("before", "after"), F.coalesce("after", "before")
@@ -167,14 +172,14 @@ def redenomination_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     years = side_by_side(stored, [MONTHLY_WAGE, CPI]).where(F.col(MONTHLY_WAGE) > 0)
 
     def log_step(level: str) -> Column:
-        return F.ln(level) - F.ln(F.lag(level).over(_onward()))
+        return F.ln(level) - F.ln(F.lag(level).over(country_years()))
 
     def in_step(event: Column) -> Column:
         return event["switch_year"].between(F.col("previous_year") + 1, F.col("year"))
 
     tenfold = math.log(10)
     fall = -F.col("real_step")
-    beside = (step("real_step").over(_onward()) for step in (F.lag, F.lead))
+    beside = (step("real_step").over(country_years()) for step in (F.lag, F.lead))
     features = {
         "fall": clipped(fall, 0.0, tenfold),
         "further_fall": clipped(fall - tenfold, 0.0, tenfold),
@@ -182,7 +187,7 @@ def redenomination_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     steps = pinned(
         with_events(years, read_table(spark, data_dir, "currency_history"))
-        .withColumn("previous_year", F.lag("year").over(_onward()))
+        .withColumn("previous_year", F.lag("year").over(country_years()))
         .withColumn("real_step", log_step(MONTHLY_WAGE) - F.zeroifnull(log_step(CPI)))
         .withColumns(features | {"listed": F.exists("events", in_step).eqNullSafe(True)})
         .where(F.isnotnull("previous_year"))
@@ -207,7 +212,3 @@ def _ranking_quality(scored: DataFrame) -> dict:
         unlisted += unlisted_here
     auc = wins / (listed * unlisted) if listed and unlisted else None
     return {"test_rows": listed + unlisted, "listed": listed, "auc": auc}
-
-
-def _onward() -> WindowSpec:
-    return Window.partitionBy("country_code").orderBy("year")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroloom.functions.measures import positive
+from macroloom.functions.measures import positive, rounded
 from macroloom.model import BASE_YEAR, CPI, MAX_COMPARED
 from macroloom.operators.clustering import k_means
 from macroloom.operators.components import components
@@ -53,10 +53,10 @@ def currency_blocs(spark: SparkSession, data_dir: str, *, years_in_step: int = 5
     """
     rates = read_table(spark, data_dir, "fx_rates")
     rate = positive("exchange_rate")
-    move = F.round(rate / years_earlier(rate, 1, ["country_code"]), _MOVE_DECIMALS)
     run = Window.partitionBy("country_code").orderBy(F.col("year").cast("long"))
     stretches = (
-        rates.withColumn("move", move)
+        rates.withColumn("change", rate / years_earlier(rate, 1, ["country_code"]))
+        .withColumn("move", rounded(F.col("change"), _MOVE_DECIMALS))
         .withColumn("moves", F.collect_list("move").over(run.rangeBetween(1 - years_in_step, 0)))
         .where(F.size("moves") == years_in_step)
     )

@@ -1,7 +1,7 @@
 """A drill that shows what readers see while a run fails, is restarted and is repeated."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,23 +10,23 @@ from macroloom.operators.frames import stacked
 from macroloom.operators.summary import overview
 from macroloom.plans import etl
 from macroloom.sources.tables import read_table
-from macroloom.storage.table import Table, Version
+from macroloom.storage.table import Table
+from macroloom.storage.versions import Version
+
 
-_STOP = "stopped on purpose by the restart drill"
-# The low bits of monotonically_increasing_id count the rows of a task.
-_ROWS_PER_TASK = 1 << 33
+class RunStopped(RuntimeError):
+    """The drill stopped a run on purpose."""
 
 
 class StoppingStore(Table):
-    """A store whose write job fails: each task writes its consumer prices, and stops after them."""
+    """A store whose writer stops after the consumer prices and before the other indicators.
 
-    def __init__(self, store: Table) -> None:
-        super().__init__(store.spark, store.path, store.layout)
+    Spark tidies up after a job that merely fails. This leaves the files behind, as a crash would.
+    """
 
-    def arranged(self, rows: DataFrame, version: Version) -> DataFrame:
-        written = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
-        tripwire = F.assert_true((written == 0) | (F.col("indicator_type") == CPI), _STOP)
-        return super().arranged(rows, version).where(tripwire.isNull())
+    def write_load(self, rows: DataFrame, version: Version) -> str:
+        load = super().write_load(rows.where(F.col("indicator_type") == CPI), version)
+        raise RunStopped(f"stopped on purpose, with load {load} partly written")
 
 
 def etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     store = etl.sized_store(spark, data_dir, None)
     store.overwrite(read_table(spark, data_dir, "observations"))
 
-    _run_until_stopped(data_dir, StoppingStore(store))
+    with suppress(RunStopped):
+        etl.run(data_dir, StoppingStore(spark, store.path))
     readings = [_reading("stopped", store)]
     for phase in ("restarted", "repeated"):
         etl.run(data_dir, store)
@@ -45,19 +46,9 @@ def etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(readings)
 
 
-def _run_until_stopped(data_dir: str, store: StoppingStore) -> None:
-    try:
-        etl.run(data_dir, store)
-    except (PySparkException, Py4JJavaError) as error:
-        if _STOP not in str(error):
-            raise
-    else:
-        raise ValueError("the run wrote too few rows to be stopped halfway")
-
-
 def _reading(phase: str, store: Table) -> DataFrame:
     """What a reader finds who opens the store now. It stays bound to that version."""
-    stored = Table(store.spark, store.path, store.layout).read()
+    stored = Table(store.spark, store.path).read()
     indicators = overview(stored).where(F.col("scope") == "indicator")
     return indicators.select(
         F.lit(phase).alias("phase"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.measures import percent_of, positive
 from macroloom.model import BASE_YEAR, COUNTRY_YEAR, INDICATORS, KEY, MIN_WAGE_POINTS, SERIES
 from macroloom.operators import series
-from macroloom.operators.currency import is_wage, restate_wages, with_rates
+from macroloom.operators.currency import is_wage, restate_wages, series_with_dollars, with_rates
 from macroloom.sources import food
 from macroloom.sources.tables import read_table
 
@@ -122,7 +122,7 @@ def coverage_by_year(
     spark: SparkSession, data_dir: str, *, base_year: int = BASE_YEAR
 ) -> DataFrame:
     """Count per indicator and year the countries with data, a rate and a base; flag the best."""
-    rated = with_rates(
+    rated = series_with_dollars(
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "fx_rates")
     )
     marked = rated.withColumns(

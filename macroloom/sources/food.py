@@ -27,15 +27,19 @@ HEADER = {
 
 def in_scope() -> Column:
     """Whether a raw row belongs to the food price index."""
-    # The second test implies the first, but only the first can be pushed down to Parquet.
     item = F.col("item_code")
-    return item.contains(FOOD_INDEX_ITEM) & (trimmed(item) == FOOD_INDEX_ITEM)
+    is_index = (item == FOOD_INDEX_ITEM) | (trimmed(item) == FOOD_INDEX_ITEM)
+    # The second test implies the first, but only the first can be pushed down to Parquet.
+    return item.contains(FOOD_INDEX_ITEM) & is_index
+
+
+def _area_key() -> Column:
+    return m49_key(unquoted("area_code_m49"))
 
 
 def row_checks() -> RowChecks:
     """What a raw row must have to be used."""
-    area = m49_key(unquoted("area_code_m49"))
-    return RowChecks(in_scope(), finite_number("value"), integer("year"), area, M49)
+    return RowChecks(in_scope(), finite_number("value"), integer("year"), _area_key(), M49)
 
 
 def archive_rows(archives: DataFrame) -> DataFrame:
@@ -73,15 +77,35 @@ def monthly_records(prices: DataFrame) -> DataFrame:
     )
 
 
+def area_records(prices: DataFrame, query: str) -> DataFrame:
+    """The records of the most frequent area with the code ``query``, or else with such a name."""
+    code = unquoted(F.lit(query))
+    by_code = (F.col("m49_code") == code) | (F.col("area_code") == code)
+    by_name = F.regexp_like("area_name", F.concat(F.lit("(?iu)"), code))
+    matches = (
+        typed_rows(prices)
+        .withColumn("tier", F.when(by_code, 1).when(by_name, 2))
+        .where(F.isnotnull("tier") & (F.col("m49_code") != "") & (code != ""))
+    )
+    areas = matches.groupBy("tier", "m49_code").count()
+    best = areas.orderBy("tier", F.desc("count"), "m49_code").limit(1)
+    return (
+        matches.dropna(subset=["year", "value"])
+        .join(best, ["tier", "m49_code"], "left_semi")
+        .select("m49_code", "area_name", "year", "month", "value", "indicator_name")
+    )
+
+
 def annual_means(prices: DataFrame, country_codes: DataFrame) -> DataFrame:
     """The mean ``value`` and ``row_count`` per country and year. Unmapped rows are counted.
 
-    Months are summed up before codes are looked up, so the join never sees a raw row.
+    Months are summed up before codes are cleaned and looked up, so the join never sees a raw row.
     """
     areas = (
-        records(prices)
-        .groupBy(m49_key("m49_code").alias("code"), "area_name", "year")
+        records(prices, "area_code_m49", "area")
+        .groupBy("area_code_m49", "area", "year")
         .agg(F.sum("value").alias("total"), F.count("*").alias("row_count"))
+        .withColumn("code", _area_key())
     )
     mapped = lookup(areas, dictionary(country_codes, M49), ["code"])
     mapped = counted(mapped, "food areas", weight="row_count", unmapped=F.isnull("iso3"))
@@ -89,7 +113,7 @@ def annual_means(prices: DataFrame, country_codes: DataFrame) -> DataFrame:
         mapped.where(F.isnotnull("iso3"))
         .groupBy(F.col("iso3").alias("country_code"), "year")
         .agg(
-            display_name("area_name").alias("country_name"),
+            display_name(trimmed("area")).alias("country_name"),
             (F.sum("total") / F.sum("row_count")).alias("value"),
             F.sum("row_count").alias("row_count"),
         )

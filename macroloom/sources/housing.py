@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.measures import INDEX_DECIMALS
+from macroloom.functions.measures import INDEX_DECIMALS, rounded
 from macroloom.functions.text import finite_number, or_null, trimmed
 from macroloom.operators.codes import ISO2, dictionary
 from macroloom.operators.screening import RowChecks
@@ -58,7 +58,7 @@ def annual_means(house_prices: DataFrame, country_codes: DataFrame, run_year: in
         .groupBy(F.col("iso3").alias("country_code"), "year")
         .agg(
             F.min(F.coalesce("name", "iso3")).alias("country_name"),
-            F.round(F.sum("total") / F.sum("row_count"), INDEX_DECIMALS).alias("value"),
+            rounded(F.sum("total") / F.sum("row_count"), INDEX_DECIMALS).alias("value"),
         )
         .select("country_code", "country_name", "year", "value")
     )

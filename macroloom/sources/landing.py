@@ -10,6 +10,8 @@ Downloads are expected in one folder per table, any of which may be absent::
     house_prices/*                   SDMX-CSV of the house price index
     country_codes/*                  CSV with the columns iso3, iso2, m49, name
     currency_history/*               CSV with the columns country_code, kind, year, factor
+
+Without the last two, the lists in ``sources.defaults`` are used.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -20,10 +22,13 @@ from pyspark.sql.types import StructType
 
 from macroloom.operators.codes import ISO2, ISO3, M49
 from macroloom.operators.validation import check_rows
-from macroloom.sources import food
-from macroloom.sources.tables import SCHEMAS, table_path
+from macroloom.sources import defaults, food
+from macroloom.sources.tables import SCHEMAS, has_table, write_table
 from macroloom.storage.files import Folder
 
+_COUNTRY_COLUMNS = (ISO3, ISO2, M49, "name")
+_CHANGE_COLUMNS = ("country_code", "kind", "year", "factor")
+
 
 def api_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One row per JSON file. The files of one folder are the pages of one pull."""
@@ -65,7 +70,10 @@ def house_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The code dictionaries from a list of countries. A code given to two countries is refused."""
-    countries = _columns(spark, folder, {name: name for name in (ISO3, ISO2, M49, "name")})
+    return _dictionaries(_columns(spark, folder, {name: name for name in _COUNTRY_COLUMNS}))
+
+
+def _dictionaries(countries: DataFrame) -> DataFrame:
     entries = countries.unpivot([ISO3, "name"], [M49, ISO2, ISO3], "scheme", "code")
     entries = entries.dropna(subset="code").distinct()
     check_rows(entries, key=("scheme", "code"), required=(ISO3,)).enforce()
@@ -78,18 +86,21 @@ def currency_history(spark: SparkSession, folder: str) -> DataFrame:
     ``kind`` is 'redenomination' or 'euro', ``year`` the first year of the new currency, and
     ``factor`` the number of old units per new one.
     """
-    names = ("country_code", "kind", "year", "factor")
+    return _histories(_columns(spark, folder, {name: name for name in _CHANGE_COLUMNS}))
+
+
+def _histories(listed: DataFrame) -> DataFrame:
     kind, factor = F.col("kind"), F.col("factor").try_cast("double")
-    changes = _columns(spark, folder, {name: name for name in names}).withColumns(
+    changes = listed.withColumns(
         {
-            "kind": F.when(kind.isin("redenomination", "euro"), kind),
+            "kind": F.when(kind.isin(defaults.REDENOMINATION, defaults.EURO), kind),
             "year": F.col("year").try_cast("int"),
             "factor": F.when(factor > 0, factor),
         }
     )
-    is_euro = kind == "euro"
+    is_euro = kind == defaults.EURO
     changes = changes.withColumn("switch_year", F.when(~is_euro, F.col("year")))
-    check_rows(changes, key=("country_code", "switch_year"), required=names).enforce()
+    check_rows(changes, key=("country_code", "switch_year"), required=_CHANGE_COLUMNS).enforce()
     event = F.when(~is_euro, F.struct("switch_year", "factor"))
     return changes.groupBy("country_code").agg(
         F.sort_array(F.collect_list(event)).alias("events"),
@@ -116,8 +127,12 @@ def land(spark: SparkSession, downloads: str, data_dir: str) -> list[str]:
     tables = {name: READERS[name](spark, f"{downloads}/{name}") for name in present}
     if "food_archives" in tables and "food_prices" not in tables:
         tables["food_prices"] = food.archive_rows(tables["food_archives"])
+    if "country_codes" not in tables and not has_table(spark, data_dir, "country_codes"):
+        tables["country_codes"] = _dictionaries(defaults.countries(spark))
+    if "currency_history" not in tables and not has_table(spark, data_dir, "currency_history"):
+        tables["currency_history"] = _histories(defaults.currency_changes(spark))
     for name, rows in tables.items():
-        rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(table_path(data_dir, name))
+        write_table(rows, data_dir, name)
     return sorted(tables)
 
 

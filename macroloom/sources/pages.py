@@ -9,12 +9,12 @@ from macroloom.functions.documents import json_document, json_part
 from macroloom.functions.literals import translated
 from macroloom.functions.measures import finite
 from macroloom.functions.text import integer, or_empty
+from macroloom.model import CPI, FX_FEED
 from macroloom.operators.frames import latest_per_key
 from macroloom.reporting import counted
 
-CPI_FEED = "cpi"
-FX_FEED = "fx"
-FIRST_YEARS = {CPI_FEED: 1980, FX_FEED: 1960}
+# The paged feeds, and the year from which each is taken by default.
+FIRST_YEARS = {CPI: 1980, FX_FEED: 1960}
 
 FIGURE_KEY = ("country_code", "year", "feed")
 # Of two records for one figure, the one that is later in this order counts.

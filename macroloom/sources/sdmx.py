@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from macroloom.functions.documents import json_document
 from macroloom.functions.measures import finite
 from macroloom.functions.text import integer, or_empty
+from macroloom.model import ANNUAL_WAGE_FEED
 from macroloom.reporting import counted
 
-ANNUAL_WAGE_FEED = "annual_wage"
 PURCHASING_POWER_DOLLARS = "USD_PPP"
 
 _DIMENSIONS = "array<struct<id: string, values: array<struct<id: string, name: string>>>>"

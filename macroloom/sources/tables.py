@@ -1,6 +1,9 @@
 """The input tables. Each lies at ``<data_dir>/<name>.parquet``, as a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from macroloom.storage.files import Folder
 
 _OBSERVATION = (
     "country_code string, country_name string, year int, value double, indicator_type string, "
@@ -42,29 +45,42 @@ _BYTES_PER_CORE = 16 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds that table."""
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by its declared schema, split as its files are. A missing table raises."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def table_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
-    """The stored size of the tables, from their file listings."""
-    plans = (scan_table(spark, data_dir, name)._jdf.queryExecution().analyzed() for name in names)
-    return sum(int(plan.stats().sizeInBytes()) for plan in plans)
+    """The stored size of the tables."""
+    folder = Folder(spark, data_dir)
+    return sum(folder.bytes_under(f"{name}.parquet") for name in names)
 
 
-def spread_out(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal an expanding table over all cores if its files are too small to occupy them."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if name in _EXPANDING_TABLES and table_bytes(spark, data_dir, name) < cores * _BYTES_PER_CORE:
+def spread_out(rows: DataFrame, name: str, files: int, size: int) -> DataFrame:
+    """Deal rows of an expanding table over all cores, unless their files occupy them anyway."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if name in _EXPANDING_TABLES and files < cores and size < cores * _BYTES_PER_CORE:
         return rows.repartition(cores, rows.columns[0])
     return rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by its declared schema, ready to be worked on. A missing table raises."""
-    return spread_out(scan_table(spark, data_dir, name), data_dir, name)
+    rows = scan_table(spark, data_dir, name)
+    if name not in _EXPANDING_TABLES:
+        return rows
+    return spread_out(rows, name, len(rows.inputFiles()), table_bytes(spark, data_dir, name))
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write a new input table with its declared schema. An existing one raises."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(table_path(data_dir, name))

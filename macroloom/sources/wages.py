@@ -100,6 +100,26 @@ def survey_wages(wage_sectors: DataFrame, currency: str, *sexes: str) -> DataFra
     return _records(raw, "survey rows", *labels).where(F.col("wage") > 0)
 
 
+def implied_rates(wage_sectors: DataFrame) -> DataFrame:
+    """Per country and year the ``implied_rate``: whole-economy wages in local units per dollar.
+
+    It is the geometric mean over the ``surveys`` that give both, so no survey's level matters.
+    """
+    currency, wage = F.col("classif2"), F.col("wage")
+    is_total = is_whole_economy() & is_labelled() & (F.col("sex") == BOTH_SEXES)
+    raw = wage_sectors.where(is_total & currency.isin(LOCAL_CURRENCY, DOLLARS))
+    local, dollars = (F.avg(F.when(currency == one, wage)) for one in (LOCAL_CURRENCY, DOLLARS))
+    return (
+        _records(raw, "survey rows", "source", "classif2")
+        .where(wage > 0)
+        .groupBy(*COUNTRY_YEAR, "source")
+        .agg(F.ln(local / dollars).alias("log_rate"))
+        .where(F.isnotnull("log_rate"))
+        .groupBy(*COUNTRY_YEAR)
+        .agg(F.count("*").alias("surveys"), F.exp(F.avg("log_rate")).alias("implied_rate"))
+    )
+
+
 def both_feeds(wage_files: DataFrame, wage_sectors: DataFrame) -> DataFrame:
     """Per country and year what each feed says, and ``value``, the mean over their pooled rows.
 

@@ -1,23 +1,23 @@
-"""The few file operations that tables need, on any file system that Spark can reach."""
+"""The few file operations that jobs need, on any file system that Spark can reach.
+
+PySpark has no file API of its own, so this is where the library calls Hadoop's.
+"""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, with the session's settings."""
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(settings)
-
-
 class Folder:
-    """A folder on a Hadoop file system. Nothing here deletes or replaces a file."""
+    """A folder on a Hadoop file system. Nothing that was there before is replaced or deleted."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = file_system(spark, self.path)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._at("").getFileSystem(settings)
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -27,6 +27,7 @@ class Folder:
         return self._files.isDirectory(self._at(""))
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of that name."""
         return self._files.exists(self._at(name))
 
     def names(self) -> list[str]:
@@ -37,9 +38,11 @@ class Folder:
         return sorted(name for name in entries if not name.startswith((".", "_")))
 
     def bytes_under(self, name: str) -> int:
-        return self._files.getContentSummary(self._at(name)).getLength()
+        """The size of a file, or of all files in a subfolder; 0 if there is no such entry."""
+        return self._files.getContentSummary(self._at(name)).getLength() if self.has(name) else 0
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -56,3 +59,13 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+    @contextmanager
+    def scratch(self, purpose: str) -> Iterator[str]:
+        """Make a subfolder with a new random name, and remove that subfolder after the block."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._at(name), True)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.labels import indicator_label
 from macroloom.model import KEY, REQUIRED
-from macroloom.storage.table import Layout, Table
+from macroloom.storage.table import Table
+from macroloom.storage.versions import Layout
 from macroloom.storage.workspace import new_folder
 
 # A read by indicator or, through ``Table.find``, by country skips folders; one by year skips pages.

@@ -9,20 +9,20 @@ Its cost thus follows the size of the change, not of the table. One writer at a
 a writer that was overtaken fails with ``FileExistsError`` and publishes nothing.
 """
 
-import json
 import math
 import uuid
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macroloom.functions.literals import translated
+from macroloom.functions.literals import as_column, translated
 from macroloom.functions.text import or_empty
 from macroloom.operators.frames import empty_frame, latest_per_key
 from macroloom.operators.validation import check_rows
 from macroloom.storage.files import Folder
+from macroloom.storage.versions import Layout, Version, Versions
 
 SHARD_BYTES = 256 << 20
 MAX_SHARDS = 1024
@@ -31,69 +31,36 @@ MAX_LOADS = 16
 REWRITE_SHARE = 0.25
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The rules of a table and how its rows are filed.
+class Table:
+    """The table at ``path``.
 
-    key:          columns that identify a row
-    required:     columns that may not be null; with any, full writes are checked before publishing
-    partition_by: a non-null text column with few values, each of which gets a folder
-    shard_by:     a column with many values, whose hash picks one of a fixed number of folders
-    sort_by:      the order within a shard, which lets Parquet statistics skip most of it
-    newest_by:    what decides between two rows of a key, ahead of the order of writing
+    Without a ``layout`` it has the one it was last written with. ``expected_bytes`` sizes the
+    shards of a full write.
     """
 
-    key: tuple[str, ...] = ()
-    required: tuple[str, ...] = ()
-    partition_by: str | None = None
-    shard_by: str | None = None
-    sort_by: tuple[str, ...] = ()
-    newest_by: tuple[str, ...] = ()
-
-
-@dataclass(frozen=True)
-class Version:
-    """One published state. ``replaced`` maps a partition to the first load that still counts."""
-
-    number: int = 0
-    schema: dict = field(default_factory=dict)
-    shards: int = 1
-    base: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    replaced: dict[str, str] = field(default_factory=dict)
-    batch_id: int = -1
-
-
-class Table:
-    """The table at ``path``. ``expected_bytes`` sizes the shards of a full write."""
-
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout = Layout(), expected_bytes: int = 0
+        self, spark: SparkSession, path: str, layout: Layout | None = None, expected_bytes: int = 0
     ) -> None:
         self.spark = spark
         self.path = path
-        self.layout = layout
+        self._layout = layout
         self._shards = min(MAX_SHARDS, math.ceil(expected_bytes / SHARD_BYTES))
         self._data = Folder(spark, f"{path}/data")
-        self._versions = Folder(spark, f"{path}/versions")
-        self._seen = Version()
+        self._versions = Versions(Folder(spark, f"{path}/versions"))
 
     def version(self) -> Version:
         """The newest published version. Its number is 0 while there is none."""
-        number = self._seen.number or max(map(int, self._versions.names()), default=0)
-        while self._versions.has(f"{number + 1:010d}"):
-            number += 1
-        if number != self._seen.number:
-            self._seen = Version(**json.loads(self._versions.read_text(f"{number:010d}")))
-        return self._seen
+        newest = self._versions.newest()
+        return replace(newest, layout=self._layout or newest.layout)
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self.version().number > 0
 
     def create(self, schema: StructType) -> None:
         """Publish the table empty, unless it exists."""
         if not self.exists():
-            self._publish(Version(schema=schema.jsonValue(), shards=self._shards or 1))
+            self._versions.publish(self._emptied(schema))
 
     def read(self) -> DataFrame:
         """The rows of the newest version."""
@@ -104,44 +71,45 @@ class Table:
         version = self._published()
         shards = [_shard(F.lit(value), version) for value in values]
         rows = self._rows(version, F.col("shard").isin(*shards))
-        return rows.where(F.col(self.layout.shard_by).isin(*values))
+        return rows.where(F.col(version.layout.shard_by).isin(*values))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted``, which has the ``shard_by`` column."""
         version = self._published()
         within = F.lit(True)
         if version.shards > 1:
-            shards = wanted.select(_shard(self.layout.shard_by, version)).distinct().collect()
+            shards = wanted.select(_shard(version.layout.shard_by, version)).distinct().collect()
             within = F.col("shard").isin([shard for (shard,) in shards])
         rows = self._rows(version, within)
         return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, and the schema, creating the table if need be."""
-        old = self.version()
-        shards = self._shards or old.shards
-        new = Version(old.number, rows.schema.jsonValue(), shards, batch_id=old.batch_id)
-        self._publish(replace(new, base=[self._write_checked(rows, new)]))
+        draft = self._emptied(rows.schema)
+        self._versions.publish(replace(draft, base=[self._write_checked(rows, draft)]))
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Replace the rows of one partition. The files of the others are not touched."""
         old = self._published()
-        load = self._write_checked(rows.withColumn(self.layout.partition_by, F.lit(value)), old)
-        self._publish(replace(old, base=[*old.base, load], replaced=old.replaced | {value: load}))
+        load = self._write_checked(rows.withColumn(old.layout.partition_by, F.lit(value)), old)
+        replaced = old.replaced | {value: load}
+        self._versions.publish(replace(old, base=[*old.base, load], replaced=replaced))
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Add rows with new keys. ``batch_id`` is published with them, for a stream to resume."""
         old = self._published()
-        base = [*old.base, self._write(rows, old)]
-        self._publish(replace(old, base=base, batch_id=max(old.batch_id, batch_id)))
+        base = [*old.base, self.write_load(rows, old)]
+        self._versions.publish(replace(old, base=base, batch_id=max(old.batch_id, batch_id)))
         if len(base) >= MAX_LOADS:
             self.compact()
 
     def upsert(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Add or replace rows by key. ``batch_id`` is published with them."""
         old = self._published()
-        patches = [*old.patches, self._write(rows, old)]
-        self._publish(replace(old, patches=patches, batch_id=max(old.batch_id, batch_id)))
+        if not old.layout.key:
+            raise ValueError(f"the table at {self.path} has no key to merge on")
+        patches = [*old.patches, self.write_load(rows, old)]
+        self._versions.publish(replace(old, patches=patches, batch_id=max(old.batch_id, batch_id)))
         if len(patches) >= MAX_LOADS:
             self.compact()
 
@@ -155,38 +123,32 @@ class Table:
 
         def merged(base: list[str], patches: list[str]) -> list[str]:
             rows = self._rows(replace(old, base=base, patches=patches))
-            return [self._write(rows, old)] if base or patches else []
+            return [self.write_load(rows, old)] if base or patches else []
 
         if size(appended + old.patches) > REWRITE_SHARE * size(first):
             new = replace(old, base=merged(old.base, old.patches), patches=[], replaced={})
         else:
             new = replace(old, base=first + merged(appended, []), patches=merged([], old.patches))
-        self._publish(new)
+        self._versions.publish(new)
 
     def unused_folders(self) -> list[str]:
         """Data of old versions and stopped writes, for a retention policy to remove."""
         version = self.version()
         in_use = {f"load={load}" for load in version.base + version.patches}
-        maybe_running = f"load=v{version.number + 1:010d}"
+        maybe_running = f"load={_next_load(version)}"
         return [
             f"{self._data.path}/{name}"
             for name in self._data.names()
             if name not in in_use and name < maybe_running
         ]
 
-    def arranged(self, rows: DataFrame, version: Version) -> DataFrame:
-        """The rows as they go into files: evenly spread over tasks, and sorted."""
-        shard_by = self.layout.shard_by
-        if not shard_by:
-            return rows.withColumn("shard", F.lit(0))
-        return (
-            rows.withColumn("shard", _shard(shard_by, version))
-            .hint("rebalance", "shard" if version.shards > 1 else shard_by)
-            .sortWithinPartitions(*self._folders(), *self.layout.sort_by)
-        )
-
-    def _folders(self) -> list[str]:
-        return [self.layout.partition_by, "shard"] if self.layout.partition_by else ["shard"]
+    def write_load(self, rows: DataFrame, version: Version) -> str:
+        """Write rows to a new folder that no reader knows of yet, and return the load's name."""
+        load = f"{_next_load(version)}-{uuid.uuid4().hex}"
+        schema = _schema(version)
+        filed = _arranged(rows.select(schema.names).to(schema), version)
+        filed.write.partitionBy(version.layout.folders).parquet(f"{self._data.path}/load={load}")
+        return load
 
     def _published(self) -> Version:
         version = self.version()
@@ -194,31 +156,24 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return version
 
-    def _write(self, rows: DataFrame, version: Version) -> str:
-        load = f"v{version.number + 1:010d}-{uuid.uuid4().hex}"
-        schema = _schema(version)
-        rows = self.arranged(rows.select(schema.names).to(schema), version)
-        rows.write.partitionBy(*self._folders()).parquet(f"{self._data.path}/load={load}")
-        return load
+    def _emptied(self, schema: StructType) -> Version:
+        old = self.version()
+        shards = self._shards or old.shards
+        return Version(old.number, old.layout, schema.jsonValue(), shards, batch_id=old.batch_id)
 
     def _write_checked(self, rows: DataFrame, version: Version) -> str:
-        load = self._write(rows, version)
-        if self.layout.required:
-            check_rows(self._scan(version, [load]), self.layout.key, self.layout.required).enforce()
+        load, layout = self.write_load(rows, version), version.layout
+        if layout.required:
+            check_rows(self._scan(version, [load]), layout.key, layout.required).enforce()
         return load
 
-    def _publish(self, draft: Version) -> None:
-        version = replace(draft, number=draft.number + 1)
-        self._versions.add_text(f"{version.number:010d}", json.dumps(asdict(version)))
-        self._seen = version
-
     def _scan(self, version: Version, loads: list[str]) -> DataFrame:
         schema = _schema(version).add("load", "string").add("shard", "integer")
         if not loads:
             return empty_frame(self.spark, schema)
         paths = [f"{self._data.path}/load={load}" for load in loads]
         rows = self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths)
-        if partition := self.layout.partition_by:
+        if partition := version.layout.partition_by:
             # Folder names cannot tell '' from null.
             rows = rows.withColumn(partition, or_empty(partition))
         if version.replaced:
@@ -228,20 +183,40 @@ class Table:
     def _rows(self, version: Version, within: Column | str = "true") -> DataFrame:
         rows = self._scan(version, version.base).where(within)
         if version.patches:
-            key = list(self.layout.key)
-            rivals = self._scan(version, version.patches).where(within)
-            patched = rivals.select(key)
-            if self.layout.newest_by:
-                rivals = rivals.unionByName(rows.join(patched, key, "left_semi"))
-            winners = latest_per_key(rivals, key, [*self.layout.newest_by, "load"])
-            rows = rows.join(patched, key, "left_anti").unionByName(winners)
+            patches = self._scan(version, version.patches).where(within)
+            rows = _patched(rows, patches, version.layout)
         return rows.select(_schema(version).names)
 
 
+def _patched(base: DataFrame, patches: DataFrame, layout: Layout) -> DataFrame:
+    """One row per key. Only patched keys compete, so small patches leave the base unshuffled."""
+    key = list(layout.key)
+    rivals, patched_keys = patches, patches.select(key)
+    if layout.newest_by:
+        rivals = patches.unionByName(base.join(patched_keys, key, "left_semi"))
+    winners = latest_per_key(rivals, key, [*layout.newest_by, "load"])
+    return base.join(patched_keys, key, "left_anti").unionByName(winners)
+
+
+def _arranged(rows: DataFrame, version: Version) -> DataFrame:
+    """The rows as they go into files: evenly spread over tasks, and sorted."""
+    layout = version.layout
+    if not layout.shard_by:
+        return rows.withColumn("shard", F.lit(0))
+    return (
+        rows.withColumn("shard", _shard(layout.shard_by, version))
+        .hint("rebalance", "shard" if version.shards > 1 else layout.shard_by)
+        .sortWithinPartitions(*layout.folders, *layout.sort_by)
+    )
+
+
+def _next_load(version: Version) -> str:
+    return f"v{version.number + 1:010d}"
+
+
 def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.schema).toNullable()
 
 
 def _shard(value: Column | str, version: Version) -> Column:
-    column = F.col(value) if isinstance(value, str) else value
-    return F.pmod(F.xxhash64(column.cast("string")), F.lit(version.shards)).cast("int")
+    return F.pmod(F.xxhash64(as_column(value).cast("string")), F.lit(version.shards)).cast("int")

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.storage.files import file_system
+from macroloom.storage.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -45,12 +45,8 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
 def staged_briefly(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Stage ``frame`` in a folder of its own making, and remove that folder after the block."""
     spark = frame.sparkSession
-    own_folder = new_folder(spark, purpose)
-    try:
-        yield _written(frame, own_folder)
-    finally:
-        location = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        file_system(spark, own_folder).delete(location, True)
+    with Folder(spark, shared_folder(spark)).scratch(purpose) as own_folder:
+        yield _written(frame, f"{own_folder}/rows")
 
 
 def _written(frame: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from macroloom.operators.skew import stream_lookup
 from macroloom.reporting import counted
 from macroloom.sources import food, pages, wages
 from macroloom.sources.tables import read_table
-from macroloom.storage.table import Layout
+from macroloom.storage.versions import Layout
 from macroloom.streaming.runner import BATCHES, StreamJob
 
 ANNUAL = Layout(key=COUNTRY_YEAR, shard_by="country_code", sort_by=COUNTRY_YEAR)

@@ -16,7 +16,7 @@ from macroloom.operators.vintages import PRECEDENCE, as_unrevised
 from macroloom.reporting import counted
 from macroloom.sources.tables import read_table
 from macroloom.storage.store import STORE
-from macroloom.storage.table import Layout
+from macroloom.storage.versions import Layout
 from macroloom.streaming.runner import BATCHES, StreamJob
 
 REVISED_STORE = replace(STORE, newest_by=PRECEDENCE)
@@ -58,7 +58,7 @@ def stream_usd_conversion(
     history = read_table(spark, data_dir, "currency_history")
     rates = restate_rates(read_table(spark, data_dir, "fx_rates"), history)
     columns = ("revision_id", *KEY, "value")
-    first_deliveries = stream_distinct(_valid(job.read(batches)).select(*columns))
+    first_deliveries = stream_distinct(_valid(job.read(batches)).select(*columns), ["revision_id"])
 
     def converted(batch: DataFrame) -> DataFrame:
         return with_dollars(restate_wages(batch, history), rates).select(*columns, "value_usd")

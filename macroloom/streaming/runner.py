@@ -7,18 +7,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from macroloom.operators.frames import empty_frame
 from macroloom.reporting import report
 from macroloom.sources.tables import SCHEMAS, scan_table, spread_out, table_bytes, table_path
 from macroloom.storage.files import Folder
-from macroloom.storage.table import Layout, Table
+from macroloom.storage.table import Table
+from macroloom.storage.versions import Layout
 from macroloom.storage.workspace import new_folder
 
 BATCHES = 3
 
-_INPUT_BYTES_PER_STATE_PARTITION = 4 << 20
+_BATCH_BYTES_PER_CORE = 256 << 20
+_INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
+_MIN_STATE_PARTITIONS = 2
+_PROGRESS_SECONDS = 10
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -36,12 +41,18 @@ class StreamJob:
         self._input_bytes = table_bytes(spark, data_dir, name)
 
     def read(self, batches: int = BATCHES) -> DataFrame:
-        """The table as a stream that takes the files present in at least so many batches."""
+        """The table as a stream that takes the files present in at least so many batches.
+
+        A large table takes more, so that a stop never costs more than a few minutes of work.
+        """
         source = self._source(batches)
         files = len(self.spark.read.schema(SCHEMAS[self.name]).parquet(source).inputFiles())
+        most_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        batches = max(batches, math.ceil(self._input_bytes / most_bytes))
+        batch_files = max(1, files // batches)
         reader = self.spark.readStream.schema(SCHEMAS[self.name])
-        rows = reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(source)
-        return spread_out(rows, self.data_dir, self.name)
+        rows = reader.option("maxFilesPerTrigger", batch_files).parquet(source)
+        return spread_out(rows, self.name, batch_files, self._input_bytes // batches)
 
     def table(self, name: str, layout: Layout, schema: StructType | None = None) -> Table:
         """A table in the work folder. With a schema it is created if it is missing."""
@@ -73,10 +84,9 @@ class StreamJob:
         with _temporarily(self.spark, self._state_settings()):
             query = writer.trigger(availableNow=True).start()
         try:
-            query.awaitTermination()
+            _report_progress(_awaited_progress(query))
         finally:
             query.stop()
-        _report_progress(query)
         return table.read()
 
     def _source(self, batches: int) -> str:
@@ -99,12 +109,14 @@ class StreamJob:
         settings = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         }
         if not self._will_resume:
             # Adaptive execution cannot merge state partitions, and this input will not grow.
             wanted = math.ceil(self._input_bytes / _INPUT_BYTES_PER_STATE_PARTITION)
             most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            settings["spark.sql.shuffle.partitions"] = str(min(most, max(4, wanted)))
+            partitions = min(most, max(_MIN_STATE_PARTITIONS, wanted))
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         return settings
 
 
@@ -124,9 +136,19 @@ def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
-def _report_progress(query: StreamingQuery) -> None:
+def _awaited_progress(query: StreamingQuery) -> list[StreamingQueryProgress]:
+    """Wait for the query to end. Spark remembers only its latest batches, so look in between."""
+    by_batch, has_ended = {}, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_PROGRESS_SECONDS)
+        for progress in query.recentProgress:
+            by_batch.setdefault(progress.batchId, progress)
+    return list(by_batch.values())
+
+
+def _report_progress(batches: list[StreamingQueryProgress]) -> None:
     stages = defaultdict(Counter)
-    for progress in query.recentProgress:
+    for progress in batches:
         stages["stream"].update(batches=int(progress.numInputRows > 0))
         for stage, counts in progress.observedMetrics.items():
             stages[stage].update(counts.asDict())

@@ -1,14 +1,17 @@
-"""One question at a time to a published store, as a dashboard asks them."""
+"""One question at a time: to a published store, as a dashboard asks them, or to the feeds."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.model import MAX_COMPARED
+from macroloom.model import FIGURE, MAX_COMPARED, RUN_YEAR
 from macroloom.operators import charts, selections
-from macroloom.operators.requests import COMPARE, COUNTRY, FETCH
+from macroloom.operators.requests import COMPARE, COUNTRY, FETCH, in_range
 from macroloom.operators.summary import overview
+from macroloom.sources import food
+from macroloom.sources.feeds import annual_figures
+from macroloom.sources.tables import read_table
 from macroloom.storage.store import open_store
 
 type Years = tuple[int | None, int | None]
@@ -41,7 +44,7 @@ class StoreViews:
 
     def country(self, code: str, years: Years = ALL_YEARS, usd: bool = False) -> DataFrame:
         """The chart of all indicators of one country."""
-        request = self._request(COUNTRY, [code], None, years, usd)
+        request = _request(self._spark, COUNTRY, [code], None, years, usd)
         chart = charts.country_charts(request, self._store.find(code))
         return chart.drop("request_id").orderBy("year", "indicator_type")
 
@@ -49,38 +52,78 @@ class StoreViews:
         self, indicator: str, codes: Sequence[str], years: Years = ALL_YEARS, usd: bool = False
     ) -> DataFrame:
         """The chart of one indicator for several countries."""
-        request = self._request(COMPARE, codes, indicator, years, usd)
+        request = _request(self._spark, COMPARE, codes, indicator, years, usd)
         chart = charts.comparison_charts(request, self._store.find(*codes))
         return chart.drop("request_id").orderBy("year", "country_code")
 
     def missing(self, indicator: str, codes: Sequence[str]) -> DataFrame:
         """The countries that a comparison cannot show for lack of data."""
-        request = self._request(COMPARE, codes, indicator, ALL_YEARS)
+        request = _request(self._spark, COMPARE, codes, indicator, ALL_YEARS)
         lacking = selections.missing_countries(request, self._store.find(*codes))
         return lacking.drop("request_id").orderBy("place")
 
     def fetch(self, indicator: str, codes: Sequence[str], years: Years = ALL_YEARS) -> DataFrame:
         """One series per code, in whichever case it is given; an empty one without data."""
-        request = self._request(FETCH, codes, indicator, years)
+        request = _request(self._spark, FETCH, codes, indicator, years)
         stored = self._store.find(*(code.upper() for code in codes))
         return selections.fetched_series(request, stored).drop("request_id").orderBy("country_code")
 
-    def _request(
-        self,
-        kind: str,
-        codes: Sequence[str],
-        indicator: str | None,
-        years: Years,
-        usd: bool = False,
-    ) -> DataFrame:
-        if kind == COMPARE and len(set(codes)) > MAX_COMPARED:
-            raise ValueError(f"a comparison takes at most {MAX_COMPARED} countries")
-        return self._spark.range(1, numPartitions=1).select(
-            F.col("id").alias("request_id"),
-            F.lit(kind).alias("kind"),
-            F.lit(list(codes)).cast("array<string>").alias("codes"),
-            F.lit(indicator).cast("string").alias("indicator_type"),
-            F.lit(years[0]).cast("int").alias("year_from"),
-            F.lit(years[1]).cast("int").alias("year_to"),
-            F.lit(usd).alias("usd"),
-        )
+
+class FeedViews:
+    """Lazy answers straight from the landed feeds in ``data_dir``, with figures as reported."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, run_year: int = RUN_YEAR) -> None:
+        self._spark = spark
+        self._data_dir = data_dir
+        self._run_year = run_year
+
+    def country(self, feed: str, code: str, years: Years = ALL_YEARS) -> DataFrame:
+        """The annual figures of one country in one of the six feeds, in order of year."""
+        figures = self._figures(feed).where(F.col("country_code") == code.upper())
+        chosen = figures.withColumns(_bounds(years)).where(in_range(F.col("year")))
+        return chosen.select(*FIGURE).orderBy("year")
+
+    def fetch(self, feed: str, codes: Sequence[str], years: Years = ALL_YEARS) -> DataFrame:
+        """One series per code, in whichever case it is given; an empty one without data."""
+        asked = _request(self._spark, FETCH, codes, feed, years)
+        is_wanted = F.col("country_code").isin([code.upper() for code in codes])
+        series = selections.fetched_series(asked, self._figures(feed).where(is_wanted))
+        return series.drop("request_id").orderBy("country_code")
+
+    def food_area(self, query: str) -> DataFrame:
+        """The monthly food prices of the one area that fits a code or a name best.
+
+        Names are searched only if no code matches. They are searched with ``query`` as a regular
+        expression, in any case. Of several areas the one with most rows wins.
+        """
+        prices = read_table(self._spark, self._data_dir, "food_prices")
+        return food.area_records(prices, query).orderBy("year", "month")
+
+    def _figures(self, feed: str) -> DataFrame:
+        figures = annual_figures(self._spark, self._data_dir, [feed], self._run_year)
+        return figures.withColumnRenamed("feed", "indicator_type")
+
+
+def _request(
+    spark: SparkSession,
+    kind: str,
+    codes: Sequence[str],
+    indicator: str | None,
+    years: Years,
+    usd: bool = False,
+) -> DataFrame:
+    if kind == COMPARE and len(set(codes)) > MAX_COMPARED:
+        raise ValueError(f"a comparison takes at most {MAX_COMPARED} countries")
+    request = spark.range(1, numPartitions=1).select(
+        F.col("id").alias("request_id"),
+        F.lit(kind).alias("kind"),
+        F.lit(list(codes)).cast("array<string>").alias("codes"),
+        F.lit(indicator).cast("string").alias("indicator_type"),
+        F.lit(usd).alias("usd"),
+    )
+    return request.withColumns(_bounds(years))
+
+
+def _bounds(years: Years) -> dict[str, Column]:
+    first, last = (F.lit(year).cast("int") for year in years)
+    return {"year_from": first, "year_to": last}

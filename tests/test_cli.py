@@ -4,10 +4,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from macroloom import cli
 from macroloom.operators.validation import PublishRefused
+from macroloom.plans.wages import usd_wage_ranking
 from macroloom.sources import landing
+from macroloom.sources.tables import read_table
 from macroloom.storage.store import open_store
 from tests.support import assert_rows, day, page, record, rows_of, zipped
 
@@ -73,6 +76,36 @@ def test_downloads_are_landed_and_published(spark, command, tmp_path):
     )
 
 
+def test_a_snapshot_of_the_feeds_serves_the_analyses(spark, command, tmp_path):
+    data = str(tmp_path / "data")
+    command("land", download(tmp_path / "in", DOWNLOADS), data)
+    written = command("snapshot", data, "--run-time", "2025-09-02")
+
+    assert written == {"written": ["fx_rates", "observations"]}
+    wage = read_table(spark, data, "observations").where("source = 'ilostat' AND year = 2016")
+    assert_rows(wage, [("AAA", "Ay", 2016, 2000, "monthly_wage", "ilostat", day(1))])
+    assert_rows(usd_wage_ranking(spark, data), [(2016, "AAA", 4, 1, 1, 1)])
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        command("snapshot", data)
+
+
+def test_without_lists_the_real_codes_and_currency_changes_are_landed(spark, tmp_path):
+    downloads, data = str(tmp_path / "in"), str(tmp_path / "data")
+    assert landing.land(spark, downloads, data) == ["country_codes", "currency_history"]
+    assert landing.land(spark, downloads, data) == []
+
+    assert_rows(
+        read_table(spark, data, "country_codes").where("name = 'Namibia'"),
+        [("iso2", "NA", "NAM"), ("iso3", "NAM", "NAM"), ("m49", "516", "NAM")],
+        *("scheme", "code", "iso3"),
+    )
+    changes = {row[0]: row for row in read_table(spark, data, "currency_history").collect()}
+    assert changes["ROU"] == ("ROU", [(2005, 10_000)], None, None)
+    assert changes["DEU"] == ("DEU", [], 1999, 1.95583)
+    assert sum(len(row.events) for row in changes.values()) == 49
+    assert sum(row.conversion is not None for row in changes.values()) == 20
+
+
 def test_a_job_writes_its_result_and_prints_its_counts(spark, command, data_root, tmp_path):
     data_dir, output = data_root / "sf0.001", tmp_path / "result"
     figures = command("drop_sparse_wages", data_dir, "--min-points", 99, "--output", output)

@@ -8,8 +8,9 @@ from macroloom.catalog import JOBS
 from tests.crowded import CrowdedTables
 from tests.support import assert_matches_sql, write_tables
 
-# SQL cannot state these. Their tests use brute force or held-out rows instead.
+# Their tests use brute force, a round trip or held-out rows instead.
 WITHOUT_DEFINITION = {
+    "feed_series",
     "food_archive_extract",
     "approx_overview",
     "approx_wage_quantiles",

@@ -1,11 +1,12 @@
 """The whole run on a few made-up countries, and what happens when it goes wrong."""
 
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import AnalysisException
 
 from macroloom.plans import etl
-from macroloom.plans.recovery import StoppingStore
+from macroloom.plans.recovery import RunStopped, StoppingStore
 from macroloom.reporting import Tally
+from macroloom.sources.feeds import MissingFeed
 from macroloom.storage.store import open_store
 from tests.support import (
     assert_rows,
@@ -84,7 +85,7 @@ def test_regional_totals_pass_unless_only_listed_codes_are_wanted(spark, tables)
     [({"house_prices": []}, "house_prices"), ({"api_responses": responses("cpi", PRICES)}, "fx")],
 )
 def test_a_feed_that_delivered_nothing_fails_the_run(spark, tables, tmp_path, change, feed):
-    with pytest.raises(etl.MissingFeed, match=f"for: {feed}$"):
+    with pytest.raises(MissingFeed, match=f"for: {feed}$"):
         etl.indicator_etl(spark, tables(**FEEDS | change), store=str(tmp_path))
     assert not open_store(spark, str(tmp_path)).exists()
 
@@ -107,8 +108,10 @@ def test_a_stopped_run_changes_nothing_and_can_be_started_again(spark, tables, t
     data_dir, store = tables(**FEEDS), open_store(spark, str(tmp_path))
     before = rows_of(etl.indicator_etl(spark, data_dir, store=store.path, base_year=2005))
 
-    with pytest.raises(SparkRuntimeException, match="stopped on purpose"):
-        etl.run(data_dir, StoppingStore(store))
+    with pytest.raises(RunStopped, match="stopped on purpose"):
+        etl.run(data_dir, StoppingStore(spark, store.path))
+    left_behind = {path.parts[-3] for path in tmp_path.glob("data/load=v*2-*/*/*/*.parquet")}
+    assert left_behind == {"indicator_type=cpi"}
     assert rows_of(store.read()) == before
 
     restarted = rows_of(etl.indicator_etl(spark, data_dir, store=store.path))

@@ -9,8 +9,10 @@ import zipfile
 import pytest
 
 from macroloom.plans import extracts
+from macroloom.plans.extracts_sql import ANNUAL_FIGURES
 from macroloom.reporting import Tally
 from tests.support import (
+    assert_matches_sql,
     assert_rows,
     code_entry,
     day,
@@ -261,3 +263,14 @@ def test_archives_decode_as_with_the_standard_library(spark, data_root, folder):
                 expected.append((row["archive_id"], code, line["Area"].strip(), year, value))
     result = extracts.food_archive_extract(spark, str(data_root / folder))
     assert rows_of(result) == sorted(expected)
+
+
+def test_feed_series_are_ordered_and_flatten_to_the_annual_figures(spark, data_root):
+    series = extracts.feed_series(spark, str(data_root / "odd")).checkpoint()
+    flat = series.selectExpr("feed", "country_code", "inline(points)")
+    assert_matches_sql(flat, ANNUAL_FIGURES, data_root / "odd")
+
+    rows = series.collect()
+    assert len({(row.feed, row.country_code) for row in rows}) == len(rows)
+    for row in rows:
+        assert (row.points, row.point_count) == (sorted(row.points), len(row.points))

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from macroloom.functions import documents, labels, text
+from macroloom.functions import documents, labels, measures, text
 
-NOT_NUMBERS = [None, "", " ", *"n/a .. NaN inf Infinity 1,204.5 <0.1 1d 0x1p3".split()]
+NOT_NUMBERS = [None, "", " ", *"n/a .. NaN inf Infinity -inf 1,204.5 <0.1 1d 2F 0x1p3 ٣ + .".split()]
 
 
 def evaluate(spark, expression, texts: list) -> list:
@@ -36,6 +36,17 @@ def test_text_expressions(spark, expression, cases):
     assert dict(zip(cases, evaluate(spark, expression, list(cases)))) == cases
 
 
+@pytest.mark.parametrize("decimals", [2, 4, 6])
+def test_rounding_agrees_with_spark_at_ties_and_at_any_magnitude(spark, decimals):
+    tie = (F.col("id") + 0.5) / 10**decimals
+    scattered = F.randn(seed=1) * F.pow(10, F.col("id") % 25)
+    extremes = [F.lit(number) for number in (-0.0, -1e-9, 5e-324, 1.7e308, None)]
+    candidates = F.array(tie, tie * (1 + 1e-15), tie + 1e7, tie + 1e11, scattered, *extremes)
+    numbers = spark.range(-20_000, 20_000).select(F.explode(candidates).alias("number"))
+    fast, plain = measures.rounded(F.col("number"), decimals), F.round("number", decimals)
+    assert numbers.where(~fast.cast("string").eqNullSafe(plain.cast("string"))).take(3) == []
+
+
 def test_a_json_document_is_one_whole_strict_value(spark):
     # Made-up broken bodies.
     broken = [None, "", "[1", "[1] x", "[1]]", "[1],[2]", "[1][2]", "['1']", "[NaN]", "<html>"]

@@ -124,6 +124,21 @@ def test_a_refresh_replaces_consumer_prices_only(spark, tables, tmp_path):
     )
 
 
+def test_drift_shows_what_a_run_would_change(spark, tables):
+    landed = {2001: 100.01, 2002: 150, 2003: 1, 2004: 1}
+    data_dir = tables(
+        observations=[
+            *series("AAA", "cpi", {2000: 1, 2001: 100, 2002: 100, 2003: 0}),
+            observation("AAA", 2000, 7, "hourly_wage"),
+        ],
+        api_responses=responses("cpi", page(*(record("AAA", *one) for one in landed.items()))),
+    )
+    assert_rows(
+        audits.feed_drift(spark, data_dir),
+        [("AAA", "cpi", 1, 1, 2, 1, 0.5), ("AAA", "hourly_wage", 0, 1, 0, 0, None)],
+    )
+
+
 def test_history_skips_ties_and_unchanged_values(spark, tables):
     staged = [
         revision(1, "AAA", 2000, 2, on_day=0),

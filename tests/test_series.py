@@ -4,7 +4,7 @@ from macroloom.plans import currency
 from macroloom.plans import series as jobs
 from macroloom.plans.wages import usd_wage_ranking
 from macroloom.reporting import Tally
-from tests.support import assert_rows, history, observation, rates, series
+from tests.support import assert_rows, history, observation, rates, sector_row, series
 
 WAGE = "monthly_wage"
 
@@ -115,3 +115,39 @@ def test_the_median_of_an_even_number_of_countries(spark, tables):
         usd_wage_ranking(spark, data_dir).drop("year", "wage_usd"),
         [("AAA", 4, 4, 0.2), ("BBB", 3, 4, 0.6), ("CCC", 1, 4, 1.4), ("DDD", 2, 4, 1.4)],
     )
+
+
+def test_only_lasting_unlisted_drops_are_proposed_as_redenominations(spark, tables):
+    reported = {
+        "AAA": {2000: 50_000, 2003: 60, 2004: 61},
+        "BBB": {2000: 50, 2001: 5_000, 2002: 50, 2003: 0.5, 2004: 50},
+        "CCC": {2000: 50_000, 2001: 50},
+    }
+    prices = dict.fromkeys(range(2000, 2005), 100)
+    stored = [row for code, known in reported.items() for row in series(code, WAGE, known)]
+    stored += [row for code in reported for row in series(code, "cpi", prices)]
+    data_dir = tables(observations=stored, currency_history=[history("CCC", {2001: 1000})])
+    proposals = currency.redenomination_proposals(spark, data_dir)
+    assert_rows(proposals, [("AAA", 2001, 2003, 1000, 1.2)])
+
+
+def test_the_wage_feeds_own_rates_reveal_an_unlisted_redenomination(spark, tables):
+    def both_ways(code, survey, local, dollars):
+        row = sector_row(code, "2004", local, source=survey)
+        return [row, row | {"classif2": "CUR_TYPE_USD", "obs_value": dollars}]
+
+    surveys = [row for code in ("AAA", "BBB", "CCC") for row in both_ways(code, "S1", "2e5", "100")]
+    surveys += both_ways("AAA", "S2", "8e3", "1") + both_ways("AAA", "S3", "5", "n/a")
+    data_dir = tables(
+        wage_sectors=surveys,
+        fx_rates=rates("AAA", {2004: 4}) + rates("BBB", {2004: 2}) + rates("CCC", {2004: 0}),
+        currency_history=[history("AAA", {2005: 1000})],
+    )
+    assert_rows(
+        currency.implied_rate_check(spark, data_dir).drop("year"),
+        [
+            ("AAA", 2, 4000, 4000, 1, True),
+            ("BBB", 1, 2000, 2, 0.001, False),
+            ("CCC", 1, 2000, None, None, None),
+        ],
+    )

@@ -4,10 +4,11 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from macroloom.operators.validation import PublishRefused
-from macroloom.storage.table import MAX_LOADS, SHARD_BYTES, Layout, Table
+from macroloom.storage.table import MAX_LOADS, SHARD_BYTES, Table
+from macroloom.storage.versions import Layout
 from tests.support import assert_rows, executed_plan, rows_of
 
 SCHEMA = "code string, kind string, stamp int, amount int"
@@ -68,6 +69,28 @@ def test_an_upsert_leaves_existing_files_alone(table, frame):
     assert files < set(table.read().inputFiles())
 
 
+def test_a_table_is_read_and_patched_without_naming_its_layout(spark, table, frame):
+    reopened = Table(spark, table.path)
+    reopened.upsert(frame(("A", "x", 0, 7)))
+    assert_rows(Table(spark, table.path).find("A"), [("A", "x", 0, 7), ("A", "y", 5, 2)])
+
+
+def test_an_upsert_needs_a_key(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path))
+    table.overwrite(frame(*FIRST_ROWS))
+    with pytest.raises(ValueError, match="no key"):
+        table.upsert(frame(*FIRST_ROWS))
+
+
+def test_a_write_job_that_fails_halfway_changes_nothing(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path))
+    table.overwrite(frame(*FIRST_ROWS))
+    failing = spark.range(4000, numPartitions=4).where("assert_true(id < 3500, 'cut') IS NULL")
+    with pytest.raises(SparkRuntimeException, match="cut"):
+        table.overwrite(failing)
+    assert_rows(table.read(), FIRST_ROWS)
+
+
 def test_an_older_row_does_not_replace_a_newer_one(spark, table, frame):
     dated = Table(spark, table.path, replace(LAYOUT, newest_by=("stamp",)))
     dated.upsert(frame(("A", "x", 4, 7), ("A", "y", 9, 8)))
@@ -105,9 +128,9 @@ def test_small_loads_are_merged_without_rewriting_a_large_base(spark, table, fra
 
 def test_an_overtaken_writer_publishes_nothing(spark, table, frame):
     class Overtaken(Table):
-        def arranged(self, rows, version):
+        def write_load(self, rows, version):
             table.upsert(frame(("A", "x", 5, 1)))
-            return super().arranged(rows, version)
+            return super().write_load(rows, version)
 
     with pytest.raises(FileExistsError):
         Overtaken(spark, table.path, LAYOUT).overwrite(frame(("Z", "x", 0, 0)))

@@ -1,15 +1,26 @@
-"""Single questions to a published store."""
+"""Single questions to a published store and to the landed feeds."""
 
 import pytest
 
+from macroloom.model import ALL_FEEDS
 from macroloom.operators.currency import with_dollars
 from macroloom.plans import dashboard
+from macroloom.plans.extracts_sql import ANNUAL_FIGURES
 from macroloom.reporting import Tally
 from macroloom.sources.tables import read_table
 from macroloom.storage.store import open_store
 from macroloom.storage.table import SHARD_BYTES
-from macroloom.views import StoreViews
-from tests.support import assert_rows, rates, request, series, write_tables
+from macroloom.views import FeedViews, StoreViews
+from tests.support import (
+    assert_rows,
+    food_row,
+    rates,
+    request,
+    rows_of,
+    run_sql,
+    series,
+    write_tables,
+)
 
 STORED = [
     *series("AAA", "cpi", {2000: 10, 2001: 20, 2002: 40, 2003: 50}),
@@ -97,3 +108,46 @@ def test_more_than_eight_countries_are_refused(spark, views, tables):
     assert tally.read()["comparisons"] == {"rows": 3, "refused": 1}
     statuses = [(0, "ok"), (1, "too_many"), (2, "no_data")]
     assert_rows(dashboard.view_controls(spark, data_dir), statuses, "request_id", "status")
+
+
+@pytest.mark.parametrize("feed", ALL_FEEDS)
+def test_each_feed_answers_for_one_country_and_for_several(spark, data_root, feed):
+    in_range = f"FROM ({ANNUAL_FIGURES}) WHERE feed = '{feed}' AND year BETWEEN 2014 AND 2020"
+    figures = rows_of(run_sql(in_range, data_root / "sf0.001"))
+    code = figures[0][1]
+    expected = [(year, value) for _, other, year, value in figures if other == code]
+    feeds = FeedViews(spark, str(data_root / "sf0.001"))
+
+    assert_rows(feeds.country(feed, code.lower(), (2014, 2020)), expected, "year", "value")
+    unknown, known = feeds.fetch(feed, [code.lower(), "..."], (2014, 2020)).collect()
+    assert unknown == ("...", 0, [])
+    assert known.points == [pytest.approx(point) for point in expected]
+
+
+def test_an_unknown_feed_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="the feeds are cpi, "):
+        FeedViews(spark, str(tmp_path)).country("hourly_wage", "AAA")
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (" '004' ", [("004", 1)]),
+        ("7", [("008", 2)]),
+        ("ÎLE", [("012", 3)]),
+        ("^(north|south)", [("004", 1)]),
+        ("4", [("012", 3)]),
+        ("atlantis", []),
+        ("''", []),
+    ],
+)
+def test_a_food_area_is_found_by_code_then_by_name(spark, tables, query, expected):
+    prices = [
+        food_row("'004", "2020", "1", area="North Île 7"),
+        food_row("008", "2020", "2", area="South Île", area_code="7"),
+        food_row("012", "2020", "3", area="Grande Île 4"),
+        food_row("012", "2020", "..", area="Grande Île 4"),
+        *[food_row("016", "2020", "4", area="Other Île", item_code="23014")] * 3,
+    ]
+    found = FeedViews(spark, tables(food_prices=prices)).food_area(query)
+    assert_rows(found, expected, "m49_code", "value")
