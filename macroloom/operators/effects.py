@@ -65,6 +65,7 @@ class _System:
 
     @classmethod
     def of(cls, unit: np.ndarray, year: np.ndarray, count: np.ndarray, total: np.ndarray) -> Self:
+        """The share of some units, from each one's count and total per year, in order of unit."""
         years, column = np.unique(year, return_inverse=True)
         counts, totals = np.zeros((2, unit[-1] - unit[0] + 1, len(years)))
         counts[unit - unit[0], column], totals[unit - unit[0], column] = count, total
@@ -76,6 +77,7 @@ class _System:
         return cls(years, np.column_stack(terms))
 
     def plus(self, other: Self) -> Self:
+        """The system of the units of both, over the years of either."""
         years = np.union1d(self.years, other.years)
         terms = np.zeros((len(years), len(years) + 4))
         for part in (self, other):
@@ -84,6 +86,7 @@ class _System:
         return _System(years, terms)
 
     def solution(self) -> dict[str, np.ndarray]:
+        """The columns that ``year_levels`` returns for this panel."""
         coefficients = self.terms[:, :-4]
         right_side, units, weights, targets = self.terms[:, -4:].T
         linked = (coefficients != 0) | np.eye(len(self.years), dtype=bool)

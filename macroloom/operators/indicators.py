@@ -58,7 +58,7 @@ def exchange_rates(figures: DataFrame) -> DataFrame:
 def finished_rows(
     figures: DataFrame, country_codes: DataFrame, currency_history: DataFrame, base_year: int
 ) -> DataFrame:
-    """The rows to publish: named, in today's currency, in dollars, rebased and without sparse wages.
+    """The rows to publish: named, in today's currency, in dollars, rebased, less sparse wages.
 
     Every step works by country, so together they shuffle the rows once.
     """

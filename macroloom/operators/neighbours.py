@@ -41,6 +41,7 @@ def nearest_neighbours(
     With a ``reach`` of 1 the search is exact. Below that a point skips the cells that lie beyond
     that share of its radius; they hold little of the ball but are most of the cells it touches.
     """
+    points = pinned(points)
     # Of identical vectors only the first k + 1 can be anyone's neighbour, and only one need search.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     members = pinned(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
@@ -84,6 +85,7 @@ class _Grid:
 
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int) -> Self:
+        """Halve the sample again and again, each part along the axis on which it is widest."""
         centred = sample - sample.mean(axis=0)
         rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
         axis, cut = np.zeros(1 << depth, dtype=int), np.zeros(1 << depth)
@@ -97,6 +99,7 @@ class _Grid:
         return cls(rotation, axis, cut, depth)
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell that each vector lies in."""
         turned, rows = vectors @ self.rotation, np.arange(len(vectors))
         nodes = np.ones(len(vectors), dtype=np.int64)
         for _ in range(self.depth):

@@ -16,6 +16,7 @@ SEARCH = "search"
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
+    """The requests of the given kinds."""
     return requests.where(F.col("kind").isin(*kinds))
 
 
@@ -25,10 +26,12 @@ def in_range(year: Column) -> Column:
 
 
 def points_in_range(points: Column | str) -> Column:
+    """The points of a packed series that lie in the request's range."""
     return F.filter(points, lambda point: in_range(point["year"]))
 
 
 def distinct_codes() -> Column:
+    """The request's codes, without nulls and repeats."""
     return F.array_distinct(F.array_compact("codes"))
 
 

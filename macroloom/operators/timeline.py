@@ -33,6 +33,7 @@ class Timeline:
     sliced: bool = False
 
     def where(self, condition: Column) -> Self:
+        """The timeline of the rows that meet the condition."""
         return replace(self, rows=self.rows.where(condition))
 
     def with_previous(self, name: str, value: Column) -> Self:

@@ -24,6 +24,7 @@ class Verdict:
 
     @property
     def passed(self) -> bool:
+        """Whether no rule was broken."""
         return self.repeated_keys == 0 and self.incomplete_rows == 0
 
     def enforce(self) -> None:

@@ -35,7 +35,8 @@ def with_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def _met(stored: DataFrame, revisions: DataFrame, how: str) -> DataFrame:
     old = stored.select(*KEY, F.struct(*stored.drop(*KEY).columns).alias("stored"))
-    new = latest_per_key(revisions, KEY, PRECEDENCE).select(*KEY, F.struct(*_REVISABLE).alias("new"))
+    winners = latest_per_key(revisions, KEY, PRECEDENCE)
+    new = winners.select(*KEY, F.struct(*_REVISABLE).alias("new"))
     is_in_time = F.col("new.ingested_at") >= F.col("stored.ingested_at")
     revised = F.coalesce(is_in_time, F.isnull("stored"))
     current = {

@@ -1,6 +1,6 @@
 """Jobs that find structure across countries and surveys: peers, blocs, regimes and trends."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.measures import positive, rounded
@@ -10,10 +10,11 @@ from macroloom.operators.components import components
 from macroloom.operators.currency import dollar_wages, is_wage
 from macroloom.operators.effects import year_levels
 from macroloom.operators.neighbours import nearest_neighbours
-from macroloom.operators.series import in_year, wages_beside_prices, years_earlier
+from macroloom.operators.series import country_years, in_year, wages_beside_prices, years_earlier
 from macroloom.operators.skew import lookup
 from macroloom.sources import wages
 from macroloom.sources.tables import read_table
+from macroloom.storage.workspace import pinned
 
 LAST_PATH_YEAR = 2024
 PATH_YEARS = 10
@@ -52,15 +53,7 @@ def currency_blocs(spark: SparkSession, data_dir: str, *, years_in_step: int = 5
     A bloc is named after its smallest code.
     """
     rates = read_table(spark, data_dir, "fx_rates")
-    rate = positive("exchange_rate")
-    run = Window.partitionBy("country_code").orderBy(F.col("year").cast("long"))
-    stretches = (
-        rates.withColumn("change", rate / years_earlier(rate, 1, ["country_code"]))
-        .withColumn("move", rounded(F.col("change"), _MOVE_DECIMALS))
-        .withColumn("moves", F.collect_list("move").over(run.rangeBetween(1 - years_in_step, 0)))
-        .where(F.size("moves") == years_in_step)
-    )
-    roots = components(stretches, "country_code", ["year", "moves"])
+    roots = components(pinned(_stretches(rates, years_in_step)), "country_code", ["year", "moves"])
     sizes = roots.groupBy(F.col("root").alias("bloc")).agg(F.count("*").alias("followers"))
     blocs = (
         rates.select("country_code")
@@ -147,6 +140,21 @@ def wage_price_elasticity(spark: SparkSession, data_dir: str, *, min_points: int
     )
 
 
+def _stretches(rates: DataFrame, years: int) -> DataFrame:
+    """The ``moves`` of a country's rate in each unbroken run of so many years up to ``year``."""
+    rate = F.col("exchange_rate")
+    levels = F.array(*(F.lag(rate, back).over(country_years()) for back in range(years + 1)))
+    is_unbroken = F.lag("year", years).over(country_years()) == F.col("year") - years
+    changes = (F.col("levels")[back] / F.col("levels")[back + 1] for back in range(years))
+    moves = F.array(*(rounded(change, _MOVE_DECIMALS) for change in changes))
+    return (
+        rates.where(rate > 0)
+        .withColumns({"levels": levels, "is_unbroken": is_unbroken})
+        .where("is_unbroken")
+        .select("country_code", "year", moves.alias("moves"))
+    )
+
+
 def _inflation_paths(spark: SparkSession, data_dir: str, last_year: int) -> DataFrame:
     """The ``path`` of log price changes of each country that has all the years it takes."""
     years = range(last_year - PATH_YEARS, last_year + 1)

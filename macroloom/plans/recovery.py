@@ -25,6 +25,7 @@ class StoppingStore(Table):
     """
 
     def write_load(self, rows: DataFrame, version: Version) -> str:
+        """Write part of the load, then raise ``RunStopped``."""
         load = super().write_load(rows.where(F.col("indicator_type") == CPI), version)
         raise RunStopped(f"stopped on purpose, with load {load} partly written")
 

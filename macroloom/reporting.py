@@ -31,6 +31,7 @@ class _Observed:
     metrics: list[Column]
 
     def read(self) -> dict:
+        """The observed figures, once the frame has been computed."""
         try:
             return self.observation.get
         except Py4JJavaError:

@@ -1,4 +1,4 @@
-"""The real world's country codes and currency changes, for users who bring no lists of their own."""
+"""The real world's country codes and currency changes, for users without lists of their own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,7 +67,7 @@ EURO_MEMBERS = {
 }
 
 
-def currency_changes(spark: SparkSession) -> DataFrame:
+def changes(spark: SparkSession) -> DataFrame:
     """One row of ``country_code``, ``kind``, ``year`` and ``factor`` per change listed above."""
     changes = [
         (code, REDENOMINATION, year, float(factor))

@@ -11,28 +11,48 @@ Downloads are expected in one folder per table, any of which may be absent::
     country_codes/*                  CSV with the columns iso3, iso2, m49, name
     currency_history/*               CSV with the columns country_code, kind, year, factor
 
-Without the last two, the lists in ``sources.defaults`` are used.
+The feeds are read as file streams. Landing can therefore be repeated whenever more files have come,
+or after a stop, and adds each file exactly once. The last two tables are written only if they are
+missing, and from the lists in ``sources.defaults`` unless there is a download.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from macroloom.operators.codes import ISO2, ISO3, M49
 from macroloom.operators.validation import check_rows
 from macroloom.sources import defaults, food
-from macroloom.sources.tables import SCHEMAS, has_table, write_table
+from macroloom.sources.tables import FILES_OF_ANY_AGE, has_table, schema_of, table_path, write_table
 from macroloom.storage.files import Folder
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_CSV = {"header": True, "enforceSchema": False, "escape": '"'}
 _COUNTRY_COLUMNS = (ISO3, ISO2, M49, "name")
 _CHANGE_COLUMNS = ("country_code", "kind", "year", "factor")
 
+type Reader = Callable[[SparkSession, str], DataFrame]
+
+
+def land(spark: SparkSession, downloads: str, data_dir: str) -> list[str]:
+    """Bring the input tables up to date with the downloads, and name those that gained rows."""
+    folders = {name: f"{downloads}/{name}" for name in Folder(spark, downloads).names()}
+    feeds = {name: read(spark, folders[name]) for name, read in FEEDS.items() if name in folders}
+    if "food_archives" in feeds and "food_prices" not in feeds:
+        feeds["food_prices"] = food.archive_rows(feeds["food_archives"])
+
+    landed = [name for name, stream in feeds.items() if _append_new_files(stream, data_dir, name)]
+    for name, read in LISTS.items():
+        if not has_table(spark, data_dir, name):
+            write_table(read(spark, folders.get(name)), data_dir, name)
+            landed.append(name)
+    return sorted(landed)
+
 
 def api_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per JSON file. The files of one folder are the pages of one pull."""
-    return _files(spark, folder).select(
+    """A stream of one row per JSON file. The files of one folder are the pages of one pull."""
+    return _whole_files(spark, folder).select(
         F.xxhash64("path").alias("response_id"),
         F.xxhash64(F.regexp_replace("path", "[^/]*$", "")).alias("pull_id"),
         F.element_at(F.split("path", "/"), -3).alias("feed"),
@@ -42,64 +62,57 @@ def api_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wage_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file, kept whole because each has its own column order."""
+    """A stream of one row per CSV file, kept whole because each has its own column order."""
     file_id = F.xxhash64("path").alias("file_id")
-    return _files(spark, folder).select(file_id, "fetched_at", _text().alias("body"))
+    return _whole_files(spark, folder).select(file_id, "fetched_at", _text().alias("body"))
 
 
 def food_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ZIP file."""
+    """A stream of one row per ZIP file."""
     archive_id = F.xxhash64("path").alias("archive_id")
-    return _files(spark, folder).select(archive_id, "fetched_at", "content")
+    return _whole_files(spark, folder).select(archive_id, "fetched_at", "content")
 
 
 def food_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the bulk food CSV, as text."""
-    return _columns(spark, folder, food.HEADER | {"Note": "note"}, optional=("Month", "Note"))
+    """A stream of the rows of the bulk food CSV, as text."""
+    return _csv_rows(spark, folder, food.HEADER | {"Note": "note"}, optional=("Month", "Note"))
 
 
 def wage_sectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the bulk wage CSV, as text."""
-    return _columns(spark, folder, _same_names("wage_sectors"), optional=("source", "note"))
+    """A stream of the rows of the bulk wage CSV, as text."""
+    return _csv_rows(spark, folder, _same_names("wage_sectors"), optional=("source", "note"))
 
 
 def house_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the house price CSV, as text."""
-    return _columns(spark, folder, _same_names("house_prices"))
+    """A stream of the rows of the house price CSV, as text."""
+    return _csv_rows(spark, folder, _same_names("house_prices"))
 
 
-def country_codes(spark: SparkSession, folder: str) -> DataFrame:
+def country_codes(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """The code dictionaries from a list of countries. A code given to two countries is refused."""
-    return _dictionaries(_columns(spark, folder, {name: name for name in _COUNTRY_COLUMNS}))
-
-
-def _dictionaries(countries: DataFrame) -> DataFrame:
+    countries = _csv_list(spark, folder, _COUNTRY_COLUMNS) if folder else defaults.countries(spark)
     entries = countries.unpivot([ISO3, "name"], [M49, ISO2, ISO3], "scheme", "code")
     entries = entries.dropna(subset="code").distinct()
     check_rows(entries, key=("scheme", "code"), required=(ISO3,)).enforce()
     return entries
 
 
-def currency_history(spark: SparkSession, folder: str) -> DataFrame:
+def currency_history(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """The currency changes from a list of them. An incomplete or repeated change is refused.
 
     ``kind`` is 'redenomination' or 'euro', ``year`` the first year of the new currency, and
     ``factor`` the number of old units per new one.
     """
-    return _histories(_columns(spark, folder, {name: name for name in _CHANGE_COLUMNS}))
-
-
-def _histories(listed: DataFrame) -> DataFrame:
+    listed = _csv_list(spark, folder, _CHANGE_COLUMNS) if folder else defaults.changes(spark)
     kind, factor = F.col("kind"), F.col("factor").try_cast("double")
+    is_euro = kind == defaults.EURO
     changes = listed.withColumns(
         {
             "kind": F.when(kind.isin(defaults.REDENOMINATION, defaults.EURO), kind),
             "year": F.col("year").try_cast("int"),
             "factor": F.when(factor > 0, factor),
         }
-    )
-    is_euro = kind == defaults.EURO
-    changes = changes.withColumn("switch_year", F.when(~is_euro, F.col("year")))
+    ).withColumn("switch_year", F.when(~is_euro, F.col("year")))
     check_rows(changes, key=("country_code", "switch_year"), required=_CHANGE_COLUMNS).enforce()
     event = F.when(~is_euro, F.struct("switch_year", "factor"))
     return changes.groupBy("country_code").agg(
@@ -109,35 +122,37 @@ def _histories(listed: DataFrame) -> DataFrame:
     )
 
 
-READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+FEEDS: dict[str, Reader] = {
     "api_responses": api_responses,
     "wage_files": wage_files,
     "food_archives": food_archives,
     "food_prices": food_prices,
     "wage_sectors": wage_sectors,
     "house_prices": house_prices,
-    "country_codes": country_codes,
-    "currency_history": currency_history,
 }
+LISTS: dict[str, Reader] = {"country_codes": country_codes, "currency_history": currency_history}
+
+
+def _append_new_files(stream: DataFrame, data_dir: str, name: str) -> bool:
+    """Append what the table does not hold yet, and tell whether there was anything."""
+    spark, path = stream.sparkSession, table_path(data_dir, name)
+    checkpoints = Folder(spark, f"{data_dir}/_landing")
+    # Readers of a table that a stream writes see only the stream's files.
+    if has_table(spark, data_dir, name) and not checkpoints.has(name):
+        raise FileExistsError(f"{path} was not made by landing, which would hide its rows")
+    query = (
+        stream.to(schema_of(name))
+        .writeStream.option("checkpointLocation", f"{checkpoints.path}/{name}")
+        .trigger(availableNow=True)
+        .start(path, format="parquet")
+    )
+    query.awaitTermination()
+    return any(progress.numInputRows for progress in query.recentProgress)
 
 
-def land(spark: SparkSession, downloads: str, data_dir: str) -> list[str]:
-    """Write a new input table for each folder of downloads, and return the tables' names."""
-    present = READERS.keys() & Folder(spark, downloads).names()
-    tables = {name: READERS[name](spark, f"{downloads}/{name}") for name in present}
-    if "food_archives" in tables and "food_prices" not in tables:
-        tables["food_prices"] = food.archive_rows(tables["food_archives"])
-    if "country_codes" not in tables and not has_table(spark, data_dir, "country_codes"):
-        tables["country_codes"] = _dictionaries(defaults.countries(spark))
-    if "currency_history" not in tables and not has_table(spark, data_dir, "currency_history"):
-        tables["currency_history"] = _histories(defaults.currency_changes(spark))
-    for name, rows in tables.items():
-        write_table(rows, data_dir, name)
-    return sorted(tables)
-
-
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    reader = spark.readStream.options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
+    files = reader.load(folder, "binaryFile", _BINARY_FILE)
     return files.withColumnRenamed("modificationTime", "fetched_at")
 
 
@@ -146,17 +161,22 @@ def _text() -> Column:
 
 
 def _same_names(table: str) -> dict[str, str]:
-    return {name: name for name in StructType.fromDDL(SCHEMAS[table]).names}
+    return {name: name for name in schema_of(table).names}
 
 
-def _columns(
+def _csv_rows(
     spark: SparkSession, folder: str, names: Mapping[str, str], optional: Collection[str] = ()
 ) -> DataFrame:
     """Columns of CSV files by their header, in any case, as text; no type is inferred.
 
     The files must share one header and have one record per line, which lets Spark split them.
     """
-    rows = spark.read.csv(folder, header=True, enforceSchema=False, escape='"')
-    header = {name.lower() for name in rows.columns}
-    absent = {name: F.lit(None).cast("string") for name in optional if name.lower() not in header}
+    header = spark.read.csv(folder, **_CSV).schema
+    present = {name.lower() for name in header.names}
+    absent = {name: F.lit(None).cast("string") for name in optional if name.lower() not in present}
+    rows = spark.readStream.options(**FILES_OF_ANY_AGE).csv(folder, header, **_CSV)
     return rows.withColumns(absent).select(*names).toDF(*names.values())
+
+
+def _csv_list(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    return spark.read.csv(folder, **_CSV).select(*columns)

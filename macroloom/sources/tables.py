@@ -43,6 +43,14 @@ SCHEMAS = {
 _EXPANDING_TABLES = ("api_responses", "wage_files", "food_archives", "view_requests")
 _BYTES_PER_CORE = 16 << 20
 
+# By default a file stream silently passes over files dated a week before the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
+
+
+def schema_of(name: str) -> StructType:
+    """The declared schema of an input table."""
+    return StructType.fromDDL(SCHEMAS[name])
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -83,4 +91,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Write a new input table with its declared schema. An existing one raises."""
-    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(table_path(data_dir, name))
+    rows.to(schema_of(name)).write.parquet(table_path(data_dir, name))

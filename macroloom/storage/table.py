@@ -11,6 +11,7 @@ a writer that was overtaken fails with ``FileExistsError`` and publishes nothing
 
 import math
 import uuid
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,18 +71,21 @@ class Table:
         """The rows whose ``shard_by`` column has one of ``values``, from their shards only."""
         version = self._published()
         shards = [_shard(F.lit(value), version) for value in values]
-        rows = self._rows(version, F.col("shard").isin(*shards))
-        return rows.where(F.col(version.layout.shard_by).isin(*values))
+        is_wanted = F.col("shard").isin(*shards) & F.col(version.layout.shard_by).isin(*values)
+        return self._rows(version, lambda rows: rows.where(is_wanted))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, which has the ``shard_by`` column."""
+        """The rows that agree with a row of ``wanted``: ``shard_by`` and any other key columns."""
         version = self._published()
-        within = F.lit(True)
+        shards = [0]
         if version.shards > 1:
-            shards = wanted.select(_shard(version.layout.shard_by, version)).distinct().collect()
-            within = F.col("shard").isin([shard for (shard,) in shards])
-        rows = self._rows(version, within)
-        return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
+            touched = wanted.select(_shard(version.layout.shard_by, version)).distinct()
+            shards = [shard for (shard,) in touched.collect()]
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("shard").isin(shards)).join(wanted, wanted.columns, "left_semi")
+
+        return self._rows(version, narrowed)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, and the schema, creating the table if need be."""
@@ -180,11 +184,12 @@ class Table:
             rows = rows.where(F.col("load") >= or_empty(translated(partition, version.replaced)))
         return rows
 
-    def _rows(self, version: Version, within: Column | str = "true") -> DataFrame:
-        rows = self._scan(version, version.base).where(within)
+    def _rows(
+        self, version: Version, narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        rows = narrowed(self._scan(version, version.base))
         if version.patches:
-            patches = self._scan(version, version.patches).where(within)
-            rows = _patched(rows, patches, version.layout)
+            rows = _patched(rows, narrowed(self._scan(version, version.patches)), version.layout)
         return rows.select(_schema(version).names)
 
 

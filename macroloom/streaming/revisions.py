@@ -81,7 +81,7 @@ def stream_rebase(
 ) -> DataFrame:
     """Keep a live index per series, restating all its years when the base comes late or changes.
 
-    The table is its own state: a batch reads the series that it touches and writes them back.
+    The table is its own state: a batch reads the series that it touches and writes what changed.
     """
     job = StreamJob(spark, data_dir, "revisions", work_dir)
     figures = _valid(job.read(batches)).select(*SERIES, "year", "value", *PRECEDENCE)
@@ -90,11 +90,13 @@ def stream_rebase(
         return rebase_to_year(latest_per_key(versions, KEY, PRECEDENCE), base_year)
 
     table = job.table("index", LIVE_INDEX, indexed(empty_frame(spark, figures.schema)).schema)
+    entry = F.struct("revision_id", "value_rebased")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            known = table.matching(batch.select(*SERIES).distinct()).select(batch.columns)
-            table.upsert(indexed(known.unionByName(batch)), batch_id)
+            known = table.matching(batch.select(*SERIES).distinct()).withColumn("before", entry)
+            rebased = indexed(known.unionByName(batch, allowMissingColumns=True))
+            table.upsert(rebased.where(~entry.eqNullSafe(F.col("before"))), batch_id)
 
     return job.run(figures, table, upsert).drop(*PRECEDENCE)
 

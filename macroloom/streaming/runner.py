@@ -12,7 +12,14 @@ from pyspark.sql.types import StructType
 
 from macroloom.operators.frames import empty_frame
 from macroloom.reporting import report
-from macroloom.sources.tables import SCHEMAS, scan_table, spread_out, table_bytes, table_path
+from macroloom.sources.tables import (
+    FILES_OF_ANY_AGE,
+    SCHEMAS,
+    scan_table,
+    spread_out,
+    table_bytes,
+    table_path,
+)
 from macroloom.storage.files import Folder
 from macroloom.storage.table import Table
 from macroloom.storage.versions import Layout
@@ -50,8 +57,8 @@ class StreamJob:
         most_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         batches = max(batches, math.ceil(self._input_bytes / most_bytes))
         batch_files = max(1, files // batches)
-        reader = self.spark.readStream.schema(SCHEMAS[self.name])
-        rows = reader.option("maxFilesPerTrigger", batch_files).parquet(source)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=batch_files, **FILES_OF_ANY_AGE)
+        rows = reader.schema(SCHEMAS[self.name]).parquet(source)
         return spread_out(rows, self.name, batch_files, self._input_bytes // batches)
 
     def table(self, name: str, layout: Layout, schema: StructType | None = None) -> Table:

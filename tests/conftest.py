@@ -6,16 +6,12 @@ import pytest
 from macroloom.session import build_session
 from tests.support import write_tables
 
-# Thousands of tiny queries never repay the optimizing compiler.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -26,8 +22,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample():
+    """Gives the folder of a set of sample tables. Only the set 'odd' may be absent."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+
+    def folder(name: str) -> str:
+        if name == "odd" and not (root / name).is_dir():
+            pytest.skip("the sample tables with odd rows are not installed")
+        return str(root / name)
+
+    return folder
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import re
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -182,4 +183,16 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution ended up with."""
     result.collect()
+    return _current_plan(result)
+
+
+def assert_scalable_plan(computed: DataFrame) -> None:
+    """The plan pairs no rows with all others, runs no Python per row and has no window over all."""
+    plan = _current_plan(computed)
+    assert "isFinalPlan=false" not in plan.splitlines()[0]
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*\n.*SinglePartition", plan)
+
+
+def _current_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

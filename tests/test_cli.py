@@ -1,17 +1,20 @@
 """From made-up downloads to a published store, through the command line."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from macroloom import cli
+from macroloom.catalog import JOBS
 from macroloom.operators.validation import PublishRefused
 from macroloom.plans.wages import usd_wage_ranking
 from macroloom.sources import landing
 from macroloom.sources.tables import read_table
 from macroloom.storage.store import open_store
+from macroloom.streaming.feeds import stream_api_ingest
 from tests.support import assert_rows, day, page, record, rows_of, zipped
 
 FOOD = (
@@ -58,7 +61,7 @@ def command(spark, capsys):
 def test_downloads_are_landed_and_published(spark, command, tmp_path):
     data, store = tmp_path / "data", tmp_path / "store"
     assert command("land", download(tmp_path / "in", DOWNLOADS), data) == {
-        "landed": sorted(landing.READERS)
+        "landed": sorted(landing.FEEDS | landing.LISTS)
     }
     figures = command("indicator_etl", data, "--store", store, "--run-time", "2025-09-02")
 
@@ -106,22 +109,54 @@ def test_without_lists_the_real_codes_and_currency_changes_are_landed(spark, tmp
     assert sum(row.conversion is not None for row in changes.values()) == 20
 
 
-def test_a_job_writes_its_result_and_prints_its_counts(spark, command, data_root, tmp_path):
-    data_dir, output = data_root / "sf0.001", tmp_path / "result"
+def test_landing_again_adds_only_new_files_however_old_their_date(spark, tmp_path):
+    def landed(name: str, year: int, fetched_on: int) -> list[str]:
+        file = f"api_responses/cpi/{name}/1.json"
+        download(tmp_path / "in", {file: page(record("AAA", year, 1))})
+        os.utime(tmp_path / "in" / file, (day(fetched_on).timestamp(),) * 2)
+        return landing.land(spark, str(tmp_path / "in"), data)
+
+    def streamed_years() -> list[tuple]:
+        return rows_of(stream_api_ingest(spark, data, work_dir=str(tmp_path / "work")), "year")
+
+    data = str(tmp_path / "data")
+    assert "api_responses" in landed("first", 2000, fetched_on=90)
+    assert streamed_years() == [(2000,)]
+    assert landed("second", 2001, fetched_on=0) == ["api_responses"]
+    assert landing.land(spark, str(tmp_path / "in"), data) == []
+    assert_rows(read_table(spark, data, "api_responses"), [(day(0),), (day(90),)], "fetched_at")
+    assert streamed_years() == [(2000,), (2001,)]
+
+
+def test_landing_leaves_a_table_from_elsewhere_alone(spark, tables, tmp_path):
+    with pytest.raises(FileExistsError, match="not made by landing"):
+        landing.land(spark, download(tmp_path, {"food_prices/a.csv": FOOD}), tables())
+
+
+def test_every_job_is_described_in_the_readme():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    for name, job in JOBS.items():
+        summary = job.__doc__.splitlines()[0].replace("``", "`")
+        assert f"| `{name}` | {summary} |" in readme
+
+
+def test_a_job_writes_its_result_and_prints_its_counts(spark, command, sample, tmp_path):
+    data_dir, output = sample("sf0.001"), tmp_path / "result"
     figures = command("drop_sparse_wages", data_dir, "--min-points", 99, "--output", output)
     assert figures["sparse wages"]["removed_rows"] == figures["sparse wages"]["rows"] > 0
     assert ("monthly_wage",) not in rows_of(spark.read.parquet(str(output)), "indicator_type")
 
 
-def test_a_result_can_be_written_in_another_format(command, data_root, tmp_path):
+def test_a_result_can_be_written_in_another_format(command, sample, tmp_path):
     as_csv = ("--output-format", "csv", "--output-option", "header", "true")
-    command("indicator_options", data_root / "sf0.001", "--output", tmp_path / "result", *as_csv)
+    command("indicator_options", sample("sf0.001"), "--output", tmp_path / "result", *as_csv)
     (written,) = tmp_path.glob("result/*.csv")
     assert written.read_text().startswith("indicator_type,label,countries\ncpi,CPI,")
 
 
 def test_bulk_csv_is_read_by_header_names(spark, tmp_path):
-    rows = landing.food_prices(spark, download(tmp_path, {"a.csv": FOOD}))
+    landing.land(spark, download(tmp_path / "in", {"food_prices/a.csv": FOOD}), str(tmp_path))
+    rows = read_table(spark, str(tmp_path), "food_prices")
     assert_rows(rows, [("'001", 'Ay, "the" first', None)], "area_code_m49", "area", "month")
 
 

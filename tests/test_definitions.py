@@ -1,4 +1,4 @@
-"""Every job with an SQL definition returns the rows, column names and types of that definition."""
+"""Every job has a plan that scales, and returns the rows, names and types of its SQL definition."""
 
 from importlib import import_module
 
@@ -6,7 +6,7 @@ import pytest
 
 from macroloom.catalog import JOBS
 from tests.crowded import CrowdedTables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_scalable_plan, write_tables
 
 # Their tests use brute force, a round trip or held-out rows instead.
 WITHOUT_DEFINITION = {
@@ -25,14 +25,23 @@ WITHOUT_DEFINITION = {
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd", "crowded"])
-def data_dir(request, spark, data_root, tmp_path_factory) -> str:
+def data_dir(request, spark, sample, tmp_path_factory) -> str:
     if request.param == "crowded":
         return write_tables(tmp_path_factory.mktemp("crowded"), CrowdedTables(seed=1).all())
-    return str(data_root / request.param)
+    return sample(request.param)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_DEFINITION])
 def test_job_matches_its_definition(spark, data_dir, name):
     job = JOBS[name]
     definition = getattr(import_module(f"{job.__module__}_sql"), name.upper())
-    assert_matches_sql(job(spark, data_dir), definition, data_dir)
+    result = job(spark, data_dir)
+    assert_matches_sql(result, definition, data_dir)
+    assert_scalable_plan(result)
+
+
+@pytest.mark.parametrize("name", sorted(WITHOUT_DEFINITION))
+def test_job_without_a_definition_has_a_scalable_plan(spark, sample, name):
+    result = JOBS[name](spark, sample("sf0.001"))
+    assert result.collect()
+    assert_scalable_plan(result)

@@ -246,9 +246,9 @@ def test_only_the_first_member_of_a_readable_archive_counts(spark, tables):
 
 
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
-def test_archives_decode_as_with_the_standard_library(spark, data_root, folder):
+def test_archives_decode_as_with_the_standard_library(spark, sample, folder):
     expected = []
-    for row in stored_rows(data_root / folder, "food_archives"):
+    for row in stored_rows(sample(folder), "food_archives"):
         if not zipfile.is_zipfile(content := io.BytesIO(row["content"] or b"")):
             continue
         with zipfile.ZipFile(content) as archive:
@@ -261,14 +261,14 @@ def test_archives_decode_as_with_the_standard_library(spark, data_root, folder):
             if line["Item Code"].strip() == "23013" and math.isfinite(value):
                 code = line["Area Code (M49)"].strip().strip("'\"")
                 expected.append((row["archive_id"], code, line["Area"].strip(), year, value))
-    result = extracts.food_archive_extract(spark, str(data_root / folder))
+    result = extracts.food_archive_extract(spark, sample(folder))
     assert rows_of(result) == sorted(expected)
 
 
-def test_feed_series_are_ordered_and_flatten_to_the_annual_figures(spark, data_root):
-    series = extracts.feed_series(spark, str(data_root / "odd")).checkpoint()
+def test_feed_series_are_ordered_and_flatten_to_the_annual_figures(spark, sample):
+    series = extracts.feed_series(spark, sample("odd")).checkpoint()
     flat = series.selectExpr("feed", "country_code", "inline(points)")
-    assert_matches_sql(flat, ANNUAL_FIGURES, data_root / "odd")
+    assert_matches_sql(flat, ANNUAL_FIGURES, sample("odd"))
 
     rows = series.collect()
     assert len({(row.feed, row.country_code) for row in rows}) == len(rows)

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from macroloom.functions import documents, labels, measures, text
 
-NOT_NUMBERS = [None, "", " ", *"n/a .. NaN inf Infinity -inf 1,204.5 <0.1 1d 2F 0x1p3 ٣ + .".split()]
+NOT_NUMBERS = [
+    *(None, "", " ", "n/a", "..", "+", ".", "1,204.5", "<0.1", "٣"),
+    *("NaN", "inf", "-inf", "Infinity", "1d", "2F", "0x1p3"),
+]
 
 
 def evaluate(spark, expression, texts: list) -> list:

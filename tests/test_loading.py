@@ -82,13 +82,13 @@ def test_a_merge_can_be_repeated(spark, tables, tmp_path):
     assert_rows(Table(spark, paths["quarantine"]).read(), [(5, "value")], "revision_id", "failed")
 
 
-def test_an_incremental_rebase_equals_a_full_rebuild(spark, data_root, tmp_path):
-    data_dir = data_root / "odd"
-    loading.incremental_rebase(spark, str(data_dir), store=str(tmp_path))
+def test_an_incremental_rebase_equals_a_full_rebuild(spark, sample, tmp_path):
+    data_dir = sample("odd")
+    loading.incremental_rebase(spark, data_dir, store=str(tmp_path))
     merged = spark.createDataFrame(run_sql(REVISION_UPSERT, data_dir)).drop("action")
 
     assert rows_of(open_store(spark, str(tmp_path)).read()) == rows_of(rebase_to_year(merged))
-    assert_rows(loading.incremental_rebase(spark, str(data_dir), store=str(tmp_path)), [])
+    assert_rows(loading.incremental_rebase(spark, data_dir, store=str(tmp_path)), [])
 
 
 def test_an_incremental_rebase_writes_only_what_changed(spark, tables, tmp_path):

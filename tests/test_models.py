@@ -26,15 +26,15 @@ def scaled(rows: list[dict], is_changed) -> list[dict]:
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
-def test_forecast_beats_repeating_last_year(spark, data_root, folder):
-    prices = positive_values(data_root / folder, "cpi")
+def test_forecast_beats_repeating_last_year(spark, sample, folder):
+    prices = positive_values(sample(folder), "cpi")
     inflation = {
         (code, year): math.log(price / prices[code, year - 1])
         for (code, year), price in prices.items()
         if (code, year - 1) in prices
     }
     with Tally() as tally:
-        result = models.inflation_forecast(spark, str(data_root / folder))
+        result = models.inflation_forecast(spark, sample(folder))
 
     expected = [
         (code, year + 1, inflation.get((code, year + 1)), rate)
@@ -53,12 +53,12 @@ def test_forecast_beats_repeating_last_year(spark, data_root, folder):
     )
 
 
-def test_forecast_uses_nothing_from_its_own_year_or_later(spark, data_root, tables):
-    stored = stored_rows(data_root / "sf0.001", "observations")
+def test_forecast_uses_nothing_from_its_own_year_or_later(spark, sample, tables):
+    stored = stored_rows(sample("sf0.001"), "observations")
     changed = tables(observations=scaled(stored, lambda row: row["year"] >= 2019))
     original, altered = (
-        models.inflation_forecast(spark, str(data_dir)).where("year = 2019").drop("actual")
-        for data_dir in (data_root / "sf0.001", changed)
+        models.inflation_forecast(spark, data_dir).where("year = 2019").drop("actual")
+        for data_dir in (sample("sf0.001"), changed)
     )
     assert_rows(altered, rows_of(original))
 
@@ -75,19 +75,19 @@ def test_forecast_from_prices_that_never_move(spark, tables):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.1"])
-def test_imputation_beats_copying_the_nearest_year(spark, data_root, folder):
+def test_imputation_beats_copying_the_nearest_year(spark, sample, folder):
     sql = f"SELECT country_code, year, wage FROM ({WAGES}) WHERE wage > 0"
-    wages = {(code, year): wage for code, year, wage in rows_of(run_sql(sql, data_root / folder))}
+    wages = {(code, year): wage for code, year, wage in rows_of(run_sql(sql, sample(folder)))}
     roles = {
         key: "missing" if key not in wages else "train" if key[1] % 5 else "test"
-        for key in sorted(positive_values(data_root / folder, "cpi"))
+        for key in sorted(positive_values(sample(folder), "cpi"))
     }
     train_years = defaultdict(list)
     for (code, year), role in roles.items():
         if role == "train":
             train_years[code].append(year)
     with Tally() as tally:
-        result = models.wage_imputation(spark, str(data_root / folder))
+        result = models.wage_imputation(spark, sample(folder))
 
     expected = [
         (*key, role, wages.get(key)) for key, role in roles.items() if len(train_years[key[0]]) >= 3
@@ -107,8 +107,8 @@ def test_imputation_beats_copying_the_nearest_year(spark, data_root, folder):
     )
 
 
-def test_imputation_never_sees_withheld_wages(spark, data_root, tables):
-    data_dir = data_root / "sf0.001"
+def test_imputation_never_sees_withheld_wages(spark, sample, tables):
+    data_dir = sample("sf0.001")
     changed = tables(
         observations=scaled(
             stored_rows(data_dir, "observations"),
@@ -116,17 +116,17 @@ def test_imputation_never_sees_withheld_wages(spark, data_root, tables):
         ),
         currency_history=stored_rows(data_dir, "currency_history"),
     )
-    original = models.wage_imputation(spark, str(data_dir)).drop("actual")
+    original = models.wage_imputation(spark, data_dir).drop("actual")
     assert_rows(models.wage_imputation(spark, changed).drop("actual"), rows_of(original))
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.1"])
-def test_listed_redenominations_outscore_other_steps(spark, data_root, folder):
+def test_listed_redenominations_outscore_other_steps(spark, sample, folder):
     switches = {
         row["country_code"]: [event["switch_year"] for event in row["events"] or []]
-        for row in stored_rows(data_root / folder, "currency_history")
+        for row in stored_rows(sample(folder), "currency_history")
     }
-    keys = sorted(positive_values(data_root / folder, "monthly_wage"))
+    keys = sorted(positive_values(sample(folder), "monthly_wage"))
     expected = [
         (
             *(code, year, earlier, "test" if year % 2 else "train"),
@@ -136,7 +136,7 @@ def test_listed_redenominations_outscore_other_steps(spark, data_root, folder):
         if earlier_code == code
     ]
     with Tally() as tally:
-        result = models.redenomination_classifier(spark, str(data_root / folder))
+        result = models.redenomination_classifier(spark, sample(folder))
 
     assert_rows(result.drop("score"), expected)
     assert all(0 <= score <= 1 for (score,) in rows_of(result, "score"))
@@ -147,9 +147,9 @@ def test_listed_redenominations_outscore_other_steps(spark, data_root, folder):
     assert tally.read()["redenomination classifier"]["auc"] == pytest.approx(auc, abs=0.005)
 
 
-def test_classifier_never_sees_test_labels(spark, data_root, tables):
-    data_dir = data_root / "sf0.01"
-    original = models.redenomination_classifier(spark, str(data_dir))
+def test_classifier_never_sees_test_labels(spark, sample, tables):
+    data_dir = sample("sf0.01")
+    original = models.redenomination_classifier(spark, data_dir)
     test_steps = rows_of(original.where("role = 'test'"), "country_code", "previous_year", "year")
     hidden = {(code, year) for code, start, end in test_steps for year in range(start + 1, end + 1)}
     history = stored_rows(data_dir, "currency_history")

@@ -67,16 +67,16 @@ def least_squares_levels(rows: list[tuple]) -> dict[int, float]:
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.1"])
-def test_peers_are_the_true_nearest(spark, data_root, folder):
-    expected = true_neighbours(inflation_paths(data_root / folder), 7)
-    assert_rows(patterns.similar_countries(spark, str(data_root / folder)), expected)
+def test_peers_are_the_true_nearest(spark, sample, folder):
+    expected = true_neighbours(inflation_paths(sample(folder)), 7)
+    assert_rows(patterns.similar_countries(spark, sample(folder)), expected)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.1"])
-def test_a_shorter_reach_finds_nearly_all_true_peers(spark, data_root, folder):
-    paths = inflation_paths(data_root / folder)
+def test_a_shorter_reach_finds_nearly_all_true_peers(spark, sample, folder):
+    paths = inflation_paths(sample(folder))
     seventh = {code: distance for code, _, _, distance in true_neighbours(paths, 7)}
-    found = rows_of(patterns.similar_countries(spark, str(data_root / folder), reach=0.6))
+    found = rows_of(patterns.similar_countries(spark, sample(folder), reach=0.6))
 
     assert [row[:2] for row in found] == [(code, n) for code in sorted(paths) for n in range(1, 8)]
     assert len({(code, peer) for code, _, peer, _ in found if code != peer}) == len(found)
@@ -122,9 +122,9 @@ def test_fewer_countries_than_peers_get_all_others(spark, tables):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1"])
-def test_clusters_are_settled_and_beat_equal_groups(spark, data_root, folder):
-    paths = inflation_paths(data_root / folder)
-    result = patterns.inflation_clusters(spark, str(data_root / folder))
+def test_clusters_are_settled_and_beat_equal_groups(spark, sample, folder):
+    paths = inflation_paths(sample(folder))
+    result = patterns.inflation_clusters(spark, sample(folder))
     codes, labels, distances = zip(*rows_of(result))
     matrix, labels = np.array([paths[code] for code in codes]), np.array(labels)
 
@@ -137,10 +137,10 @@ def test_clusters_are_settled_and_beat_equal_groups(spark, data_root, folder):
     assert np.square(distances).sum() <= sum(((g - g.mean(axis=0)) ** 2).sum() for g in groups)
 
 
-def test_clusters_do_not_depend_on_row_order(spark, data_root, tables):
-    stored = stored_rows(data_root / "sf0.01", "observations")
+def test_clusters_do_not_depend_on_row_order(spark, sample, tables):
+    stored = stored_rows(sample("sf0.01"), "observations")
     random.Random(2).shuffle(stored)
-    expected = rows_of(patterns.inflation_clusters(spark, str(data_root / "sf0.01")))
+    expected = rows_of(patterns.inflation_clusters(spark, sample("sf0.01")))
     assert_rows(patterns.inflation_clusters(spark, tables(observations=stored)), expected)
 
 
@@ -184,20 +184,20 @@ def test_a_bloc_needs_five_equal_moves_in_the_same_consecutive_years(spark, tabl
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_spliced_wages_are_the_least_squares_fit(spark, data_root, folder):
+def test_spliced_wages_are_the_least_squares_fit(spark, sample, folder):
     kept = f"""
         SELECT country_code, source, year, ln(wage) FROM ({SECTOR_RECORDS})
         WHERE sex = 'SEX_T' AND classif1 = 'ECO_SECTOR_TOTAL' AND classif2 = 'CUR_TYPE_LCU'
           AND source <> '' AND wage > 0"""
     countries = defaultdict(list)
-    for code, *row in rows_of(run_sql(kept, data_root / folder)):
+    for code, *row in rows_of(run_sql(kept, sample(folder))):
         countries[code].append(row)
     expected = [
         (code, year, math.exp(level), len({row[0] for row in rows if row[1] == year}))
         for code, rows in countries.items()
         for year, level in least_squares_levels(rows).items()
     ]
-    assert_rows(patterns.survey_splicing(spark, str(data_root / folder)), expected)
+    assert_rows(patterns.survey_splicing(spark, sample(folder)), expected)
 
 
 def test_a_survey_that_starts_does_not_shift_the_level(spark, tables):
@@ -228,15 +228,15 @@ def test_levels_of_a_panel_that_is_spread_over_tasks_and_batches(spark):
         assert_rows(levels, list(least_squares_levels(rows).items()), "year", "level")
 
 
-def test_world_trend_is_the_least_squares_fit(spark, data_root):
+def test_world_trend_is_the_least_squares_fit(spark, sample):
     sql = f"SELECT country_code, year, ln(wage_usd) FROM ({DOLLAR_WAGES})"
-    rows = rows_of(run_sql(sql, data_root / "sf0.01"))
+    rows = rows_of(run_sql(sql, sample("sf0.01")))
     levels = least_squares_levels(rows)
     expected = [
         (year, sum(row[1] == year for row in rows), 100 * math.exp(level - levels[2016]))
         for year, level in levels.items()
     ]
-    assert_rows(patterns.world_wage_trend(spark, str(data_root / "sf0.01")), expected)
+    assert_rows(patterns.world_wage_trend(spark, sample("sf0.01")), expected)
 
 
 def test_world_trend_has_no_index_for_years_cut_off_from_the_base(spark, tables):

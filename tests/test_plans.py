@@ -1,11 +1,14 @@
-"""Every job copes with empty tables, and has no step in its plan that cannot scale."""
+"""Every job copes with empty tables, and scans and shuffles are no larger than they need be."""
 
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from macroloom.catalog import JOBS
+from macroloom.operators.indicators import finished_rows
 from macroloom.reporting import Tally
+from macroloom.sources.tables import read_table
 from tests.support import executed_plan, rows_of, settings, write_tables
 
 NEED_ALL_FEEDS = ("indicator_etl", "etl_run_report", "etl_restart")
@@ -27,15 +30,6 @@ def test_empty_tables_give_an_empty_result(spark, empty_tables, name):
     assert not any(figures.get("rows") for figures in tally.read().values())
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_pairing_of_all_rows_no_row_wise_python_and_no_window_over_everything(
-    spark, data_root, name
-):
-    plan = executed_plan(JOBS[name](spark, str(data_root / "sf0.001")))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*\n.*SinglePartition", plan)
-
-
 @pytest.mark.parametrize(
     ("name", "pushed", "unread"),
     [
@@ -46,9 +40,9 @@ def test_no_pairing_of_all_rows_no_row_wise_python_and_no_window_over_everything
         ("sparse_wage_series", "EqualTo(indicator_type,monthly_wage)", "country_name"),
     ],
 )
-def test_filters_and_column_choice_reach_the_scan(spark, data_root, name, pushed, unread):
+def test_filters_and_column_choice_reach_the_scan(spark, sample, name, pushed, unread):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = executed_plan(JOBS[name](spark, str(data_root / "sf0.01")))
+        plan = executed_plan(JOBS[name](spark, sample("sf0.01")))
     (scan,) = re.findall("PushedFilters: .* ReadSchema: .*", plan)
     assert pushed in scan and unread not in scan
 
@@ -65,8 +59,18 @@ def test_filters_and_column_choice_reach_the_scan(spark, data_root, name, pushed
         "wage_price_elasticity",
     ],
 )
-def test_series_jobs_shuffle_each_table_once_even_without_broadcasts(spark, data_root, name):
+def test_series_jobs_shuffle_each_table_once_even_without_broadcasts(spark, sample, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = executed_plan(JOBS[name](spark, str(data_root / "sf0.01")))
+        plan = executed_plan(JOBS[name](spark, sample("sf0.01")))
     assert "Broadcast" not in plan
     assert plan.count("Exchange ") == plan.count("FileScan ")
+
+
+def test_all_steps_of_a_run_share_one_shuffle_of_the_figures(spark, sample):
+    figures = read_table(spark, sample("sf0.01"), "observations")
+    feed = F.when(F.col("indicator_type") == "cpi", "fx").otherwise(F.col("indicator_type"))
+    lists = (read_table(spark, sample("sf0.01"), n) for n in ("country_codes", "currency_history"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(finished_rows(figures.withColumn("feed", feed), *lists, 2016))
+    assert plan.count("Exchange ") == plan.count("FileScan ")
+    assert plan.count("Window ") == 1

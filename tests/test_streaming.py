@@ -1,5 +1,6 @@
 """Streams resume after a stop, and keep their tables current while files land."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -46,9 +47,9 @@ def stopping_run(batch_to_stop: int, after_writing: bool):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stops_before_and_after_a_write_lose_and_double_nothing(
-    spark, data_root, tmp_path, monkeypatch, name
+    spark, sample, tmp_path, monkeypatch, name
 ):
-    data_dir = str(data_root / "odd")
+    data_dir = sample("odd")
     for stop in (stopping_run(1, after_writing=True), stopping_run(2, after_writing=False)):
         with monkeypatch.context() as patch:
             patch.setattr(StreamJob, "run", stop)
@@ -112,6 +113,26 @@ def test_a_late_or_revised_base_restates_its_series(deliver):
     assert_rows(landed(base), [(2016, 100), (2017, 50)])
 
 
+def test_the_live_index_writes_only_the_rows_that_changed(spark, deliver, tmp_path):
+    years = [revision(year, "AAA", year, 10) for year in range(2010, 2020)]
+    deliver(revisions.stream_rebase, "revisions", *years)
+    deliver(revisions.stream_rebase, "revisions", *years, revision(1, "AAA", 2011, 5, on_day=2))
+
+    patch = Table(spark, f"{tmp_path}/work/index").version().patches[-1]
+    written = spark.read.parquet(f"{tmp_path}/work/index/data/load={patch}")
+    assert_rows(written, [(2011, 50)], "year", "value_rebased")
+
+
+def test_a_file_that_lands_with_an_old_date_still_counts(spark, deliver, tmp_path):
+    deliver(feeds.stream_sector_wages, "wage_sectors", sector_row("A", "2000", "10"))
+    copied_in = tmp_path / "wage_sectors.parquet" / "old.parquet"
+    write_table(copied_in, "wage_sectors", [sector_row("A", "2000", "30")])
+    os.utime(copied_in, (day(-400).timestamp(),) * 2)
+
+    result = feeds.stream_sector_wages(spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+    assert_rows(result, [("A", 2000, 20, False)])
+
+
 def test_invalid_revisions_are_set_aside_once(spark, deliver, tmp_path):
     write_table(tmp_path / "observations.parquet", "observations", [observation("AAA", 2000, 1)])
     rows = revision(1, "AAA", 2000, None), revision(2, "AAA", 2000, 2, on_day=-1)

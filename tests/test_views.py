@@ -111,12 +111,12 @@ def test_more_than_eight_countries_are_refused(spark, views, tables):
 
 
 @pytest.mark.parametrize("feed", ALL_FEEDS)
-def test_each_feed_answers_for_one_country_and_for_several(spark, data_root, feed):
+def test_each_feed_answers_for_one_country_and_for_several(spark, sample, feed):
     in_range = f"FROM ({ANNUAL_FIGURES}) WHERE feed = '{feed}' AND year BETWEEN 2014 AND 2020"
-    figures = rows_of(run_sql(in_range, data_root / "sf0.001"))
+    figures = rows_of(run_sql(in_range, sample("sf0.001")))
     code = figures[0][1]
     expected = [(year, value) for _, other, year, value in figures if other == code]
-    feeds = FeedViews(spark, str(data_root / "sf0.001"))
+    feeds = FeedViews(spark, sample("sf0.001"))
 
     assert_rows(feeds.country(feed, code.lower(), (2014, 2020)), expected, "year", "value")
     unknown, known = feeds.fetch(feed, [code.lower(), "..."], (2014, 2020)).collect()
