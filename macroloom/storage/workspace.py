@@ -25,9 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_name(purpose: str) -> str:
+    """A name that no folder has yet."""
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{new_name(purpose)}"
 
 
 def pinned(frame: DataFrame) -> DataFrame:

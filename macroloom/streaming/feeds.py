@@ -34,8 +34,8 @@ def stream_api_ingest(
 
     The table prefers the page fetched last, so an old page that lands late changes nothing.
     """
-    job = StreamJob(spark, data_dir, "api_responses", work_dir)
-    records = pages.page_records(job.read(batches), pages.FIRST_YEARS, last_year)
+    job = StreamJob(spark, data_dir, "api_responses", work_dir, batches)
+    records = pages.page_records(job.read(), pages.FIRST_YEARS, last_year)
     columns = ("feed", *COUNTRY_YEAR, "value", "response_id", "fetched_at")
     table = job.table("figures", LATEST_FIGURES, records.select(*columns).schema)
 
@@ -52,8 +52,8 @@ def stream_food_annual(
 
     The state is a sum and a count per country and year; a batch writes the years it touched.
     """
-    job = StreamJob(spark, data_dir, "food_prices", work_dir)
-    months = food.records(job.read(batches)).select(
+    job = StreamJob(spark, data_dir, "food_prices", work_dir, batches)
+    months = food.records(job.read()).select(
         m49_key("m49_code").alias("code"), "year", "month", "value"
     )
     codes = dictionary(read_table(spark, data_dir, "country_codes"), M49).select("code", "iso3")
@@ -74,6 +74,6 @@ def stream_sector_wages(
 
     The state is a sum and a count per sex, country and year; a batch writes the years it touched.
     """
-    job = StreamJob(spark, data_dir, "wage_sectors", work_dir)
-    years = wages.whole_economy_wages(job.read(batches))
+    job = StreamJob(spark, data_dir, "wage_sectors", work_dir, batches)
+    years = wages.whole_economy_wages(job.read())
     return job.run(years, job.table("annual", ANNUAL, years.schema))

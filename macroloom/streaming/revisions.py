@@ -35,8 +35,8 @@ def stream_revision_upsert(
     The store prefers the newest version of a key in whatever order versions are written, so a
     batch neither reads the store nor needs state.
     """
-    job = StreamJob(spark, data_dir, "revisions", work_dir)
-    checked = job.read(batches).withColumn("failed", failed_checks())
+    job = StreamJob(spark, data_dir, "revisions", work_dir, batches)
+    checked = job.read().withColumn("failed", failed_checks())
     quarantine = job.table("quarantine", BY_REVISION, checked.schema)
     store = job.table("store", REVISED_STORE)
     if not store.exists():
@@ -54,11 +54,11 @@ def stream_usd_conversion(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Restate and convert revisions to dollars as they arrive, appending each exactly once."""
-    job = StreamJob(spark, data_dir, "revisions", work_dir)
+    job = StreamJob(spark, data_dir, "revisions", work_dir, batches)
     history = read_table(spark, data_dir, "currency_history")
     rates = restate_rates(read_table(spark, data_dir, "fx_rates"), history)
     columns = ("revision_id", *KEY, "value")
-    first_deliveries = stream_distinct(_valid(job.read(batches)).select(*columns), ["revision_id"])
+    first_deliveries = stream_distinct(_valid(job.read()).select(*columns), ["revision_id"])
 
     def converted(batch: DataFrame) -> DataFrame:
         return with_dollars(restate_wages(batch, history), rates).select(*columns, "value_usd")
@@ -83,8 +83,8 @@ def stream_rebase(
 
     The table is its own state: a batch reads the series that it touches and writes what changed.
     """
-    job = StreamJob(spark, data_dir, "revisions", work_dir)
-    figures = _valid(job.read(batches)).select(*SERIES, "year", "value", *PRECEDENCE)
+    job = StreamJob(spark, data_dir, "revisions", work_dir, batches)
+    figures = _valid(job.read()).select(*SERIES, "year", "value", *PRECEDENCE)
 
     def indexed(versions: DataFrame) -> DataFrame:
         return rebase_to_year(latest_per_key(versions, KEY, PRECEDENCE), base_year)
@@ -110,12 +110,12 @@ def stream_load_monitor(
     row. So each revision is seen twice, once as itself and once as its day's country; repeats of
     either sighting are dropped, and what is left is simply counted.
     """
-    job = StreamJob(spark, data_dir, "revisions", work_dir)
+    job = StreamJob(spark, data_dir, "revisions", work_dir, batches)
     seconds = F.unix_seconds("ingested_at")
     country = F.when(is_valid(), F.col("country_code"))
     as_country = F.col("as_country")
     sightings = (
-        job.read(batches)
+        job.read()
         .withColumn("as_country", F.explode(F.lit([False, True])))
         .select(
             F.timestamp_seconds(seconds - F.pmod(seconds, _SECONDS_PER_DAY)).alias("day_start"),

@@ -1,6 +1,5 @@
-"""Reading an input table as a stream, and writing each batch to a table exactly once."""
+"""Running a stream over an input table, and writing each batch to a table exactly once."""
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,58 +11,57 @@ from pyspark.sql.types import StructType
 
 from macroloom.operators.frames import empty_frame
 from macroloom.reporting import report
-from macroloom.sources.tables import (
-    FILES_OF_ANY_AGE,
-    SCHEMAS,
-    scan_table,
-    spread_out,
-    table_bytes,
-    table_path,
-)
 from macroloom.storage.files import Folder
 from macroloom.storage.table import Table
 from macroloom.storage.versions import Layout
 from macroloom.storage.workspace import new_folder
+from macroloom.streaming.source import TableSource
 
 BATCHES = 3
 
-_BATCH_BYTES_PER_CORE = 256 << 20
-_INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
-_MIN_STATE_PARTITIONS = 2
 _PROGRESS_SECONDS = 10
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_INPUT_BYTES_PER_STATE_PARTITION = 64 << 20
+# State grows without a watermark, so it is kept on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob:
-    """One stream over the input table ``name``, with its checkpoint and tables in ``work_dir``."""
+    """One stream over the input table ``name``, with its checkpoint and tables in ``work_dir``.
+
+    The files that are present are taken in at least so many ``batches``.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, name: str, work_dir: str | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        work_dir: str | None = None,
+        batches: int = BATCHES,
     ) -> None:
         self.spark = spark
-        self.data_dir = data_dir
-        self.name = name
         self.work_dir = work_dir or new_folder(spark, f"stream-{name}")
+        self._source = TableSource(spark, data_dir, name)
+        self._batches = batches
         self._will_resume = work_dir is not None
-        self._input_bytes = table_bytes(spark, data_dir, name)
-
-    def read(self, batches: int = BATCHES) -> DataFrame:
-        """The table as a stream that takes the files present in at least so many batches.
 
-        A large table takes more, so that a stop never costs more than a few minutes of work.
-        """
-        source = self._source(batches)
-        files = len(self.spark.read.schema(SCHEMAS[self.name]).parquet(source).inputFiles())
-        most_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        batches = max(batches, math.ceil(self._input_bytes / most_bytes))
-        batch_files = max(1, files // batches)
-        reader = self.spark.readStream.options(maxFilesPerTrigger=batch_files, **FILES_OF_ANY_AGE)
-        rows = reader.schema(SCHEMAS[self.name]).parquet(source)
-        return spread_out(rows, self.name, batch_files, self._input_bytes // batches)
+    def read(self) -> DataFrame:
+        """The input as a stream: the table itself, or a copy in pieces if it has too few files."""
+        source, folder = self._source, self._source.path
+        may_grow = self._will_resume and source.is_folder()
+        if not may_grow and source.file_count(folder) < max(2, self._batches):
+            folder = source.pieces(Folder(self.spark, self.work_dir), self._batches)
+        return source.stream(folder, self._batches)
 
     def table(self, name: str, layout: Layout, schema: StructType | None = None) -> Table:
         """A table in the work folder. With a schema it is created if it is missing."""
-        table = Table(self.spark, f"{self.work_dir}/{name}", layout, self._input_bytes)
+        table = Table(self.spark, f"{self.work_dir}/{name}", layout, self._source.bytes)
         if schema is not None:
             table.create(schema)
         return table
@@ -96,35 +94,14 @@ class StreamJob:
             query.stop()
         return table.read()
 
-    def _source(self, batches: int) -> str:
-        """The folder to watch: the table itself, or a copy in pieces if it has too few files."""
-        path = table_path(self.data_dir, self.name)
-        rows = scan_table(self.spark, self.data_dir, self.name)
-        is_folder = Folder(self.spark, path).exists()
-        if is_folder and (self._will_resume or len(rows.inputFiles()) >= batches):
-            return path
-        work = Folder(self.spark, self.work_dir)
-        if not work.has("pieces"):
-            pieces = new_folder(self.spark, f"{self.name}-pieces")
-            piece_rows = math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", piece_rows).parquet(pieces)
-            work.add_text("pieces", pieces)
-        return work.read_text("pieces")
-
     def _state_settings(self) -> dict[str, str]:
-        """State grows without a watermark, so it is kept on disk rather than on the heap."""
-        settings = {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        }
-        if not self._will_resume:
-            # Adaptive execution cannot merge state partitions, and this input will not grow.
-            wanted = math.ceil(self._input_bytes / _INPUT_BYTES_PER_STATE_PARTITION)
-            most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            partitions = min(most, max(_MIN_STATE_PARTITIONS, wanted))
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
-        return settings
+        if self._will_resume:
+            return _STATE_SETTINGS
+        # Adaptive execution cannot merge state partitions, and this input will not grow.
+        by_size = self._source.bytes // _INPUT_BYTES_PER_STATE_PARTITION
+        wanted = max(by_size, self._source.tasks_per_batch(self._batches))
+        most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(min(wanted, most))}
 
 
 @contextmanager
