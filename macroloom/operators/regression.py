@@ -1,11 +1,14 @@
-"""Linear models fitted by MLlib and handed back as plain column expressions.
+"""Linear models fitted by MLlib and applied as plain column expressions.
 
-Features and labels are named columns without nulls. The training rows are read several times, so
-callers pin them first. Features are not standardised: one that barely varies in training would be
-blown up, get a huge weight by chance, and wreck the prediction wherever it does vary.
+Features and labels are named columns without nulls. Features are not standardised: one that barely
+varies in training would be blown up, get a huge weight by chance, and wreck the prediction wherever
+it does vary.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
 from pyspark.ml import Model
@@ -16,56 +19,108 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.functions.measures import rounded
+from macroloom.storage.workspace import pinned
+
 # Enough shrinkage to keep a fit on few or redundant rows well defined, too little to bias others.
 _RIDGE = 1e-4
 # Weights are cut to this precision, so that the order in which tasks finish does not show in them.
-_DECIMALS = 7
+_WEIGHT_DECIMALS = 7
+_FEATURE_DECIMALS = 2
+_SCORE_STEPS = 10_000
+
+
+@dataclass(frozen=True)
+class Line:
+    """An intercept and a weight per feature column."""
+
+    intercept: float = 0.0
+    weights: dict[str, float] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, model: Model, features: Sequence[str]) -> Self:
+        """The line of a fitted MLlib model."""
+        terms = np.round([model.intercept, *model.coefficients], _WEIGHT_DECIMALS).tolist()
+        return cls(terms[0], dict(zip(features, terms[1:])))
+
+    def value(self) -> Column:
+        """The line's value for a row."""
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        return sum(terms, F.lit(self.intercept))
+
+    def probability(self) -> Column:
+        """The probability whose log-odds are the line's value."""
+        return 1 / (1 + F.exp(-self.value()))
+
+    def terms(self) -> dict[str, float]:
+        """The whole model, for a report."""
+        return {"intercept": self.intercept} | self.weights
 
 
 def fit_median_line(
     rows: DataFrame, features: Sequence[str], label: str, noise: float, passes: int = 3
-) -> Column:
-    """A linear prediction of ``label`` that aims at the least absolute error; 0 without rows.
+) -> Line:
+    """A line for ``label`` that aims at the least absolute error; all zero without rows.
 
     Squared errors would let a few hyperinflations or typos decide the fit. Each pass is a least
     squares fit in which a row weighs the inverse of its last error, or of ``noise`` if greater.
+    The rows are read several times, so callers pin them first.
     """
-    prediction = F.lit(0.0)
+    line = Line()
     if rows.isEmpty():
-        return prediction
+        return line
     estimator = LinearRegression(
         weightCol="weight", solver="normal", regParam=_RIDGE * noise, standardization=False
     )
     for _ in range(passes):
-        weight = noise / F.greatest(F.abs(F.col(label) - prediction), F.lit(noise))
-        model = estimator.fit(_examples(rows, features, label, weight.alias("weight")))
-        prediction = _line(model, features)
-    return prediction
+        weight = noise / F.greatest(F.abs(F.col(label) - line.value()), F.lit(noise))
+        line = Line.of(estimator.fit(_examples(rows, features, label, weight)), features)
+    return line
 
 
-def fit_probability(rows: DataFrame, features: Sequence[str], label: str) -> Column:
-    """The logistic probability that ``label`` is true; a smoothed rate if a class is absent.
+def fit_log_odds(rows: DataFrame, features: Sequence[str], label: str) -> Line:
+    """A logistic regression for ``label``; just the smoothed rate if a class is absent.
 
     Every feature must be evidence for the label. Weights are kept from going negative, which a
     handful of positive rows could otherwise bring about by chance.
+
+    The rows are first counted on a fine grid. With features in a fixed range the solver's dozens of
+    passes thus cost the same however many rows there are.
     """
-    total, positives = rows.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, total):
-        return F.lit((positives + 1) / (total + 2))
+    grid = [rounded(F.col(name), _FEATURE_DECIMALS).alias(name) for name in features]
+    cells = pinned(rows.groupBy(*grid, label).count())
+    sizes = dict(cells.groupBy(label).sum("count").collect())
+    if len(sizes) < 2:
+        return Line(math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1)))
     estimator = LogisticRegression(
+        weightCol="weight",
         regParam=_RIDGE,
         standardization=False,
         lowerBoundsOnCoefficients=Matrices.dense(1, len(features), [0.0] * len(features)),
     )
-    model = estimator.fit(_examples(rows, features, label))
-    return 1 / (1 + F.exp(-_line(model, features)))
+    return Line.of(estimator.fit(_examples(cells, features, label, F.col("count"))), features)
+
 
+def ranking_quality(scored: DataFrame, score: str, label: str) -> dict:
+    """The rows, those with the label, and ``auc``: how often one of these outscores one without.
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str, *more: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*features))
-    return rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"), *more)
+    Scores lie between 0 and 1. Only a histogram of a fixed size is collected.
+    """
+    histogram = scored.groupBy(F.floor(F.col(score) * _SCORE_STEPS)).agg(
+        F.count_if(label), F.count_if(~F.col(label))
+    )
+    positives = negatives = wins = 0
+    for _, positives_here, negatives_here in sorted(histogram.collect()):
+        wins += positives_here * (negatives + negatives_here / 2)
+        positives += positives_here
+        negatives += negatives_here
+    auc = wins / (positives * negatives) if positives and negatives else None
+    return {"test_rows": positives + negatives, label: positives, "auc": auc}
 
 
-def _line(model: Model, features: Sequence[str]) -> Column:
-    intercept, *weights = np.round([model.intercept, *model.coefficients], _DECIMALS).tolist()
-    return sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
+def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: Column) -> DataFrame:
+    return rows.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col(label).cast("double").alias("label"),
+        weight.alias("weight"),
+    )

@@ -1,78 +1,45 @@
-"""Jobs that learn from all countries' series, and test on rows that they did not learn from."""
+"""Jobs that learn from all countries' series, and test on rows that they did not learn from.
 
-import math
+Each reports its test result and the weights that it learned.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.measures import clipped, positive
-from macroloom.model import COUNTRY_YEAR, CPI, MONTHLY_WAGE
-from macroloom.operators.currency import with_events
-from macroloom.operators.regression import fit_median_line, fit_probability
-from macroloom.operators.series import (
-    country_years,
-    side_by_side,
-    wages_beside_prices,
-    years_earlier,
-)
+from macroloom.functions.measures import clipped
+from macroloom.model import COUNTRY_YEAR
+from macroloom.operators import features
+from macroloom.operators.features import TEST, TRAIN
+from macroloom.operators.regression import Line, fit_log_odds, fit_median_line, ranking_quality
 from macroloom.reporting import report
 from macroloom.sources.tables import read_table
 from macroloom.storage.workspace import pinned
 
-TRAIN = "train"
-TEST = "test"
-MISSING = "missing"
-
-# All in natural logarithms: an error too small to matter, and the largest everyday deviation.
+# In natural logarithms: an error too small to matter, and the most that a double can hold.
 _NOISE = 0.005
-_ORDINARY = 0.1
 _LARGEST_EXPONENT = 700
-_SCORE_STEPS = 10_000
 
 
 def inflation_forecast(spark: SparkSession, data_dir: str, *, train_until: int = 2018) -> DataFrame:
     """Forecast each year's inflation after ``train_until`` from the years before it.
 
-    The model learns how far last year's rate falls back to the country's usual rate. Small
-    deviations fade, while a surge first builds up and then collapses, so they get separate terms.
-    The mean absolute error is reported beside that of simply repeating last year's rate.
+    The model learns how far last year's rate falls back to the country's usual rate. The mean
+    absolute error is reported beside that of simply repeating last year's rate.
     """
-    prices = read_table(spark, data_dir, "observations").where(
-        (F.col("indicator_type") == CPI) & (F.col("value") > 0)
-    )
-    change = F.ln(F.col("value") / years_earlier(F.col("value"), 1, ["country_code"]))
-    rates = prices.select(*COUNTRY_YEAR, change.alias("rate")).where(F.isnotnull("rate"))
-    so_far = country_years().rowsBetween(Window.unboundedPreceding, 0)
-    next_year = F.col("year") + 1
-    is_continued = F.lead("year").over(country_years()) == next_year
-    cases = rates.select(
-        "country_code",
-        next_year.alias("year"),
-        F.when(is_continued, F.lead("rate").over(country_years())).alias("actual"),
-        F.col("rate").alias("naive"),
-        F.coalesce(F.lag("rate").over(country_years()), "rate").alias("before"),
-        F.percentile("rate", 0.5).over(so_far).alias("usual"),
-    )
-    excess, earlier_excess = (F.col(name) - F.col("usual") for name in ("naive", "before"))
-    features = {
-        "usual": F.col("usual"),
-        "deviation": clipped(excess, -_ORDINARY, _ORDINARY),
-        "surge": F.greatest(excess - _ORDINARY, F.lit(0.0)),
-        "earlier_surge": F.greatest(earlier_excess - _ORDINARY, F.lit(0.0)),
-    }
-    cases = pinned(cases.withColumns(features | {"step": F.col("actual") - F.col("naive")}))
-
+    cases = features.inflation_cases(read_table(spark, data_dir, "observations"))
+    cases = pinned(cases.withColumn("step", F.col("actual") - F.col("naive")))
     known = cases.where((F.col("year") <= train_until) & F.isnotnull("step"))
-    predicted = F.col("naive") + fit_median_line(known, list(features), "step", _NOISE)
+    step = fit_median_line(known, features.INFLATION_FEATURES, "step", _NOISE)
+
     forecasts = cases.where(F.col("year") > train_until).select(
-        *COUNTRY_YEAR, predicted.alias("predicted"), "actual", "naive"
+        *COUNTRY_YEAR, (F.col("naive") + step.value()).alias("predicted"), "actual", "naive"
     )
     errors = forecasts.agg(
         F.count("actual").alias("test_rows"),
         F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("error"),
         F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_error"),
     )
-    report("inflation forecast", errors.first().asDict())
+    _report("inflation forecast", step, errors.first().asDict())
     return forecasts
 
 
@@ -86,129 +53,43 @@ def wage_imputation(
     No row's own wage enters its estimate. The median test error is reported beside that of copying
     the nearest training year.
     """
-    panel = wages_beside_prices(
+    cases = features.wage_cases(
         read_table(spark, data_dir, "observations"),
         read_table(spark, data_dir, "currency_history"),
-        [CPI],
-    )
-    role = F.when(F.isnull("actual"), MISSING).when(F.col("year") % test_every == 0, TEST)
-    is_train = F.col("role") == TRAIN
-    years = (
-        panel.where(F.col(CPI) > 0)
-        .select(*COUNTRY_YEAR, positive("wage").alias("actual"), F.ln(CPI).alias("price"))
-        .withColumns({"role": role.otherwise(TRAIN), "real": F.ln("actual") - F.col("price")})
-        .withColumn("known", F.when(is_train, F.struct("year", "real", "price")))
-        .withColumn("train_rows", F.count("known").over(Window.partitionBy("country_code")))
-        .where(F.col("train_rows") >= min_train_rows)
+        test_every,
+        min_train_rows,
     )
-    features = ("years_outside", "own_drift", "curvature")
-    cases = pinned(_between_known_years(years).withColumn("miss", F.col("real") - F.col("line")))
+    cases = pinned(cases.withColumn("miss", F.col("real") - F.col("line")))
+    known = cases.where(F.col("role") == TRAIN)
+    correction = fit_median_line(known, features.WAGE_FEATURES, "miss", _NOISE, passes=2)
 
-    correction = fit_median_line(cases.where(is_train), features, "miss", _NOISE, passes=2)
-    log_wage = F.col("price") + F.col("line") + correction
-    estimates = cases.withColumn(
-        "predicted", F.exp(clipped(log_wage, -_LARGEST_EXPONENT, _LARGEST_EXPONENT))
-    )
-    errors = estimates.where(F.col("role") == TEST).agg(
+    log_wage = F.col("price") + F.col("line") + correction.value()
+    errors = cases.where(F.col("role") == TEST).agg(
         F.count("*").alias("test_rows"),
         F.percentile_approx(F.abs(log_wage - F.ln("actual")), 0.5).alias("error"),
         F.percentile_approx(F.abs(F.col("copied") - F.ln("actual")), 0.5).alias("copy_error"),
     )
-    report("wage imputation", errors.first().asDict())
-    return estimates.select(*COUNTRY_YEAR, "role", "actual", "predicted")
-
-
-def _between_known_years(years: DataFrame) -> DataFrame:
-    """Describe each year by the two nearest ``known`` years on either side of it, not by itself."""
-    neighbours = {
-        name: F.expr(f"lead(known, {offset}) IGNORE NULLS").over(country_years())
-        for name, offset in {"far_before": -2, "before": -1, "after": 1, "far_after": 2}.items()
-    }
-    low, high = F.coalesce("before", "after"), F.coalesce("after", "before")
-    ends = {
-        "low": low,
-        "high": high,
-        "far_low": F.coalesce("far_before", low),
-        "far_high": F.coalesce("far_after", high),
-    }
-    year = F.col("year")
-
-    def slope(start: str, end: str) -> Column:
-        rise, run = (F.col(end)[name] - F.col(start)[name] for name in ("real", "year"))
-        return F.zeroifnull(F.try_divide(rise, run))
-
-    def line(start: str, end: str) -> Column:
-        return F.col(start)["real"] + slope(start, end) * (year - F.col(start)["year"])
-
-    is_inside = F.col("low.year") < F.col("high.year")
-    outside = F.when(is_inside, 0.0).otherwise(year - F.col("low.year"))
-    bend = F.when(is_inside, line("far_low", "far_high") - line("low", "high")).otherwise(0.0)
-    low_is_nearer = year - F.col("low.year") <= F.col("high.year") - year
-    nearest = F.when(low_is_nearer, F.col("low")).otherwise(F.col("high"))
-    drift = outside * clipped(slope("far_low", "far_high"), -_ORDINARY, _ORDINARY)
-    return (
-        years.withColumns(neighbours)
-        .withColumns(ends)
-        .select(
-            *COUNTRY_YEAR,
-            *("role", "actual", "price", "real"),
-            line("low", "high").alias("line"),
-            outside.alias("years_outside"),
-            drift.alias("own_drift"),
-            clipped(bend, -_ORDINARY, _ORDINARY).alias("curvature"),
-            (nearest["real"] + nearest["price"]).alias("copied"),
-        )
-    )
+    _report("wage imputation", correction, errors.first().asDict())
+    predicted = F.exp(clipped(log_wage, -_LARGEST_EXPONENT, _LARGEST_EXPONENT))
+    return cases.select(*COUNTRY_YEAR, "role", "actual", predicted.alias("predicted"))
 
 
 def redenomination_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every step of a wage series for a currency change, learning from the listed ones.
 
-    A redenomination is a fall by a large factor that prices do not explain and that no neighbouring
-    step undoes, as it would a typo. Even years train and odd years test. Steps that score high but
-    are not listed are the candidates for the list.
+    Even years train and odd years test. Steps that score high but are not listed are the candidates
+    for the list.
     """
-    stored = read_table(spark, data_dir, "observations").repartition("country_code")
-    years = side_by_side(stored, [MONTHLY_WAGE, CPI]).where(F.col(MONTHLY_WAGE) > 0)
-
-    def log_step(level: str) -> Column:
-        return F.ln(level) - F.ln(F.lag(level).over(country_years()))
-
-    def in_step(event: Column) -> Column:
-        return event["switch_year"].between(F.col("previous_year") + 1, F.col("year"))
-
-    tenfold = math.log(10)
-    fall = -F.col("real_step")
-    beside = (step("real_step").over(country_years()) for step in (F.lag, F.lead))
-    features = {
-        "fall": clipped(fall, 0.0, tenfold),
-        "further_fall": clipped(fall - tenfold, 0.0, tenfold),
-        "lasting_fall": clipped(fall - F.greatest(*beside, F.lit(0.0)), 0.0, tenfold),
-    }
-    steps = pinned(
-        with_events(years, read_table(spark, data_dir, "currency_history"))
-        .withColumn("previous_year", F.lag("year").over(country_years()))
-        .withColumn("real_step", log_step(MONTHLY_WAGE) - F.zeroifnull(log_step(CPI)))
-        .withColumns(features | {"listed": F.exists("events", in_step).eqNullSafe(True)})
-        .where(F.isnotnull("previous_year"))
-        .withColumn("role", F.when(F.col("year") % 2 == 0, TRAIN).otherwise(TEST))
-        .select(*COUNTRY_YEAR, "previous_year", "role", "listed", *features)
-    )
-    score = fit_probability(steps.where(F.col("role") == TRAIN), list(features), "listed")
-    scored = steps.withColumn("score", score).drop(*features)
-    report("redenomination classifier", _ranking_quality(scored.where(F.col("role") == TEST)))
+    history = read_table(spark, data_dir, "currency_history")
+    steps = pinned(features.wage_steps(read_table(spark, data_dir, "observations"), history))
+    log_odds = fit_log_odds(steps.where(F.col("role") == TRAIN), features.STEP_FEATURES, "listed")
+
+    scored = steps.withColumn("score", log_odds.probability()).drop(*features.STEP_FEATURES)
+    quality = ranking_quality(scored.where(F.col("role") == TEST), "score", "listed")
+    _report("redenomination classifier", log_odds, quality)
     return scored
 
 
-def _ranking_quality(scored: DataFrame) -> dict:
-    """How often a listed step outscores an unlisted one, from a fixed-size histogram of scores."""
-    histogram = scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS)).agg(
-        F.count_if("listed"), F.count_if(~F.col("listed"))
-    )
-    listed = unlisted = wins = 0
-    for _, listed_here, unlisted_here in sorted(histogram.collect()):
-        wins += listed_here * (unlisted + unlisted_here / 2)
-        listed += listed_here
-        unlisted += unlisted_here
-    auc = wins / (listed * unlisted) if listed and unlisted else None
-    return {"test_rows": listed + unlisted, "listed": listed, "auc": auc}
+def _report(name: str, model: Line, test_result: dict) -> None:
+    report(name, test_result)
+    report(f"{name} weights", model.terms())
