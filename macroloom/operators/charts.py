@@ -3,7 +3,8 @@
 The store is packed into one row per series or country before it meets the requests, and a chart
 is then worked out inside its own row. The joins thus emit one row per request and code, a popular
 country is dealt over many tasks, and the plotted points, which far outnumber both inputs, are
-produced last and never shuffled one by one.
+produced last and never shuffled one by one. A packed row stays small: the store's key allows a
+country one point per indicator and year, and a comparison has at most eight countries.
 
 ``stored`` is any table with the store's key, ``country_name``, ``value`` and ``value_usd``.
 """

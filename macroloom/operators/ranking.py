@@ -11,6 +11,7 @@ from macroloom.operators.skew import (
     SEQUENCE,
     SLICE,
     lookup,
+    sized_lookup,
     slice_in_order,
     split_hot_groups,
 )
@@ -38,7 +39,8 @@ def number_within(
         F.min("place").alias("_first_place"), F.count("*").alias("group_size")
     )
     place = F.col("place") - F.col("_first_place") + 1
-    return lookup(numbered, groups, group).select(*rows.columns, place.alias("place"), "group_size")
+    grouped = sized_lookup(numbered, groups, group)
+    return grouped.select(*rows.columns, place.alias("place"), "group_size")
 
 
 def rank_descending(

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.operators.codes import dictionary
-from macroloom.operators.skew import lookup
-from macroloom.storage.workspace import staged
+from macroloom.operators.skew import sized_lookup
 
 
 @dataclass(frozen=True)
@@ -31,8 +30,8 @@ def screen(raw: DataFrame, checks: RowChecks, country_codes: DataFrame) -> DataF
         # Rows are joined to the codes that are missing, which are few even if the listed are not.
         codes = raw.select(checks.area.alias("code")).distinct()
         unlisted = codes.join(dictionary(country_codes, checks.scheme), "code", "left_anti")
-        unlisted = staged(unlisted.withColumn("unlisted", F.lit(True)), "unlisted-codes")
-        rows = lookup(raw.withColumn("code", checks.area), unlisted, ["code"])
+        flags = unlisted.withColumn("unlisted", F.lit(True))
+        rows = sized_lookup(raw.withColumn("code", checks.area), flags, ["code"])
         bad_area |= F.isnotnull("unlisted")
     outcome = (
         F.when(~checks.in_scope.eqNullSafe(True), "out_of_scope")

@@ -1,4 +1,11 @@
-"""Ways to keep one very frequent key from landing in one task."""
+"""Ways to keep one very frequent key from landing in one task.
+
+Three joins give the same rows, and suit different tables:
+
+``lookup``         any size; leaves broadcasting and splitting to adaptive execution
+``sized_lookup``   probably small; measures it first, so that the facts need no shuffle at all
+``salted_lookup``  rows far larger than the facts; spreads the frequent keys by their counts
+"""
 
 from collections.abc import Iterator, Sequence
 
@@ -10,10 +17,10 @@ from macroloom.storage.workspace import pinned
 
 # The most rows of one group that a single window task is given.
 MAX_GROUP_ROWS = 100_000
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
 MAX_SALTED_KEYS = 10_000
 SALT_SHARE = 500
-STREAM_SALTS = 32
+FIXED_SALTS = 32
 
 SLICE = "_slice"
 SEQUENCE = "_sequence"
@@ -60,27 +67,29 @@ def salted_lookup(
     return dealt.join(repeated, [*on, "_salt"], "left").drop("_salt")
 
 
-def stream_lookup(
-    stream: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+def sized_lookup(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Left join a stream to a narrow static table, where adaptive execution cannot help.
+    """Left join facts, also a stream of them, to a table that is expected to be small.
 
-    The table is counted. A small one is broadcast; a large one is repeated once per salt, and the
-    rows of each key are dealt over the salts.
+    The table is measured, and broadcast if it is small indeed. Otherwise it is repeated once per
+    salt, and the facts of each key are dealt over the salts.
     """
     table = pinned(table)
-    if table.count() <= max_broadcast_rows:
-        return stream.join(F.broadcast(table), list(on), "left")
+    if _measured_bytes(table) <= max_bytes:
+        return facts.join(F.broadcast(table), list(on), "left")
     # With the partition in the hash, even identical rows get different salts.
-    salt = F.pmod(F.hash(*stream.columns, F.spark_partition_id()), F.lit(STREAM_SALTS))
-    dealt = stream.withColumn("_salt", salt)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(FIXED_SALTS))
+    dealt = facts.withColumn("_salt", salt)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FIXED_SALTS - 1))))
     return dealt.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    """The size of the rows as JSON, which is of the order of their size in memory."""
+    return rows.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+
+
 def stream_distinct(stream: DataFrame, identity: list[str] | None = None) -> DataFrame:
     """Each row of a stream the first time it comes, however late it is repeated.
 
@@ -107,10 +116,10 @@ def split_hot_groups(
     """
     group = members.columns
     hot = pinned(members.groupBy(group).count().where(F.col("count") > max_rows).select(group))
-    groups = hot.count()
-    if groups == 0:
+    size = _measured_bytes(hot)
+    if size == 0:
         return rows, None
-    if groups <= MAX_BROADCAST_ROWS:
+    if size <= MAX_BROADCAST_BYTES:
         hot = F.broadcast(hot)
     return lookup(rows, hot, group, "left_anti"), lookup(rows, hot, group, "left_semi")
 

@@ -16,8 +16,8 @@ from macroloom.operators import indicators
 from macroloom.operators.codes import fill_names
 from macroloom.reporting import Tally, counted, report
 from macroloom.sources.feeds import annual_figures, require_run_feeds
-from macroloom.sources.tables import read_table, table_bytes, write_table
-from macroloom.storage.store import open_store
+from macroloom.sources.tables import publish_table, read_table, table_bytes
+from macroloom.storage.store import RATES, STORE, open_store
 from macroloom.storage.table import Table
 from macroloom.storage.workspace import pinned, staged_briefly
 
@@ -62,8 +62,8 @@ def etl_run_report(
 
 
 def sized_store(spark: SparkSession, data_dir: str, path: str | None) -> Table:
-    """The store for a run. The JSON feeds hold annual figures too, so it is about their size."""
-    return open_store(spark, path, table_bytes(spark, data_dir, "api_responses"))
+    """The store at ``path``, or a new one, with as many shards as a run's rows will need."""
+    return open_store(spark, path, _store_bytes(spark, data_dir))
 
 
 def run(
@@ -88,20 +88,23 @@ def run(
 
 
 def snapshot(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> list[str]:
-    """Write what the feeds report as the tables that analyses read, and return the tables' names.
+    """Publish what the feeds report as the tables that analyses read, and name those tables.
 
-    These are ``observations`` and ``fx_rates``, before any correction. Neither may exist yet.
+    These are ``observations`` and ``fx_rates``, before any correction. The first is a store, so the
+    jobs that merge revisions can keep it current between snapshots.
     """
     country_codes = read_table(spark, data_dir, "country_codes")
     with _decoded_feeds(spark, data_dir, run_time.year) as figures:
+        publish_table(indicators.exchange_rates(figures), data_dir, "fx_rates", RATES)
         reported = fill_names(indicators.indicator_rows(figures), country_codes)
-        tables = {
-            "observations": reported.withColumn("ingested_at", F.lit(run_time)),
-            "fx_rates": indicators.exchange_rates(figures),
-        }
-        for name, rows in tables.items():
-            write_table(rows, data_dir, name)
-    return sorted(tables)
+        dated = reported.withColumn("ingested_at", F.lit(run_time))
+        publish_table(dated, data_dir, "observations", STORE, _store_bytes(spark, data_dir))
+    return ["fx_rates", "observations"]
+
+
+def _store_bytes(spark: SparkSession, data_dir: str) -> int:
+    """The JSON feeds hold annual figures too, so a store is of about their size."""
+    return table_bytes(spark, data_dir, "api_responses")
 
 
 @contextmanager

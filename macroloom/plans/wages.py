@@ -8,7 +8,7 @@ from macroloom.model import BASE_YEAR, COUNTRY_YEAR, CPI, FOOD_CPI, HOUSING
 from macroloom.operators import series
 from macroloom.operators.currency import dollar_wages, is_wage
 from macroloom.operators.ranking import number_rows, number_within, rank_descending
-from macroloom.operators.skew import lookup
+from macroloom.operators.skew import lookup, sized_lookup
 from macroloom.sources import sdmx, wages
 from macroloom.sources.tables import read_table
 from macroloom.storage.workspace import pinned
@@ -57,7 +57,7 @@ def usd_wage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = number_within(in_dollars, ["year"], [F.desc("wage_usd"), "country_code"])
     in_the_middle = F.abs(2 * F.col("place") - F.col("group_size") - 1) <= 1
     medians = ranked.where(in_the_middle).groupBy("year").agg(F.avg("wage_usd").alias("median"))
-    return lookup(ranked, medians, ["year"]).select(
+    return sized_lookup(ranked, medians, ["year"]).select(
         *in_dollars.columns,
         "place",
         F.col("group_size").alias("countries"),

@@ -12,8 +12,8 @@ Downloads are expected in one folder per table, any of which may be absent::
     currency_history/*               CSV with the columns country_code, kind, year, factor
 
 The feeds are read as file streams. Landing can therefore be repeated whenever more files have come,
-or after a stop, and adds each file exactly once. The last two tables are written only if they are
-missing, and from the lists in ``sources.defaults`` unless there is a download.
+or after a stop, and adds each file exactly once. A downloaded list replaces its table; a missing
+table without a download is made from ``sources.defaults``.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from macroloom.operators.codes import ISO2, ISO3, M49
 from macroloom.operators.validation import check_rows
 from macroloom.sources import defaults, food
-from macroloom.sources.tables import FILES_OF_ANY_AGE, has_table, schema_of, table_path, write_table
+from macroloom.sources.tables import (
+    FILES_OF_ANY_AGE,
+    has_table,
+    publish_table,
+    schema_of,
+    table_path,
+)
 from macroloom.storage.files import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -36,16 +42,17 @@ type Reader = Callable[[SparkSession, str], DataFrame]
 
 
 def land(spark: SparkSession, downloads: str, data_dir: str) -> list[str]:
-    """Bring the input tables up to date with the downloads, and name those that gained rows."""
-    folders = {name: f"{downloads}/{name}" for name in Folder(spark, downloads).names()}
+    """Bring the input tables up to date with the downloads, and name those that were written."""
+    folders = {name: f"{downloads}/{name}" for name in FEEDS | LISTS}
+    folders = {name: path for name, path in folders.items() if not Folder(spark, path).is_empty()}
     feeds = {name: read(spark, folders[name]) for name, read in FEEDS.items() if name in folders}
     if "food_archives" in feeds and "food_prices" not in feeds:
         feeds["food_prices"] = food.archive_rows(feeds["food_archives"])
 
     landed = [name for name, stream in feeds.items() if _append_new_files(stream, data_dir, name)]
     for name, read in LISTS.items():
-        if not has_table(spark, data_dir, name):
-            write_table(read(spark, folders.get(name)), data_dir, name)
+        if name in folders or not has_table(spark, data_dir, name):
+            publish_table(read(spark, folders.get(name)), data_dir, name)
             landed.append(name)
     return sorted(landed)
 

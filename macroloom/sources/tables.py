@@ -1,9 +1,15 @@
-"""The input tables. Each lies at ``<data_dir>/<name>.parquet``, as a file or a folder of files."""
+"""The input tables.
+
+Each lies at ``<data_dir>/<name>.parquet``: as a file, as a folder of files, or as a table that a
+job has published there, of which the newest version is read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from macroloom.storage.files import Folder
+from macroloom.storage.table import Table, is_table_folder
+from macroloom.storage.versions import Layout
 
 _OBSERVATION = (
     "country_code string, country_name string, year int, value double, indicator_type string, "
@@ -64,7 +70,10 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by its declared schema, split as its files are. A missing table raises."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if is_table_folder(spark, path):
+        return Table(spark, path).read().select(schema_of(name).names)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def table_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
@@ -89,6 +98,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_out(rows, name, len(rows.inputFiles()), table_bytes(spark, data_dir, name))
 
 
-def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Write a new input table with its declared schema. An existing one raises."""
-    rows.to(schema_of(name)).write.parquet(table_path(data_dir, name))
+def publish_table(
+    rows: DataFrame, data_dir: str, name: str, layout: Layout | None = None, expected_bytes: int = 0
+) -> None:
+    """Create or replace an input table atomically. Plain Parquet in its place is never replaced."""
+    spark, path = rows.sparkSession, table_path(data_dir, name)
+    if has_table(spark, data_dir, name) and not is_table_folder(spark, path):
+        raise FileExistsError(f"{path} holds data that was not published by a job")
+    Table(spark, path, layout, expected_bytes).overwrite(rows.to(schema_of(name)))

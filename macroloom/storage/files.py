@@ -30,12 +30,15 @@ class Folder:
         """Whether the folder holds an entry of that name."""
         return self._files.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        """The visible entries in order; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        entries = (entry.getPath().getName() for entry in self._files.listStatus(self._at("")))
-        return sorted(name for name in entries if not name.startswith((".", "_")))
+    def names(self) -> Iterator[str]:
+        """The visible entries; none if the folder does not exist."""
+        if self.exists():
+            entries = (entry.getPath().getName() for entry in self._files.listStatus(self._at("")))
+            yield from (name for name in entries if not name.startswith((".", "_")))
+
+    def is_empty(self) -> bool:
+        """Whether the folder is missing or has no visible entry."""
+        return next(self.names(), None) is None
 
     def bytes_under(self, name: str) -> int:
         """The size of a file, or of all files in a subfolder; 0 if there is no such entry."""

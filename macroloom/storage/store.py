@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.labels import indicator_label
-from macroloom.model import KEY, REQUIRED
+from macroloom.model import COUNTRY_YEAR, KEY, REQUIRED
 from macroloom.storage.table import Table
 from macroloom.storage.versions import Layout
 from macroloom.storage.workspace import new_folder
@@ -17,6 +17,7 @@ STORE = Layout(
     shard_by="country_code",
     sort_by=("year", "country_code"),
 )
+RATES = Layout(key=COUNTRY_YEAR, required=(*COUNTRY_YEAR, "exchange_rate"))
 
 _DISPLAYED = ("country_code", "country_name", "year", "value", "value_usd", "indicator_type")
 

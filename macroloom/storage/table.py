@@ -32,6 +32,12 @@ MAX_LOADS = 16
 REWRITE_SHARE = 0.25
 
 
+def is_table_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a ``Table`` has written to ``path``, even if only a write that was stopped."""
+    folder = Folder(spark, path)
+    return folder.exists() and (folder.has("versions") or folder.has("data"))
+
+
 class Table:
     """The table at ``path``.
 
@@ -142,7 +148,7 @@ class Table:
         maybe_running = f"load={_next_load(version)}"
         return [
             f"{self._data.path}/{name}"
-            for name in self._data.names()
+            for name in sorted(self._data.names())
             if name not in in_use and name < maybe_running
         ]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macroloom.model import COUNTRY_YEAR, RUN_YEAR
 from macroloom.operators.codes import M49, dictionary, m49_key
-from macroloom.operators.skew import stream_lookup
+from macroloom.operators.skew import sized_lookup
 from macroloom.reporting import counted
 from macroloom.sources import food, pages, wages
 from macroloom.sources.tables import read_table
@@ -57,7 +57,7 @@ def stream_food_annual(
         m49_key("m49_code").alias("code"), "year", "month", "value"
     )
     codes = dictionary(read_table(spark, data_dir, "country_codes"), M49).select("code", "iso3")
-    mapped = stream_lookup(months, codes, ["code"])
+    mapped = sized_lookup(months, codes, ["code"])
     years = (
         counted(mapped, "food areas", unmapped=F.isnull("iso3"))
         .where(F.isnotnull("iso3"))

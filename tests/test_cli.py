@@ -5,17 +5,17 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from macroloom import cli
 from macroloom.catalog import JOBS
 from macroloom.operators.validation import PublishRefused
+from macroloom.plans.loading import revision_upsert
 from macroloom.plans.wages import usd_wage_ranking
 from macroloom.sources import landing
 from macroloom.sources.tables import read_table
 from macroloom.storage.store import open_store
 from macroloom.streaming.feeds import stream_api_ingest
-from tests.support import assert_rows, day, page, record, rows_of, zipped
+from tests.support import assert_rows, day, page, record, revision, rows_of, write_table, zipped
 
 FOOD = (
     "Area Code,Area Code (M49),Area,Item Code,Item,Element,Year,Value\n"
@@ -88,8 +88,23 @@ def test_a_snapshot_of_the_feeds_serves_the_analyses(spark, command, tmp_path):
     wage = read_table(spark, data, "observations").where("source = 'ilostat' AND year = 2016")
     assert_rows(wage, [("AAA", "Ay", 2016, 2000, "monthly_wage", "ilostat", day(1))])
     assert_rows(usd_wage_ranking(spark, data), [(2016, "AAA", 4, 1, 1, 1)])
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        command("snapshot", data)
+
+    raised = revision(1, "AAA", 2016, 3000, on_day=2, indicator="monthly_wage")
+    write_table(Path(data, "revisions.parquet"), "revisions", [raised])
+    revision_upsert(spark, data, store=f"{data}/observations.parquet")
+    assert_rows(usd_wage_ranking(spark, data), [(6,)], "wage_usd")
+    command("snapshot", data)
+    assert_rows(usd_wage_ranking(spark, data), [(4,)], "wage_usd")
+
+
+def test_a_downloaded_list_replaces_the_one_before(spark, tmp_path):
+    data, downloads = str(tmp_path / "data"), tmp_path / "in"
+    (downloads / "house_prices").mkdir(parents=True)
+    landing.land(spark, str(downloads), data)
+    download(downloads, {"currency_history/list.csv": DOWNLOADS["currency_history/list.csv"]})
+
+    assert landing.land(spark, str(downloads), data) == ["currency_history"]
+    assert_rows(read_table(spark, data, "currency_history"), [("AAA",)], "country_code")
 
 
 def test_without_lists_the_real_codes_and_currency_changes_are_landed(spark, tmp_path):
@@ -130,7 +145,10 @@ def test_landing_again_adds_only_new_files_however_old_their_date(spark, tmp_pat
 
 def test_landing_leaves_a_table_from_elsewhere_alone(spark, tables, tmp_path):
     with pytest.raises(FileExistsError, match="not made by landing"):
-        landing.land(spark, download(tmp_path, {"food_prices/a.csv": FOOD}), tables())
+        landing.land(spark, download(tmp_path / "a", {"food_prices/a.csv": FOOD}), tables())
+    codes = {"country_codes/list.csv": DOWNLOADS["country_codes/list.csv"]}
+    with pytest.raises(FileExistsError, match="not published by a job"):
+        landing.land(spark, download(tmp_path / "b", codes), tables())
 
 
 def test_every_job_is_described_in_the_readme():

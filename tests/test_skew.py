@@ -67,7 +67,7 @@ def test_a_lookup_in_an_aggregate_can_be_split(spark, facts):
     "join",
     [
         lambda facts, table: skew.salted_lookup(facts, table, ["key"], "id", share=50),
-        lambda facts, table: skew.stream_lookup(facts, table, ["key"], max_broadcast_rows=10),
+        lambda facts, table: skew.sized_lookup(facts, table, ["key"], max_bytes=300),
     ],
 )
 def test_salted_joins_are_even_and_whole(facts, join):
@@ -77,6 +77,15 @@ def test_salted_joins_are_even_and_whole(facts, join):
     assert fullest_partition(joined.where("total IS NULL OR total <> id")) < 0.15
 
 
+def test_a_table_is_broadcast_by_its_bytes_and_not_by_its_rows(spark, facts):
+    def joined(name_length: int) -> str:
+        table = spark.range(3).selectExpr("string(id) key", f"repeat('x', {name_length}) name")
+        return executed_plan(skew.sized_lookup(facts, table, ["key"], max_bytes=300))
+
+    assert "Broadcast" in joined(10)
+    assert "Broadcast" not in joined(200)
+
+
 def test_numbering_never_gathers_a_group(facts):
     rows, order = facts.fillna("none"), [F.desc("measure"), "id"]
     numbered = ranking.number_within(rows, ["key"], order)
