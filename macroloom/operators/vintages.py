@@ -25,15 +25,15 @@ def as_unrevised(stored: DataFrame) -> DataFrame:
 
 def effective_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each key's winning revision unless the stored row is later, with the ``stored`` row."""
-    return _met(stored, revisions, "right").where("revised")
+    return _revised(stored, revisions, "right").where("revised")
 
 
 def with_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each key's row after the revisions, whether it was ``revised``, and the ``stored`` row."""
-    return _met(stored, revisions, "full")
+    return _revised(stored, revisions, "full")
 
 
-def _met(stored: DataFrame, revisions: DataFrame, how: str) -> DataFrame:
+def _revised(stored: DataFrame, revisions: DataFrame, how: str) -> DataFrame:
     old = stored.select(*KEY, F.struct(*stored.drop(*KEY).columns).alias("stored"))
     winners = latest_per_key(revisions, KEY, PRECEDENCE)
     new = winners.select(*KEY, F.struct(*_REVISABLE).alias("new"))

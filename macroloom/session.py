@@ -16,8 +16,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to any value that was set for the session, as with spark-submit --conf.
+TUNING = {
+    # A row can hold a whole document, and 4096 of those would not fit in a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Series and sketches are small, so a task can hold many before it has to sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or get a session. Without ``master`` the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("macroloom").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in TUNING.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark

@@ -54,8 +54,8 @@ class StreamJob:
     def read(self) -> DataFrame:
         """The input as a stream: the table itself, or a copy in pieces if it has too few files."""
         source, folder = self._source, self._source.path
-        may_grow = self._will_resume and source.is_folder()
-        if not may_grow and source.file_count(folder) < max(2, self._batches):
+        has_enough_files = source.file_count(folder) >= self._batches
+        if not (source.is_folder() and (self._will_resume or has_enough_files)):
             folder = source.pieces(Folder(self.spark, self.work_dir), self._batches)
         return source.stream(folder, self._batches)
 
