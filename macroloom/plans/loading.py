@@ -20,7 +20,8 @@ from macroloom.storage.table import Table
 from macroloom.storage.versions import Layout
 from macroloom.storage.workspace import new_folder, pinned, staged
 
-HISTORY = Layout(key=(*KEY, "version_no"), shard_by="country_code", sort_by=(*KEY, "version_no"))
+# Not filed by country: one figure can have any number of versions, and they would share a shard.
+HISTORY = Layout(key=(*KEY, "version_no"))
 
 
 def store_publish(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -125,8 +126,7 @@ def revision_history(
     spark: SparkSession, data_dir: str, *, history: str | None = None
 ) -> DataFrame:
     """Publish every vintage of each figure with the time span in which it was current."""
-    size = table_bytes(spark, data_dir, "observations", "revisions")
-    table = Table(spark, history or new_folder(spark, "history"), HISTORY, size)
+    table = Table(spark, history or new_folder(spark, "history"), HISTORY)
     revisions = read_table(spark, data_dir, "revisions").where(is_valid())
     table.overwrite(validity_spans(read_table(spark, data_dir, "observations"), revisions))
     return table.read()

@@ -76,10 +76,9 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def table_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
-    """The stored size of the tables."""
-    folder = Folder(spark, data_dir)
-    return sum(folder.bytes_under(f"{name}.parquet") for name in names)
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The stored size of a table; 0 if it is missing."""
+    return Folder(spark, data_dir).bytes_under(f"{name}.parquet")
 
 
 def spread_out(rows: DataFrame, name: str, files: int, size: int) -> DataFrame:
