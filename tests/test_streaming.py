@@ -60,6 +60,13 @@ def test_stops_before_and_after_a_write_lose_and_double_nothing(
     assert_matches_sql(result, DEFINITIONS[name.upper()], data_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_api_ingest", "stream_usd_conversion", "stream_rebase"])
+def test_compaction_between_batches_changes_nothing(spark, sample, monkeypatch, name):
+    monkeypatch.setattr("macroloom.storage.table.MAX_LOADS", 2)
+    result = JOBS[name](spark, sample("sf0.01"), batches=5)
+    assert_matches_sql(result, DEFINITIONS[name.upper()], sample("sf0.01"))
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Lands one more file of a table and lets the job work it off."""
