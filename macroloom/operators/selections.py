@@ -19,7 +19,6 @@ from macroloom.operators.requests import (
     with_series,
 )
 from macroloom.operators.series import pack_series
-from macroloom.operators.skew import lookup
 from macroloom.operators.summary import overview
 
 
@@ -82,7 +81,7 @@ def missing_countries(requests: DataFrame, stored: DataFrame) -> DataFrame:
     has_data = F.array_contains("indicators", F.col("indicator_type")).eqNullSafe(True)
     place = F.row_number().over(Window.partitionBy("request_id").orderBy("country_code"))
     return (
-        lookup(compared_countries(requests), _countries(stored), ["country_code"])
+        with_series(compared_countries(requests), _countries(stored), ["country_code"])
         .where(~has_data)
         .withColumns({"country_label": country_label(), "place": place})
         .select("request_id", "country_code", "country_label", "place")

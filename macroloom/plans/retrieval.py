@@ -8,7 +8,7 @@ from macroloom.model import RUN_YEAR
 from macroloom.operators import requests
 from macroloom.operators.search import containing
 from macroloom.operators.selections import fetched_series
-from macroloom.operators.skew import lookup
+from macroloom.operators.skew import salted_lookup
 from macroloom.operators.validation import is_valid
 from macroloom.operators.vintages import figures_as_of
 from macroloom.plans.etl import unified_feeds
@@ -50,17 +50,18 @@ def food_area_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     searches = requests.of_kind(read_table(spark, data_dir, "view_requests"), requests.SEARCH)
     searches = searches.select("request_id", unquoted("area_query").alias("code"))
-    searches = searches.withColumn("name_part", F.lower("code"))
+    queries = searches.select("code").distinct().withColumn("name_part", F.lower("code"))
     areas = pinned(_area_spellings(read_table(spark, data_dir, "food_prices")))
 
     codes = areas.withColumn("code", F.explode(F.array_distinct(F.array("m49_code", "area_code"))))
     by_code = _best_area(codes.where(F.col("code") != ""), "code", "by_code")
-    names = containing(areas, "name", searches.select("name_part").distinct())
+    names = containing(areas, "name", queries.select("name_part").distinct())
     by_name = _best_area(names, "name_part", "by_name")
+    resolved = queries.join(by_code, "code", "left").join(by_name, "name_part", "left")
 
     matched_by = F.when(F.isnotnull("by_code"), "code").when(F.isnotnull("by_name"), "name")
     area = F.coalesce("by_code", "by_name")
-    return lookup(lookup(searches, by_code, ["code"]), by_name, ["name_part"]).select(
+    return salted_lookup(searches, resolved, ["code"], identity="request_id").select(
         "request_id",
         matched_by.otherwise("none").alias("matched_by"),
         area["m49_code"].alias("m49_code"),
