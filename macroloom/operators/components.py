@@ -25,10 +25,18 @@ def components(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
         .where(F.col("size") > 1)
     )
     links = lookup(rows, hubs, shared, "inner").select(F.col(node).alias("larger"), "smaller")
+    return roots(links).toDF(node, "root")
+
+
+def roots(links: DataFrame) -> DataFrame:
+    """Follow links from a ``larger`` to a ``smaller`` node, in both directions.
+
+    Returns ``node`` and ``root``, the smallest node of its component, for all nodes but the roots.
+    """
     edges = pinned(links.where(F.col("larger") != F.col("smaller")).distinct())
     while not _are_stars(edges):
         edges = pinned(_small_star(_large_star(edges)))
-    return edges.toDF(node, "root")
+    return edges.select(F.col("larger").alias("node"), F.col("smaller").alias("root"))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

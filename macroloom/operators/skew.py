@@ -68,21 +68,30 @@ def salted_lookup(
 
 
 def sized_lookup(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    how: str = "left",
 ) -> DataFrame:
-    """Left join facts, also a stream of them, to a table that is expected to be small.
+    """Join facts, also a stream of them, to a table that is expected to be small.
 
     The table is measured, and broadcast if it is small indeed. Otherwise it is repeated once per
     salt, and the facts of each key are dealt over the salts.
     """
     table = pinned(table)
     if _measured_bytes(table) <= max_bytes:
-        return facts.join(F.broadcast(table), list(on), "left")
+        return facts.join(F.broadcast(table), list(on), how)
     # With the partition in the hash, even identical rows get different salts.
     salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(FIXED_SALTS))
     dealt = facts.withColumn("_salt", salt)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FIXED_SALTS - 1))))
-    return dealt.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
+    return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table that is cheap to read again, and mark it for broadcast if it is small."""
+    return F.broadcast(table) if _measured_bytes(table) <= max_bytes else table
 
 
 def _measured_bytes(rows: DataFrame) -> int:
