@@ -57,7 +57,7 @@ class SuffixAutomaton(NamedTuple):
         Returns for each position the length of the longest match that ends there, up to ``limit``,
         and where that match first ends in the reference. A negative symbol matches nothing.
         """
-        matched, first_end = np.zeros((2, len(symbols)), np.int64)
+        matched, first_end = np.zeros(len(symbols), np.int64), np.full(len(symbols), -1)
         at, end = bounds[:-1], bounds[1:]
         state, length = np.zeros((2, len(at)), np.int64)
         while len(self.moves) and (running := at < end).any():

@@ -205,7 +205,8 @@ class Scanner:
             for number in numbers:
                 if at >= floors[number]:
                     start, end, valid = _RULES[number][1](text, at, last + 1, floors[number])
-                    floors[number] = end
+                    if end > start:
+                        floors[number] = end
                     if valid:
                         found.append((start, number, end))
         return [
