@@ -18,7 +18,7 @@ from macroloom.llm.network import Shape, WindowNetwork
 from macroloom.llm.texts import Batches, Texts, Words, gathered, map_texts, with_texts
 from macroloom.storage.workspace import staged_briefly
 
-_STEP_WORDS = 2048
+_STEP_WORDS = 4096
 _COMBINE_BYTES = 32 << 20
 
 

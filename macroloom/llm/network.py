@@ -23,7 +23,7 @@ class Shape(NamedTuple):
     reach: int = 2
     embedding: int = 16
     hidden: int = 32
-    classes: int = 64
+    classes: int = 32
 
     @property
     def tokens(self) -> int:
@@ -63,6 +63,7 @@ class WindowNetwork:
     def __init__(self, shape: Shape, weights: np.ndarray) -> None:
         self.shape, self.weights = shape, weights.astype(np.float32)
         self._layers = shape.views(self.weights)
+        self._slots = shape.views(np.arange(len(weights)))[0]
         self._squares = np.ones_like(self.weights)
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -82,19 +83,17 @@ class WindowNetwork:
         token_error[rows, members] -= 1
         _, mixing, _, to_class, _, to_token, _ = self._layers
         flat, ones = np.zeros_like(self.weights), np.ones(len(rows), np.float32)
-        d_embeddings, *d_layers, d_to_token, d_token_bias = self.shape.views(flat)
+        _, *d_layers, d_to_token, d_token_bias = self.shape.views(flat)
         error = class_error @ to_class.T
         for group, block in blocks:
             d_to_token[group] = hidden[block].T @ token_error[block]
             d_token_bias[group] = ones[block] @ token_error[block]
             error[block] += token_error[block] @ to_token[group].T
-        error *= 1 - hidden * hidden
+        error *= hidden > 0
         found = (inputs.T @ error, ones @ error, hidden.T @ class_error, ones @ class_error)
         for layer, values in zip(d_layers, found):
             layer[:] = values
-        by_dimension = (error @ mixing.T).reshape(-1, self.shape.embedding).T
-        for column, values in zip(d_embeddings.T, by_dimension):
-            column[:] = np.bincount(windows.ravel(), values, len(column))
+        np.add.at(flat, self._slots.take(windows, axis=0).ravel(), (error @ mixing.T).ravel())
         return flat
 
     def learn(self, windows: np.ndarray, targets: np.ndarray) -> None:
@@ -116,7 +115,7 @@ class WindowNetwork:
     def _forward(self, windows: np.ndarray, blocks: list) -> tuple[np.ndarray, ...]:
         embeddings, mixing, hidden_bias, to_class, class_bias, to_token, token_bias = self._layers
         inputs = embeddings.take(windows, axis=0).reshape(len(windows), len(mixing))
-        hidden = np.tanh(inputs @ mixing + hidden_bias)
+        hidden = np.maximum(inputs @ mixing + hidden_bias, 0)
         logits = np.empty((len(windows), self.shape.classes), np.float32)
         for group, block in blocks:
             np.add(hidden[block] @ to_token[group], token_bias[group], out=logits[block])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from macroloom.llm.arrays import offsets, ranges
+from macroloom.llm.arrays import ranges
 from macroloom.llm.documents import KEY, KEY_SCHEMA, encoded, key_columns, wrapped
 from macroloom.llm.texts import Texts, Words, map_texts
 from macroloom.operators.components import roots
@@ -24,6 +24,7 @@ from macroloom.storage.workspace import staged
 
 _SEED = 42
 _TILE = 256
+_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
 def near_copy_groups(
@@ -76,14 +77,16 @@ def _fingerprints(texts: Texts, width: int) -> np.ndarray:
     shingles = words.sizes - np.maximum(widths - 1, 0)
     first = ranges(words.bounds[:-1], shingles)
     last = first + np.repeat(widths - 1, shingles)
-    extents, data = zip(words.starts[first].tolist(), words.ends[last].tolist()), words.texts.joined
-    hashes = np.array([xxh64_intdigest(data[a:b], _SEED) for a, b in extents], np.uint64)
-    hashes, worded = hashes.view(np.int64), np.flatnonzero(shingles)
-    starts, fingerprints = offsets(shingles)[worded], np.zeros(len(shingles), np.int64)
-    for bit in range(64):
-        votes = np.add.reduceat(hashes >> bit & 1, starts)
-        fingerprints[worded] |= (2 * votes > shingles[worded]).astype(np.int64) << bit
-    return fingerprints
+    data, extents = words.texts.joined, zip(words.starts[first].tolist(), words.ends[last].tolist())
+    hashes = np.fromiter((xxh64_intdigest(data[a:b], _SEED) for a, b in extents), "<u8", len(first))
+    # Counting each text's values of a byte of the hashes gives the votes for eight bits at once.
+    cells = np.repeat(np.arange(len(shingles)) * 256, shingles)
+    votes = [
+        np.bincount(cells + byte, minlength=len(shingles) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+        for byte in hashes.view(np.uint8).reshape(-1, 8).T
+    ]
+    is_set = 2 * np.hstack(votes) > shingles[:, None]
+    return np.packbits(is_set, bitorder="little").view("<i8")
 
 
 def near_links(fingerprints: DataFrame, radius: int, cell_size: int) -> DataFrame:
