@@ -15,6 +15,7 @@ SPANS = "array<struct<start: long, end: long>>"
 
 # Work arrays take some tens of bytes per byte of text, and should stay in the processor's cache.
 _BATCH_BYTES = 1 << 19
+_ALLOCATOR_BYTES = 30 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -99,6 +100,8 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def with_texts(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches into small ones between rows, each with its binary column ``text`` unpacked."""
+    # Having freed one large block, the C allocator keeps work arrays instead of mapping them anew.
+    np.empty(_ALLOCATOR_BYTES, np.uint8)
     for batch in batches:
         texts = batch["text"].to_pylist()
         parts = offsets([len(text) for text in texts])[:-1] // _BATCH_BYTES
