@@ -68,7 +68,7 @@ def drop_near_copies(docs: DataFrame, **options: int) -> DataFrame:
     hash stays, and of repeated rows just one.
     """
     leaders = near_copy_groups(docs, **options).where("leads").select(KEY)
-    return wrapped(docs).dropDuplicates(KEY).join(leaders, KEY).select("row.*")
+    return wrapped(docs).dropDuplicates(KEY).join(leaders, KEY, "left_semi").select("row.*")
 
 
 def _fingerprints(texts: Texts, width: int) -> np.ndarray:
