@@ -1,4 +1,4 @@
-"""A logistic classifier of single documents, from their style and from telling words."""
+"""A logistic classifier of single documents, from their style and from telling word stems."""
 
 from math import log
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -21,12 +21,13 @@ FAULTS = {"junk": "quality = 0", "toxic": "toxic = 1"}
 _LETTERS = byte_set([*ascii_lowercase.encode(), *range(128, 256)])
 _BYTE_CLASSES = (ascii_uppercase, digits, ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~", "\n")
 _CLASS_OF_BYTE = sum((n + 1) * byte_set(chars.encode()) for n, chars in enumerate(_BYTE_CLASSES))
-_CUES_PER_FAULT = 64
-_RIDGE, _LASSO = 0.01, 0.05
+_STEM_BYTES = np.array([[4], [5], [6], [8], [64]])
+_CUES_PER_FAULT = 128
+_RIDGE = 0.05
 
 
 class Classifier(NamedTuple):
-    """The hashes of the telling words, and for each of ``FAULTS`` its weights and base rate."""
+    """The hashes of the telling stems, and for each of ``FAULTS`` its weights and base rate."""
 
     cues: list[int]
     weights: dict[str, np.ndarray]
@@ -52,12 +53,12 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, *, max_labels: int = 10_0
     single = labelled.groupBy("doc_id", *FAULTS).agg(F.min("text").alias("text"))
     distinct = single.groupBy("text").agg(*(F.max(fault).alias(fault) for fault in FAULTS))
     with staged_briefly(distinct, "examples") as examples:
-        cues = _telling_words(examples)
+        cues = _telling_stems(examples)
 
         def describe(batch: pa.RecordBatch, texts: Texts) -> dict:
             return {name: batch[name] for name in FAULTS} | {"row": list(_features(texts, cues))}
 
-        schema = ", ".join([*(f"{fault} int" for fault in FAULTS), "row array<double>"])
+        schema = ", ".join([*(f"{fault} int" for fault in FAULTS), "row array<float>"])
         described = map_texts(examples, describe, schema).toArrow()
     blank = _features(Texts([b""]), cues)
     weights, base_log_odds = {}, {}
@@ -72,31 +73,35 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, *, max_labels: int = 10_0
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each run of letters, in lower case."""
+    """The text and the hash of each word's stems: its first few bytes, in lower case."""
     words = Words(texts.lower(), _LETTERS)
-    return words.text_numbers(), words.hashes()
+    ends = np.minimum(words.starts + _STEM_BYTES, words.ends)
+    is_new = np.diff(ends, axis=0, prepend=0) > 0
+    stems = span_hashes(words.texts.bytes, words.starts, ends)
+    return np.broadcast_to(words.text_numbers(), ends.shape)[is_new], stems[is_new]
 
 
-def _telling_words(examples: DataFrame) -> list[int]:
-    """The words that go most clearly with a fault, if chance would hardly make any word do so."""
+def _telling_stems(examples: DataFrame) -> list[int]:
+    """The stems that go most clearly with a fault, if chance would hardly make any stem do so."""
+    tallies = [(fault, tally) for fault in FAULTS for tally in ("sum", "count")]
+    names = ["_".join(tally) for tally in tallies]
 
-    def list_terms(batch: pa.RecordBatch, texts: Texts) -> dict:
+    def count_terms(batch: pa.RecordBatch, texts: Texts) -> dict:
         held = pa.table(dict(zip(("text", "term"), _terms(texts))))
-        held = held.group_by(held.column_names, use_threads=False).aggregate([])
-        text, term = (column.combine_chunks() for column in held.columns)
-        return {"term": term} | {fault: batch[fault].take(text) for fault in FAULTS}
-
-    tallies = [F.struct(F.sum(fault), F.count(fault)).alias(fault) for fault in FAULTS]
-    schema = ", ".join(["term long", *(f"{fault} int" for fault in FAULTS)])
-    counted = map_texts(examples, list_terms, schema).groupBy("term").agg(*tallies)
-    totals, cues = examples.agg(*tallies).first(), set()
+        text, term = held.group_by(held.column_names, use_threads=False).aggregate([]).columns
+        marked = pa.table({"term": term} | {fault: pc.take(batch[fault], text) for fault in FAULTS})
+        counts = marked.group_by("term", use_threads=False).aggregate(tallies)
+        return {name: counts[name].combine_chunks() for name in counts.column_names}
+
+    partial = map_texts(examples, count_terms, ", ".join(f"{n} long" for n in ("term", *names)))
+    counted = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
+    cues = set()
     with staged_briefly(counted, "terms") as terms:
         by_chance = log(max(terms.count(), 1))
-        for fault, (faulty, known) in totals.asDict().items():
-            if faulty and faulty < known:
-                hits, seen = F.col(f"{fault}.col1"), F.col(f"{fault}.col2")
-                scored = terms.select("term", _surprise(hits, seen, faulty / known).alias("score"))
-                best = scored.where(F.col("score") > by_chance).orderBy(F.desc("score"), "term")
+        for fault, rate in zip(FAULTS, examples.agg(*map(F.avg, FAULTS)).first()):
+            if rate and rate < 1:
+                score = _surprise(F.col(f"{fault}_sum"), F.col(f"{fault}_count"), rate)
+                best = terms.where(score > by_chance).orderBy(score.desc(), "term")
                 cues.update(row.term for row in best.take(_CUES_PER_FAULT))
     return sorted(cues)
 
@@ -110,12 +115,12 @@ def _surprise(hits: Column, seen: Column, rate: float) -> Column:
 
 
 def _features(texts: Texts, cues: list[int]) -> np.ndarray:
-    """One row per text: a constant, its style, and which of the telling words it holds."""
+    """One row per text: a constant, its style, and which of the telling stems it holds."""
     text, terms = _terms(texts)
     cue = pc.index_in(terms, pa.array(cues, pa.int64())).fill_null(len(cues)).to_numpy()
     holds = np.zeros((len(texts.sizes), len(cues) + 1))
     holds[text, cue] = holds[:, -1] = 1
-    return np.hstack([holds, _style(texts)])
+    return np.hstack([holds, _style(texts)], dtype=np.float32)
 
 
 def _style(texts: Texts) -> np.ndarray:
@@ -142,14 +147,13 @@ def _style(texts: Texts) -> np.ndarray:
 
 
 def _logistic_fit(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """Elastic-net weights by damped Newton steps, with the lasso as a reweighted ridge."""
-    weights, penalty = np.zeros(features.shape[1]), np.full(features.shape[1], _RIDGE)
+    """The weights of a logistic regression with a slight ridge, by damped Newton steps."""
+    features, weights = features.astype(float), np.zeros(features.shape[1])
     for _ in range(100):
         chance = 0.5 + 0.5 * np.tanh(features @ weights / 2)
-        curvature = (features.T * (chance * (1 - chance))) @ features + np.diag(penalty)
-        step = np.linalg.solve(curvature, features.T @ (outcomes - chance) - penalty * weights)
+        curvature = (features.T * (chance * (1 - chance))) @ features + _RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, features.T @ (outcomes - chance) - _RIDGE * weights)
         weights += step / max(np.abs(step).max() / 2, 1)
-        penalty = _RIDGE + _LASSO / np.maximum(np.abs(weights), 0.01)
-        if np.abs(step).max() < 0.01:
+        if np.abs(step).max() < 1e-4:
             break
     return weights
