@@ -1,6 +1,6 @@
 """A logistic classifier of single documents, from their style and from telling word stems."""
 
-from math import log
+from math import log, prod
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ _BYTE_CLASSES = (ascii_uppercase, digits, ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_
 _CLASS_OF_BYTE = sum((n + 1) * byte_set(chars.encode()) for n, chars in enumerate(_BYTE_CLASSES))
 _STEM_BYTES = np.array([[4], [5], [6], [8], [64]])
 _CUES_PER_FAULT = 128
+_DENSITY_SCALE = 150
 _RIDGE = 0.05
 
 
@@ -115,12 +116,14 @@ def _surprise(hits: Column, seen: Column, rate: float) -> Column:
 
 
 def _features(texts: Texts, cues: list[int]) -> np.ndarray:
-    """One row per text: a constant, its style, and which of the telling stems it holds."""
+    """One row per text: how dense each telling stem is in it, its style, and a constant."""
     text, terms = _terms(texts)
     cue = pc.index_in(terms, pa.array(cues, pa.int64())).fill_null(len(cues)).to_numpy()
-    holds = np.zeros((len(texts.sizes), len(cues) + 1))
-    holds[text, cue] = holds[:, -1] = 1
-    return np.hstack([holds, _style(texts)], dtype=np.float32)
+    shape = len(texts.sizes), len(cues) + 1
+    counts = np.bincount(text * shape[1] + cue, minlength=prod(shape)).reshape(shape)
+    # Density rises steeply and then levels off: once in a long text may be chance, often is not.
+    density = np.tanh(_DENSITY_SCALE * counts[:, :-1] / (counts.sum(axis=1, keepdims=True) + 1))
+    return np.hstack([2 * density, _style(texts), np.ones((shape[0], 1))], dtype=np.float32)
 
 
 def _style(texts: Texts) -> np.ndarray:
