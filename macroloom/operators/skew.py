@@ -18,8 +18,8 @@ from macroloom.storage.workspace import pinned
 # The most rows of one group that a single window task is given.
 MAX_GROUP_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 << 20
-MAX_SALTED_KEYS = 10_000
 SALT_SHARE = 500
+SHARES_PER_PARTITION = 4
 FIXED_SALTS = 32
 
 SLICE = "_slice"
@@ -33,30 +33,35 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     the facts. It can only split when both sides come straight from a shuffle, which is not so for
     a table just aggregated on the join key. The extra hash key gives the join its own shuffle.
     """
-    key_hash = {"_key_hash": F.xxhash64(*on)}
+    # Equal numbers of different types hash differently, so both sides hash the wider type.
+    keys = facts.select(*on).union(table.select(*on)).schema
+    key_hash = {"_key_hash": F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys))}
     joined = facts.withColumns(key_hash).join(table.withColumns(key_hash), [*key_hash, *on], how)
     return joined.drop(*key_hash)
 
 
 def salted_lookup(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], identity: str, share: int = SALT_SHARE
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    identity: str,
+    share: int = SALT_SHARE,
+    how: str = "left",
 ) -> DataFrame:
-    """Left join narrow facts to a table whose rows are far larger, such as whole series.
+    """Join narrow facts to a table whose rows are far larger, such as whole series.
 
     Adaptive execution judges skew by the bytes that go into a join, and would miss a key whose
     facts are small but whose result is huge. So the facts are counted per key, and those of a
-    frequent key are dealt out by ``identity``, about ``share`` of them to each copy of its row.
+    frequent key are dealt out by ``identity``, a share of them to each copy of its row. A share is
+    a fixed part of all facts, and at least ``share`` of them.
     """
     on = list(on)
-    # The limit bounds the broadcast. A key beyond it is joined all the same, just without salt.
-    frequent = F.broadcast(
-        facts.dropna(subset=on)
-        .groupBy(on)
-        .agg(F.ceil(F.count("*") / share).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *on)
-        .limit(MAX_SALTED_KEYS)
-    )
+    counts = facts.dropna(subset=on).groupBy(on).count()
+    # Fewer keys than there are shares can hold more than one share, which bounds the broadcast.
+    shares = SHARES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_share = counts.agg(F.greatest(F.sum("count") / shares, F.lit(share))).scalar()
+    salted = counts.select(*on, F.ceil(F.col("count") / rows_per_share).alias("_salts"))
+    frequent = F.broadcast(salted.where(F.col("_salts") > 1))
     salts = F.coalesce("_salts", F.lit(1))
     has_key = F.array_size(F.array_compact(F.array(*on))) == len(on)
     # Facts without a key match nothing, and must not gather in one task either.
@@ -64,7 +69,7 @@ def salted_lookup(
     dealt = facts.join(frequent, on, "left").select(*facts.columns, salt.alias("_salt"))
     copies = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     repeated = table.join(frequent, on, "left").select(*table.columns, copies)
-    return dealt.join(repeated, [*on, "_salt"], "left").drop("_salt")
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def sized_lookup(
@@ -94,25 +99,36 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(table) if _measured_bytes(table) <= max_bytes else table
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The table's rows with a key that the batch has. A small batch leaves the table unshuffled."""
+    return table.join(broadcast_if_small(batch.select(key)), key, "left_semi")
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     """The size of the rows as JSON, which is of the order of their size in memory."""
     return rows.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
 
 
-def stream_distinct(stream: DataFrame, identity: list[str] | None = None) -> DataFrame:
+def stream_distinct(stream: DataFrame) -> DataFrame:
     """Each row of a stream the first time it comes, however late it is repeated.
 
     Unlike a batch, a stream does not thin out duplicates before the shuffle, so all copies of a row
-    would meet in one task. This first reduces every Arrow batch to its distinct rows. If some
-    columns are a row's ``identity``, only they are kept as state.
+    would meet in one task. This first reduces every Arrow batch to its distinct rows.
     """
+    return thinned(stream, stream.columns).dropDuplicates()
+
+
+def thinned(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Keep of each Arrow batch only the last row in ``order`` per key, without a shuffle."""
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            batch = batch.sort_by([(name, "ascending") for name in order]) if order else batch
+            keys = pa.table(batch.select(key)).append_column("_row", pa.arange(0, len(batch)))
+            last = keys.group_by(key, use_threads=False).aggregate([("_row", "max")])
+            yield batch.take(last["_row_max"].combine_chunks())
 
-    return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates(identity)
+    return rows.mapInArrow(thin, rows.schema.toNullable())
 
 
 def split_hot_groups(

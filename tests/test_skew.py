@@ -140,3 +140,14 @@ def test_requests_for_a_hot_figure(spark, busy_figure):
     answers = vintages.figures_as_of(asked, stored, staged, max_group_rows=100)
     assert skew.SLICE in executed_plan(answers)
     assert_matches_sql(answers, FETCH_AS_OF, busy_figure)
+
+
+def test_a_lookup_matches_equal_numbers_of_different_types(spark):
+    narrow, wide = spark.sql("SELECT 1 AS key"), spark.sql("SELECT 1L AS key, 'one' AS name")
+    assert_rows(skew.lookup(narrow, wide, ["key"]), [(1, "one")])
+
+
+def test_a_salted_join_copies_no_more_rows_than_there_are_shares(spark):
+    facts = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id % 20000) AS key")
+    joined = skew.salted_lookup(facts, facts.select("key").distinct(), ["key"], "id", share=1)
+    assert joined.count() == 90_000 and fullest_partition(joined) < 0.1
