@@ -21,12 +21,12 @@ from pyspark.sql.types import StructType
 from macroloom.functions.literals import as_column, translated
 from macroloom.functions.text import or_empty
 from macroloom.operators.frames import empty_frame, latest_per_key
+from macroloom.operators.skew import broadcast_if_small
 from macroloom.operators.validation import check_rows
 from macroloom.storage.files import Folder
 from macroloom.storage.versions import Layout, Version, Versions
 
 SHARD_BYTES = 256 << 20
-MAX_SHARDS = 1024
 MAX_LOADS = 16
 # A table is rewritten once its later loads reach this share of the size of its first.
 REWRITE_SHARE = 0.25
@@ -51,7 +51,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._layout = layout
-        self._shards = min(MAX_SHARDS, math.ceil(expected_bytes / SHARD_BYTES))
+        self._shards = math.ceil(expected_bytes / SHARD_BYTES)
         self._data = Folder(spark, f"{path}/data")
         self._versions = Versions(Folder(spark, f"{path}/versions"))
 
@@ -82,7 +82,7 @@ class Table:
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted``: ``shard_by`` and any other key columns."""
-        version = self._published()
+        version, wanted = self._published(), broadcast_if_small(wanted)
         shards = [0]
         if version.shards > 1:
             touched = wanted.select(_shard(version.layout.shard_by, version)).distinct()
@@ -106,9 +106,9 @@ class Table:
         self._versions.publish(replace(old, base=[*old.base, load], replaced=replaced))
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> None:
-        """Add rows with new keys. ``batch_id`` is published with them, for a stream to resume."""
+        """Add rows, and a stream's ``batch_id``. The caller vouches that no key is stored yet."""
         old = self._published()
-        base = [*old.base, self.write_load(rows, old)]
+        base = [*old.base, self._write_checked(rows, old)]
         self._versions.publish(replace(old, base=base, batch_id=max(old.batch_id, batch_id)))
         if len(base) >= MAX_LOADS:
             self.compact()
@@ -118,25 +118,26 @@ class Table:
         old = self._published()
         if not old.layout.key:
             raise ValueError(f"the table at {self.path} has no key to merge on")
-        patches = [*old.patches, self.write_load(rows, old)]
+        patches = [*old.patches, self._write_checked(rows, old)]
         self._versions.publish(replace(old, patches=patches, batch_id=max(old.batch_id, batch_id)))
         if len(patches) >= MAX_LOADS:
             self.compact()
 
     def compact(self) -> None:
-        """Merge the small later loads, or rewrite the table once they have grown large."""
+        """Merge the small later loads, or rewrite and reshard the table once they are large."""
         old = self._published()
         first, appended = old.base[:1], old.base[1:]
 
         def size(loads: list[str]) -> int:
             return sum(self._data.bytes_under(f"load={load}") for load in loads)
 
-        def merged(base: list[str], patches: list[str]) -> list[str]:
+        def merged(base: list[str], patches: list[str], into: Version = old) -> list[str]:
             rows = self._rows(replace(old, base=base, patches=patches))
-            return [self.write_load(rows, old)] if base or patches else []
+            return [self.write_load(rows, into)] if base or patches else []
 
         if size(appended + old.patches) > REWRITE_SHARE * size(first):
-            new = replace(old, base=merged(old.base, old.patches), patches=[], replaced={})
+            new = replace(old, shards=math.ceil(size(old.base + old.patches) / SHARD_BYTES))
+            new = replace(new, base=merged(old.base, old.patches, new), patches=[], replaced={})
         else:
             new = replace(old, base=first + merged(appended, []), patches=merged([], old.patches))
         self._versions.publish(new)
@@ -155,11 +156,22 @@ class Table:
     def write_load(self, rows: DataFrame, version: Version) -> str:
         """Write rows to a new folder that no reader knows of yet, and return the load's name."""
         load = f"{_next_load(version)}-{uuid.uuid4().hex}"
-        schema = _schema(version)
-        filed = _arranged(rows.select(schema.names).to(schema), version)
-        filed.write.partitionBy(version.layout.folders).parquet(f"{self._data.path}/load={load}")
+        writer = self.arranged(rows, version).write.partitionBy(version.layout.folders)
+        writer.parquet(f"{self._data.path}/load={load}")
         return load
 
+    def arranged(self, rows: DataFrame, version: Version) -> DataFrame:
+        """The rows as they go into files: evenly spread over tasks, and sorted."""
+        layout, schema = version.layout, _schema(version)
+        rows = rows.select(schema.names).to(schema)
+        if not layout.shard_by:
+            return rows.withColumn("shard", F.lit(0))
+        return (
+            rows.withColumn("shard", _shard(layout.shard_by, version))
+            .hint("rebalance", "shard" if version.shards > 1 else layout.shard_by)
+            .sortWithinPartitions(*layout.folders, *layout.sort_by)
+        )
+
     def _published(self) -> Version:
         version = self.version()
         if version.number == 0:
@@ -200,25 +212,11 @@ class Table:
 
 
 def _patched(base: DataFrame, patches: DataFrame, layout: Layout) -> DataFrame:
-    """One row per key. Only patched keys compete, so small patches leave the base unshuffled."""
-    key = list(layout.key)
-    rivals, patched_keys = patches, patches.select(key)
+    """One row per key, in one scan. If patches always win, small ones leave the base unshuffled."""
+    key, order = list(layout.key), [*layout.newest_by, "load"]
     if layout.newest_by:
-        rivals = patches.unionByName(base.join(patched_keys, key, "left_semi"))
-    winners = latest_per_key(rivals, key, [*layout.newest_by, "load"])
-    return base.join(patched_keys, key, "left_anti").unionByName(winners)
-
-
-def _arranged(rows: DataFrame, version: Version) -> DataFrame:
-    """The rows as they go into files: evenly spread over tasks, and sorted."""
-    layout = version.layout
-    if not layout.shard_by:
-        return rows.withColumn("shard", F.lit(0))
-    return (
-        rows.withColumn("shard", _shard(layout.shard_by, version))
-        .hint("rebalance", "shard" if version.shards > 1 else layout.shard_by)
-        .sortWithinPartitions(*layout.folders, *layout.sort_by)
-    )
+        return latest_per_key(base.unionByName(patches), key, order)
+    return base.join(patches, key, "left_anti").unionByName(latest_per_key(patches, key, order))
 
 
 def _next_load(version: Version) -> str:

@@ -12,7 +12,7 @@ class Layout:
     """The rules of a table and how its rows are filed.
 
     key:          columns that identify a row
-    required:     columns that may not be null; with any, full writes are checked before publishing
+    required:     columns that may not be null; with any, each write is checked before publishing
     partition_by: a non-null text column with few values, each of which gets a folder
     shard_by:     a key column with many values, whose hash picks one of a fixed number of folders
     sort_by:      the order within a shard, which lets Parquet statistics skip most of it

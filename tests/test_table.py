@@ -53,6 +53,10 @@ def test_rows_that_break_the_rules_are_never_published(table, frame, rows):
         table.overwrite(frame(*rows))
     with pytest.raises(PublishRefused):
         table.replace_partition("x", frame(*rows))
+    with pytest.raises(PublishRefused):
+        table.append(frame(*rows))
+    with pytest.raises(PublishRefused):
+        table.upsert(frame(*rows))
     assert_rows(table.read(), FIRST_ROWS)
 
 
@@ -96,6 +100,7 @@ def test_an_older_row_does_not_replace_a_newer_one(spark, table, frame):
     dated.upsert(frame(("A", "x", 4, 7), ("A", "y", 9, 8)))
     dated.upsert(frame(("A", "y", 6, 9), ("B", "x", 5, 0)))
     assert_rows(dated.read(), [("A", "x", 5, 1), ("A", "y", 9, 8), ("B", "x", 5, 0)])
+    assert executed_plan(dated.read()).count("FileScan") == 2
 
 
 def test_replacing_a_partition_also_drops_its_patches(table, frame):
@@ -157,3 +162,15 @@ def test_reads_by_code_and_kind_skip_other_folders(spark, tmp_path, frame):
     plan = executed_plan(table.find("C7").where("kind = 'y'"))
     pruning = plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
     assert "shard" in pruning and "kind" in pruning
+
+
+def test_a_table_gains_shards_as_it_grows(spark, tmp_path, table, frame, monkeypatch):
+    huge = Table(spark, str(tmp_path / "huge"), LAYOUT, expected_bytes=400_000 * SHARD_BYTES)
+    huge.create(frame().schema)
+    assert (table.version().shards, huge.version().shards) == (1, 400_000)
+
+    monkeypatch.setattr("macroloom.storage.table.SHARD_BYTES", 10_000)
+    table.upsert(frame(*((f"C{n}", "x", 0, n) for n in range(5000))))
+    table.compact()
+    assert table.version().shards > 3 and table.read().count() == 5003
+    assert_rows(table.find("B", "C7"), [("B", "x", 5, 3), ("C7", "x", 0, 7)])
