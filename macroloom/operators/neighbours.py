@@ -1,15 +1,15 @@
 """Nearest neighbours in a few dimensions, without comparing all pairs.
 
 Space is cut into cells of about equal population. A point first looks in its own cell, which gives
-a radius that its neighbours must lie within, and is then sent to the cells that this ball reaches.
-The size of the cut is bounded, and no task sees more than one cell and its visitors.
+a radius that its neighbours must lie within, and is then sent to the cells that this ball reaches,
+or to the nearest of them. The cut takes 9 bytes per cell, and no task sees more than one cell and
+its visitors.
 """
 
 import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.operators.skew import lookup
+from macroloom.reporting import counted
 from macroloom.storage.workspace import pinned
 
 # The helpers below run in tasks. This sends them along, so executors need not have the package.
@@ -26,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_POINTS = 1024
 _MIN_CELL_POINTS = 64
-_MAX_DEPTH = 14
+_LEVELS_PER_PASS = 10
 _SAMPLE_PER_CELL = 16
 _MIN_SAMPLE = 1024
 _PAIRS_PER_BLOCK = 1 << 20
@@ -34,12 +35,16 @@ _MARGIN = 1 + 1e-9
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, reach: float = 1.0, cell_points: int = CELL_POINTS
+    points: DataFrame,
+    k: int,
+    reach: float = 1.0,
+    cell_points: int = CELL_POINTS,
+    visits: float = math.inf,
 ) -> DataFrame:
     """For each ``id`` and ``vector`` its ``k`` nearest: ``place``, ``neighbour`` and ``distance``.
 
-    With a ``reach`` of 1 the search is exact. Below that a point skips the cells that lie beyond
-    that share of its radius; they hold little of the ball but are most of the cells it touches.
+    By default the search is exact. A point skips all but its nearest ``visits`` cells, and those
+    beyond the share ``reach`` of its radius; they hold little of its ball but are many.
     """
     points = pinned(points)
     # Of identical vectors only the first k + 1 can be anyone's neighbour, and only one need search.
@@ -47,14 +52,13 @@ def nearest_neighbours(
     members = pinned(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     grid = _fit_grid(members, cell_points)
 
-    cells = members.mapInArrow(
-        lambda batches: _place(grid, batches), f"{members.schema.toDDL()}, cell bigint"
-    )
-    visits = cells.groupBy("cell").applyInArrow(
-        lambda cell: _plan_visits(grid, k + 1, reach, cell),
+    cells = _in_cells(members, grid)
+    planned = cells.groupBy("cell").applyInArrow(
+        lambda cell: _plan_visits(grid, k + 1, reach, visits, cell),
         "cell bigint, seeker string, at array<double>, radius double",
     )
-    hosted = visits.groupBy("cell").cogroup(cells.withColumnRenamed("cell", "home").groupBy("home"))
+    homes = cells.withColumnRenamed("cell", "home").groupBy("home")
+    hosted = counted(planned, "cell visits").groupBy("cell").cogroup(homes)
     found = hosted.applyInArrow(
         lambda visitors, cell: _search(k + 1, visitors, cell),
         "seeker string, neighbour string, distance double",
@@ -83,20 +87,24 @@ class _Grid:
     cut: np.ndarray
     depth: int
 
-    @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> Self:
-        """Halve the sample again and again, each part along the axis on which it is widest."""
-        centred = sample - sample.mean(axis=0)
-        rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
-        axis, cut = np.zeros(1 << depth, dtype=int), np.zeros(1 << depth)
-        parts = {1: sample @ rotation}
-        for node in range(1, 1 << depth):
-            part = parts.pop(node)
-            axis[node] = np.abs(part - np.median(part, axis=0)).mean(axis=0).argmax()
-            cut[node] = np.median(part[:, axis[node]])
-            halves = np.array_split(part[part[:, axis[node]].argsort()], 2)
-            parts[2 * node], parts[2 * node + 1] = halves
-        return cls(rotation, axis, cut, depth)
+    def cuts_below(self, sample: pa.Table, levels: int) -> pa.Table:
+        """Halve one cell's sample again and again, each part along the axis where it is widest."""
+        parts, cuts = {sample["cell"][0].as_py(): _matrix(sample["vector"]) @ self.rotation}, []
+        for _ in range(levels):
+            parts, parents = {}, parts
+            for node, part in parents.items():
+                axis = np.abs(part - np.median(part, axis=0)).mean(axis=0).argmax()
+                cuts.append({"node": node, "axis": axis, "cut": np.median(part[:, axis])})
+                halves = np.array_split(part[part[:, axis].argsort()], min(len(part), 2))
+                parts.update(enumerate(halves, 2 * node))
+        return pa.Table.from_pylist(cuts)
+
+    def deepened(self, cuts: pa.Table, levels: int) -> "_Grid":
+        """This grid with so many more levels of cuts."""
+        more = (0, len(self.cut) * ((1 << levels) - 1))
+        axis, cut, nodes = np.pad(self.axis, more), np.pad(self.cut, more), cuts["node"].to_numpy()
+        axis[nodes], cut[nodes] = cuts["axis"].to_numpy(), cuts["cut"].to_numpy()
+        return _Grid(self.rotation, axis, cut, self.depth + levels)
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
@@ -106,8 +114,10 @@ class _Grid:
             nodes = 2 * nodes + (turned[rows, self.axis[nodes]] > self.cut[nodes])
         return nodes
 
-    def touched(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and cells, one pair for each cell within a vector's radius."""
+    def touched(
+        self, vectors: np.ndarray, radii: np.ndarray, most: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and cells: a pair for each of the ``most`` nearest cells within a radius."""
         turned, rows = vectors @ self.rotation, np.arange(len(vectors))
         nodes, gaps = np.ones(len(vectors), dtype=np.int64), np.zeros_like(vectors)
         for _ in range(self.depth):
@@ -119,30 +129,58 @@ class _Grid:
             rows = np.concatenate([rows, rows[crosses]])
             nodes = np.concatenate([near, near[crosses] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
+            kept = _nearest_per_row(rows, np.linalg.norm(gaps, axis=1), most)
+            rows, nodes, gaps = rows[kept], nodes[kept], gaps[kept]
         return rows, nodes
 
 
 def _fit_grid(members: DataFrame, cell_points: int) -> _Grid:
-    """Cut space by a bounded sample. The sample steers the work, and never limits the result."""
+    """Cut space, and then each cell again in a task of its own, until the cells are small.
+
+    Every cut is chosen on a sample of bounded size, which steers the work and leaves out no point.
+    """
     count = members.count()
     cores = members.sparkSession.sparkContext.defaultParallelism
     cells = max(1, count / cell_points, min(cores, count // _MIN_CELL_POINTS))
-    depth = min(_MAX_DEPTH, math.ceil(math.log2(cells)))
-    share = min(1.0, max(_SAMPLE_PER_CELL << depth, _MIN_SAMPLE) / max(count, 1))
-    drawn = members.select("vector").sample(share, seed=0).collect()
-    return _Grid.fit(np.array([row.vector for row in drawn] or [[0.0]]), depth)
+    depth = math.ceil(math.log2(cells))
+
+    def sample(size: int) -> DataFrame:
+        return members.select("vector").sample(min(1.0, size / max(count, 1)), seed=0)
+
+    drawn = np.array([row.vector for row in sample(_MIN_SAMPLE).collect()] or [[0.0]])
+    centred = drawn - drawn.mean(axis=0)
+    rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
+    grid = _Grid(rotation, np.zeros(1, np.int8), np.zeros(1), 0)
+    while levels := min(depth - grid.depth, _LEVELS_PER_PASS):
+        size = max(_SAMPLE_PER_CELL << grid.depth + levels, _MIN_SAMPLE)
+        grid = grid.deepened(_cuts(_in_cells(sample(size), grid), grid, levels), levels)
+    return grid
+
+
+def _cuts(sample: DataFrame, grid: _Grid, levels: int) -> pa.Table:
+    cells, schema = sample.groupBy("cell"), "node bigint, axis bigint, cut double"
+    return cells.applyInArrow(lambda cell: grid.cuts_below(cell, levels), schema).toArrow()
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _place(grid: _Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("cell", pa.array(grid.home(_matrix(batch["vector"]))))
+def _in_cells(points: DataFrame, grid: _Grid) -> DataFrame:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(grid.home(_matrix(batch["vector"]))))
+
+    return points.mapInArrow(place, f"{points.schema.toDDL()}, cell bigint")
+
+
+def _nearest_per_row(rows: np.ndarray, distances: np.ndarray, most: float) -> np.ndarray:
+    """The positions of each row's ``most`` least distances, by row and then by distance."""
+    order = np.lexsort((distances, rows))
+    return order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < most]
 
 
-def _plan_visits(grid: _Grid, wanted: int, reach: float, cell: pa.Table) -> pa.Table:
+def _plan_visits(grid: _Grid, wanted: int, reach: float, visits: float, cell: pa.Table) -> pa.Table:
     """The cells in which each of this cell's distinct vectors has to look, its own included."""
     seekers = cell.filter(cell["copy_no"].to_numpy() == 1)
     if not len(seekers):
@@ -152,7 +190,7 @@ def _plan_visits(grid: _Grid, wanted: int, reach: float, cell: pa.Table) -> pa.T
         _, _, distances = _closest(vectors, _matrix(cell["vector"]), wanted, None)
         radii = distances[wanted - 1 :: wanted] * _MARGIN
     home = cell["cell"][0].as_py()
-    rows, cells = grid.touched(vectors, radii * reach)
+    rows, cells = grid.touched(vectors, radii * reach, visits)
     rows = np.concatenate([rows[cells != home], np.arange(len(seekers))])
     cells = np.concatenate([cells[cells != home], np.full(len(seekers), home)])
     return _visits(seekers, rows, cells, radii[rows])
@@ -199,7 +237,6 @@ def _closest(
         error = 1e-13 * (left_norms + right_norms.max())
         rows, columns = np.nonzero(scores <= (limits + error)[:, None])
         distances = np.linalg.norm(seekers[start + rows] - members[columns], axis=1)
-        order = np.lexsort((distances, rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted]
+        kept = _nearest_per_row(rows, distances, wanted)
         blocks.append((start + rows[kept], columns[kept], distances[kept]))
     return tuple(np.concatenate(parts) for parts in zip(*blocks))

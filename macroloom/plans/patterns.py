@@ -18,7 +18,10 @@ from macroloom.storage.workspace import pinned
 
 LAST_PATH_YEAR = 2024
 PATH_YEARS = 10
+PEER_CELLS = 12
 _MOVE_DECIMALS = 6
+# Logarithms of equal growth factors differ by rounding errors far below this.
+_LEAST_SPREAD = 1e-12
 
 
 def similar_countries(
@@ -28,13 +31,15 @@ def similar_countries(
     peers: int = MAX_COMPARED - 1,
     last_year: int = LAST_PATH_YEAR,
     reach: float = 1.0,
+    cells: int = PEER_CELLS,
 ) -> DataFrame:
     """Suggest peers for a comparison: the countries with the most similar recent inflation.
 
-    The search is exact. A ``reach`` below 1 makes it cheaper and misses a few of the true peers.
+    A country looks in its nearest ``cells`` of about a thousand countries each, so its work does
+    not grow with the data. That misses a few of the true peers, as does a ``reach`` below 1.
     """
     paths = _inflation_paths(spark, data_dir, last_year).toDF("id", "vector")
-    nearest = nearest_neighbours(paths, peers, reach)
+    nearest = nearest_neighbours(paths, peers, reach, visits=cells)
     return nearest.toDF("country_code", "place", "peer_code", "distance")
 
 
@@ -125,7 +130,7 @@ def wage_price_elasticity(spark: SparkSession, data_dir: str, *, min_points: int
         name: F.ln(positive(level) / years_earlier(positive(level), 1, ["country_code"]))
         for name, level in {"x": CPI, "y": "wage"}.items()
     }
-    x_varies, y_varies = (F.min(name) < F.max(name) for name in growth)
+    x_varies, y_varies = (F.max(name) - F.min(name) > _LEAST_SPREAD for name in growth)
     return (
         panel.withColumns(growth)
         .where(F.isnotnull("x") & F.isnotnull("y"))

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from macroloom.operators.components import components
@@ -12,6 +13,7 @@ from macroloom.operators.effects import year_levels
 from macroloom.operators.neighbours import nearest_neighbours
 from macroloom.plans import patterns
 from macroloom.plans.terms_sql import DOLLAR_WAGES, SECTOR_RECORDS
+from macroloom.reporting import Tally
 from tests.support import (
     assert_rows,
     rates,
@@ -86,6 +88,21 @@ def test_a_shorter_reach_finds_nearly_all_true_peers(spark, sample, folder):
     assert np.mean([distance <= seventh[code] + 1e-12 for code, _, _, distance in found]) >= 0.95
 
 
+@pytest.mark.parametrize("count", [2048, 16_384, 131_072])
+def test_visits_stay_bounded_and_recall_high_at_any_size(spark, sample, monkeypatch, count):
+    monkeypatch.setattr("macroloom.operators.neighbours._LEVELS_PER_PASS", 4)
+    generator, known = np.random.default_rng(1), list(inflation_paths(sample("sf0.1")).values())
+    paths = generator.choice(known, count) + generator.normal(0, 0.01, (count, 10))
+    points = pa.table({"id": np.arange(count).astype(str), "vector": list(paths)})
+    with Tally() as tally:
+        nearest = nearest_neighbours(spark.createDataFrame(points), 7, visits=patterns.PEER_CELLS)
+    found = nearest.toPandas().astype({"id": int}).sort_values("id")["distance"].to_numpy()
+
+    assert tally.read()["cell visits"]["rows"] <= patterns.PEER_CELLS * count
+    seventh = [np.partition(np.linalg.norm(paths - path, axis=1), 7)[7] for path in paths[:200]]
+    assert np.mean(found.reshape(count, 7)[:200].T <= np.array(seventh) + 1e-12) >= 0.9
+
+
 def test_full_reach_is_exact_with_copies_clumps_and_outliers(spark):
     generator = np.random.default_rng(1)
     matrix = np.concatenate(
@@ -262,8 +279,13 @@ def test_elasticity_is_null_where_nothing_varies(spark, tables):
         *country("BBB", [1, 2, 4, 8], [1, 4, 64, 4096]),
         *country("CCC", [1, 2, 8, 64], [5, 5, 5, 5]),
         *country("DDD", [1, 2, 8, 0], [1, 2, 3, 4]),
+        *country("EEE", [100, 110, 121, 133.1, 146.41], [1, 2, 3, 4, 5]),
+        *country("FFF", [1, 2, 3, 4, 5], [100, 110, 121, 133.1, 146.41]),
     ]
     assert_rows(
         patterns.wage_price_elasticity(spark, tables(observations=stored)),
-        [("AAA", 3, 2, 0, 1), ("BBB", 3, None, None, None), ("CCC", 3, 0, 0, None)],
+        [
+            *(("AAA", 3, 2, 0, 1), ("BBB", 3, None, None, None), ("CCC", 3, 0, 0, None)),
+            *(("EEE", 4, None, None, None), ("FFF", 4, 0, math.log(1.1), None)),
+        ],
     )
