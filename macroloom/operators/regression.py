@@ -26,8 +26,8 @@ from macroloom.storage.workspace import pinned
 _RIDGE = 1e-4
 # Weights are cut to this precision, so that the order in which tasks finish does not show in them.
 _WEIGHT_DECIMALS = 7
-_FEATURE_DECIMALS = 2
-_SCORE_STEPS = 10_000
+FEATURE_DECIMALS = 2
+SCORE_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -78,16 +78,18 @@ def fit_median_line(
     return line
 
 
-def fit_log_odds(rows: DataFrame, features: Sequence[str], label: str) -> Line:
+def fit_log_odds(
+    rows: DataFrame, features: Sequence[str], label: str, decimals: int = FEATURE_DECIMALS
+) -> Line:
     """A logistic regression for ``label``; just the smoothed rate if a class is absent.
 
     Every feature must be evidence for the label. Weights are kept from going negative, which a
     handful of positive rows could otherwise bring about by chance.
 
-    The rows are first counted on a fine grid. With features in a fixed range the solver's dozens of
-    passes thus cost the same however many rows there are.
+    The rows are first counted by their features, rounded to ``decimals``. With features in a fixed
+    range the solver's dozens of passes thus cost the same however many rows there are.
     """
-    grid = [rounded(F.col(name), _FEATURE_DECIMALS).alias(name) for name in features]
+    grid = [rounded(F.col(name), decimals).alias(name) for name in features]
     cells = pinned(rows.groupBy(*grid, label).count())
     sizes = dict(cells.groupBy(label).sum("count").collect())
     if len(sizes) < 2:
@@ -101,12 +103,12 @@ def fit_log_odds(rows: DataFrame, features: Sequence[str], label: str) -> Line:
     return Line.of(estimator.fit(_examples(cells, features, label, F.col("count"))), features)
 
 
-def ranking_quality(scored: DataFrame, score: str, label: str) -> dict:
+def ranking_quality(scored: DataFrame, score: str, label: str, steps: int = SCORE_STEPS) -> dict:
     """The rows, those with the label, and ``auc``: how often one of these outscores one without.
 
-    Scores lie between 0 and 1. Only a histogram of a fixed size is collected.
+    Scores lie between 0 and 1. They are counted in so many ``steps``, and tie within a step.
     """
-    histogram = scored.groupBy(F.floor(F.col(score) * _SCORE_STEPS)).agg(
+    histogram = scored.groupBy(F.floor(F.col(score) * steps)).agg(
         F.count_if(label), F.count_if(~F.col(label))
     )
     positives = negatives = wins = 0

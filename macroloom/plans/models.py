@@ -10,7 +10,14 @@ from macroloom.functions.measures import clipped
 from macroloom.model import COUNTRY_YEAR
 from macroloom.operators import features
 from macroloom.operators.features import TEST, TRAIN
-from macroloom.operators.regression import Line, fit_log_odds, fit_median_line, ranking_quality
+from macroloom.operators.regression import (
+    FEATURE_DECIMALS,
+    SCORE_STEPS,
+    Line,
+    fit_log_odds,
+    fit_median_line,
+    ranking_quality,
+)
 from macroloom.reporting import report
 from macroloom.sources.tables import read_table
 from macroloom.storage.workspace import pinned
@@ -74,18 +81,26 @@ def wage_imputation(
     return cases.select(*COUNTRY_YEAR, "role", "actual", predicted.alias("predicted"))
 
 
-def redenomination_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def redenomination_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feature_decimals: int = FEATURE_DECIMALS,
+    score_steps: int = SCORE_STEPS,
+) -> DataFrame:
     """Score every step of a wage series for a currency change, learning from the listed ones.
 
     Even years train and odd years test. Steps that score high but are not listed are the candidates
-    for the list.
+    for the list. Training rounds the features to ``feature_decimals``, and the reported AUC tells
+    apart ``score_steps`` levels of score. The returned scores are not rounded.
     """
     history = read_table(spark, data_dir, "currency_history")
     steps = pinned(features.wage_steps(read_table(spark, data_dir, "observations"), history))
-    log_odds = fit_log_odds(steps.where(F.col("role") == TRAIN), features.STEP_FEATURES, "listed")
+    known = steps.where(F.col("role") == TRAIN)
+    log_odds = fit_log_odds(known, features.STEP_FEATURES, "listed", feature_decimals)
 
     scored = steps.withColumn("score", log_odds.probability()).drop(*features.STEP_FEATURES)
-    quality = ranking_quality(scored.where(F.col("role") == TEST), "score", "listed")
+    quality = ranking_quality(scored.where(F.col("role") == TEST), "score", "listed", score_steps)
     _report("redenomination classifier", log_odds, quality)
     return scored
 
