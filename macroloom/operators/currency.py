@@ -31,18 +31,23 @@ def restate_wages(
     Adds ``reported_value`` and ``events_applied``. All wages of a country with any redenomination
     are rounded to ``decimals``, unless that is None.
     """
+    restated = with_events(rows, currency_history).withColumns(wage_restatement(decimals))
+    return restated.drop("events")
+
+
+def wage_restatement(decimals: int | None = MONEY_DECIMALS) -> dict[str, Column]:
+    """The columns that ``restate_wages`` sets, for rows that have their country's ``events``."""
     value, year, events = F.col("value"), F.col("year"), F.col("events")
     applies = is_wage() & events.isNotNull()
     restated = in_current_units(value, year, events)
     if decimals is not None:
         restated = F.round(restated, decimals)
     later_events = F.size(F.filter(events, lambda event: event["switch_year"] > year))
-    changes = {
+    return {
         "reported_value": value,
         "value": F.when(applies, restated).otherwise(value),
         "events_applied": F.when(applies, later_events).otherwise(0),
     }
-    return with_events(rows, currency_history).withColumns(changes).drop("events")
 
 
 def restate_rates(rates: DataFrame, currency_history: DataFrame) -> DataFrame:
@@ -53,15 +58,20 @@ def restate_rates(rates: DataFrame, currency_history: DataFrame) -> DataFrame:
     members = currency_history.select("country_code", "adoption_year", "conversion").where(
         F.isnotnull("adoption_year") & F.isnotnull("conversion")
     )
+    joined = rates.join(members, "country_code", "left")
+    return joined.withColumns(rate_restatement()).drop("adoption_year", "conversion")
+
+
+def rate_restatement() -> dict[str, Column]:
+    """The columns that ``restate_rates`` sets, for rows that have their country's euro entry."""
     rate = F.col("exchange_rate")
-    converted = F.coalesce(F.col("year") < F.col("adoption_year"), F.lit(False))
-    changes = {
+    is_before = F.coalesce(F.col("year") < F.col("adoption_year"), F.lit(False))
+    converted = is_before & F.isnotnull("conversion")
+    return {
         "published_rate": rate,
         "exchange_rate": F.when(converted, rate / F.col("conversion")).otherwise(rate),
         "converted": converted,
     }
-    joined = rates.join(members, "country_code", "left")
-    return joined.withColumns(changes).drop("adoption_year", "conversion")
 
 
 def with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -101,9 +111,23 @@ def dollar_wages(wages: DataFrame, rates: DataFrame, currency_history: DataFrame
     ``wage_usd`` has both unit corrections applied and ``uncorrected_usd`` neither.
     """
     paired = with_rates(wages, rates).where((F.col("value") > 0) & (F.col("exchange_rate") > 0))
-    restated = restate_rates(restate_wages(paired, currency_history, None), currency_history)
-    return restated.select(
-        *COUNTRY_YEAR,
-        F.try_divide("value", "exchange_rate").alias("wage_usd"),
-        F.try_divide("reported_value", "published_rate").alias("uncorrected_usd"),
+    listed = paired.join(currency_history, "country_code", "left")
+    return with_dollar_wages(listed).select(*COUNTRY_YEAR, "wage_usd", "uncorrected_usd")
+
+
+def with_dollar_wages(wages: DataFrame) -> DataFrame:
+    """Add the columns of ``dollar_wages`` to wages that have their rate and currency history."""
+    restated = wages.withColumns(wage_restatement(None) | rate_restatement())
+    return restated.withColumns(
+        {
+            "wage_usd": F.try_divide("value", "exchange_rate"),
+            "uncorrected_usd": F.try_divide("reported_value", "published_rate"),
+        }
     )
+
+
+def currencies(rates: DataFrame, currency_history: DataFrame) -> DataFrame:
+    """One row per country with all that converts its figures: ``events`` and restated ``rates``."""
+    listed = currency_history.where(F.size("events") > 0).select("country_code", "events")
+    restated = rates_by_country(restate_rates(rates, currency_history))
+    return restated.join(listed, "country_code", "full")

@@ -1,16 +1,16 @@
 """Jobs that correct currency units, convert to dollars and check the corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.measures import in_current_units, positive
 from macroloom.model import COUNTRY_YEAR, CPI, KEY
 from macroloom.operators.currency import (
-    dollar_wages,
     is_wage,
     rates_by_country,
     restate_rates,
     restate_wages,
+    with_dollar_wages,
     with_dollars,
     with_events,
     with_rates,
@@ -74,31 +74,30 @@ def redenomination_fx_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usd_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the step in dollar wages across each currency change, without and with corrections."""
-    history = read_table(spark, data_dir, "currency_history")
-    stored = read_table(spark, data_dir, "observations")
-    concerned = stored.where(is_wage()).join(history, "country_code", "left_semi")
-    in_dollars = dollar_wages(concerned, read_table(spark, data_dir, "fx_rates"), history)
-
-    redenominations = history.select(
-        "country_code",
-        F.lit("redenomination").alias("kind"),
-        F.explode("events.switch_year").alias("change_year"),
-    )
-    adoptions = history.where(F.isnotnull("adoption_year")).select(
-        "country_code", F.lit("euro").alias("kind"), F.col("adoption_year").alias("change_year")
-    )
-    changes = redenominations.unionByName(adoptions)
-    point = F.struct("year", "uncorrected_usd", "wage_usd")
+    stored = read_table(spark, data_dir, "observations").where(is_wage())
+    listed = read_table(spark, data_dir, "currency_history").join(stored, "country_code", "left")
+    in_dollars = with_dollar_wages(with_rates(listed, read_table(spark, data_dir, "fx_rates")))
+
+    def change(kind: str, year: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), year.alias("change_year"))
+
+    redenominations = F.transform("events.switch_year", lambda year: change("redenomination", year))
+    adoption = F.array(change("euro", F.col("adoption_year")))
+    changes = F.coalesce(F.concat(redenominations, adoption), adoption)
+    is_usable = (F.col("reported_value") > 0) & (F.col("published_rate") > 0)
+    point = F.when(is_usable, F.struct("year", "uncorrected_usd", "wage_usd"))
     is_before = F.col("year") < F.col("change_year")
+    key = ("country_code", "kind", "change_year")
     return (
-        changes.join(in_dollars, "country_code", "left")
-        .groupBy(changes.columns)
+        in_dollars.select("*", F.inline(changes))
+        .where(F.isnotnull("change_year"))
+        .groupBy(*key)
         .agg(
             F.max(F.when(is_before, point)).alias("before"),
             F.min(F.when(~is_before, point)).alias("after"),
         )
         .select(
-            *changes.columns,
+            *key,
             F.col("before.year").alias("year_before"),
             F.col("after.year").alias("year_after"),
             F.try_divide("after.uncorrected_usd", "before.uncorrected_usd").alias("raw_ratio"),
