@@ -1,18 +1,20 @@
 """Streams of landed feed data. They decode with the same steps as the batch jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.model import COUNTRY_YEAR, RUN_YEAR
 from macroloom.operators.codes import M49, dictionary, m49_key
-from macroloom.operators.skew import sized_lookup
-from macroloom.reporting import counted
+from macroloom.operators.frames import cached
+from macroloom.operators.skew import narrowed_to
 from macroloom.sources import food, pages, wages
 from macroloom.sources.tables import read_table
 from macroloom.storage.versions import Layout
+from macroloom.storage.workspace import pinned
 from macroloom.streaming.runner import BATCHES, StreamJob
 
 ANNUAL = Layout(key=COUNTRY_YEAR, shard_by="country_code", sort_by=COUNTRY_YEAR)
+AREA_SUMS = Layout(key=(*COUNTRY_YEAR, "code"), shard_by="country_code", sort_by=COUNTRY_YEAR)
 LATEST_FIGURES = Layout(
     key=pages.FIGURE_KEY,
     partition_by="feed",
@@ -50,21 +52,33 @@ def stream_food_annual(
 ) -> DataFrame:
     """Keep the annual food price averages current as monthly rows arrive.
 
-    The state is a sum and a count per country and year; a batch writes the years it touched.
+    The state is a sum and a count per area code and year. A batch looks up and writes only those
+    it touched. The sums of a country with several codes are also kept in a table, to be added up.
     """
     job = StreamJob(spark, data_dir, "food_prices", work_dir, batches)
-    months = food.records(job.read()).select(
-        m49_key("m49_code").alias("code"), "year", "month", "value"
-    )
-    codes = dictionary(read_table(spark, data_dir, "country_codes"), M49).select("code", "iso3")
-    mapped = sized_lookup(months, codes, ["code"])
-    years = (
-        counted(mapped, "food areas", unmapped=F.isnull("iso3"))
-        .where(F.isnotnull("iso3"))
-        .groupBy(F.col("iso3").alias("country_code"), "year")
-        .agg(F.avg("value").alias("value"), F.count("*").alias("row_count"))
-    )
-    return job.run(years, job.table("annual", ANNUAL, years.schema))
+    by_area = food.records(job.read()).groupBy(m49_key("m49_code").alias("code"), "year")
+    sums = by_area.agg(F.sum("value").alias("total"), F.count("*").alias("row_count"))
+    is_shared = (F.count("*").over(Window.partitionBy("iso3")) > 1).alias("is_shared")
+    listed = dictionary(read_table(spark, data_dir, "country_codes"), M49)
+    codes = pinned(listed.select("code", F.col("iso3").alias("country_code"), is_shared))
+
+    def means(areas: DataFrame) -> DataFrame:
+        rows = F.sum("row_count")
+        years = areas.groupBy(*COUNTRY_YEAR)
+        return years.agg((F.sum("total") / rows).alias("value"), rows.alias("row_count"))
+
+    shared = job.table("shared-areas", AREA_SUMS, sums.join(codes, "code").schema)
+    annual = job.table("annual", ANNUAL, means(sums.join(codes, "code")).schema)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(batch.join(narrowed_to(codes, batch, "code"), "code")) as areas:
+            whole, parts = areas.where("not is_shared"), areas.where("is_shared")
+            if not parts.isEmpty():
+                shared.upsert(parts)
+                whole = whole.unionByName(shared.matching(parts.select(*COUNTRY_YEAR)))
+            annual.upsert(means(whole), batch_id)
+
+    return job.run(sums, annual, upsert)
 
 
 def stream_sector_wages(

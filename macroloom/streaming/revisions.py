@@ -5,22 +5,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.functions.measures import in_dollars
 from macroloom.functions.text import or_empty
 from macroloom.model import BASE_YEAR, KEY, SERIES
-from macroloom.operators.currency import restate_rates, restate_wages, with_dollars
-from macroloom.operators.frames import cached, empty_frame, latest_per_key
-from macroloom.operators.series import rebase_to_year
-from macroloom.operators.skew import stream_distinct
+from macroloom.operators.currency import currencies, wage_restatement
+from macroloom.operators.frames import cached, latest_per_key
+from macroloom.operators.skew import narrowed_to, salted_lookup, stream_distinct
 from macroloom.operators.validation import failed_checks, is_valid
 from macroloom.operators.vintages import PRECEDENCE, as_unrevised
 from macroloom.reporting import counted
-from macroloom.sources.tables import read_table
-from macroloom.storage.store import STORE
+from macroloom.sources.tables import read_table, table_bytes
+from macroloom.storage.store import BY_REVISION, STORE
+from macroloom.storage.table import Table
 from macroloom.storage.versions import Layout
+from macroloom.storage.workspace import staged
+from macroloom.streaming.live_index import live_index
 from macroloom.streaming.runner import BATCHES, StreamJob
 
 REVISED_STORE = replace(STORE, newest_by=PRECEDENCE)
-BY_REVISION = Layout(key=("revision_id",), shard_by="revision_id", sort_by=("revision_id",))
 LIVE_INDEX = Layout(key=KEY, shard_by="country_code", sort_by=(*SERIES, "year"))
 DAILY = Layout(key=("day_start", "source"))
 
@@ -38,7 +40,8 @@ def stream_revision_upsert(
     job = StreamJob(spark, data_dir, "revisions", work_dir, batches)
     checked = job.read().withColumn("failed", failed_checks())
     quarantine = job.table("quarantine", BY_REVISION, checked.schema)
-    store = job.table("store", REVISED_STORE)
+    size = table_bytes(spark, data_dir, "observations")
+    store = Table(spark, f"{job.work_dir}/store", REVISED_STORE, size)
     if not store.exists():
         store.overwrite(as_unrevised(read_table(spark, data_dir, "observations")))
 
@@ -53,20 +56,24 @@ def stream_revision_upsert(
 def stream_usd_conversion(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Restate and convert revisions to dollars as they arrive, appending each exactly once."""
+    """Restate and convert revisions to dollars as they arrive, appending each exactly once.
+
+    Rates are restated once per call, and each batch is joined to those of its own countries only.
+    """
     job = StreamJob(spark, data_dir, "revisions", work_dir, batches)
-    history = read_table(spark, data_dir, "currency_history")
-    rates = restate_rates(read_table(spark, data_dir, "fx_rates"), history)
+    lists = (read_table(spark, data_dir, name) for name in ("fx_rates", "currency_history"))
+    known = staged(currencies(*lists), "currencies")
     columns = ("revision_id", *KEY, "value")
-    first_deliveries = stream_distinct(_valid(job.read()).select(*columns), ["revision_id"])
-
-    def converted(batch: DataFrame) -> DataFrame:
-        return with_dollars(restate_wages(batch, history), rates).select(*columns, "value_usd")
-
-    table = job.table("converted", BY_REVISION, converted(first_deliveries).schema)
+    first_deliveries = _valid(job.read()).select(*columns).dropDuplicates(["revision_id"])
+    schema = first_deliveries.withColumn("value_usd", F.col("value")).schema
+    table = job.table("converted", BY_REVISION, schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table.append(converted(batch), batch_id)
+        with cached(batch):
+            own = narrowed_to(known, batch, "country_code")
+            paired = salted_lookup(batch, own, ["country_code"], identity="revision_id")
+            dollars = in_dollars("value", F.col("rates")[F.col("year")]).alias("value_usd")
+            table.append(paired.withColumns(wage_restatement()).select(*columns, dollars), batch_id)
 
     return job.run(first_deliveries, table, append)
 
@@ -81,24 +88,11 @@ def stream_rebase(
 ) -> DataFrame:
     """Keep a live index per series, restating all its years when the base comes late or changes.
 
-    The table is its own state: a batch reads the series that it touches and writes what changed.
+    The stream keeps each country's current figures as state, and a batch writes what it changed.
     """
     job = StreamJob(spark, data_dir, "revisions", work_dir, batches)
-    figures = _valid(job.read()).select(*SERIES, "year", "value", *PRECEDENCE)
-
-    def indexed(versions: DataFrame) -> DataFrame:
-        return rebase_to_year(latest_per_key(versions, KEY, PRECEDENCE), base_year)
-
-    table = job.table("index", LIVE_INDEX, indexed(empty_frame(spark, figures.schema)).schema)
-    entry = F.struct("revision_id", "value_rebased")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            known = table.matching(batch.select(*SERIES).distinct()).withColumn("before", entry)
-            rebased = indexed(known.unionByName(batch, allowMissingColumns=True))
-            table.upsert(rebased.where(~entry.eqNullSafe(F.col("before"))), batch_id)
-
-    return job.run(figures, table, upsert).drop(*PRECEDENCE)
+    changes = live_index(_valid(job.read()), base_year)
+    return job.run(changes, job.table("index", LIVE_INDEX, changes.schema))
 
 
 def stream_load_monitor(

@@ -53,11 +53,11 @@ class StreamJob:
 
     def read(self) -> DataFrame:
         """The input as a stream: the table itself, or a copy in pieces if it has too few files."""
-        source, folder = self._source, self._source.path
-        has_enough_files = source.file_count(folder) >= self._batches
-        if not (source.is_folder() and (self._will_resume or has_enough_files)):
-            folder = source.pieces(Folder(self.spark, self.work_dir), self._batches)
-        return source.stream(folder, self._batches)
+        source, work = self._source, Folder(self.spark, self.work_dir)
+        can_follow = source.is_folder() and not work.has("pieces")
+        if can_follow and (self._will_resume or source.file_count(source.path) >= self._batches):
+            return source.stream(source.path, self._batches)
+        return source.stream(source.pieces(work, self._batches), self._batches)
 
     def table(self, name: str, layout: Layout, schema: StructType | None = None) -> Table:
         """A table in the work folder. With a schema it is created if it is missing."""

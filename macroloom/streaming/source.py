@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macroloom.sources.tables import (
     FILES_OF_ANY_AGE,
@@ -13,6 +14,7 @@ from macroloom.sources.tables import (
     table_path,
 )
 from macroloom.storage.files import Folder
+from macroloom.storage.table import is_table_folder
 from macroloom.storage.workspace import new_name
 
 _MOST_BATCH_BYTES_PER_CORE = 256 << 20
@@ -20,6 +22,10 @@ _MOST_BATCH_BYTES_PER_CORE = 256 << 20
 _LEAST_TASK_BYTES = 512 << 10
 
 
+class InputChanged(RuntimeError):
+    """A stream was resumed on other input than it has worked off, so its tables would be wrong."""
+
+
 class TableSource:
     """The input table ``name``, and how its size decides the shape of a stream over it."""
 
@@ -32,8 +38,9 @@ class TableSource:
         self.bytes = table_bytes(spark, data_dir, name)
 
     def is_folder(self) -> bool:
-        """Whether the table is a folder, in which more files can land."""
-        return Folder(self._spark, self.path).exists()
+        """Whether the table is a plain folder, in which more files can land."""
+        is_published = is_table_folder(self._spark, self.path)
+        return Folder(self._spark, self.path).exists() and not is_published
 
     def file_count(self, folder: str) -> int:
         """The number of data files of the table, or of a copy of it."""
@@ -46,15 +53,29 @@ class TableSource:
     def pieces(self, work: Folder, batches: int) -> str:
         """The folder of a copy in enough files for so many batches. It is made once per ``work``.
 
-        A file stream cannot take less than a file at a time.
+        A file stream cannot take less than a file at a time, nor follow a published table. A copy
+        cannot follow its source either, so this raises ``InputChanged`` once the two differ.
         """
-        if not work.has("pieces"):
+        state = self._state()
+        if not (work.has("pieces") or work.has("checkpoint")):
             rows = scan_table(self._spark, self._data_dir, self._name)
             file_rows = math.ceil(rows.count() / (batches * self.tasks_per_batch(batches)))
             name = new_name("pieces")
             rows.write.option("maxRecordsPerFile", file_rows).parquet(f"{work.path}/{name}")
-            work.add_text("pieces", name)
-        return f"{work.path}/{work.read_text('pieces')}"
+            work.add_text("pieces", f"{name} {state}")
+        name, _, copied = (work.read_text("pieces") if work.has("pieces") else "").partition(" ")
+        if copied != state:
+            raise InputChanged(
+                f"{self.path} has changed since the stream in {work.path} began; use a new work "
+                "folder, and keep input that grows as a folder in which files are only added"
+            )
+        return f"{work.path}/{name}"
+
+    def _state(self) -> str:
+        """A digest of the paths, lengths and times of the table's files."""
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(reader.load(self.path).agg(digest).first()[0])
 
     def stream(self, folder: str, batches: int) -> DataFrame:
         """The files in ``folder`` as a stream that takes them in at least so many batches.

@@ -180,6 +180,13 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution ended up with."""
     result.collect()

@@ -1,27 +1,37 @@
 """Streams resume after a stop, and keep their tables current while files land."""
 
 import os
+import random
+from itertools import product
 from pathlib import Path
+from string import ascii_uppercase
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from macroloom.catalog import JOBS
 from macroloom.reporting import Tally
+from macroloom.sources.tables import publish_table, read_table
 from macroloom.storage.table import Table
 from macroloom.streaming import feeds, feeds_sql, revisions, revisions_sql
 from macroloom.streaming.runner import StreamJob
+from macroloom.streaming.source import InputChanged
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    code_entry,
     day,
+    food_row,
+    history,
     observation,
     page,
+    rates,
     record,
     responses,
     revision,
     sector_row,
     settings,
+    shuffled_bytes,
     write_table,
 )
 
@@ -157,3 +167,89 @@ def test_the_monitor_counts_by_utc_day_in_any_session_time_zone(spark, deliver):
         deliver(revisions.stream_load_monitor, "revisions", first)
         result = deliver(revisions.stream_load_monitor, "revisions", *later)
     assert_rows(result, [(day(0), "test", 3, 1, 1, 1990, 2000)])
+
+
+def test_a_stream_refuses_to_resume_on_a_file_that_has_changed(spark, tmp_path):
+    def run(*wages: str):
+        rows = [sector_row("A", "2000", wage) for wage in wages]
+        write_table(tmp_path / "wage_sectors.parquet", "wage_sectors", rows)
+        return feeds.stream_sector_wages(spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+
+    assert_rows(run("10"), [("A", 2000, 10, False)])
+    with pytest.raises(InputChanged):
+        run("10", "30")
+
+
+def test_a_stream_reads_the_newest_version_of_a_published_table(spark, tables, tmp_path):
+    for wage in ("10", "30"):
+        landed = tables(wage_sectors=[sector_row("A", "2000", wage)])
+        publish_table(read_table(spark, landed, "wage_sectors"), str(tmp_path), "wage_sectors")
+    assert_rows(feeds.stream_sector_wages(spark, str(tmp_path)), [("A", 2000, 30, False)])
+
+
+def test_late_months_under_another_code_of_a_country_join_its_mean(deliver, tmp_path):
+    codes = {"001": "AAA", "2": "AAA", "02": "ZZZ", "3": "BBB"}
+    listed = [code_entry("m49", *entry) for entry in codes.items()]
+    write_table(tmp_path / "country_codes.parquet", "country_codes", listed)
+
+    def landed(*rows):
+        months = (food_row(code, "2000", value) for code, value in rows)
+        return deliver(feeds.stream_food_annual, "food_prices", *months)
+
+    first = landed(("'01", "10"), ("1", "10"), ("3", "0"), ("3", ".."), ("9", "5"), ("", "5"))
+    assert_rows(first, [("AAA", 2000, 10, 2), ("BBB", 2000, 0, 1)])
+    assert_rows(landed(("2", "40"), ("3", "3")), [("AAA", 2000, 20, 3), ("BBB", 2000, 1.5, 2)])
+
+
+def test_each_revision_is_converted_once_and_superseded_ones_stay(deliver, tmp_path):
+    changes = [history("AAA", {2001: 1000}, adoption_year=2001, conversion=4)]
+    changes += [history("BBB", {9: 2})]
+    published = rates("AAA", {2000: 8, 2001: 3, 2002: 0})
+    write_table(tmp_path / "currency_history.parquet", "currency_history", changes)
+    write_table(tmp_path / "fx_rates.parquet", "fx_rates", published)
+    wage = revision(1, "AAA", 2000, 5000, indicator="monthly_wage")
+    deliver(revisions.stream_usd_conversion, "revisions", wage, wage, revision(2, "AAA", 2001, 1))
+    later = [revision(3, "AAA", 2001, 2), revision(4, "AAA", 2002, 1)]
+    later += [revision(5, "AAA", 2001, None)]
+    unrated = revision(6, "BBB", 8, 1, indicator="monthly_wage")
+    assert_rows(
+        deliver(revisions.stream_usd_conversion, "revisions", wage, *later, unrated),
+        [(1, 5, 2.5), (2, 1, 0.3333), (3, 2, 0.6667), (4, 1, None), (6, 0.5, None)],
+        *("revision_id", "value", "value_usd"),
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_rebase", "stream_usd_conversion", "stream_food_annual", "stream_revision_upsert"],
+)
+def test_a_small_batch_shuffles_little_against_large_tables(
+    spark, deliver, tmp_path, monkeypatch, name
+):
+    codes, value = list(map("".join, product(ascii_uppercase, repeat=3))), random.Random(1).random
+    figures = [(code, year, value()) for code in codes[:500] for year in range(1980, 2020)]
+    lists = {
+        "observations": [observation(*figure) for figure in figures],
+        "fx_rates": [rates(code, {year: rate})[0] for code, year, rate in figures],
+        "currency_history": [history(code, {2000: 1 + value()}) for code in codes],
+        "country_codes": [code_entry("m49", str(n), code) for n, code in enumerate(codes, 1)],
+    }
+    for table, rows in lists.items():
+        write_table(tmp_path / f"{table}.parquet", table, rows)
+    table, rows = "revisions", [revision(n, *figure) for n, figure in enumerate(figures)]
+    if name == "stream_food_annual":
+        table = "food_prices"
+        rows = [food_row(str(n), "2000", str(value())) for n in range(1, 9999)]
+    run, costs = StreamJob.run, []
+
+    def measured(*arguments):
+        before = shuffled_bytes(spark)
+        result = run(*arguments)
+        costs.append(shuffled_bytes(spark) - before)
+        return result
+
+    monkeypatch.setattr(StreamJob, "run", measured)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        deliver(JOBS[name], table, *rows[1:])
+        assert deliver(JOBS[name], table, rows[0]).count() == len(rows)
+    assert costs[0] > 100_000 and costs[1] < 10_000
