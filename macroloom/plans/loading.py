@@ -15,7 +15,7 @@ from macroloom.operators.validation import failed_checks, has_country_code, is_v
 from macroloom.operators.vintages import effective_revisions, validity_spans, with_revisions
 from macroloom.plans.extracts import cpi_extract
 from macroloom.sources.tables import read_table, table_bytes
-from macroloom.storage.store import display_rows, open_store
+from macroloom.storage.store import BY_REVISION, display_rows, open_store
 from macroloom.storage.table import Table
 from macroloom.storage.versions import Layout
 from macroloom.storage.workspace import new_folder, pinned, staged
@@ -41,11 +41,13 @@ def staged_row_validation(
     accepted: str | None = None,
     quarantine: str | None = None,
 ) -> DataFrame:
-    """Sort each staged revision into an accepted or a quarantine table, and list the outcomes."""
+    """Sort each staged revision into an accepted or a quarantine table, and list the outcomes.
+
+    Both tables keep the revisions of earlier loads, and the list covers those too.
+    """
     revisions = read_table(spark, data_dir, "revisions")
-    passed = Table(spark, accepted or new_folder(spark, "accepted"))
-    passed.overwrite(revisions.where(is_valid()).distinct())
-    failed = _set_aside(revisions, quarantine)
+    passed = _add_revisions(revisions.where(is_valid()), accepted or new_folder(spark, "accepted"))
+    failed = set_aside(revisions, quarantine)
     outcomes = passed.read().withColumn("failed", F.lit("")).unionByName(failed.read())
     return outcomes.select("revision_id", (F.col("failed") == "").alias("valid"), "failed")
 
@@ -59,7 +61,7 @@ def revision_upsert(
     """
     table = _filled_store(data_dir, store, read_table(spark, data_dir, "observations"))
     revisions = read_table(spark, data_dir, "revisions")
-    _set_aside(revisions, quarantine)
+    set_aside(revisions, quarantine)
     action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     winners = effective_revisions(table.read(), revisions.where(is_valid()))
     changes = staged(winners.withColumn("action", action).drop("stored"), "changes")
@@ -140,11 +142,22 @@ def _filled_store(data_dir: str, path: str | None, first_rows: DataFrame) -> Tab
     table = _store(first_rows.sparkSession, data_dir, path)
     if not table.exists():
         table.overwrite(first_rows)
+    if differing := set(table.read().columns) ^ set(first_rows.columns):
+        raise ValueError(
+            f"the store at {table.path} is of another kind than this job keeps: "
+            f"they differ in {', '.join(sorted(differing))}"
+        )
     return table
 
 
-def _set_aside(revisions: DataFrame, path: str | None) -> Table:
-    spark = revisions.sparkSession
-    table = Table(spark, path or new_folder(spark, "quarantine"))
-    table.overwrite(revisions.where(~is_valid()).distinct().withColumn("failed", failed_checks()))
+def set_aside(revisions: DataFrame, path: str | None) -> Table:
+    """Add the invalid revisions, with their faults, to the quarantine at ``path`` or a new one."""
+    invalid = revisions.where(~is_valid()).withColumn("failed", failed_checks())
+    return _add_revisions(invalid, path or new_folder(revisions.sparkSession, "quarantine"))
+
+
+def _add_revisions(revisions: DataFrame, path: str) -> Table:
+    table = Table(revisions.sparkSession, path, BY_REVISION)
+    write = table.upsert if table.exists() else table.overwrite
+    write(revisions.distinct())
     return table

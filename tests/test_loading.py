@@ -203,3 +203,20 @@ def test_a_pull_is_complete_once_its_retried_page_has_landed(spark, tables):
             ("fx", 1, 1, 1, None, None, 0, 0, False),
         ],
     )
+
+
+def test_a_later_load_keeps_the_accepted_and_the_rejected_of_earlier_ones(spark, tables, tmp_path):
+    paths = {name: str(tmp_path / name) for name in ("accepted", "quarantine")}
+    for first in (1, 3, 3):
+        staged = [revision(first, "AAA", 2000, 1), revision(first + 1, "AAA", 2000, None)]
+        result = loading.staged_row_validation(spark, tables(revisions=staged), **paths)
+    assert_rows(result, [(1, True), (2, False), (3, True), (4, False)], "revision_id", "valid")
+
+
+def test_a_store_of_another_kind_is_refused_before_any_write(spark, tables, tmp_path):
+    data_dir = tables(observations=series("AAA", "cpi", {2016: 1}))
+    store, quarantine = tmp_path / "store", tmp_path / "quarantine"
+    loading.incremental_rebase(spark, data_dir, store=str(store))
+    with pytest.raises(ValueError, match="differ in value_rebased"):
+        loading.revision_upsert(spark, data_dir, store=str(store), quarantine=str(quarantine))
+    assert not quarantine.exists()
