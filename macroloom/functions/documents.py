@@ -8,7 +8,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # RFC 4180 fields and records. The quantifiers are possessive, so matching never backtracks.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+CSV_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -28,7 +28,7 @@ def json_document(body: Column, schema: str) -> Column:
 def csv_records(body: Column) -> Column:
     """The non-blank records of a CSV text. A line break inside quotes does not end a record."""
     start = body.startswith(_BYTE_ORDER_MARK).cast("int") + 1
-    return F.regexp_extract_all(F.substr(body, start), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(F.substr(body, start), F.lit(CSV_RECORD), 0)
 
 
 def csv_fields(record: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import io
 import lzma
+import re
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator, Mapping
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.documents import csv_fields, csv_records, csv_value
+from macroloom.functions.documents import CSV_RECORD, csv_fields, csv_records, csv_value
 from macroloom.reporting import counted
 
 _UNREADABLE = (
@@ -24,7 +25,7 @@ _UNREADABLE = (
     RuntimeError,
     ValueError,
 )
-_UNPACKED_BATCH_BYTES = 16 << 20
+_CHUNK_CHARS = 4 << 20
 
 
 def csv_rows(
@@ -58,30 +59,41 @@ def csv_rows(
     return counted(records.select(*carried, *values), f"records in {stage}")
 
 
-def first_members(archives: DataFrame) -> DataFrame:
-    """``archive_id`` and the UTF-8 ``body`` of each archive's first member, null if unreadable.
+def first_members(archives: DataFrame, chunk_chars: int = _CHUNK_CHARS) -> DataFrame:
+    """``archive_id`` and each archive's first member as CSV ``body``, which is null if unreadable.
 
-    Spark has no ZIP function, so this one step runs in Python. The functions are local so that
-    they travel with the job, whether or not this package is installed on the executors.
+    A large member comes in several bodies of whole records, each under the header, so it need not
+    fit in memory. Spark has no ZIP function, so this one step runs in Python. The functions are
+    local so that they travel with the job, whether or not the executors have this package.
     """
+    record = re.compile(CSV_RECORD)
 
-    def first_member(content: bytes | None) -> str | None:
+    def blocks(content: bytes | None) -> Iterator[str]:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+            member = io.TextIOWrapper(archive.open(archive.infolist()[0]), "utf-8-sig", newline="")
+            yield from iter(lambda: member.read(chunk_chars), "")
+
+    def bodies(content: bytes | None) -> Iterator[str | None]:
         try:
-            with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-                return archive.read(archive.infolist()[0]).decode()
+            # Damage may show only at the very end, and then no part of the member must be used.
+            count = sum(1 for _ in blocks(content))
         except _UNREADABLE:
-            return None
+            yield None
+            return
+        text = ""
+        for number, block in enumerate(blocks(content), start=1):
+            text += block
+            if number < count and len(records := list(record.finditer(text))) > 2:
+                yield text[: records[-1].start()]
+                text = f"{records[0].group()}\n{text[records[-1].start() :]}"
+        yield text
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies, size = [], 0
-            for done, content in enumerate(batch["content"], start=1):
-                bodies.append(first_member(content.as_py()))
-                size += len(bodies[-1] or "")
-                if size >= _UNPACKED_BATCH_BYTES or done == len(batch):
-                    ids = batch["archive_id"][done - len(bodies) : done]
-                    yield pa.record_batch({"archive_id": ids, "body": pa.array(bodies, "string")})
-                    bodies, size = [], 0
+            for row, content in enumerate(batch["content"]):
+                for body in bodies(content.as_py()):
+                    archive = batch.slice(row, 1).select(["archive_id"])
+                    yield archive.append_column("body", pa.array([body], "string"))
 
     packed = archives.select("archive_id", "content")
     return packed.mapInArrow(unpack, "archive_id bigint, body string")

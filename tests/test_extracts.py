@@ -11,6 +11,7 @@ import pytest
 from macroloom.plans import extracts
 from macroloom.plans.extracts_sql import ANNUAL_FIGURES
 from macroloom.reporting import Tally
+from macroloom.sources.csv_bodies import csv_rows, first_members
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -274,3 +275,14 @@ def test_feed_series_are_ordered_and_flatten_to_the_annual_figures(spark, sample
     assert len({(row.feed, row.country_code) for row in rows}) == len(rows)
     for row in rows:
         assert (row.points, row.point_count) == (sorted(row.points), len(row.points))
+
+
+def test_a_large_member_is_unpacked_in_chunks_of_whole_records(spark):
+    text = "\ufeffn,note\r\n" + "".join(f'{n},"line\n""{n}"", é"\r\n' for n in range(200))
+    whole = zipped(text.encode())
+    # The second archive is damaged on purpose, in the last byte of its member.
+    rows = [(1, whole), (2, zipped(text.encode() + b"\xff"))]
+    bodies = first_members(spark.createDataFrame(rows, "archive_id long, content binary"), 101)
+    assert bodies.where("length(body) > 150").isEmpty()
+    records = csv_rows(bodies, {"n": "n", "note": "note"}, ["n"], "archives")
+    assert rows_of(records) == sorted((1, str(n), f'line\n"{n}", é') for n in range(200))
