@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.text import unquoted
-from macroloom.model import RUN_YEAR
+from macroloom.functions.text import or_empty, unquoted
+from macroloom.model import ALL_FEEDS, RUN_YEAR
 from macroloom.operators import requests
 from macroloom.operators.search import containing
 from macroloom.operators.selections import fetched_series
-from macroloom.operators.skew import salted_lookup
+from macroloom.operators.skew import lookup, narrowed_to, salted_lookup
 from macroloom.operators.validation import is_valid
 from macroloom.operators.vintages import figures_as_of
-from macroloom.plans.etl import unified_feeds
 from macroloom.sources import food
+from macroloom.sources.feeds import annual_figures
 from macroloom.sources.tables import read_table
 from macroloom.storage.workspace import pinned
 
+_SPELLING = ("m49_code", "area_code", "area")
+_RECORD = ("area_name", "year", "value", "indicator_name")
+
 
 def multi_country_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each data request with one series per code, an empty one where there is no data."""
@@ -26,10 +29,15 @@ def multi_country_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_fetch(spark: SparkSession, data_dir: str, *, run_year: int = RUN_YEAR) -> DataFrame:
     """Answer each data request straight from the landed feeds, without waiting for a publish.
 
-    Gives one row per request, code and year. A code without data has one row, with nulls.
+    A request in ``feed_requests`` names one of the six feeds, and codes of any length. Gives one
+    row per request, code and year, as reported. A code without data has one row, with nulls.
     """
-    asked = read_table(spark, data_dir, "view_requests")
-    series = fetched_series(asked, unified_feeds(spark, data_dir, run_year=run_year))
+    asked = read_table(spark, data_dir, "feed_requests").withColumn("kind", F.lit(requests.FETCH))
+    wanted = pinned(requests.fetched_countries(asked).select("country_code").distinct())
+    figures = annual_figures(spark, data_dir, ALL_FEEDS, run_year)
+    # Spark moves a broadcast semi-join below the feeds' aggregations, to the decoded records.
+    figures = narrowed_to(figures, wanted, "country_code")
+    series = fetched_series(asked, figures.withColumnRenamed("feed", "indicator_type"))
     return series.select("request_id", "country_code", F.inline_outer("points"))
 
 
@@ -48,8 +56,44 @@ def food_area_search(spark: SparkSession, data_dir: str) -> DataFrame:
     Of several matching areas the one with most rows wins, then the smallest code. Each distinct
     query is resolved once, against one summary row per spelling of an area.
     """
+    searches, _, resolved = _resolved_searches(spark, data_dir)
+    return salted_lookup(searches, resolved, ["code"], identity="request_id").select(
+        "request_id",
+        "matched_by",
+        "m49_code",
+        F.zeroifnull("records").alias("records"),
+        "first_year",
+        "last_year",
+    )
+
+
+def food_area_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each search the monthly food price records of the area that it resolves to.
+
+    These are the records that ``food_area_search`` counts: those of that area that match the query
+    themselves. A search without records has one row, with nulls.
+    """
+    searches, areas, resolved = _resolved_searches(spark, data_dir)
+    resolved = pinned(resolved.select("code", "name_part", "matched_by", "m49_code", "records"))
+    by_code = (F.col("m49_code") == F.col("code")) | (F.col("area_code") == F.col("code"))
+    fits = F.when(F.col("matched_by") == "code", by_code).otherwise(F.contains("name", "name_part"))
+    spelling = F.struct(*_SPELLING).alias("spelling")
+    # Queries meet spellings first, so only the records that are returned are paired with them.
+    wanted = lookup(resolved, areas.select(*_SPELLING, "name"), ["m49_code"], "inner").where(fits)
+    wanted = wanted.select(spelling, "code", "matched_by", "m49_code")
+    rows = food.records(read_table(spark, data_dir, "food_prices"), "area")
+    found = rows.select(spelling, *_RECORD).join(wanted, "spelling")
+    without = resolved.where(F.zeroifnull("records") == 0)
+    answers = found.unionByName(without, allowMissingColumns=True)
+    # Salt spreads a frequent query. In an inner join, adaptive execution can split a large area.
+    answered = salted_lookup(searches, answers, ["code"], "request_id", share=1, how="inner")
+    return answered.select("request_id", "matched_by", "m49_code", *_RECORD)
+
+
+def _resolved_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    """The searches with their query as ``code``, the areas' spellings, and each query's area."""
     searches = requests.of_kind(read_table(spark, data_dir, "view_requests"), requests.SEARCH)
-    searches = searches.select("request_id", unquoted("area_query").alias("code"))
+    searches = searches.select("request_id", or_empty(unquoted("area_query")).alias("code"))
     queries = searches.select("code").distinct().withColumn("name_part", F.lower("code"))
     areas = pinned(_area_spellings(read_table(spark, data_dir, "food_prices")))
 
@@ -57,18 +101,12 @@ def food_area_search(spark: SparkSession, data_dir: str) -> DataFrame:
     by_code = _best_area(codes.where(F.col("code") != ""), "code", "by_code")
     names = containing(areas, "name", queries.select("name_part").distinct())
     by_name = _best_area(names, "name_part", "by_name")
-    resolved = queries.join(by_code, "code", "left").join(by_name, "name_part", "left")
+    both = queries.join(by_code, "code", "left").join(by_name, "name_part", "left")
 
     matched_by = F.when(F.isnotnull("by_code"), "code").when(F.isnotnull("by_name"), "name")
     area = F.coalesce("by_code", "by_name")
-    return salted_lookup(searches, resolved, ["code"], identity="request_id").select(
-        "request_id",
-        matched_by.otherwise("none").alias("matched_by"),
-        area["m49_code"].alias("m49_code"),
-        F.zeroifnull(area["records"]).alias("records"),
-        area["first_year"].alias("first_year"),
-        area["last_year"].alias("last_year"),
-    )
+    resolved = both.withColumns({"matched_by": matched_by.otherwise("none"), "area": area})
+    return searches, areas, resolved.select("code", "name_part", "matched_by", "area.*")
 
 
 def _area_spellings(food_prices: DataFrame) -> DataFrame:
@@ -76,7 +114,7 @@ def _area_spellings(food_prices: DataFrame) -> DataFrame:
     return (
         food.typed_rows(food_prices, "area")
         .where(F.col("m49_code") != "")
-        .groupBy("m49_code", "area_code", "area")
+        .groupBy(*_SPELLING)
         .agg(
             F.count("*").alias("row_count"),
             F.count(year).alias("records"),

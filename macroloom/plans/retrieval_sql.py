@@ -1,6 +1,6 @@
 """What the jobs that answer data requests return, in DuckDB SQL."""
 
-from macroloom.plans.etl_sql import UNIFIED_FEEDS
+from macroloom.plans.extracts_sql import ANNUAL_FIGURES
 from macroloom.plans.terms_sql import FOOD_ROWS, IN_RANGE, NEWEST_FIRST, VERSIONS, unquoted
 
 _FETCHED = """
@@ -18,9 +18,13 @@ FROM ({_FETCHED}) f LEFT JOIN observations o
 GROUP BY request_id, f.country_code"""
 
 FEED_FETCH = f"""
-SELECT request_id, f.country_code, year, value
-FROM ({_FETCHED}) f LEFT JOIN ({UNIFIED_FEEDS}) u
-  ON u.country_code = f.country_code AND u.indicator_type = f.indicator_type AND {IN_RANGE}"""
+WITH asked AS (
+    SELECT DISTINCT request_id, indicator_type, year_from, year_to, upper(code) AS country_code
+    FROM (SELECT *, unnest(codes) AS code FROM feed_requests) WHERE code IS NOT NULL
+)
+SELECT request_id, asked.country_code, year, value
+FROM asked LEFT JOIN ({ANNUAL_FIGURES}) f
+  ON f.country_code = asked.country_code AND feed = indicator_type AND {IN_RANGE}"""
 
 FETCH_AS_OF = f"""
 SELECT request_id, country_code, year, value, ingested_at
@@ -28,12 +32,13 @@ FROM ({_FETCHED}) JOIN ({VERSIONS}) USING (country_code, indicator_type)
 WHERE {IN_RANGE} AND ingested_at <= requested_at
 QUALIFY row_number() OVER (PARTITION BY request_id, country_code, year {NEWEST_FIRST}) = 1"""
 
-FOOD_AREA_SEARCH = f"""
+_RESOLVED = f"""
 WITH searches AS (
     SELECT request_id, nullif({unquoted("area_query")}, '') AS query
     FROM view_requests WHERE kind = 'search'
 ), matches AS (
     SELECT query, m49_code, CASE WHEN value IS NOT NULL THEN year END AS year,
+           area_name, value, item AS indicator_name,
            CASE WHEN query IN (m49_code, area_code) THEN 'code' ELSE 'name' END AS matched_by
     FROM (SELECT DISTINCT query FROM searches) JOIN ({FOOD_ROWS})
       ON query IN (m49_code, area_code) OR contains(lower(area), lower(query))
@@ -43,7 +48,15 @@ WITH searches AS (
            max(year) AS last_year
     FROM matches GROUP BY query, matched_by, m49_code
     QUALIFY row_number() OVER (PARTITION BY query ORDER BY matched_by, count(*) DESC, m49_code) = 1
-)
+)"""
+
+FOOD_AREA_SEARCH = f"""{_RESOLVED}
 SELECT request_id, coalesce(matched_by, 'none') AS matched_by, m49_code,
        coalesce(records, 0) AS records, first_year, last_year
 FROM searches LEFT JOIN best USING (query)"""
+
+FOOD_AREA_RECORDS = f"""{_RESOLVED}
+SELECT request_id, coalesce(matched_by, 'none') AS matched_by, m49_code, area_name, year, value,
+       indicator_name
+FROM searches LEFT JOIN best USING (query)
+LEFT JOIN (FROM matches WHERE year IS NOT NULL) USING (query, matched_by, m49_code)"""

@@ -43,10 +43,17 @@ SCHEMAS = {
         "request_id bigint, requested_at timestamp, kind string, codes array<string>, "
         "indicator_type string, year_from int, year_to int, usd boolean, area_query string"
     ),
+    "feed_requests": (
+        "request_id bigint, requested_at timestamp, codes array<string>, indicator_type string, "
+        "year_from int, year_to int"
+    ),
 }
 
 # Tables whose every row, a document or a request, turns into hundreds of rows.
-_EXPANDING_TABLES = ("api_responses", "wage_files", "food_archives", "view_requests")
+_EXPANDING_TABLES = (
+    *("api_responses", "wage_files", "food_archives"),
+    *("view_requests", "feed_requests"),
+)
 _BYTES_PER_CORE = 16 << 20
 
 # By default a file stream silently passes over files dated a week before the newest it has seen.

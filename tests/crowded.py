@@ -172,3 +172,15 @@ class CrowdedTables:
             nested = json.dumps([{"about": {}} | json.loads(body)[0], json.loads(body)[1]])
             row["body"] = self.pick([body, body, body, nested, body[:-1], None])
         return self._numbered("response_id", rows)
+
+    def feed_requests(self) -> list[dict]:
+        lists = [self.chance.choices([*ODD_CODES, "XM", None], k=size) for size in range(12)]
+        rows = self._rows(
+            200,
+            codes=[*lists, None],
+            indicator_type=[*INDICATORS, "fx", "annual_wage", None],
+            year_from=[None, 1960, 2016],
+            year_to=[None, 2015, 2016],
+            requested_at=[day(0)],
+        )
+        return self._numbered("request_id", rows)
