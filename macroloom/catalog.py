@@ -12,6 +12,7 @@ from macroloom.plans import (
     dashboard,
     etl,
     extracts,
+    incremental,
     loading,
     models,
     patterns,
@@ -25,7 +26,7 @@ from macroloom.streaming import feeds, revisions
 
 _JOB_ARGUMENTS = ["spark", "data_dir"]
 _MODULES = (
-    *(extracts, etl, recovery, loading, audits, dashboard, retrieval),
+    *(extracts, etl, incremental, recovery, loading, audits, dashboard, retrieval),
     *(currency, series, wages, sketches, patterns, models, feeds, revisions),
 )
 
@@ -38,4 +39,9 @@ def _jobs_of(module: ModuleType) -> Iterator[Callable[..., DataFrame]]:
             yield member
 
 
-JOBS = {job.__name__: job for module in _MODULES for job in _jobs_of(module)}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of some modules, by name."""
+    return {job.__name__: job for module in modules for job in _jobs_of(module)}
+
+
+JOBS = jobs_in(*_MODULES)

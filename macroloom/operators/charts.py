@@ -9,7 +9,7 @@ country one point per indicator and year, and a comparison has at most eight cou
 ``stored`` is any table with the store's key, ``country_name``, ``value`` and ``value_usd``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from macroloom.functions.labels import country_label
 from macroloom.functions.measures import index_value
 from macroloom.model import SERIES
 from macroloom.operators.requests import (
+    COMPARE,
     charted_countries,
     compared_countries,
     points_in_range,
@@ -26,6 +27,7 @@ from macroloom.operators.requests import (
 from macroloom.operators.series import pack_series
 
 _AMOUNTS = ("value", "value_usd")
+_NAMED = (*_AMOUNTS, "country_name")
 _PLOTTED = ("year", "measure", "base_year", "index_value")
 
 
@@ -57,16 +59,28 @@ def comparison_charts(requests: DataFrame, stored: DataFrame) -> DataFrame:
     The base year is chosen before rows without a dollar value are dropped, so that switching the
     measure does not move it. Without a common year the index is null.
     """
-    series = pack_series(stored, (*_AMOUNTS, "country_name"))
+    label = country_label().alias("country_label")
+    return _compared_points(requests, stored).select("request_id", "country_code", label, *_PLOTTED)
+
+
+def all_charts(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """The points of both kinds of chart, each with its stored name and its plotted ``amount``."""
+    countries = _requested_lines(requests, stored, _NAMED).withColumn("base_year", _latest_start())
+    point = ("request_id", "kind", "country_code", "country_name", "indicator_type", "year")
+    columns = (*point, "measure", "amount", "base_year", "index_value")
+    compared = _compared_points(requests, stored).withColumn("kind", F.lit(COMPARE))
+    return _plot(countries, "indicator_type").select(*columns).union(compared.select(*columns))
+
+
+def _compared_points(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    line = _line(F.col("country_code"), points_in_range("points"))
     visible = (
-        with_series(compared_countries(requests), series, SERIES)
-        .select("request_id", "usd", _line(F.col("country_code"), points_in_range("points")))
-        .groupBy("request_id", "usd")
+        with_series(compared_countries(requests), pack_series(stored, _NAMED), SERIES)
+        .select("request_id", "usd", "indicator_type", line)
+        .groupBy("request_id", "usd", "indicator_type")
         .agg(_drawable(F.collect_list("line")).alias("lines"))
     )
-    charts = _in_measure(visible.withColumn("base_year", _first_common_year()))
-    label = country_label().alias("country_label")
-    return _plot(charts, "country_code").select("request_id", "country_code", label, *_PLOTTED)
+    return _plot(_in_measure(visible.withColumn("base_year", _first_common_year())), "country_code")
 
 
 def _line(name: Column, points: Column) -> Column:
@@ -84,14 +98,17 @@ def _thinned(choose_points: Callable[[Column], Column]) -> Column:
     )
 
 
-def _country_lines(stored: DataFrame) -> DataFrame:
-    series = pack_series(stored.repartition("country_code"), _AMOUNTS)
+def _country_lines(stored: DataFrame, fields: Sequence[str] = _AMOUNTS) -> DataFrame:
+    series = pack_series(stored.repartition("country_code"), fields)
     lines = F.collect_list(_line(F.col("indicator_type"), F.col("points")))
     return series.groupBy("country_code").agg(lines.alias("lines"))
 
 
-def _requested_lines(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    charts = with_series(charted_countries(requests), _country_lines(stored), ["country_code"])
+def _requested_lines(
+    requests: DataFrame, stored: DataFrame, fields: Sequence[str] = _AMOUNTS
+) -> DataFrame:
+    lines = _country_lines(stored, fields)
+    charts = with_series(charted_countries(requests), lines, ["country_code"])
     return _in_measure(charts.withColumn("lines", _thinned(points_in_range)))
 
 
@@ -135,5 +152,5 @@ def _plot(charts: DataFrame, line_column: str, line_base: Column | None = None)
     base_point = F.get("line.points", F.array_position("line.points.year", F.col("base_year")) - 1)
     based = lines.withColumns({line_column: F.col("line.name"), "base_point": base_point})
     points = based.withColumn("point", F.explode("line.points"))
-    index = index_value(amount(F.col("point")), amount(F.col("base_point")))
-    return points.select("*", "point.*", index.alias("index_value"))
+    plotted = points.select("*", "point.*", amount(F.col("point")).alias("amount"))
+    return plotted.withColumn("index_value", index_value("amount", amount(F.col("base_point"))))

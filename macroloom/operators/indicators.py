@@ -63,10 +63,17 @@ def finished_rows(
     Every step works by country, so together they shuffle the rows once.
     """
     named = fill_names(indicator_rows(figures), country_codes)
-    rates = restate_rates(exchange_rates(figures), currency_history)
-    valued = series_with_dollars(restate_wages(named, currency_history), rates)
+    return corrected_rows(named, exchange_rates(figures), currency_history, base_year)
+
+
+def corrected_rows(
+    reported: DataFrame, rates: DataFrame, currency_history: DataFrame, base_year: int
+) -> DataFrame:
+    """The rows to publish for whole series as reported, given the rates as published."""
+    rates = restate_rates(rates, currency_history)
+    valued = series_with_dollars(restate_wages(reported, currency_history), rates)
     kept = without_sparse_wages(rebase_to_year(valued, base_year))
-    return kept.select(*FIGURE, "value_rebased", "value_usd", "indicator_type", "source")
+    return kept.select(*FIGURE, "value_rebased", "value_usd", *reported.drop(*FIGURE).columns)
 
 
 def feed_metrics(*feeds: str) -> dict[str, Column]:

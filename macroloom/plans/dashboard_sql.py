@@ -125,3 +125,34 @@ SELECT request_id, country_code, coalesce(country_label, country_code || ' — '
        (row_number() OVER (PARTITION BY request_id ORDER BY country_code))::INT AS place
 FROM ({_COMPARED}) ANTI JOIN observations USING (country_code, indicator_type)
 LEFT JOIN ({COUNTRY_OPTIONS}) USING (country_code)"""
+
+
+def chart_points(stored: str) -> str:
+    """The points of both kinds of chart, drawn from a table that has ``value_usd``."""
+    return f"""FROM (
+WITH visible AS (
+    SELECT request_id, kind, usd, s.* FROM view_requests
+    JOIN {stored} s ON kind = 'country' AND country_code = codes[1] WHERE {IN_RANGE}
+    UNION ALL
+    SELECT request_id, kind, usd, s.* FROM ({_COMPARED})
+    JOIN {stored} s USING (country_code, indicator_type) WHERE {IN_RANGE}
+), measured AS ({_MEASURED}
+), bases AS (
+    SELECT request_id, max(first_year) AS base_year
+    FROM (SELECT request_id, indicator_type, min(year) AS first_year
+          FROM measured WHERE kind = 'country' GROUP BY ALL)
+    GROUP BY request_id
+    UNION ALL
+    SELECT request_id, min(year)
+    FROM (SELECT request_id, year, count(*) AS countries
+          FROM visible WHERE kind = 'compare' GROUP BY ALL)
+    JOIN (SELECT request_id, count(DISTINCT country_code) AS countries FROM visible GROUP BY ALL)
+    USING (request_id, countries)
+    GROUP BY request_id
+)
+SELECT m.request_id, m.kind, m.country_code, m.country_name, m.indicator_type, m.year, m.measure,
+       m.amount, base_year, {index("m.amount", "b.amount")} AS index_value
+FROM measured m LEFT JOIN bases USING (request_id)
+LEFT JOIN measured b
+  ON b.request_id = m.request_id AND b.country_code = m.country_code
+ AND b.indicator_type = m.indicator_type AND b.year = base_year)"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.model import BASE_YEAR, INDICATORS, RUN_FEEDS, RUN_TIME, RUN_YEAR
-from macroloom.operators import indicators
+from macroloom.operators import charts, indicators
 from macroloom.operators.codes import fill_names
 from macroloom.reporting import Tally, counted, report
 from macroloom.sources.feeds import annual_figures, require_run_feeds
@@ -61,6 +61,19 @@ def etl_run_report(
     return run(data_dir, sized_store(spark, data_dir, store), run_time, base_year)
 
 
+def etl_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    run_time: datetime = RUN_TIME,
+    base_year: int = BASE_YEAR,
+) -> DataFrame:
+    """Run everything, then draw every requested chart of either kind from the published store."""
+    published = indicator_etl(spark, data_dir, store=store, run_time=run_time, base_year=base_year)
+    return charts.all_charts(read_table(spark, data_dir, "view_requests"), published)
+
+
 def sized_store(spark: SparkSession, data_dir: str, path: str | None) -> Table:
     """The store at ``path``, or a new one, with as many shards as a run's rows will need."""
     return open_store(spark, path, _store_bytes(spark, data_dir))
@@ -74,7 +87,7 @@ def run(
     Nothing changes for readers unless the run completes, so a stopped run is simply started again.
     """
     spark = store.spark
-    with _decoded_feeds(spark, data_dir, run_time.year) as figures:
+    with decoded_feeds(spark, data_dir, run_time.year) as figures:
         rows = indicators.finished_rows(
             figures,
             read_table(spark, data_dir, "country_codes"),
@@ -94,7 +107,7 @@ def snapshot(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME)
     jobs that merge revisions can keep it current between snapshots.
     """
     country_codes = read_table(spark, data_dir, "country_codes")
-    with _decoded_feeds(spark, data_dir, run_time.year) as figures:
+    with decoded_feeds(spark, data_dir, run_time.year) as figures:
         publish_table(indicators.exchange_rates(figures), data_dir, "fx_rates", RATES)
         reported = fill_names(indicators.indicator_rows(figures), country_codes)
         dated = reported.withColumn("ingested_at", F.lit(run_time))
@@ -108,7 +121,7 @@ def _store_bytes(spark: SparkSession, data_dir: str) -> int:
 
 
 @contextmanager
-def _decoded_feeds(spark: SparkSession, data_dir: str, run_year: int) -> Iterator[DataFrame]:
+def decoded_feeds(spark: SparkSession, data_dir: str, run_year: int) -> Iterator[DataFrame]:
     """The annual figures of the five feeds, staged for a block. Logs what was skipped."""
     require_run_feeds(spark, data_dir)
     with Tally() as skipped:

@@ -1,5 +1,6 @@
 """What the whole run and its report return, in DuckDB SQL."""
 
+from macroloom.plans.dashboard_sql import chart_points
 from macroloom.plans.extracts_sql import (
     CPI_EXTRACT,
     FOOD_CPI_ANNUAL,
@@ -9,7 +10,23 @@ from macroloom.plans.extracts_sql import (
 )
 from macroloom.plans.terms_sql import dollars, in_euros, rebased, restated
 
-_STAGES = f"""
+
+def corrected(reported: str) -> str:
+    """The subqueries ``valued`` and ``published`` for some figures and the ``landed_rates``."""
+    return f"""valued AS (
+    SELECT country_code, u.country_name, year, rounded_amount AS value, indicator_type, source,
+           ingested_at, {dollars("rounded_amount", "rate")} AS value_usd,
+           indicator_type = 'monthly_wage'
+               AND count(*) OVER (PARTITION BY country_code, indicator_type) < 3 AS sparse
+    FROM ({restated(reported)}) u LEFT JOIN ({in_euros("landed_rates")}) USING (country_code, year)
+), published AS (
+    SELECT country_code, country_name, year, value, value_rebased, value_usd, indicator_type,
+           source, ingested_at
+    FROM ({rebased("(FROM valued WHERE NOT sparse)")})
+)"""
+
+
+DECODED = f"""
 WITH feeds AS (
     SELECT country_code, country_name, year, value, 'cpi' AS indicator_type, 'worldbank' AS source
     FROM ({CPI_EXTRACT})
@@ -25,22 +42,16 @@ WITH feeds AS (
     FROM feeds LEFT JOIN country_codes ON scheme = 'iso3' AND code = country_code
     WHERE length(country_code) = 3
 ), landed_rates AS ({FX_EXTRACT}
-), valued AS (
-    SELECT country_code, u.country_name, year, rounded_amount AS value, indicator_type, source,
-           {dollars("rounded_amount", "rate")} AS value_usd,
-           indicator_type = 'monthly_wage'
-               AND count(*) OVER (PARTITION BY country_code, indicator_type) < 3 AS sparse
-    FROM ({restated("unified")}) u LEFT JOIN ({in_euros("landed_rates")}) USING (country_code, year)
-), published AS (
-    SELECT country_code, country_name, year, value, value_rebased, value_usd, indicator_type,
-           source, TIMESTAMPTZ '2026-03-01 00:00:00+00' AS ingested_at
-    FROM ({rebased("(FROM valued WHERE NOT sparse)")})
-)"""
+), dated AS (SELECT *, TIMESTAMPTZ '2026-03-01 00:00:00+00' AS ingested_at FROM unified)"""
+
+_STAGES = f"{DECODED}, {corrected('dated')}"
 
 UNIFIED_FEEDS = f"{_STAGES} SELECT * FROM unified"
 
 INDICATOR_ETL = f"{_STAGES} SELECT * FROM published"
 
+ETL_TO_DASHBOARD = f"{_STAGES} {chart_points('published')}"
+
 ETL_RUN_REPORT = f"""{_STAGES}
 SELECT 'cpi_rows' AS metric, count(*) AS amount FROM feeds WHERE source = 'worldbank'
 UNION ALL SELECT 'food_rows', count(*) FROM feeds WHERE source = 'faostat'

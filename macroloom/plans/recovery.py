@@ -2,10 +2,10 @@
 
 from contextlib import suppress
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.model import CPI
 from macroloom.operators.frames import stacked
 from macroloom.operators.summary import overview
 from macroloom.plans import etl
@@ -13,21 +13,33 @@ from macroloom.sources.tables import read_table
 from macroloom.storage.table import Table
 from macroloom.storage.versions import Version
 
+_FAULT = "stopped on purpose"
+
 
 class RunStopped(RuntimeError):
     """The drill stopped a run on purpose."""
 
 
 class StoppingStore(Table):
-    """A store whose writer stops after the consumer prices and before the other indicators.
+    """A store whose write job fails in a task, at the last row that it sorts into its files."""
 
-    Spark tidies up after a job that merely fails. This leaves the files behind, as a crash would.
-    """
+    def arranged(self, rows: DataFrame, version: Version) -> DataFrame:
+        """All rows in their order of writing, with an error in place of the last one's value."""
+        rows = super().arranged(rows, version)
+        place = F.struct(*version.layout.folders, *version.layout.sort_by)
+        is_last = place == rows.agg(F.max(place)).scalar()
+        value = F.when(is_last, F.raise_error(_FAULT)).otherwise(F.col("value"))
+        return rows.withColumn("value", value)
 
     def write_load(self, rows: DataFrame, version: Version) -> str:
-        """Write part of the load, then raise ``RunStopped``."""
-        load = super().write_load(rows.where(F.col("indicator_type") == CPI), version)
-        raise RunStopped(f"stopped on purpose, with load {load} partly written")
+        """Write until the planted error raises ``RunStopped``. Any other failure is passed on."""
+        try:
+            super().write_load(rows, version)
+        except SparkRuntimeException as failure:
+            if failure.getMessageParameters() == {"errorMessage": _FAULT}:
+                raise RunStopped(f"{_FAULT}, with the load partly written") from failure
+            raise
+        raise ValueError("the run has no row to write, so there is no write to stop")
 
 
 def etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """The whole run on a few made-up countries, and what happens when it goes wrong."""
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from macroloom.plans import etl
-from macroloom.plans.recovery import RunStopped, StoppingStore
+from macroloom.plans.incremental import etl_incremental
+from macroloom.plans.recovery import RunStopped, StoppingStore, etl_restart
 from macroloom.reporting import Tally
 from macroloom.sources.feeds import MissingFeed
-from macroloom.storage.store import open_store
+from macroloom.storage.store import STORE, open_store
+from macroloom.storage.table import Table
 from tests.support import (
     assert_rows,
     code_entry,
@@ -15,9 +17,12 @@ from tests.support import (
     food_row,
     history,
     house_row,
+    observation,
     page,
     record,
+    request,
     responses,
+    revision,
     rows_of,
     sector_row,
     wage_files,
@@ -110,9 +115,94 @@ def test_a_stopped_run_changes_nothing_and_can_be_started_again(spark, tables, t
 
     with pytest.raises(RunStopped, match="stopped on purpose"):
         etl.run(data_dir, StoppingStore(spark, store.path))
-    left_behind = {path.parts[-3] for path in tmp_path.glob("data/load=v*2-*/*/*/*.parquet")}
-    assert left_behind == {"indicator_type=cpi"}
+    (stopped_load,) = tmp_path.glob("data/load=v0000000002-*")
+    assert not (stopped_load / "_SUCCESS").exists()
     assert rows_of(store.read()) == before
 
     restarted = rows_of(etl.indicator_etl(spark, data_dir, store=store.path))
     assert restarted == rows_of(etl.indicator_etl(spark, data_dir)) != before
+
+
+def test_the_drill_fails_only_after_most_rows_are_in_files(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr(
+        *("string(id) country_code", "2000 year", "sin(id) value", "string(id % 4) indicator_type"),
+        *("'test' source", "timestamp '2026-01-01' ingested_at"),
+    )
+    open_store(spark, str(tmp_path)).overwrite(rows)
+    whole = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = counters.getLong("bytesWritten")
+    with pytest.raises(RunStopped):
+        StoppingStore(spark, str(tmp_path), STORE).overwrite(rows)
+    assert counters.getLong("bytesWritten") - before > whole / 2
+    faulty = rows.where("isnull(raise_error('another fault'))")
+    with pytest.raises(SparkRuntimeException, match="another fault"):
+        StoppingStore(spark, str(tmp_path)).overwrite(faulty)
+
+
+def test_the_three_readings_of_the_drill_with_feeds_that_have_no_usable_prices(spark, tables):
+    landed = responses("cpi", "<html>") + responses("fx", RATES, first_id=2)
+    stored = [observation("OLD", 1990, 1), observation("OLD", 1991, 1, "hourly_wage")]
+    published = [
+        *(("food_cpi", 1, 1, 1998, 1998), ("housing_price_index", 1, 1, 2005, 2005)),
+        ("monthly_wage", 3, 1, 2004, 2006),
+    ]
+    assert_rows(
+        etl_restart(spark, tables(**FEEDS | {"api_responses": landed}, observations=stored)),
+        [
+            *((phase, *row) for phase in ("repeated", "restarted") for row in published),
+            *(("stopped", "cpi", 1, 1, 1990, 1990), ("stopped", "hourly_wage", 1, 1, 1991, 1991)),
+        ],
+    )
+
+
+def test_charts_are_drawn_from_the_corrected_store(spark, tables):
+    asked = [
+        request(1, "country", ["AAA"], usd=True),
+        request(2, "compare", ["AAA", "BBB"], "monthly_wage", year_to=2005),
+        request(3, "compare", ["AAA", *"BCDEFGHI"], "cpi"),
+        request(4, "fetch", ["AAA"], "cpi"),
+    ]
+    assert_rows(
+        etl.etl_to_dashboard(spark, tables(**FEEDS, view_requests=asked)),
+        [
+            (1, "country", "AAA", "Ay", "cpi", 2004, "usd", 24.5128, 2004, 100),
+            (1, "country", "AAA", "Ay", "monthly_wage", 2004, "usd", 250.7451, 2004, 100),
+            (2, "compare", "AAA", "Ay", "monthly_wage", 2004, "local", 818.3317, 2004, 100),
+            (2, "compare", "AAA", "Ay", "monthly_wage", 2005, "local", 968, 2004, 118.29),
+        ],
+    )
+
+
+def test_later_loads_rebuild_only_their_series_and_survive_a_stop(
+    spark, tables, tmp_path, monkeypatch
+):
+    options, upsert = {"work_dir": str(tmp_path), "base_year": 2005}, Table.upsert
+    first = [revision(1, "AAA", 2005, 160, on_day=-900, country_name=""), revision(2, "A", 2005, 1)]
+    etl_incremental(spark, tables(**FEEDS, revisions=first), **options)
+    without_feeds = tables(
+        **{name: FEEDS[name] for name in ("country_codes", "currency_history")},
+        revisions=[revision(3, "BBB", 2005, 10, indicator="monthly_wage"), revision(4, "", 1, 1)],
+    )
+
+    def stopping(table, rows):
+        if table.path.endswith("store"):
+            raise RunStopped
+        upsert(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(RunStopped):
+        patch.setattr(Table, "upsert", stopping)
+        etl_incremental(spark, without_feeds, **options)
+    store = etl_incremental(spark, without_feeds, **options)
+    assert_rows(
+        store.where("indicator_type = 'cpi' or country_code = 'BBB' and value between 1 and 10"),
+        [
+            *(("Ay", 2004, 50, "worldbank"), ("Ay", 2005, 100, "test")),
+            *(("Land BBB", 2005, 100, "test"), ("Listed Bee", 1998, 50, "ilostat")),
+            ("Listed Bee", 1999, 60, "ilostat"),
+        ],
+        *("country_name", "year", "value_rebased", "source"),
+    )
+    last_patch = Table(spark, f"{tmp_path}/store").version().patches[-1]
+    assert spark.read.parquet(f"{tmp_path}/store/data/load={last_patch}").count() == 3
+    assert_rows(Table(spark, f"{tmp_path}/quarantine").read(), [(2,), (4,)], "revision_id")

@@ -11,7 +11,10 @@ from macroloom.reporting import Tally
 from macroloom.sources.tables import read_table
 from tests.support import executed_plan, rows_of, settings, write_tables
 
-NEED_ALL_FEEDS = ("indicator_etl", "etl_run_report", "etl_restart")
+NEED_ALL_FEEDS = (
+    *("indicator_etl", "etl_run_report", "etl_restart"),
+    *("etl_to_dashboard", "etl_incremental"),
+)
 TOTALS_OF_NOTHING = {
     "dashboard_overview": [("total", "", "", 0, 0, 0, 0)],
     "approx_overview": [("total", "", -1, 0, 0)],
