@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ from macroloom.sources.landing import land
 from macroloom.storage.workspace import pinned
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one command. A job's figures are printed last, as one line of JSON."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     log.setLevel(logging.INFO)
@@ -31,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif command == "snapshot":
         print(json.dumps({"written": snapshot(spark, **options)}))
     else:
-        print(json.dumps(_run_job(spark, JOBS[command], **options)))
+        print(json.dumps(_run_job(spark, jobs[command], **options)))
 
 
 def _run_job(
@@ -52,7 +52,7 @@ def _run_job(
     return tally.read()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="macroloom", description=macroloom.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     landing = commands.add_parser("land", help="Turn downloaded files into the input tables.")
@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     taking = commands.add_parser("snapshot", help="Make observations and fx_rates from the feeds.")
     taking.add_argument("data_dir", help="folder of the input tables, where both are written")
     taking.add_argument("--run-time", **_option(RUN_TIME))
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
