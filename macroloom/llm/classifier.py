@@ -152,9 +152,10 @@ def _style(texts: Texts) -> np.ndarray:
 def _logistic_fit(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
     """The weights of a logistic regression with a slight ridge, by damped Newton steps."""
     features, weights = features.astype(float), np.zeros(features.shape[1])
+    ridge = _RIDGE * np.eye(len(weights))
     for _ in range(100):
         chance = 0.5 + 0.5 * np.tanh(features @ weights / 2)
-        curvature = (features.T * (chance * (1 - chance))) @ features + _RIDGE * np.eye(len(weights))
+        curvature = (features.T * (chance * (1 - chance))) @ features + ridge
         step = np.linalg.solve(curvature, features.T @ (outcomes - chance) - _RIDGE * weights)
         weights += step / max(np.abs(step).max() / 2, 1)
         if np.abs(step).max() < 1e-4:

@@ -129,9 +129,10 @@ def _sketches(docs: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
     ceiling = F.lit(None)
     for highest, needed in sorted(partition[1:] for partition in partitions):
         ceiling = F.when(F.size("hashes") >= needed, highest).otherwise(ceiling)
-    hashed = docs.select(*key_columns(), _shingles(F.col("text"), width, F.xxhash64).alias("hashes"))
-    # An inner explode would add a filter on the array, which computes all shingles a second time.
-    spread = hashed.withColumn("ceiling", ceiling).withColumn("hash", F.explode_outer("hashes"))
-    return spread.where(F.coalesce(F.col("hash") <= F.col("ceiling"), F.lit(False))).select(
-        *KEY, "hash"
-    )
+    hashes = _shingles(F.col("text"), width, F.xxhash64).alias("hashes")
+    hashed = docs.select(*key_columns(), hashes).withColumn("ceiling", ceiling)
+    # Spark would derive a filter on the array from an inner explode or a plain comparison, and
+    # compute all shingles a second time for it.
+    spread = hashed.withColumn("hash", F.explode_outer("hashes"))
+    is_low = F.coalesce(F.col("hash") <= F.col("ceiling"), F.lit(False))
+    return spread.where(is_low).select(*KEY, "hash")

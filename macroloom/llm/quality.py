@@ -127,6 +127,7 @@ def _correlation(level: str, fault: str, parent_rate: Column, parent_rows: Colum
     rows, share = F.col(f"{level}_rows"), F.col("path_rows") / F.col(f"{level}_rows")
     by_chance = parent_rate * (1 - parent_rate) * (1 - rows / parent_rows)
     scatter = rows * (F.col(f"{level}_{fault}") / rows - parent_rate) ** 2
-    found = F.try_divide(F.sum(share * (scatter - by_chance)), F.sum(share * by_chance * (rows - 1)))
+    excess = F.sum(share * (scatter - by_chance))
+    found = F.try_divide(excess, F.sum(share * by_chance * (rows - 1)))
     bounded = F.least(F.greatest(found, F.lit(_MIN_CORRELATION)), F.lit(_MAX_CORRELATION))
     return bounded.alias(f"{level}_{fault}")

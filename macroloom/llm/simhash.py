@@ -123,7 +123,7 @@ def near_links(fingerprints: DataFrame, radius: int, cell_size: int) -> DataFram
 
 
 def _masks(radius: int, cells: int) -> list[int]:
-    """Every way to leave out ``radius`` blocks of bits, of as few blocks as tell the cells apart."""
+    """Each way to leave out ``radius`` blocks of bits, of as few blocks as tell cells apart."""
     blocks = next(n for n in count(radius + 1) if 2 ** (64 * (n - radius) // n) >= cells)
     edges = [64 * block // blocks for block in range(blocks + 1)]
     bits = [(1 << end) - (1 << start) for start, end in pairwise(edges)]

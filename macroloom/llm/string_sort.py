@@ -23,7 +23,7 @@ class SortedStrings:
         return np.array(strings, f"S{self._width}").view(np.uint8).reshape(-1, self._width)
 
     def classes(self, depth: int) -> np.ndarray:
-        """A number for each string, shared by just those that start with the same ``depth`` bytes."""
+        """A number for each string, shared by just those with the same first ``depth`` bytes."""
         numbers = np.empty(len(self.order), np.int64)
         numbers[self.order] = offsets(self.common < depth)
         return numbers

@@ -97,7 +97,8 @@ class WordwiseEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words in long strings, which is faster, and part the ids by their bytes."""
-        breaks = [n for n, word in enumerate(words) if n % 256 == 0 or word[:2] not in _WORD_OPENINGS]
+        can_follow = (word[:2] in _WORD_OPENINGS for word in words)
+        breaks = [n for n, follows in enumerate(can_follow) if n % 256 == 0 or not follows]
         found = []
         for start, end in pairwise([*breaks, len(words)]):
             joined = b"".join(words[start:end]).decode()
