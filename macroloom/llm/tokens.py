@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -52,7 +53,8 @@ def token_pieces(
             arrays = [batch["doc_id"].take(text), piece, ends - lengths, lengths, pieces]
             yield pa.record_batch(arrays, columns)
 
-    return encoded(docs).mapInArrow(tokenize, schema)
+    valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return encoded(valid).mapInArrow(tokenize, schema)
 
 
 class WordwiseEncoder:

@@ -59,6 +59,12 @@ def test_other_kinds_of_tokenizer_are_refused():
         WordwiseEncoder((FOLDER / "word_bpe_49k.json").read_text(encoding="utf-8"), 2)
 
 
+def test_a_byte_that_is_not_utf8_is_encoded_as_the_replacement_character(spark, tokenizer):
+    # The text is corrupted on purpose for the test.
+    (piece,) = token_pieces(spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == ids_of(tokenizer, "a\ufffd")
+
+
 def test_the_documents_can_be_read_back_from_their_sequences(spark, tokenizer):
     rows = [(n, prose(n, n * 7 % 500)) for n in range(300)] + odd_rows()
     rows += [(300 + n, " the" * (1022 + n)) for n in range(3)]
