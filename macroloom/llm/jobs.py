@@ -7,7 +7,7 @@ from macroloom.llm.classifier import fit_classifier
 from macroloom.llm.decontamination import find_contamination
 from macroloom.llm.documents import read_corpus
 from macroloom.llm.language_model import score_documents, train_language_model
-from macroloom.llm.packing import pack
+from macroloom.llm.packing import pack_documents
 from macroloom.llm.personal_data import find_personal_data
 from macroloom.llm.quality import judge_quality
 from macroloom.llm.repetition import judge_repetition
@@ -15,7 +15,6 @@ from macroloom.llm.sharding import adopt_files, reshard
 from macroloom.llm.simhash import near_copy_groups
 from macroloom.llm.substring_dedup import remove_repeated_words
 from macroloom.llm.suffix_dedup import remove_repeated_bytes
-from macroloom.llm.tokens import token_pieces
 from macroloom.sources.tables import table_path
 
 
@@ -32,8 +31,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str, *, min_bytes: int = 4
 
 def best_fit_packing(spark: SparkSession, data_dir: str, *, max_tokens: int = 1024) -> DataFrame:
     """Tokenize the documents, pack them into few sequences, and tell where each piece went."""
-    pieces = token_pieces(read_corpus(spark, data_dir), max_tokens=max_tokens)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=max_tokens)
+    pieces = pack_documents(read_corpus(spark, data_dir), capacity=max_tokens)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def quality_classifier(

@@ -9,45 +9,78 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.texts import Batches, gathered
+from macroloom.llm.tokens import PIECES, piece_cutter, valid_texts
 from macroloom.storage.workspace import staged
 
-_TASK_BYTES = 32 << 20
+_TASK_BYTES = 16 << 20
 _PLACEMENT = "sequence_id long, offset long, used long"
 
 
-def pack(
-    pieces: DataFrame,
+def pack_documents(
+    docs: DataFrame,
     *,
+    tokenizer_file: str | None = None,
     capacity: int = 1024,
-    min_fill: float = 0.99,
-    fan_in: int = 16,
-    group_size: int = 500_000,
+    end_id: int = 2,
+    **options: float,
 ) -> DataFrame:
+    """Like ``pack(token_pieces(docs))``, but with one Python worker per task instead of two."""
+    cut = piece_cutter(tokenizer_file, capacity, end_id)
+
+    def cut_and_pack(batches: Batches) -> Batches:
+        return _packed_locally(cut(batches), capacity)
+
+    placed = valid_texts(docs).mapInArrow(cut_and_pack, f"piece struct<{PIECES}>, {_PLACEMENT}")
+    return _merged(placed, capacity, **options)
+
+
+def pack(pieces: DataFrame, *, capacity: int = 1024, **options: float) -> DataFrame:
     """Give each row a ``sequence_id`` and a gapless ``offset`` there, by its ``length``.
 
     Other columns are carried along, except that these two are replaced. Repeated rows are packed
     like any others, and equal lengths in their order of arrival. No rows give no rows; a length
-    that is null or not from 1 to ``capacity`` is an error. Sequences filled below ``min_fill`` go
-    up a level, which has ``fan_in`` times fewer groups as long as a group gets at most
-    ``group_size`` of them. Packing ends with one group, or when the groups get no fewer.
+    that is null or not from 1 to ``capacity`` is an error. Sequences filled below ``min_fill``
+    (0.99) go up a level, which has ``fan_in`` (16) times fewer groups as long as a group gets at
+    most ``group_size`` (500,000). Packing ends with one group, or when the groups get no fewer.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    numbered = pieces.select(
-        F.struct("*").alias("piece"),
-        F.monotonically_increasing_id().alias("item"),
-        F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
-    )
+    schema = f"{pieces.select(F.struct('*').alias('piece')).schema.toDDL()}, {_PLACEMENT}"
+    placed = pieces.mapInArrow(lambda batches: _packed_locally(batches, capacity), schema)
+    return _merged(placed, capacity, **options)
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """Put packed pieces together: ``sequence_id``, its ``ids``, and each piece's id and offset."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda head, part: F.concat(head, part))
+    listed = (F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
+    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", ids.alias("ids"), *listed)
 
-    def pack_locally(batches: Batches) -> Batches:
-        for batch in gathered(batches, _TASK_BYTES):
-            yield pa.record_batch({"piece": batch["piece"]} | _placed(batch, capacity))
 
-    schema = numbered.select("piece").schema.toDDL() + f", {_PLACEMENT}"
-    placed = staged(numbered.mapInArrow(pack_locally, schema), "pieces")
+def _packed_locally(batches: Batches, capacity: int) -> Batches:
+    """Pack a task's pieces, numbering them in a range that is the task's own."""
+    first = TaskContext.get().partitionId() << 33
+    for pieces in gathered(batches, _TASK_BYTES):
+        numbers, first = np.arange(first, first + len(pieces)), first + len(pieces)
+        items = pa.table({"item": numbers, "length": pieces["length"].fill_null(0)})
+        yield pa.record_batch({"piece": pieces.to_struct_array()} | _placed(items, capacity))
+
+
+def _merged(
+    placed: DataFrame,
+    capacity: int,
+    *,
+    min_fill: float = 0.99,
+    fan_in: int = 16,
+    group_size: int = 500_000,
+) -> DataFrame:
+    """Pack the underfull sequences again, level by level, and move their pieces along."""
+    placed = staged(placed, "pieces")
     is_open = F.col("used") < capacity * min_fill
     level, moves, groups = placed, [], len(placed.inputFiles())
     while groups > 1 or not moves:
@@ -64,14 +97,6 @@ def pack(
     return final.select("piece.*", "sequence_id", "offset")
 
 
-def sequences(packed: DataFrame) -> DataFrame:
-    """Put packed pieces together: ``sequence_id``, its ``ids``, and each piece's id and offset."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda head, part: F.concat(head, part))
-    listed = (F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
-    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", ids.alias("ids"), *listed)
-
-
 def _repacked(open_sequences: DataFrame, groups: int, capacity: int) -> DataFrame:
     """Pack whole sequences as items, in so many groups."""
 
@@ -97,7 +122,7 @@ def _moved(placed: DataFrame, above: DataFrame) -> DataFrame:
     return placed.join(moves, "sequence_id", "left").withColumns(shifted).select(placed.columns)
 
 
-def _placed(items: pa.Table | pa.RecordBatch, capacity: int) -> dict[str, np.ndarray]:
+def _placed(items: pa.Table, capacity: int) -> dict[str, np.ndarray]:
     """Where the items go. A sequence takes the number of its first item."""
     lengths = items["length"].to_numpy()
     if ((lengths < 1) | (lengths > capacity)).any():

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +16,7 @@ SPANS = "array<struct<start: long, end: long>>"
 
 # Work arrays take some tens of bytes per byte of text, and should stay in the processor's cache.
 _BATCH_BYTES = 1 << 19
-_ALLOCATOR_BYTES = 30 << 20
+_ALLOCATOR_BYTES = 20 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -103,10 +104,10 @@ def with_texts(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     # Having freed one large block, the C allocator keeps work arrays instead of mapping them anew.
     np.empty(_ALLOCATOR_BYTES, np.uint8)
     for batch in batches:
-        texts = batch["text"].to_pylist()
-        parts = offsets([len(text) for text in texts])[:-1] // _BATCH_BYTES
-        for first, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(texts)]):
-            yield batch.slice(first, end - first), Texts(texts[first:end])
+        parts = offsets(pc.binary_length(batch["text"]).to_numpy())[:-1] // _BATCH_BYTES
+        for first, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(batch)]):
+            part = batch.slice(first, end - first)
+            yield part, Texts(part["text"].to_pylist())
 
 
 def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:

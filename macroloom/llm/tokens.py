@@ -1,6 +1,7 @@
 """Turn texts into pieces of token ids, with a byte-level BPE file of the tokenizers library."""
 
 import os
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,29 +17,42 @@ from macroloom.llm.arrays import offsets, ranges
 from macroloom.llm.documents import encoded
 from macroloom.llm.texts import Batches, Texts, arrow_schema, byte_set, sliced, with_texts
 
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
+
 # Bytes that start a letter or a digit, or at any rate never white space or a special token.
 _OPENERS = [n for n in range(256) if bytes([n]).isalnum() or 0xC3 <= n <= 0xE0 or n >= 0xE4]
 _OPENS_WORD = byte_set(_OPENERS)
 _WORD_OPENINGS = frozenset(b" " + bytes([opener]) for opener in _OPENERS)
-_MEMO_WORDS = 600_000
+_MEMO_WORDS = 300_000
 _ID = np.dtype("<u4")
 
 
-def token_pieces(
-    docs: DataFrame, *, tokenizer_file: str | None = None, max_tokens: int = 1024, end_id: int = 2
-) -> DataFrame:
+def token_pieces(docs: DataFrame, **options: str | int | None) -> DataFrame:
     """Encode each text, append ``end_id``, and cut what is longer than ``max_tokens``.
 
     All pieces but a document's first are full. Returns ``doc_id``, the number of the ``piece``, the
     ids before it as ``start``, its ``length`` and its ``ids`` as little-endian 32-bit integers. A
     null or empty text is the one id ``end_id``. Every row is encoded, also with a null or repeated
-    id, and other columns are ignored. The file is read where the application starts, by default
+    id, and other columns are ignored. The options are those of ``piece_cutter``.
+    """
+    return valid_texts(docs).mapInArrow(piece_cutter(**options), PIECES)
+
+
+def valid_texts(docs: DataFrame) -> DataFrame:
+    """The rows that a ``piece_cutter`` takes. Bytes that are not UTF-8 are replaced."""
+    return encoded(docs.select("doc_id", F.make_valid_utf8("text").alias("text")))
+
+
+def piece_cutter(
+    tokenizer_file: str | None = None, max_tokens: int = 1024, end_id: int = 2
+) -> Callable[[Batches], Batches]:
+    """What a task runs to turn texts into ``PIECES``.
+
+    The tokenizer's file is read here, where the application starts. By default it is
     ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    definition = Path(path).read_text(encoding="utf-8")
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    columns = arrow_schema(schema)
+    definition, columns = Path(path).read_text(encoding="utf-8"), arrow_schema(PIECES)
 
     def tokenize(batches: Batches) -> Batches:
         encoder = None
@@ -53,8 +67,7 @@ def token_pieces(
             arrays = [batch["doc_id"].take(text), piece, ends - lengths, lengths, pieces]
             yield pa.record_batch(arrays, columns)
 
-    valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return encoded(valid).mapInArrow(tokenize, schema)
+    return tokenize
 
 
 class WordwiseEncoder:
@@ -64,6 +77,8 @@ class WordwiseEncoder:
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
+        # A task has one core, so a pool of threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         split = self._tokenizer.pre_tokenizer
         is_plain = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from macroloom.llm.packing import pack, sequences
+from macroloom.llm.packing import pack, pack_documents, sequences
 from macroloom.llm.texts import Texts
 from macroloom.llm.tokens import WordwiseEncoder, token_pieces
 from tests.llm.corpus import frame, odd_rows, prose
@@ -65,10 +65,11 @@ def test_a_byte_that_is_not_utf8_is_encoded_as_the_replacement_character(spark,
     assert np.frombuffer(piece.ids, "<u4").tolist() == ids_of(tokenizer, "a\ufffd")
 
 
-def test_the_documents_can_be_read_back_from_their_sequences(spark, tokenizer):
+@pytest.mark.parametrize("packer", [pack_documents, lambda docs: pack(token_pieces(docs))])
+def test_the_documents_can_be_read_back_from_their_sequences(spark, tokenizer, packer):
     rows = [(n, prose(n, n * 7 % 500)) for n in range(300)] + odd_rows()
     rows += [(300 + n, " the" * (1022 + n)) for n in range(3)]
-    packed = pack(token_pieces(frame(spark, rows)))
+    packed = packer(frame(spark, rows))
     expected = Counter()
     for doc_id, ids in ((doc_id, ids_of(tokenizer, text)) for doc_id, text in rows):
         cuts = [0, *reversed(range(len(ids), 0, -1024))]
