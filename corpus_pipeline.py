@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from macroloom.llm.classifier import fit_classifier
 from macroloom.llm.decontamination import drop_contaminated
 from macroloom.llm.documents import read_corpus
-from macroloom.llm.packing import pack
+from macroloom.llm.packing import pack_documents
 from macroloom.llm.personal_data import redact_personal_data
 from macroloom.llm.quality import drop_poor_quality
 from macroloom.llm.simhash import drop_near_copies
-from macroloom.llm.tokens import token_pieces
 from macroloom.storage.workspace import staged
 
 
@@ -42,7 +41,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each row its token ids and its place. A null text is one end token."""
-    return pack(token_pieces(docs, max_tokens=1024), capacity=1024)
+    return pack_documents(docs, capacity=1024)
 
 
 STAGES = [
