@@ -55,12 +55,13 @@ def _matched(
     hits = sized_lookup(sketches, probes, ["hash"], broadcast_bytes, "inner")
     agreed = hits.groupBy(*KEY, "item", "needed").count()
     agreed = agreed.where(F.col("count") >= F.least("needed", F.lit(_AGREEMENTS)))
-    listed = F.collect_list(F.struct("item_id", "shingles")).alias("candidates")
+    listed = F.collect_list(F.struct("item_id", "text")).alias("candidates")
     candidates = staged(lookup(agreed, sets, ["item"]).groupBy(KEY).agg(listed), "candidates")
 
     def verified(shingles: Column) -> Column:
         def measured(item: Column) -> Column:
-            share = F.size(F.array_intersect(shingles, item.shingles)) / F.size(item.shingles)
+            own = F.array_distinct(_shingles(item.text, shingle_words, _spelled))
+            share = F.size(F.array_intersect(shingles, own)) / F.size(own)
             return F.struct(item.item_id.alias("item_id"), share.alias("containment"))
 
         shares = F.transform("candidates", measured)
@@ -93,11 +94,11 @@ def _shingles(text: Column, width: int, combine: Callable[..., Column]) -> Colum
 
 
 def _item_sets(items: DataFrame, width: int) -> DataFrame:
-    """The distinct sets of ``shingles``, each with its smallest id and a number as ``item``."""
+    """The distinct sets of ``shingles``, each with a text, its smallest id and a new number."""
     shingles = F.sort_array(F.array_distinct(_shingles(F.col("text"), width, _spelled)))
-    sets = items.select("item_id", shingles.alias("shingles")).dropna(subset="shingles")
-    distinct = sets.groupBy("shingles").agg(F.min("item_id").alias("item_id"))
-    return distinct.withColumn("item", F.monotonically_increasing_id())
+    sets = items.select("item_id", "text", shingles.alias("shingles")).dropna(subset="shingles")
+    least = (F.min(name).alias(name) for name in ("item_id", "text"))
+    return sets.groupBy("shingles").agg(*least).withColumn("item", F.monotonically_increasing_id())
 
 
 def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
