@@ -90,7 +90,7 @@ def stream_rebase(
 
     The stream keeps each country's current figures as state, and a batch writes what it changed.
     """
-    job = StreamJob(spark, data_dir, "revisions", work_dir, batches)
+    job = StreamJob(spark, data_dir, "revisions", work_dir, batches, costly_state=True)
     changes = live_index(_valid(job.read()), base_year)
     return job.run(changes, job.table("index", LIVE_INDEX, changes.schema))
 

@@ -34,7 +34,8 @@ _STATE_SETTINGS = {
 class StreamJob:
     """One stream over the input table ``name``, with its checkpoint and tables in ``work_dir``.
 
-    The files that are present are taken in at least so many ``batches``.
+    The files that are present are taken in at least so many ``batches``. A stream with
+    ``costly_state`` spreads its keys over all cores, however small its input.
     """
 
     def __init__(
@@ -44,11 +45,13 @@ class StreamJob:
         name: str,
         work_dir: str | None = None,
         batches: int = BATCHES,
+        costly_state: bool = False,
     ) -> None:
         self.spark = spark
         self.work_dir = work_dir or new_folder(spark, f"stream-{name}")
         self._source = TableSource(spark, data_dir, name)
         self._batches = batches
+        self._least_tasks = spark.sparkContext.defaultParallelism if costly_state else 1
         self._will_resume = work_dir is not None
 
     def read(self) -> DataFrame:
@@ -99,7 +102,7 @@ class StreamJob:
             return _STATE_SETTINGS
         # Adaptive execution cannot merge state partitions, and this input will not grow.
         by_size = self._source.bytes // _INPUT_BYTES_PER_STATE_PARTITION
-        wanted = max(by_size, self._source.tasks_per_batch(self._batches))
+        wanted = max(by_size, self._source.tasks_per_batch(self._batches), self._least_tasks)
         most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(min(wanted, most))}
 
