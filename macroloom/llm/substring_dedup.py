@@ -6,7 +6,7 @@ Automata of a small reference are broadcast and the documents streamed past them
 one stay in the tasks that built them, and the passages are streamed there, with the same result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from math import ceil
 from typing import NamedTuple
 
@@ -20,14 +20,26 @@ from macroloom.llm.anchors import Passages, passages_of, shared_anchors
 from macroloom.llm.arrays import covered, merged, offsets, owners, ranges, runs, span_hashes
 from macroloom.llm.automaton import SuffixAutomaton
 from macroloom.llm.documents import KEY, KEY_SCHEMA, encoded, key_columns
-from macroloom.llm.texts import SPANS, Texts, Words, flat_spans, map_texts, span_lists
+from macroloom.llm.texts import (
+    SPANS,
+    Batches,
+    Texts,
+    Words,
+    flat_spans,
+    gathered,
+    map_texts,
+    span_lists,
+    with_texts,
+)
 from macroloom.operators.skew import sized_lookup
 from macroloom.storage.workspace import staged
 
 _PLACE = [*KEY, "start"]
+_COMBINE_BYTES = 32 << 20
 
+_Ranges = tuple[np.ndarray, np.ndarray]
 # Gives the ranges of a batch's word positions at which a shared window occurs for the first time.
-_FirstWindows = Callable[[pa.RecordBatch, Words, pa.Table], tuple[np.ndarray, np.ndarray]]
+_FirstWindows = Callable[[pa.RecordBatch, Words, pa.RecordBatch], _Ranges]
 
 
 def remove_repeated_words(
@@ -68,7 +80,7 @@ def remove_repeated_words(
     if most <= broadcast_bytes:
         return _cut_words(marked, sharding, _broadcast_matcher(references, min_words))
     marked = marked.join(_matched_in_place(references, min_words), KEY, "left")
-    return _cut_words(marked, sharding, lambda rows, words, _: flat_spans(rows["new"], words.bounds))
+    return _cut_words(marked, sharding, _listed_as_new)
 
 
 def _passages(words: Words, hashes: np.ndarray, window: int) -> Passages:
@@ -87,10 +99,11 @@ class _Sharding(NamedTuple):
     window: int
     shards: int
 
-    def passages(self, batch: pa.RecordBatch, words: Words) -> pa.Table:
+    def passages(self, batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
         """The passages at shared anchors: their place, shard, words and position ``at`` the batch.
 
         Those at a crowded anchor are taken apart into single windows, which go by their own hash.
+        ``route`` has some more bits of the hash: passages that differ in it share no window.
         """
         hashes = words.hashes()
         found = _passages(words, hashes, self.window)
@@ -105,38 +118,45 @@ class _Sharding(NamedTuple):
         text = owners(words.bounds, starts)
         columns = {
             "start": starts - words.bounds[text],
-            "shard": (routes >> 8) % self.shards,
+            "shard": (routes >> 16) % self.shards,
+            "route": routes.astype(np.int16),
             "words": pa.array([words.texts.joined[a:b] for a, b in extents], pa.binary()),
             "at": starts,
             "windows": ends - starts - self.window + 1,
         }
-        return pa.table({name: batch[name].take(text) for name in KEY} | columns)
+        return pa.record_batch({name: batch[name].take(text) for name in KEY} | columns)
 
 
 def _references(marked: DataFrame, sharding: _Sharding) -> DataFrame:
-    """Each distinct passage once, with its shard and its earliest place."""
+    """The passages with their shards. A task gives only the earliest of the equal ones it holds."""
 
-    def list_passages(batch: pa.RecordBatch, texts: Texts) -> dict:
-        found = _in_order(sharding.passages(batch, Words(texts)))
-        earliest = found.take(pc.index_in(found["words"].unique(), found["words"]))
-        return {name: earliest[name].combine_chunks() for name in earliest.column_names}
+    def found(batches: Batches) -> Batches:
+        for batch, texts in with_texts(batches):
+            yield sharding.passages(batch, Words(texts)).drop_columns(["at", "windows"])
 
-    found = map_texts(marked, list_passages, f"shard long, words binary, {KEY_SCHEMA}, start long")
-    earliest = found.groupBy("shard", "words").agg(F.min(F.struct(_PLACE)).alias("place"))
-    return earliest.select("shard", "words", "place.*")
+    def list_passages(batches: Batches) -> Batches:
+        for batch in gathered(found(batches), _COMBINE_BYTES):
+            yield _earliest([batch]).sort_by("route")
 
+    schema = f"{KEY_SCHEMA}, start long, shard long, route short, words binary"
+    return marked.mapInArrow(list_passages, schema)
 
-def _in_order(passages: pa.Table) -> pa.Table:
-    return passages.sort_by([(name, "ascending") for name in _PLACE])
 
+def _earliest(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    """Each distinct passage at its earliest place, in order. Copies are dropped as they arrive."""
+    kept = []
+    for batch in batches:
+        rows = pa.concat_batches([*kept, batch]).sort_by([(name, "ascending") for name in _PLACE])
+        kept = [rows.take(pc.index_in(rows["words"].unique(), rows["words"]))]
+    return kept[0]
 
-def _words_of(passages: pa.Table) -> Words:
+
+def _words_of(passages: pa.RecordBatch) -> Words:
     return Words(Texts(passages["words"].to_pylist()))
 
 
-def _indexed(references: pa.Table) -> dict[str, pa.Array]:
-    """A shard's automaton over its passages in order of place, with their words and places."""
-    references = _in_order(references)
+def _indexed(references: pa.RecordBatch) -> dict[str, pa.Array]:
+    """The automaton of some passages in order of place, with their words and their places."""
     words = _words_of(references)
     coded = words.values().dictionary_encode()
     separated = np.insert(coded.indices.to_numpy(), words.bounds[1:], len(coded.dictionary))
@@ -146,7 +166,7 @@ def _indexed(references: pa.Table) -> dict[str, pa.Array]:
 
 
 def _first_windows(
-    shard: dict[str, pa.Array], passages: pa.Table, window: int
+    shard: dict[str, pa.Array], passages: pa.RecordBatch, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The windows that match nothing earlier: a passage's number, and a range of starts in it."""
     automaton = SuffixAutomaton(*(shard[name].to_numpy() for name in SuffixAutomaton._fields))
@@ -165,7 +185,9 @@ def _first_windows(
     return number, starts - origins[number], ends - origins[number]
 
 
-def _places(passages: pa.Table | dict, bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
+def _places(
+    passages: pa.RecordBatch | dict, bounds: np.ndarray, positions: np.ndarray
+) -> np.ndarray:
     """Where in the corpus the words at some positions of consecutive passages stand."""
     number = owners(bounds, positions)
     places = np.array([passages[name].to_numpy()[number] for name in _PLACE])
@@ -177,33 +199,46 @@ def _matched_in_place(references: DataFrame, window: int) -> DataFrame:
     """For each document the ``new`` ranges of window starts, found by the shards' own tasks.
 
     Only the earliest copy of a passage can hold a window's first occurrence, so only it is matched.
+    If no other passage has its route, there is nothing to match it with, and all of it is new.
     """
 
-    def match_shard(passages: pa.Table) -> pa.Table:
-        number, starts, ends = _first_windows(_indexed(passages), passages, window)
-        origins = passages["start"].to_numpy()[number]
-        keys = {name: passages[name].take(number) for name in KEY}
-        return pa.table(keys | {"start": origins + starts, "end": origins + ends})
+    def new(rows: pa.RecordBatch, starts: np.ndarray | int, ends: np.ndarray) -> pa.RecordBatch:
+        keys, origins = {name: rows[name] for name in KEY}, rows["start"].to_numpy()
+        return pa.record_batch(keys | {"start": origins + starts, "end": origins + ends})
+
+    def match_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = _earliest(batches)
+        routes = np.unique_all(passages["route"].to_numpy())
+        is_alone = routes.counts[routes.inverse_indices] == 1
+        alone, rivals = passages.filter(is_alone), passages.filter(~is_alone)
+        yield new(alone, 0, _words_of(alone).sizes - window + 1)
+        number, starts, ends = _first_windows(_indexed(rivals), rivals, window)
+        yield new(rivals.take(number), starts, ends)
 
     schema = f"{KEY_SCHEMA}, start long, end long"
     found = references.groupBy("shard").applyInArrow(match_shard, schema)
     return found.groupBy(KEY).agg(F.collect_list(F.struct("start", "end")).alias("new"))
 
 
+def _listed_as_new(docs: pa.RecordBatch, words: Words, _: pa.RecordBatch) -> _Ranges:
+    return flat_spans(docs["new"], words.bounds)
+
+
 def _broadcast_matcher(references: DataFrame, window: int) -> _FirstWindows:
     """Build all automata in tasks and broadcast them. The caller has checked that they are few."""
 
-    def index_shard(passages: pa.Table) -> pa.Table:
+    def index_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = _earliest(batches)
         arrays = _indexed(passages).items()
         lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays}
-        return pa.table({"shard": passages["shard"][:1]} | lists)
+        yield pa.record_batch({"shard": passages["shard"][:1]} | lists)
 
     numbers = ", ".join(f"{n} array<long>" for n in (*SuffixAutomaton._fields, "bounds", *_PLACE))
     schema = f"shard long, {numbers}, words array<binary>"
     built = references.groupBy("shard").applyInArrow(index_shard, schema).toArrow()
     shards = references.sparkSession.sparkContext.broadcast(built)
 
-    def match(_: pa.RecordBatch, words: Words, passages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def match(_: pa.RecordBatch, words: Words, passages: pa.RecordBatch) -> _Ranges:
         is_first = np.zeros(len(words), bool)
         for row in shards.value.to_struct_array():
             own = passages.filter(pc.equal(passages["shard"], row["shard"]))
@@ -237,5 +272,5 @@ def _cut_words(marked: DataFrame, sharding: _Sharding, first_windows: _FirstWind
             "kept": pc.binary_join(kept, b" "),
         }
 
-    result = map_texts(marked, cut_words, f"doc_id long, n_words long, removed {SPANS}, kept binary")
-    return result.withColumn("kept", F.col("kept").cast("string"))
+    schema = f"doc_id long, n_words long, removed {SPANS}, kept binary"
+    return map_texts(marked, cut_words, schema).withColumn("kept", F.col("kept").cast("string"))
