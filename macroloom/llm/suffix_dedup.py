@@ -9,7 +9,9 @@ bucket is sorted by multikey quicksort, and windows that tie with a splitter are
 from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain, islice
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +27,24 @@ from macroloom.llm.texts import (
     Texts,
     arrow_schema,
     flat_spans,
+    gathered,
     map_texts,
     sliced,
     span_lists,
 )
+from macroloom.operators.ranking import number_rows
 from macroloom.operators.skew import broadcast_if_small
 from macroloom.storage.workspace import staged
 
 _SAMPLES_PER_BUCKET = 32
+_MAX_OVERFILL = 6
 # ``before`` is stored backwards. The place breaks ties, so that splitters can part equal suffixes.
 _ORDER = ["after", "before", *KEY, "start"]
 _SPAN = f"{KEY_SCHEMA}, start long, end long"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, *, min_bytes: int = 400, bucket_size: int = 40_000
+    docs: DataFrame, *, min_bytes: int = 400, bucket_size: int = 40_000, max_splitters: int = 32_768
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``min_bytes`` that also starts somewhere else.
 
@@ -49,7 +54,8 @@ def remove_repeated_bytes(
     bytes; a cut can fall inside a character. Other columns are ignored, and no rows give no rows.
 
     A task sorts about ``bucket_size`` suffixes at a time, however often one string is repeated.
-    Tasks share one splitter per bucket, of less than twice ``min_bytes``.
+    At most ``max_splitters`` splitters are broadcast, of less than twice ``min_bytes`` each. If the
+    ranges between them are then too large, each is dealt into several buckets by anchor.
     """
 
     def cut(texts: Texts) -> tuple[Passages, np.ndarray]:
@@ -58,32 +64,57 @@ def remove_repeated_bytes(
 
     texts = encoded(docs, *key_columns())
     anchors = staged(shared_anchors(texts, cut).drop("bytes"), "anchors")
-    splitters = docs.sparkSession.sparkContext.broadcast(
-        _splitters(texts, anchors, min_bytes, bucket_size)
-    )
+    count = anchors.count()
+    wanted = min(count // bucket_size, max_splitters)
+    splitters = _splitters(texts, anchors, min_bytes, wanted, count) if wanted else []
+    parts = count // (bucket_size * (wanted + 1)) + 1
+    dealer = docs.sparkSession.sparkContext.broadcast((splitters, parts))
 
     def deal_suffixes(batch: pa.RecordBatch, texts: Texts) -> dict:
-        return _dealt(batch, texts, min_bytes, splitters.value)
+        return _dealt(batch, texts, min_bytes, _Dealer(*dealer.value))
 
     found = arrow_schema(f"{_SPAN}, seam binary")
 
     def sort_bucket(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        bucket = key[0].as_py()
-        borders = splitters.value[max(bucket - 1, 0) : bucket + 1]
-        for spans in _repeats(pa.concat_batches(list(batches)), borders, min_bytes):
-            yield pa.record_batch({"seam": pa.nulls(len(spans["id"]))} | spans, found)
+        loads = gathered(batches, _MAX_OVERFILL * bucket_size * min_bytes)
+        first = list(islice(loads, 2))
+        # An overfull bucket is sorted load by load, and any of its windows may be in another load.
+        borders = _Dealer(*dealer.value).borders(key[0].as_py()) if len(first) == 1 else None
+        for load in chain(first, loads):
+            for spans in _repeats(load, borders, min_bytes):
+                yield pa.record_batch({"seam": pa.nulls(len(spans["id"]))} | spans, found)
 
     suffix_schema = f"bucket int, after binary, before binary, {_SPAN}"
     suffixes = map_texts(_anchored(texts, anchors), deal_suffixes, suffix_schema)
-    spans = suffixes.groupBy("bucket").applyInArrow(sort_bucket, f"{_SPAN}, seam binary")
+    buckets = suffixes.repartitionById(_Dealer(splitters, parts).buckets, "bucket")
+    spans = buckets.groupBy("bucket").applyInArrow(sort_bucket, f"{_SPAN}, seam binary")
     removed = F.collect_list(F.struct("start", "end")).alias("removed")
     listed = _across_borders(spans).groupBy(KEY).agg(removed)
     schema = f"doc_id long, n_bytes long, removed {SPANS}, kept binary"
     return map_texts(texts.join(listed, KEY, "left"), _cut_spans, schema)
 
 
+class _Dealer(NamedTuple):
+    """Gives each range between two ``splitters`` so many ``parts``, each of which is a bucket."""
+
+    splitters: list[tuple]
+    parts: int
+
+    @property
+    def buckets(self) -> int:
+        return (len(self.splitters) + 1) * self.parts
+
+    def bucket(self, suffix: tuple, anchor: int) -> int:
+        return bisect_right(self.splitters, suffix) * self.parts + anchor % self.parts
+
+    def borders(self, bucket: int) -> list[bytes]:
+        """The splitters beside a bucket that part suffixes with one anchor."""
+        above = bucket // self.parts
+        return [after for after, *rest in self.splitters[max(above - 1, 0) : above + 1] if rest]
+
+
 def _anchor_size(window: int) -> int:
     return ceil(window / 2)
 
@@ -100,15 +131,15 @@ def _anchored(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     return texts.join(_anchor_lists(anchors), KEY)
 
 
-def _splitters(texts: DataFrame, anchors: DataFrame, window: int, bucket_size: int) -> list[tuple]:
-    """Evenly spaced suffixes of a sorted sample, as tuples that compare like suffixes.
+def _splitters(
+    texts: DataFrame, anchors: DataFrame, window: int, wanted: int, count: int
+) -> list[tuple]:
+    """At most ``wanted`` evenly spaced suffixes of a sample, as tuples that compare like suffixes.
 
     A splitter is shortened to its anchor, so that all suffixes with that anchor share a bucket. It
     stays whole only if the previous one has the same anchor, which then fills more than a bucket.
     """
-    if anchors.count() <= bucket_size:
-        return []
-    share = min(_SAMPLES_PER_BUCKET / bucket_size, 1.0)
+    share = min(_SAMPLES_PER_BUCKET * (wanted + 1) / count, 1.0)
     chosen = broadcast_if_small(_anchor_lists(anchors.sample(share, seed=0)))
 
     def sample_suffixes(batch: pa.RecordBatch, texts: Texts) -> dict:
@@ -121,12 +152,12 @@ def _splitters(texts: DataFrame, anchors: DataFrame, window: int, bucket_size: i
 
     schema = f"after binary, before binary, {KEY_SCHEMA}, start long"
     sample = staged(map_texts(texts.join(chosen, KEY), sample_suffixes, schema), "suffixes")
-    numbered = sample.orderBy(_ORDER).withColumn("number", F.monotonically_increasing_id())
-    spaced = numbered.where(F.col("number") % round(share * bucket_size) == 0).select(_ORDER)
+    step = sample.count() // (wanted + 1) + 1
+    spaced = number_rows(sample, _ORDER).where(F.col("place") % step == 0)
     splitters, previous = [], None
-    for after, before, *place in spaced.collect():
-        anchor = bytes(after[: _anchor_size(window)])
-        splitters.append((bytes(after), bytes(before), *place) if anchor == previous else (anchor,))
+    for suffix in sorted(map(tuple, spaced.select(_ORDER).collect())):
+        anchor = suffix[0][: _anchor_size(window)]
+        splitters.append(suffix if anchor == previous else (anchor,))
         previous = anchor
     return splitters
 
@@ -139,7 +170,7 @@ def _suffixes(batch: pa.RecordBatch, texts: Texts, passages: Passages) -> Iterat
         yield data[at:end], data[start:at][::-1], *keys[text], start - origins[text]
 
 
-def _dealt(batch: pa.RecordBatch, texts: Texts, window: int, splitters: list[tuple]) -> dict:
+def _dealt(batch: pa.RecordBatch, texts: Texts, window: int, dealer: _Dealer) -> dict:
     """The distinct suffixes of a batch with their buckets, and spans that need no sorting.
 
     Equal passages within the batch, as in periodic text, are repeats already. Their spans travel
@@ -151,22 +182,22 @@ def _dealt(batch: pa.RecordBatch, texts: Texts, window: int, splitters: list[tup
     for number, suffix in enumerate(_suffixes(batch, texts, passages)):
         earliest = first.setdefault(suffix[:2], number)
         if earliest == number:
-            rows.append((bisect_right(splitters, suffix), *suffix, None))
+            rows.append((dealer.bucket(suffix, passages.anchor[number]), *suffix, None))
         else:
             repeated[earliest] = repeated[number] = True
     starts, ends = merged(passages.start[repeated], passages.end[repeated])
     for text, start, end in zip(owners(texts.bounds, starts), starts, ends):
         key, origin = tuple(batch[name][text].as_py() for name in KEY), texts.bounds[text]
-        bucket = hash(key) % (len(splitters) + 1)
-        rows.append((bucket, None, None, *key, start - origin, end - origin))
+        rows.append((hash(key) % dealer.buckets, None, None, *key, start - origin, end - origin))
     return {name: [row[n] for row in rows] for n, name in enumerate(["bucket", *_ORDER, "end"])}
 
 
-def _repeats(rows: pa.RecordBatch, borders: list[tuple], window: int) -> Iterator[dict]:
+def _repeats(rows: pa.RecordBatch, borders: list[bytes] | None, window: int) -> Iterator[dict]:
     """The repeated spans of one bucket, and a digest of each window that ties with a border.
 
     A window that starts ``back`` bytes before its anchor equals another if both suffixes share an
     interval of the sorted array at the remaining depth, and share the bytes before them too.
+    Without ``borders`` every window gets a digest.
     """
     settled = rows.filter(rows["after"].is_null())
     yield {name: settled[name] for name in (*KEY, "start", "end")}
@@ -174,10 +205,9 @@ def _repeats(rows: pa.RecordBatch, borders: list[tuple], window: int) -> Iterato
     afters, befores = rows["after"].to_pylist(), rows["before"].to_pylist()
     after, before = SortedStrings(afters, window), SortedStrings(befores, window // 2)
     at = rows["start"].to_numpy() + before.sizes
-    tied = np.zeros(len(rows), np.int64)
-    for border in borders:
-        if len(border) > 1:
-            tied = np.maximum(tied, after.common_with(border[0]))
+    tied = np.full(len(rows), window if borders is None else 0)
+    for border in borders or ():
+        tied = np.maximum(tied, after.common_with(border))
 
     def spans(chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
         return {name: rows[name].take(chosen) for name in KEY} | {"start": starts, "end": ends}
@@ -201,7 +231,7 @@ def _repeats(rows: pa.RecordBatch, borders: list[tuple], window: int) -> Iterato
 
 
 def _across_borders(spans: DataFrame) -> DataFrame:
-    """Keep settled spans, and the tied windows that two buckets hold. Each reports a window once."""
+    """Keep settled spans, and the tied windows that two buckets report. None reports one twice."""
     apart = F.when(F.col("seam").isNull(), F.xxhash64(*KEY))
     buckets = F.count("*").over(Window.partitionBy("seam", apart))
     return spans.withColumn("buckets", buckets).where("seam is null or buckets > 1")
