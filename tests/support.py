@@ -202,4 +202,6 @@ def assert_scalable_plan(computed: DataFrame) -> None:
 
 
 def _current_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    """The plan up to its own initial form. Those of subqueries are indented, and do not end it."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
