@@ -16,6 +16,7 @@ KEY = ["id", "variant"]
 KEY_SCHEMA = "id long, variant long"
 
 _LAST_ID = (1 << 63) - 1
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -32,8 +33,17 @@ def key_columns() -> list[Column]:
     ]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless it sets a size of its own.
+
+    By default a batch holds 10,000 texts, and both sides keep several copies of it.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(4 << 20)))
+
+
 def encoded(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, ``text`` as UTF-8 bytes that are never null, and any ``more`` columns."""
+    """Rows for Python tasks: ``doc_id``, ``text`` as UTF-8 bytes, never null, and any ``more``."""
+    use_small_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 

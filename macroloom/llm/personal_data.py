@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.llm.documents import use_small_batches
 from macroloom.llm.personal_parsers import Scanner, Span
 
 
@@ -24,6 +25,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         found = [scanner.spans(text.as_py() or "") for text in texts]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", personal_spans(_valid_text()).alias("spans"))
 
 
@@ -40,6 +42,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
         each = (text.as_py() for text in texts)
         return pa.array([text and _masked(text, scanner.spans(text)) for text in each], pa.string())
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("text", redacted(_valid_text()))
 
 

@@ -117,8 +117,8 @@ def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
         waiting.append(batch)
         size += batch.nbytes
         if size >= max_bytes:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
+            joined, waiting, size = pa.concat_batches(waiting), [], 0
+            yield joined
     if waiting:
         yield pa.concat_batches(waiting)
 

@@ -1,9 +1,10 @@
 """Turn texts into pieces of token ids, with a byte-level BPE file of the tokenizers library."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +14,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from macroloom.llm.arrays import offsets, ranges
+from macroloom.llm.arrays import offsets, ranges, sums
 from macroloom.llm.documents import encoded
-from macroloom.llm.texts import Batches, Texts, arrow_schema, byte_set, sliced, with_texts
+from macroloom.llm.texts import Batches, Texts, arrow_schema, byte_set, gathered, sliced, with_texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # Bytes that start a letter or a digit, or at any rate never white space or a special token.
-_OPENERS = [n for n in range(256) if bytes([n]).isalnum() or 0xC3 <= n <= 0xE0 or n >= 0xE4]
-_OPENS_WORD = byte_set(_OPENERS)
-_WORD_OPENINGS = frozenset(b" " + bytes([opener]) for opener in _OPENERS)
-_MEMO_WORDS = 300_000
+_OPENS_WORD = byte_set([*(ascii_letters + digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 256)])
+# Each distinct word is encoded once per so much text.
+_SHARED_BYTES = 32 << 20
 _ID = np.dtype("<u4")
 
 
@@ -56,20 +56,24 @@ def piece_cutter(
 
     def tokenize(batches: Batches) -> Batches:
         encoder = None
-        for batch, texts in with_texts(batches):
-            encoder = encoder or WordwiseEncoder(definition, end_id)
-            ids, sizes = encoder.encode(texts)
-            counts = -(-sizes // max_tokens)
-            text, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
-            ends = sizes[text] - (counts[text] - 1 - piece) * max_tokens
-            lengths = np.minimum(ends, max_tokens)
-            pieces = sliced(ids, offsets(lengths) * _ID.itemsize)
-            arrays = [batch["doc_id"].take(text), piece, ends - lengths, lengths, pieces]
-            yield pa.record_batch(arrays, columns)
+        for batch in gathered(batches, _SHARED_BYTES):
+            encoder, doc_ids = encoder or WordwiseEncoder(definition, end_id), batch["doc_id"]
+            for ids, sizes in encoder.encode(texts for _, texts in with_texts([batch])):
+                yield pa.record_batch(_pieces(doc_ids, ids, sizes, max_tokens), columns)
+                doc_ids = doc_ids[len(sizes) :]
 
     return tokenize
 
 
+def _pieces(doc_ids: pa.Array, ids: pa.Buffer, sizes: np.ndarray, max_tokens: int) -> list:
+    counts = -(-sizes // max_tokens)
+    text, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
+    ends = sizes[text] - (counts[text] - 1 - piece) * max_tokens
+    lengths = np.minimum(ends, max_tokens)
+    cut = sliced(ids, offsets(lengths) * _ID.itemsize)
+    return [doc_ids.take(text), piece, ends - lengths, lengths, cut]
+
+
 class WordwiseEncoder:
     """Gives the tokenizer's own ids, but runs it only once on each distinct word.
 
@@ -87,41 +91,42 @@ class WordwiseEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._end = np.array([end_id], _ID).tobytes()
-        self._memo: dict[bytes, bytes] = {}
-
-    def encode(self, texts: Texts) -> tuple[pa.Buffer, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and how many each text has."""
-        separators = texts.bounds[1:] - 1
-        is_cut = np.zeros(len(texts.bytes) + 1, bool)
-        is_cut[:-2] = (texts.bytes[:-1] == ord(" ")) & _OPENS_WORD.take(texts.bytes[1:])
-        is_cut[texts.bounds] = is_cut[separators] = True
-        cuts = np.flatnonzero(is_cut)
-        words = sliced(texts.bytes, cuts).dictionary_encode()
-        choices = pa.array([*self._ids_of(words.dictionary), self._end], pa.binary())
-        chosen = words.indices.to_numpy().copy()
-        chosen[np.searchsorted(cuts, separators)] = len(choices) - 1
-        ids = choices.take(chosen)
-        ends = offsets(pc.binary_length(ids).to_numpy())[np.searchsorted(cuts, texts.bounds)]
-        return ids.buffers()[2], np.diff(ends) // _ID.itemsize
-
-    def _ids_of(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._memo) > _MEMO_WORDS:
-            self._memo.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in words if word not in self._memo])
-        return [self._memo[word] for word in words]
-
-    def _learn(self, words: list[bytes]) -> None:
+        self._end = pa.array([np.array([end_id], _ID).tobytes()])
+
+    def encode(self, batches: Iterable[Texts]) -> Iterator[tuple[pa.Buffer, np.ndarray]]:
+        """For each batch the ids of its texts, each followed by the end id, and their numbers."""
+        split = [_split(texts) for texts in batches]
+        words = pa.chunked_array([words for words, _ in split]).unify_dictionaries()
+        choices = pa.concat_arrays([self._ids_of(words.chunk(0).dictionary), self._end])
+        for batch, (_, bounds) in zip(words.chunks, split):
+            chosen = batch.indices.to_numpy().copy()
+            chosen[bounds[1:] - 1] = len(choices) - 1
+            ids = choices.take(chosen)
+            yield ids.buffers()[2], sums(pc.binary_length(ids).to_numpy(), bounds) // _ID.itemsize
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         """Encode words in long strings, which is faster, and part the ids by their bytes."""
-        can_follow = (word[:2] in _WORD_OPENINGS for word in words)
-        breaks = [n for n, follows in enumerate(can_follow) if n % 256 == 0 or not follows]
+        bounds = offsets(pc.binary_length(words).to_numpy())
+        data = np.frombuffer(words.buffers()[2], np.uint8, bounds[-1])
+        can_follow = _cuts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
+        can_follow[::256] = False
         found = []
-        for start, end in pairwise([*breaks, len(words)]):
-            joined = b"".join(words[start:end]).decode()
-            found += self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
-        ids = np.array(found, _ID)
-        word_ends = offsets([len(word) for word in words])
-        cuts = np.searchsorted(offsets(self._token_bytes[ids]), word_ends) * _ID.itemsize
-        data = ids.tobytes()
-        self._memo.update(zip(words, (data[a:b] for a, b in pairwise(cuts.tolist()))))
+        for start, end in pairwise([*bounds[:-1][~can_follow], len(data)]):
+            joined = data[start:end].tobytes().decode()
+            (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            found.append(np.array(encoding.ids, _ID))
+        ids = np.concatenate(found)
+        return sliced(ids, np.searchsorted(offsets(self._token_bytes[ids]), bounds) * _ID.itemsize)
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """For each position and the end, whether the space before a word is there."""
+    return np.append((data[:-1] == ord(" ")) & _OPENS_WORD.take(data[1:]), [False, False])
+
+
+def _split(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words, and their bounds by text. The line feed after a text counts as its last word."""
+    is_cut = _cuts(texts.bytes)
+    is_cut[texts.bounds] = is_cut[texts.bounds[1:] - 1] = True
+    cuts = np.flatnonzero(is_cut)
+    return sliced(texts.bytes, cuts).dictionary_encode(), np.searchsorted(cuts, texts.bounds)

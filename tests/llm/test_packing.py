@@ -48,7 +48,8 @@ def fills(packed) -> list[int]:
 @settings(deadline=None, max_examples=500, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
-    ids, sizes = encoder.encode(Texts([text.encode() for text in texts]))
+    encoded = [text.encode() for text in texts]
+    _, (ids, sizes) = encoder.encode([Texts(encoded[-1:]), Texts(encoded)])
     expected = [ids_of(tokenizer, text) for text in texts]
     assert sizes.tolist() == [len(each) for each in expected]
     assert np.frombuffer(ids, "<u4", sizes.sum()).tolist() == [n for each in expected for n in each]
