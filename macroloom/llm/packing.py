@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.texts import Batches, gathered
-from macroloom.llm.tokens import PIECES, piece_cutter, valid_texts
+from macroloom.llm.tokens import CHUNK_BYTES, PIECES, piece_cutter, valid_texts
 from macroloom.storage.workspace import staged
 
 _TASK_BYTES = 16 << 20
@@ -27,10 +27,11 @@ def pack_documents(
     tokenizer_file: str | None = None,
     capacity: int = 1024,
     end_id: int = 2,
+    chunk_bytes: int = CHUNK_BYTES,
     **options: float,
 ) -> DataFrame:
     """Like ``pack(token_pieces(docs))``, but with one Python worker per task instead of two."""
-    cut = piece_cutter(tokenizer_file, capacity, end_id)
+    cut = piece_cutter(tokenizer_file, capacity, end_id, chunk_bytes)
 
     def cut_and_pack(batches: Batches) -> Batches:
         return _packed_locally(cut(batches), capacity)

@@ -19,11 +19,10 @@ from macroloom.llm.documents import encoded
 from macroloom.llm.texts import Batches, Texts, arrow_schema, byte_set, gathered, sliced, with_texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
+CHUNK_BYTES = 32 << 20
 
 # Bytes that start a letter or a digit, or at any rate never white space or a special token.
 _OPENS_WORD = byte_set([*(ascii_letters + digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 256)])
-# Each distinct word is encoded once per so much text.
-_SHARED_BYTES = 32 << 20
 _ID = np.dtype("<u4")
 
 
@@ -44,23 +43,29 @@ def valid_texts(docs: DataFrame) -> DataFrame:
 
 
 def piece_cutter(
-    tokenizer_file: str | None = None, max_tokens: int = 1024, end_id: int = 2
+    tokenizer_file: str | None = None,
+    max_tokens: int = 1024,
+    end_id: int = 2,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Callable[[Batches], Batches]:
     """What a task runs to turn texts into ``PIECES``.
 
     The tokenizer's file is read here, where the application starts. By default it is
-    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. Each distinct word is encoded
+    once per ``chunk_bytes`` of text: larger chunks give the same ids faster, in more memory.
     """
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     definition, columns = Path(path).read_text(encoding="utf-8"), arrow_schema(PIECES)
 
     def tokenize(batches: Batches) -> Batches:
         encoder = None
-        for batch in gathered(batches, _SHARED_BYTES):
+        for batch in gathered(batches, chunk_bytes):
             encoder, doc_ids = encoder or WordwiseEncoder(definition, end_id), batch["doc_id"]
             for ids, sizes in encoder.encode(texts for _, texts in with_texts([batch])):
                 yield pa.record_batch(_pieces(doc_ids, ids, sizes, max_tokens), columns)
                 doc_ids = doc_ids[len(sizes) :]
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return tokenize
 
