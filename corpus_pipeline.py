@@ -41,7 +41,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each row its token ids and its place. A null text is one end token."""
-    return pack_documents(docs, capacity=1024)
+    # The earlier stages have filled the executors' heaps, so tokenizing has to be frugal.
+    return pack_documents(docs, capacity=1024, chunk_bytes=2 << 20)
 
 
 STAGES = [
