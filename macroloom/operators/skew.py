@@ -20,7 +20,6 @@ MAX_GROUP_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 << 20
 SALT_SHARE = 500
 SHARES_PER_PARTITION = 4
-FIXED_SALTS = 32
 
 SLICE = "_slice"
 SEQUENCE = "_sequence"
@@ -33,9 +32,7 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     the facts. It can only split when both sides come straight from a shuffle, which is not so for
     a table just aggregated on the join key. The extra hash key gives the join its own shuffle.
     """
-    # Equal numbers of different types hash differently, so both sides hash the wider type.
-    keys = facts.select(*on).union(table.select(*on)).schema
-    key_hash = {"_key_hash": F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys))}
+    key_hash = {"_key_hash": _key_hash(facts, table, on)}
     joined = facts.withColumns(key_hash).join(table.withColumns(key_hash), [*key_hash, *on], how)
     return joined.drop(*key_hash)
 
@@ -58,12 +55,11 @@ def salted_lookup(
     on = list(on)
     counts = facts.dropna(subset=on).groupBy(on).count()
     # Fewer keys than there are shares can hold more than one share, which bounds the broadcast.
-    shares = SHARES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_share = counts.agg(F.greatest(F.sum("count") / shares, F.lit(share))).scalar()
+    rows_per_share = counts.agg(F.greatest(F.sum("count") / _shares(facts), F.lit(share))).scalar()
     salted = counts.select(*on, F.ceil(F.col("count") / rows_per_share).alias("_salts"))
     frequent = F.broadcast(salted.where(F.col("_salts") > 1))
     salts = F.coalesce("_salts", F.lit(1))
-    has_key = F.array_size(F.array_compact(F.array(*on))) == len(on)
+    has_key = F.array_min(F.array(*map(F.isnotnull, on)))
     # Facts without a key match nothing, and must not gather in one task either.
     salt = F.when(has_key, F.pmod(F.xxhash64(identity), salts)).otherwise(F.xxhash64(identity))
     dealt = facts.join(frequent, on, "left").select(*facts.columns, salt.alias("_salt"))
@@ -79,21 +75,43 @@ def sized_lookup(
     max_bytes: int = MAX_BROADCAST_BYTES,
     how: str = "left",
 ) -> DataFrame:
-    """Join facts, also a stream of them, to a table that is expected to be small.
+    """Join facts to a table that is expected to be small.
 
-    The table is measured, and broadcast if it is small indeed. Otherwise it is repeated once per
-    salt, and the facts of each key are dealt over the salts.
+    The table is measured, and broadcast if it is small indeed. Otherwise both sides are shuffled,
+    and the facts of a frequent key are dealt over copies of its rows. No other row is copied.
     """
     table = pinned(table)
     if _measured_bytes(table) <= max_bytes:
         return facts.join(F.broadcast(table), list(on), how)
+    salts = _salts_by_count(facts, _key_hash(facts, table, on))
     # With the partition in the hash, even identical rows get different salts.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(FIXED_SALTS))
-    dealt = facts.withColumn("_salt", salt)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FIXED_SALTS - 1))))
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _key_hash(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
+    """Equal numbers of different types hash differently, so both sides hash the wider type."""
+    keys = facts.select(*on).union(table.select(*on)).schema
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys))
+
+
+def _shares(facts: DataFrame) -> int:
+    return SHARES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts_by_count(facts: DataFrame, key_hash: Column) -> Column:
+    """How many shares of the facts a row's key holds, rounded up to a power of two."""
+    counts = facts.groupBy(key_hash.alias("key")).count()
+    held = F.col("count") * _shares(facts) / counts.agg(F.sum("count")).scalar()
+    # Fewer keys than there are shares can hold more than one share, which bounds what is collected.
+    frequent = counts.select("key", F.ceil(F.log2(held)).alias("bits")).where("bits > 0")
+    salts = F.lit(1)
+    for bits, keys in frequent.groupBy("bits").agg(F.collect_list("key")).collect():
+        salts = F.when(key_hash.isin(keys), 1 << bits).otherwise(salts)
+    return salts
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a table that is cheap to read again, and mark it for broadcast if it is small."""
     return F.broadcast(table) if _measured_bytes(table) <= max_bytes else table

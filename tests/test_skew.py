@@ -151,3 +151,12 @@ def test_a_salted_join_copies_no_more_rows_than_there_are_shares(spark):
     facts = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id % 20000) AS key")
     joined = skew.salted_lookup(facts, facts.select("key").distinct(), ["key"], "id", share=1)
     assert joined.count() == 90_000 and fullest_partition(joined) < 0.1
+
+
+def test_salted_joins_take_keys_of_several_types_with_nulls(facts):
+    rows, on = facts.withColumn("year", F.expr("nullif(id % 4, 0)")), ["key", "year"]
+    totals = rows.where("id < 700").groupBy(on).agg(F.sum("id").alias("total"))
+    for how in ("left", "inner"):
+        expected = rows_of(rows.join(totals, on, how))
+        assert_rows(skew.sized_lookup(rows, totals, on, max_bytes=0, how=how), expected)
+        assert_rows(skew.salted_lookup(rows, totals, on, "id", share=50, how=how), expected)
