@@ -13,9 +13,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Positions count code points, the end excluded. Spans are ordered by start and then by kind, and
     those of different kinds may overlap. ``base`` marks the emails, IPv4 addresses, card numbers
-    and phone numbers that are known by their shape alone; the others follow a scheme or a cue.
-    Null and empty texts have none. Rows are scanned one by one, also with a null or repeated id,
-    and other columns are ignored.
+    and phone numbers that are known by their shape alone. The others follow a scheme or a cue, or
+    are card and phone numbers that run on into another number. Null and empty texts have none.
+    Rows are scanned one by one, also with a null or repeated id, and other columns are ignored.
     """
     fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()}
 

@@ -23,6 +23,8 @@ _AUTHORITY = _ALPHANUMERIC | set("-._~%!$&*+=:@")
 _SECRET = _ALPHANUMERIC | set("-_+/=.~!@#$%^&*")
 _IPV6 = frozenset(hexdigits + ":")
 _AFTER_CUE = frozenset(" \t:=#.\"'")
+# The digits in each group of a card number, as cards are printed or typed.
+_CARD_LAYOUTS = {(14,), (15,), (16,), (19,), (4, 6, 4), (4, 6, 5), (4, 4, 4, 4)}
 
 
 class Span(NamedTuple):
@@ -81,6 +83,20 @@ def _card(text: str, start: int, _end: int, _floor: int) -> _Extent:
     return start, last, 12 <= len(number) <= 19 and _passes_luhn(number)
 
 
+def _adjoined_card(text: str, start: int, _end: int, _floor: int) -> _Extent:
+    """Groups of digits laid out like a card number, which run on into another number."""
+    groups, _ = _parts(text, start, _DIGITS, (" ", "-"), most=4)
+    for count in range(1, len(groups) + 1):
+        number, layout = "".join(groups[:count]), tuple(map(len, groups[:count]))
+        # A list of years has the layout of a card too.
+        is_dated = count > 1 and number.startswith(("1", "20"))
+        if layout in _CARD_LAYOUTS and not is_dated and _passes_luhn(number):
+            last = start + len(number) + count - 1
+            sides = text[max(start - 2, 0) : start][::-1], text[last : last + 2]
+            return start, last, any(side[1:] in _DIGITS and side[0] in " -" for side in sides)
+    return start, start + len(groups[0]), False
+
+
 def _passes_luhn(number: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in number[-2::-2])
     return (sum(map(int, number[::-2])) + sum(doubled)) % 10 == 0
@@ -97,6 +113,19 @@ def _phone(text: str, start: int, end: int, _floor: int) -> _Extent:
     return start, last, 9 <= count <= 15 and text[end] in _DIGITS
 
 
+def _adjoined_phone(text: str, start: int, end: int, _floor: int) -> _Extent:
+    """The most groups that fit one phone number, where another number follows it."""
+    last, total = _dialled(text, end)
+    at, count = end, 0
+    for group in text[end:last].split(" "):
+        count += sum(char in _DIGITS for char in group)
+        if count > 15:
+            break
+        at += len(group) + 1
+    size, count = _dialled(text[end:at], 0)
+    return start, end + size, total > 15 and count >= 9 and text[end] in _DIGITS
+
+
 def _local_phone(text: str, _start: int, end: int, _floor: int) -> _Extent:
     first = _forward(text, end, _AFTER_CUE)
     last, count = _dialled(text, first)
@@ -169,6 +198,8 @@ _BASE_RULES = (
 )
 _RULES = (
     *_BASE_RULES,
+    ("adjoined_card", _adjoined_card, tuple(digits)),
+    ("adjoined_phone", _adjoined_phone, ("+",)),
     ("spelled_email", _spelled_email, (" [at] ", "[at]", " (at) ", "(at)")),
     ("login", _login, tuple(f"{scheme}://" for scheme in _SCHEMES)),
     ("ipv6", _ipv6, ("::", *(f"{digit}:" for digit in digits))),
