@@ -1,49 +1,131 @@
-"""The cheapest transfers from old shards to new ones, by successive shortest paths."""
+"""The cheapest transfers from old shards to new ones, as a minimum-cost flow.
 
+Each phase finds the cheapest paths in the residual network, and then fills all of them at once.
+"""
+
+from collections import Counter, deque
 from collections.abc import Sequence
+from math import inf
 
 import numpy as np
 
+_START, _END, _HUB = range(3)
+
+# The cost of a path and its number of arcs. Counting arcs keeps free cycles off the cheapest paths.
+_Distance = tuple[float, int]
+
 
-def cheapest_flow(supplies: Sequence[int], rooms: Sequence[int], costs: np.ndarray) -> np.ndarray:
+def cheapest_flow(
+    supplies: Sequence[int], rooms: Sequence[int], costs: np.ndarray | None = None
+) -> Counter[tuple[int, int]]:
     """How much each source sends to each target, so that all is placed at the least total cost.
 
-    ``costs`` has an integer for each source and target. The problem is as large as the number of
-    shards, whatever they hold.
+    ``costs`` has an integer for each source and target. Without it, a source sends for free to the
+    target of its own number, and at one cost to all others. Those moves pass through a hub, so the
+    network and the time to solve it grow with the number of shards, and not with their pairs.
     """
-    left, free = np.array(supplies, np.int64), np.array(rooms, np.int64)
-    if left.sum() > free.sum():
+    if sum(supplies) > sum(rooms):
         raise ValueError("the targets have too little room")
-    flow = np.zeros(costs.shape, np.int64)
-    while left.any():
-        sources, targets = _cheapest_path(flow, left, free, costs)
-        # Each source but the last takes back what it had sent to the next target on the path.
-        returned = (sources[:-1], targets[1:])
-        amount = min(left[sources[-1]], free[targets[0]], *flow[returned])
-        flow[sources, targets] += amount
-        flow[returned] -= amount
-        left[sources[-1]] -= amount
-        free[targets[0]] -= amount
+    sources = range(_HUB + 1, _HUB + 1 + len(supplies))
+    targets = range(sources.stop, sources.stop + len(rooms))
+    network = _Network(targets.stop)
+    for source, supply in zip(sources, supplies):
+        network.add(_START, source, supply, 0)
+    for target, room in zip(targets, rooms):
+        network.add(target, _END, room, 0)
+    if costs is None:
+        routes = (((number, number), 0) for number in range(min(len(supplies), len(rooms))))
+        to_hub = [network.add(source, _HUB, supply, 1) for source, supply in zip(sources, supplies)]
+        from_hub = [network.add(_HUB, target, room, 0) for target, room in zip(targets, rooms)]
+    else:
+        routes, to_hub, from_hub = np.ndenumerate(costs[: len(supplies)]), [], []
+    direct = {
+        (source, target): network.add(sources[source], targets[target], supplies[source], int(cost))
+        for (source, target), cost in routes
+    }
+    network.solve()
+    flow = Counter({pair: network.flow(arc) for pair, arc in direct.items()})
+    return flow + _paired([*map(network.flow, to_hub)], [*map(network.flow, from_hub)])
+
+
+def _paired(sent: list[int], received: list[int]) -> Counter[tuple[int, int]]:
+    """Match what enters the hub with what leaves it, in fewer transfers than shards take part."""
+    flow, target = Counter(), 0
+    for source, left in enumerate(sent):
+        while left:
+            flow[source, target] = amount = min(left, received[target])
+            left -= amount
+            received[target] -= amount
+            target += not received[target]
     return flow
 
 
-def _cheapest_path(
-    flow: np.ndarray, left: np.ndarray, free: np.ndarray, costs: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """By Bellman-Ford on the residual network: from a target with room back to a source."""
-    to_source, to_target = np.where(left > 0, 0, np.inf), np.full(len(free), np.inf)
-    from_target, from_source = np.full(len(left), -1), np.full(len(free), -1)
-    while _relax(to_source[:, None] + costs, to_target, from_source):
-        _relax(np.where(flow > 0, to_target - costs, np.inf).T, to_source, from_target)
-    targets = [np.where(free > 0, to_target, np.inf).argmin()]
-    while (previous := from_target[from_source[targets[-1]]]) >= 0:
-        targets.append(previous)
-    return from_source[targets], np.array(targets)
-
-
-def _relax(offers: np.ndarray, distances: np.ndarray, origins: np.ndarray) -> bool:
-    """Take each column's best offer where it improves on the distance, and say if any did."""
-    best = offers.min(axis=0)
-    better = best < distances
-    distances[better], origins[better] = best[better], offers.argmin(axis=0)[better]
-    return better.any()
+class _Network:
+    """A residual network. Arcs are numbered in pairs, so ``arc ^ 1`` is the reverse of ``arc``."""
+
+    def __init__(self, nodes: int) -> None:
+        self._leaving: list[list[int]] = [[] for _ in range(nodes)]
+        self._heads: list[int] = []
+        self._room: list[int] = []
+        self._costs: list[int] = []
+
+    def add(self, tail: int, head: int, room: int, cost: int) -> int:
+        """Add an arc, and return its number."""
+        arc = len(self._heads)
+        self._leaving[tail].append(arc)
+        self._leaving[head].append(arc ^ 1)
+        self._heads += head, tail
+        self._room += room, 0
+        self._costs += cost, -cost
+        return arc
+
+    def flow(self, arc: int) -> int:
+        """How much an arc carries."""
+        return self._room[arc ^ 1]
+
+    def solve(self) -> None:
+        """Send as much as fits from the start to the end, at the least cost."""
+        while (distances := self._distances())[_END][0] < inf:
+            self._fill([self._cheapest_arcs(node, distances) for node in range(len(distances))])
+
+    def _distances(self) -> list[_Distance]:
+        """From the start to each node, by Bellman-Ford with a queue."""
+        distances = [(inf, 0)] * len(self._leaving)
+        distances[_START], queue, waiting = (0, 0), deque([_START]), {_START}
+        while queue:
+            waiting.remove(node := queue.popleft())
+            cost, arcs = distances[node]
+            for arc in self._leaving[node]:
+                head, offer = self._heads[arc], (cost + self._costs[arc], arcs + 1)
+                if self._room[arc] and offer < distances[head]:
+                    distances[head] = offer
+                    if head not in waiting:
+                        waiting.add(head)
+                        queue.append(head)
+        return distances
+
+    def _cheapest_arcs(self, node: int, distances: list[_Distance]) -> list[int]:
+        cost, arcs = distances[node]
+        return [
+            arc
+            for arc in self._leaving[node]
+            if distances[self._heads[arc]] == (cost + self._costs[arc], arcs + 1)
+        ]
+
+    def _fill(self, open_arcs: list[list[int]]) -> None:
+        """Send flow along each node's open arcs until all paths are blocked (Dinic 1970)."""
+        path = []
+        while open_arcs[_START]:
+            node = self._heads[path[-1]] if path else _START
+            if node == _END:
+                amount = min(self._room[arc] for arc in path)
+                for arc in path:
+                    self._room[arc] -= amount
+                    self._room[arc ^ 1] += amount
+                path = []
+            elif not open_arcs[node]:
+                open_arcs[self._heads[path.pop() ^ 1]].pop()
+            elif self._room[open_arcs[node][-1]]:
+                path.append(open_arcs[node][-1])
+            else:
+                open_arcs[node].pop()

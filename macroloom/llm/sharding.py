@@ -97,14 +97,11 @@ def _blocks(manifest: DataFrame, capacities: Sequence[int], costs: np.ndarray |
     sizes = dict(manifest.groupBy("shard").sum("bytes").collect())
     supplies = [sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)]
     marks = (sum(supplies) * mark // sum(capacities) for mark in accumulate(capacities, initial=0))
-    if costs is None:
-        costs = 1 - np.eye(len(supplies), len(capacities), dtype=np.int64)
-    rooms = [end - start for start, end in pairwise(marks)]
-    blocks = []
-    for shard, sent in enumerate(cheapest_flow(supplies, rooms, costs[: len(supplies)])):
-        targets = sorted(np.flatnonzero(sent), key=lambda target: target != shard)
-        for target, (start, end) in zip(targets, pairwise(accumulate(sent[targets], initial=0))):
-            blocks.append({"shard": shard, "target": target, "start": start, "end": end})
+    flow = cheapest_flow(supplies, [end - start for start, end in pairwise(marks)], costs)
+    blocks, ends = [], [0] * len(supplies)
+    for shard, target in sorted(flow, key=lambda pair: (pair[0] != pair[1], pair)):
+        start, ends[shard] = ends[shard], ends[shard] + flow[shard, target]
+        blocks.append({"shard": shard, "target": target, "start": start, "end": ends[shard]})
     types = {"shard": pa.int32(), "target": pa.int32(), "start": pa.int64(), "end": pa.int64()}
     return manifest.sparkSession.createDataFrame(pa.Table.from_pylist(blocks, pa.schema(types)))
 

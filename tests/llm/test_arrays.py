@@ -94,13 +94,27 @@ def test_best_fit_leaves_the_rooms_of_a_search_through_all_bins(lengths):
 )
 def test_no_assignment_is_cheaper_than_the_flow(supplies, costs):
     costs, rooms = np.reshape(costs, (3, 3)), [1, 2, 3]
-    flow, units = cheapest_flow(supplies, rooms, costs), np.repeat(range(3), supplies)
+    sent, units = cheapest_flow(supplies, rooms, costs), np.repeat(range(3), supplies)
+    flow = np.array([[sent[source, target] for target in range(3)] for source in range(3)])
     assert flow.min() >= 0 and flow.sum(axis=1).tolist() == supplies and all(flow.sum(0) <= rooms)
     choices = (np.array(targets, int) for targets in product(range(3), repeat=len(units)))
     fitting = (targets for targets in choices if all(np.bincount(targets, minlength=3) <= rooms))
     assert (flow * costs).sum() == min(costs[units, targets].sum() for targets in fitting)
 
 
+@pytest.mark.parametrize(("old", "new"), [(1, 24), (7, 3), (5, 5), (40_000, 50_000)])
+def test_without_costs_only_the_surplus_moves_and_in_few_transfers(old, new):
+    supplies = np.random.default_rng(old).integers(0, 1 << 40, old).tolist()
+    rooms = [sum(supplies) // new + 1] * new
+    flow, sent, received = cheapest_flow(supplies, rooms), [0] * old, [0] * new
+    for (source, target), amount in flow.items():
+        sent[source] += amount
+        received[target] += amount
+    assert sent == supplies and max(received) <= rooms[0] and min(flow.values()) > 0
+    assert sum(flow[shard, shard] for shard in range(old)) == sum(map(min, supplies, rooms))
+    assert sum(source != target for source, target in flow) < max(old, new)
+
+
 def test_a_flow_needs_enough_room():
     with pytest.raises(ValueError, match="too little room"):
         cheapest_flow([3], [2], np.zeros((1, 1), int))
