@@ -1,6 +1,8 @@
 """Score documents by pseudo-likelihood: how well each word is predicted from both its sides.
 
-The vocabulary is counted over the whole corpus, and every word of the corpus is trained on. Tasks
+A network predicts a word's token from its window, and the words of a token share that probability
+by their counts in the corpus, as in a class-based model (Brown et al. 1992). The counts are a table
+with a row for every distinct word, so the vocabulary has no limit. Every word is trained on: tasks
 train copies of the network on their own partitions, and Spark averages the copies after each pass.
 """
 
@@ -10,29 +12,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.llm.arrays import offsets
 from macroloom.llm.documents import encoded
 from macroloom.llm.network import Shape, WindowNetwork
 from macroloom.llm.texts import Batches, Texts, Words, gathered, map_texts, with_texts
-from macroloom.storage.workspace import staged_briefly
+from macroloom.storage.workspace import staged
 
 _STEP_WORDS = 4096
 _COMBINE_BYTES = 32 << 20
 
 
-class LanguageModel(NamedTuple):
-    """A network with its vocabulary. Its size depends on ``shape`` alone: under 1 MB by default.
+class Predictor(NamedTuple):
+    """The part of a model that tasks carry. Its size depends on ``shape``: under 1 MB by default.
 
-    The first quarter of the tokens are buckets for rare words, by their first and last letters.
-    The rest stand for the frequent ``words``, given as hashes. The distinct words of a token, of
-    which there are ``spellings``, share its probability equally.
+    The first quarter of the tokens are buckets of words, by their first and last letters. The rest
+    stand for the most frequent ``words``, given as hashes. ``uses`` has each token's count.
     """
 
     shape: Shape
     words: np.ndarray
-    spellings: np.ndarray
+    uses: np.ndarray
     weights: np.ndarray
 
     def examples(
@@ -51,6 +53,13 @@ class LanguageModel(NamedTuple):
             yield padded[places[step, None] + sides], tokens[step]
 
 
+class LanguageModel(NamedTuple):
+    """A ``predictor``, and the corpus's ``counts``: each ``word`` as a hash, and its ``uses``."""
+
+    predictor: Predictor
+    counts: DataFrame
+
+
 def train_language_model(
     docs: DataFrame, *, shape: Shape = Shape(), passes: int = 2
 ) -> LanguageModel:
@@ -61,31 +70,68 @@ def train_language_model(
     weights depend on how the rows are partitioned, but not on which tasks had to be repeated.
     """
     texts = encoded(docs).select("text")
-    model = _frequency_model(texts, shape)
+    counts = staged(_word_counts(texts, shape), "word-counts")
+    predictor = _frequency_predictor(counts, shape)
     for number in range(passes):
-        model = model._replace(weights=_trained(texts, model, number, passes))
-    return model
+        predictor = predictor._replace(weights=_trained(texts, predictor, number, passes))
+    return LanguageModel(predictor, counts.select("word", "uses"))
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, *, broadcast_words: int = 1 << 18
+) -> DataFrame:
     """For each row its ``doc_id``, ``n_words``, ``log_likelihood`` and ``perplexity``.
 
     The first score sums the natural logarithm of each word's probability given its window; the
-    second is the exponential of the negative mean. A null or empty text has 0 and null. Rows are
-    scored one by one, also with a null or repeated id, and other columns are ignored.
+    second is the exponential of the negative mean. A word that the model has never seen counts as
+    seen once. A null or empty text has 0 and null. Rows are scored one by one, also with a null or
+    repeated id. Other columns are ignored, and no rows give no rows.
+
+    The counts of at most ``broadcast_words`` of the most frequent words are broadcast. All other
+    words are joined to theirs, so the scores do not depend on it and no frequent word is shuffled.
     """
+    predictor, is_common = model.predictor, _is_common(model.counts, broadcast_words)
+    common = docs.sparkSession.sparkContext.broadcast(model.counts.where(is_common).toArrow())
 
     def score(batch: pa.RecordBatch, texts: Texts) -> dict:
-        words, network = Words(texts.lower()), WindowNetwork(model.shape, model.weights)
-        scores = [
-            network.log_probabilities(windows, targets) - np.log(model.spellings[targets])
-            for windows, targets in model.examples(words, np.arange(len(words)))
+        words, network = Words(texts.lower()), WindowNetwork(predictor.shape, predictor.weights)
+        steps = [
+            network.log_probabilities(windows, targets) - np.log(predictor.uses[targets])
+            for windows, targets in predictor.examples(words, np.arange(len(words)))
         ]
-        totals = np.bincount(words.text_numbers(), np.concatenate([[], *scores]), len(batch))
-        return {"doc_id": batch["doc_id"], "n_words": words.sizes, "log_likelihood": totals}
-
-    scored = map_texts(encoded(docs), score, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+        hashes, known = words.hashes(), common.value
+        uses = known["uses"].take(pc.index_in(hashes, known["word"])).fill_null(0).to_numpy()
+        scores, is_rare = np.concatenate([[], *steps]) + np.log(np.maximum(uses, 1)), uses == 0
+        return {
+            "doc_id": batch["doc_id"],
+            "n_words": words.sizes,
+            "partial": np.bincount(words.text_numbers(), scores, len(batch)),
+            "rare": pa.ListArray.from_arrays(offsets(is_rare)[words.bounds], hashes[is_rare]),
+        }
+
+    schema = "doc_id long, n_words long, partial double, rare array<long>"
+    scored = map_texts(encoded(docs), score, schema)
+    rows = staged(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    rare = rows.select("row", F.explode("rare").alias("word"))
+    counted = rare.join(model.counts.where(~is_common & (F.col("uses") > 1)), "word")
+    rest = counted.groupBy("row").agg(F.sum(F.log("uses")).alias("rest"))
+    total = F.col("partial") + F.zeroifnull("rest")
+    return rows.join(rest, "row", "left").select(
+        "doc_id",
+        "n_words",
+        total.alias("log_likelihood"),
+        F.exp(-F.try_divide(total, "n_words")).alias("perplexity"),
+    )
+
+
+def _is_common(counts: DataFrame, most: int) -> Column:
+    """Whether ``uses`` reaches the least power of two that at ``most`` so many words reach."""
+    words = 0
+    for bits, more in sorted(counts.groupBy(F.length(F.bin("uses"))).count().collect())[::-1]:
+        words += more
+        if words > most:
+            return F.col("uses") >= 1 << bits
+    return F.lit(True)
 
 
 def _buckets(words: Words, shape: Shape) -> np.ndarray:
@@ -95,8 +141,8 @@ def _buckets(words: Words, shape: Shape) -> np.ndarray:
     return ((head << 8 | data[last]) * 0x9E3779B1 >> 16) % (shape.tokens // 4)
 
 
-def _frequency_model(texts: DataFrame, shape: Shape) -> LanguageModel:
-    """Count all words, choose the vocabulary, and start from a model that ignores the window."""
+def _word_counts(texts: DataFrame, shape: Shape) -> DataFrame:
+    """Each distinct ``word`` with its ``bucket`` and its ``uses``, summed up before the shuffle."""
 
     def listed(batches: Batches) -> Batches:
         for _, batch_texts in with_texts(batches):
@@ -109,32 +155,33 @@ def _frequency_model(texts: DataFrame, shape: Shape) -> LanguageModel:
             yield from groups.aggregate([([], "count_all")]).to_batches()
 
     partial = texts.mapInArrow(count_words, "word long, bucket long, count_all long")
-    totals = partial.groupBy("word", "bucket").agg(F.sum("count_all").alias("uses"))
-    buckets = shape.tokens // 4
-    with staged_briefly(totals, "word-counts") as words:
-        frequent = words.orderBy(F.desc("uses"), "word").take(shape.tokens - buckets)
-        by_bucket = words.groupBy("bucket").agg(F.sum("uses"), F.count("*")).collect()
-    counts, spellings = np.zeros((2, shape.tokens), np.int64)
-    for bucket, uses, distinct in by_bucket:
-        counts[bucket], spellings[bucket] = uses, distinct
+    totals = F.min("bucket").alias("bucket"), F.sum("count_all").alias("uses")
+    return partial.groupBy("word").agg(*totals)
+
+
+def _frequency_predictor(counts: DataFrame, shape: Shape) -> Predictor:
+    """Give the most frequent words tokens of their own, and predict without regard to windows."""
+    buckets, totals = shape.tokens // 4, np.zeros(shape.tokens, np.int64)
+    frequent = counts.orderBy(F.desc("uses"), "word").take(shape.tokens - buckets)
+    for bucket, uses in counts.groupBy("bucket").sum("uses").collect():
+        totals[bucket] = uses
     for token, (_, bucket, uses) in enumerate(frequent, buckets):
-        counts[token] = uses
-        counts[bucket] -= uses
-        spellings[bucket] -= 1
+        totals[token] = uses
+        totals[bucket] -= uses
     hashes = np.array([row.word for row in frequent], np.int64)
-    return LanguageModel(shape, hashes, np.maximum(spellings, 1), shape.initial_weights(counts))
+    return Predictor(shape, hashes, np.maximum(totals, 1), shape.initial_weights(totals))
 
 
-def _trained(texts: DataFrame, model: LanguageModel, number: int, passes: int) -> np.ndarray:
+def _trained(texts: DataFrame, predictor: Predictor, number: int, passes: int) -> np.ndarray:
     """The mean of the weights that the tasks reach in one pass, weighted by their words."""
 
     def train(batches: Batches) -> Batches:
-        network, seen = WindowNetwork(model.shape, model.weights), 0
+        network, seen = WindowNetwork(predictor.shape, predictor.weights), 0
         random = np.random.default_rng(number)
         for _, batch_texts in with_texts(batches):
             words = Words(batch_texts.lower())
             masked = random.permutation(np.arange(number, len(words), passes))
-            for windows, targets in model.examples(words, masked):
+            for windows, targets in predictor.examples(words, masked):
                 network.learn(windows, targets)
             seen += len(masked)
         if seen:
@@ -145,6 +192,6 @@ def _trained(texts: DataFrame, model: LanguageModel, number: int, passes: int) -
     copies = texts.mapInArrow(train, "slot int, weight float, seen long")
     mean = F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")
     averaged = copies.groupBy("slot").agg(mean.alias("weight")).toArrow()
-    weights = model.weights.copy()
+    weights = predictor.weights.copy()
     weights[averaged["slot"].to_numpy()] = averaged["weight"].to_numpy()
     return weights

@@ -1,6 +1,7 @@
 """The network by its gradient and its normalisation, and the scores on held-out documents."""
 
 import random
+from collections import Counter
 from math import exp, log
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from macroloom.llm.language_model import score_documents, train_language_model
 from macroloom.llm.network import Shape, WindowNetwork
-from tests.llm.corpus import frame, odd_rows, unordered, words_of
+from tests.llm.corpus import frame, odd_rows, prose, unordered, words_of
 
 SMALL = Shape(reach=2, embedding=8, hidden=16, classes=8)
 
@@ -71,3 +72,27 @@ def test_a_model_of_no_words_is_uniform_and_every_row_is_scored(spark):
     for row in scores:
         assert row.log_likelihood == pytest.approx(-row.n_words * log(SMALL.tokens), rel=1e-5)
         assert (row.perplexity is None) == (row.n_words == 0)
+
+
+def test_every_word_of_the_corpus_is_counted_and_their_probabilities_sum_to_one(spark):
+    rows = [(n, prose(n, 200)) for n in range(40)] + [(40, "taxum " * 6 + "tayum " * 2)]
+    counts = Counter(word for _, text in rows for word in text.split())
+    model = train_language_model(frame(spark, rows), shape=SMALL)
+    assert sorted(row.uses for row in model.counts.collect()) == sorted(counts.values())
+    words = [*counts, "tazum"]
+    scores = score_documents(frame(spark, list(enumerate(words))), model, broadcast_words=100)
+    chance = {words[row.doc_id]: exp(row.log_likelihood) for row in scores.collect()}
+    assert sum(chance[word] for word in counts) == pytest.approx(1, abs=1e-4)
+    assert chance["taxum"] == pytest.approx(3 * chance["tayum"], rel=1e-4)
+    assert chance["tayum"] == pytest.approx(2 * chance["tazum"], rel=1e-4)
+
+
+def test_joined_counts_give_the_same_scores_as_broadcast_ones(spark):
+    docs = frame(spark, odd_rows())
+    model = train_language_model(docs, shape=SMALL)
+
+    def scores(**options: int) -> list[float]:
+        return sorted(r.log_likelihood for r in score_documents(docs, model, **options).collect())
+
+    broadcast = pytest.approx(scores(), rel=1e-6)
+    assert scores(broadcast_words=0) == broadcast and scores(broadcast_words=500) == broadcast
