@@ -56,7 +56,7 @@ def span_hashes(
     Equal spans get equal hashes in any array. Unequal ones rarely do, so a hash may choose
     candidates or stand for a feature, but never proves that two spans are equal.
     """
-    powers = np.cumprod(np.full(len(tokens) + 1, _BASE, np.uint64))
+    powers = _powers(len(tokens) + 1)
     totals = np.zeros(len(tokens) + 1, np.uint64)
     np.multiply(powers[:-1], tokens, out=totals[1:], dtype=np.uint64, casting="unsafe")
     np.cumsum(totals, out=totals)
@@ -67,3 +67,14 @@ def span_hashes(
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(_SCRAMBLE)
     return hashes.view(np.int64)
+
+
+def _powers(count: int) -> np.ndarray:
+    """The first powers of the base. Doubling is faster than a product that waits for each step."""
+    powers, done = np.empty(count, np.uint64), 1
+    powers[0] = _BASE
+    while done < count:
+        more = min(done, count - done)
+        np.multiply(powers[:more], powers[done - 1], out=powers[done : done + more])
+        done += more
+    return powers

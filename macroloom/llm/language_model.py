@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -38,10 +39,10 @@ class Predictor(NamedTuple):
     weights: np.ndarray
 
     def examples(
-        self, words: Words, chosen: np.ndarray
+        self, words: Words, hashes: np.ndarray, chosen: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The windows around the chosen words and the words masked there, a step at a time."""
-        known = pc.index_in(words.hashes(), pa.array(self.words)).fill_null(-1).to_numpy()
+        known = pc.index_in(hashes, pa.array(self.words)).fill_null(-1).to_numpy()
         tokens = np.where(known < 0, _buckets(words, self.shape), known + self.shape.tokens // 4)
         reach = self.shape.reach
         places = np.arange(len(words)) + reach * (words.text_numbers() + 1)
@@ -50,7 +51,7 @@ class Predictor(NamedTuple):
         sides = np.delete(np.arange(-reach, reach + 1), reach)
         for start in range(0, len(chosen), _STEP_WORDS):
             step = chosen[start : start + _STEP_WORDS]
-            yield padded[places[step, None] + sides], tokens[step]
+            yield padded.take(sides[:, None] + places.take(step)).T, tokens.take(step)
 
 
 class LanguageModel(NamedTuple):
@@ -91,16 +92,19 @@ def score_documents(
     words are joined to theirs, so the scores do not depend on it and no frequent word is shuffled.
     """
     predictor, is_common = model.predictor, _is_common(model.counts, broadcast_words)
-    common = docs.sparkSession.sparkContext.broadcast(model.counts.where(is_common).toArrow())
+    head = model.counts.where(is_common).toArrow()
+    # A series keeps its hash table from one batch to the next.
+    indexed = pd.Series(head["uses"].to_numpy(), head["word"].to_numpy())
+    common = docs.sparkSession.sparkContext.broadcast(indexed)
 
     def score(batch: pa.RecordBatch, texts: Texts) -> dict:
         words, network = Words(texts.lower()), WindowNetwork(predictor.shape, predictor.weights)
+        hashes = words.hashes()
         steps = [
             network.log_probabilities(windows, targets) - np.log(predictor.uses[targets])
-            for windows, targets in predictor.examples(words, np.arange(len(words)))
+            for windows, targets in predictor.examples(words, hashes, np.arange(len(words)))
         ]
-        hashes, known = words.hashes(), common.value
-        uses = known["uses"].take(pc.index_in(hashes, known["word"])).fill_null(0).to_numpy()
+        uses = common.value.reindex(hashes, fill_value=0).to_numpy()
         scores, is_rare = np.concatenate([[], *steps]) + np.log(np.maximum(uses, 1)), uses == 0
         return {
             "doc_id": batch["doc_id"],
@@ -181,7 +185,7 @@ def _trained(texts: DataFrame, predictor: Predictor, number: int, passes: int) -
         for _, batch_texts in with_texts(batches):
             words = Words(batch_texts.lower())
             masked = random.permutation(np.arange(number, len(words), passes))
-            for windows, targets in predictor.examples(words, masked):
+            for windows, targets in predictor.examples(words, words.hashes(), masked):
                 network.learn(windows, targets)
             seen += len(masked)
         if seen:

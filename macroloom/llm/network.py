@@ -18,7 +18,7 @@ _MAX_LOGIT = 40
 
 
 class Shape(NamedTuple):
-    """The tokens seen on each side, the sizes of two layers, and the classes of as many tokens."""
+    """The tokens seen on each side, two layers' even sizes, and the classes of as many tokens."""
 
     reach: int = 2
     embedding: int = 16
@@ -63,37 +63,41 @@ class WindowNetwork:
     def __init__(self, shape: Shape, weights: np.ndarray) -> None:
         self.shape, self.weights = shape, weights.astype(np.float32)
         self._layers = shape.views(self.weights)
-        self._slots = shape.views(np.arange(len(weights)))[0]
+        pairs = shape.tokens + 1, shape.hidden // 2
+        self._slots = np.arange(prod(pairs)).reshape(pairs)
         self._squares = np.ones_like(self.weights)
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log probability of each target given its window."""
         order, groups, members, blocks = self._by_class(targets)
-        _, _, of_class, of_token = self._forward(windows[order], blocks)
-        rows, result = np.arange(len(order)), np.empty(len(order))
-        result[order] = np.log(of_class[rows, groups]) + np.log(of_token[rows, members])
+        _, of_class, of_token = self._forward(windows.T.take(order, axis=1), blocks)
+        result = np.empty(len(order))
+        result[order] = _log_share(of_class, groups) + _log_share(of_token, members)
         return result
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the targets' summed negative log probabilities."""
         order, groups, members, blocks = self._by_class(targets)
-        windows, rows = windows[order], np.arange(len(order))
-        inputs, hidden, class_error, token_error = self._forward(windows, blocks)
-        class_error[rows, groups] -= 1
-        token_error[rows, members] -= 1
-        _, mixing, _, to_class, _, to_token, _ = self._layers
-        flat, ones = np.zeros_like(self.weights), np.ones(len(rows), np.float32)
-        _, *d_layers, d_to_token, d_token_bias = self.shape.views(flat)
+        sides = windows.T.take(order, axis=1)
+        hidden, of_class, of_token = self._forward(sides, blocks)
+        class_error, token_error = _errors(of_class, groups), _errors(of_token, members)
+        embeddings, mixing, _, to_class, _, to_token, _ = self._layers
+        flat, ones = np.zeros_like(self.weights), np.ones(len(order), np.float32)
+        d_embeddings, d_mixing, *d_layers, d_to_token, d_token_bias = self.shape.views(flat)
         error = class_error @ to_class.T
         for group, block in blocks:
             d_to_token[group] = hidden[block].T @ token_error[block]
             d_token_bias[group] = ones[block] @ token_error[block]
             error[block] += token_error[block] @ to_token[group].T
         error *= hidden > 0
-        found = (inputs.T @ error, ones @ error, hidden.T @ class_error, ones @ class_error)
+        found = (ones @ error, hidden.T @ class_error, ones @ class_error)
         for layer, values in zip(d_layers, found):
             layer[:] = values
-        np.add.at(flat, self._slots.take(windows, axis=0).ravel(), (error @ mixing.T).ravel())
+        places = np.split(mixing, len(sides)), np.split(d_mixing, len(sides))
+        for tokens, place, d_place in zip(sides, *places):
+            by_token = self._summed_by(tokens, error)
+            d_place[:] = embeddings.T @ by_token
+            d_embeddings += by_token @ place.T
         return flat
 
     def learn(self, windows: np.ndarray, targets: np.ndarray) -> None:
@@ -105,25 +109,55 @@ class WindowNetwork:
         self.weights -= gradient
 
     def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-        """An order by class, the classes and places within them in that order, and their rows."""
-        order = np.argsort((targets // self.shape.classes).astype(np.uint16), kind="stable")
-        groups, members = np.divmod(targets[order], self.shape.classes)
+        """An order by class, the targets' flat places in both steps, and each class's rows."""
+        classes, groups = self.shape.classes, targets // self.shape.classes
+        order = np.argsort(groups.astype(np.uint16), kind="stable")
         bounds = pairwise(offsets(np.bincount(groups)).tolist())
         blocks = [(group, slice(a, b)) for group, (a, b) in enumerate(bounds) if a < b]
-        return order, groups, members, blocks
+        rows, members = classes * np.arange(len(order)), targets - classes * groups
+        return order, rows + groups.take(order), rows + members.take(order), blocks
 
-    def _forward(self, windows: np.ndarray, blocks: list) -> tuple[np.ndarray, ...]:
+    def _forward(self, sides: np.ndarray, blocks: list) -> tuple[np.ndarray, ...]:
+        """The hidden layer and the odds of both steps, from a row of tokens per place in a window.
+
+        A step has more windows than there are tokens, so embeddings are mixed before the lookup.
+        """
         embeddings, mixing, hidden_bias, to_class, class_bias, to_token, token_bias = self._layers
-        inputs = embeddings.take(windows, axis=0).reshape(len(windows), len(mixing))
-        hidden = np.maximum(inputs @ mixing + hidden_bias, 0)
-        logits = np.empty((len(windows), self.shape.classes), np.float32)
+        first, *others = embeddings @ mixing.reshape(len(sides), -1, self.shape.hidden)
+        hidden = (first + hidden_bias).take(sides[0], axis=0)
+        for mixed, tokens in zip(others, sides[1:]):
+            hidden += mixed.take(tokens, axis=0)
+        np.maximum(hidden, 0, out=hidden)
+        of_class = hidden @ to_class
+        of_class += class_bias
+        of_token = np.empty_like(of_class)
         for group, block in blocks:
-            np.add(hidden[block] @ to_token[group], token_bias[group], out=logits[block])
-        return inputs, hidden, _softmax(hidden @ to_class + class_bias), _softmax(logits)
+            np.add(hidden[block] @ to_token[group], token_bias[group], out=of_token[block])
+        return hidden, _odds(of_class), _odds(of_token)
+
+    def _summed_by(self, tokens: np.ndarray, error: np.ndarray) -> np.ndarray:
+        """The sum of each token's rows. Viewed as complex numbers, two columns add up at once."""
+        sums, slots = np.zeros(self._slots.size, np.complex64), self._slots.take(tokens, axis=0)
+        np.add.at(sums, slots.ravel(), error.view(np.complex64).ravel())
+        return sums.view(np.float32).reshape(-1, self.shape.hidden)
+
+
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """Exponentiate in place."""
+    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+
+def _totals(odds: np.ndarray) -> np.ndarray:
+    return odds @ np.ones(odds.shape[1], odds.dtype)
+
+
+def _log_share(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log probability at the chosen place of each row."""
+    return np.log(odds.take(chosen) / _totals(odds))
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each row into probabilities, in place."""
-    np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-    logits /= (logits @ np.ones(logits.shape[1], logits.dtype))[:, None]
-    return logits
+def _errors(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Turn each row into its probabilities, less one at the chosen place, in place."""
+    odds *= 1 / _totals(odds)[:, None]
+    odds.reshape(-1)[chosen] -= 1
+    return odds
