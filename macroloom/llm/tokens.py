@@ -23,6 +23,7 @@ CHUNK_BYTES = 32 << 20
 
 # Bytes that start a letter or a digit, or at any rate never white space or a special token.
 _OPENS_WORD = byte_set([*(ascii_letters + digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 256)])
+_ALPHANUMERIC = byte_set((ascii_letters + digits).encode())
 _ID = np.dtype("<u4")
 
 
@@ -82,7 +83,8 @@ def _pieces(doc_ids: pa.Array, ids: pa.Buffer, sizes: np.ndarray, max_tokens: in
 class WordwiseEncoder:
     """Gives the tokenizer's own ids, but runs it only once on each distinct word.
 
-    Byte-level BPE never merges across the space before a word, so texts can be cut there.
+    Byte-level BPE starts afresh at the space or line feed before a word, and at a full stop or a
+    comma after one, so texts can be cut there.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -125,8 +127,12 @@ class WordwiseEncoder:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """For each position and the end, whether the space before a word is there."""
-    return np.append((data[:-1] == ord(" ")) & _OPENS_WORD.take(data[1:]), [False, False])
+    """For each position and the end: is the blank before a word there, or the mark after one?"""
+    here, following, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = ((here == ord(" ")) | (here == ord("\n"))) & _OPENS_WORD.take(following)
+    marks = np.flatnonzero((following == ord(".")) | (following == ord(",")))
+    is_cut[marks + 1] = _ALPHANUMERIC.take(here[marks])
+    return is_cut
 
 
 def _split(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:

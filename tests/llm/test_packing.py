@@ -19,7 +19,7 @@ from macroloom.llm.tokens import WordwiseEncoder, token_pieces
 from tests.llm.corpus import frame, odd_rows, prose
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
-FRAGMENTS = [*" \n\t 　\x85aZ7'é中.<\U0001f600", "  ", " the", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t 　\x85aZ7'é中.,<\U0001f600", "  ", " the", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
