@@ -1,9 +1,9 @@
 """Nearest neighbours in a few dimensions, without comparing all pairs.
 
 Space is cut into cells of about equal population. A point first looks in its own cell, which gives
-a radius that its neighbours must lie within, and is then sent to the cells that this ball reaches,
-or to the nearest of them. The cut takes 9 bytes per cell, and no task sees more than one cell and
-its visitors.
+a radius that its neighbours must lie within. It is sent to the nearest cells in this ball, which
+tighten the radius, and then to every other cell that is still within it. The cut takes 9 bytes
+per cell, and no task sees more than one cell and its visitors.
 """
 
 import math
@@ -31,6 +31,7 @@ _LEVELS_PER_PASS = 10
 _SAMPLE_PER_CELL = 16
 _MIN_SAMPLE = 1024
 _PAIRS_PER_BLOCK = 1 << 20
+_SEEKERS_PER_BLOCK = 1024
 _MARGIN = 1 + 1e-9
 
 
@@ -43,8 +44,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each ``id`` and ``vector`` its ``k`` nearest: ``place``, ``neighbour`` and ``distance``.
 
-    By default the search is exact. A point skips all but its nearest ``visits`` cells, and those
-    beyond the share ``reach`` of its radius; they hold little of its ball but are many.
+    By default the search is exact. ``visits`` only steers the work: so many cells are searched
+    first, to tighten the radius for the rest. With a ``reach`` below 1, a point skips the cells
+    beyond that share of its radius; they hold little of its ball but are many.
     """
     points = pinned(points)
     # Of identical vectors only the first k + 1 can be anyone's neighbour, and only one need search.
@@ -53,22 +55,19 @@ def nearest_neighbours(
     grid = _fit_grid(members, cell_points)
 
     cells = _in_cells(members, grid)
-    planned = cells.groupBy("cell").applyInArrow(
-        lambda cell: _plan_visits(grid, k + 1, reach, visits, cell),
-        "cell bigint, seeker string, at array<double>, radius double",
-    )
-    homes = cells.withColumnRenamed("cell", "home").groupBy("home")
-    hosted = counted(planned, "cell visits").groupBy("cell").cogroup(homes)
-    found = hosted.applyInArrow(
-        lambda visitors, cell: _search(k + 1, visitors, cell),
-        "seeker string, neighbour string, distance double",
+    planned = pinned(
+        cells.groupBy("cell").applyInArrow(
+            lambda cell: _plan_visits(grid, k + 1, reach, visits, cell),
+            "seeker string, at array<double>, radius double, cells array<bigint>",
+        )
     )
-    closest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))), 1, k + 1)
-    by_vector = (
-        found.groupBy(F.col("seeker").alias("id"))
-        .agg(closest.alias("closest"))
-        .join(members, "id")
-        .select("vector", "closest")
+    first = pinned(planned.join(_visit(planned, cells, k + 1, "cell visits"), "seeker"))
+    # A seeker that had visits to spare has already been to every cell in its radius.
+    remaining = _remaining_visits(first.where(F.size("cells") >= visits), grid, k + 1, reach)
+    second = _visit(remaining, cells, k + 1, "further cell visits").toDF("seeker", "further")
+    both = F.coalesce(F.concat("closest", "further"), "closest")
+    by_vector = first.join(second, "seeker", "left").select(
+        F.col("at").alias("vector"), F.slice(F.sort_array(both), 1, k + 1).alias("closest")
     )
     others = F.slice(F.filter("closest", lambda near: near["neighbour"] != F.col("id")), 1, k)
     return (
@@ -129,8 +128,9 @@ class _Grid:
             rows = np.concatenate([rows, rows[crosses]])
             nodes = np.concatenate([near, near[crosses] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
-            kept = _nearest_per_row(rows, np.linalg.norm(gaps, axis=1), most)
-            rows, nodes, gaps = rows[kept], nodes[kept], gaps[kept]
+            if most < math.inf:
+                kept = _nearest_per_row(rows, np.linalg.norm(gaps, axis=1), most)
+                rows, nodes, gaps = rows[kept], nodes[kept], gaps[kept]
         return rows, nodes
 
 
@@ -181,10 +181,10 @@ def _nearest_per_row(rows: np.ndarray, distances: np.ndarray, most: float) -> np
 
 
 def _plan_visits(grid: _Grid, wanted: int, reach: float, visits: float, cell: pa.Table) -> pa.Table:
-    """The cells in which each of this cell's distinct vectors has to look, its own included."""
+    """The cells in which each of this cell's distinct vectors looks first, its own included."""
     seekers = cell.filter(cell["copy_no"].to_numpy() == 1)
     if not len(seekers):
-        return _visits(seekers, [], [], [])
+        return _visits(seekers, np.empty(0, int), np.empty(0, int), np.empty(0))
     vectors, radii = _matrix(seekers["vector"]), np.full(len(seekers), np.inf)
     if len(cell) >= wanted:
         _, _, distances = _closest(vectors, _matrix(cell["vector"]), wanted, None)
@@ -193,13 +193,49 @@ def _plan_visits(grid: _Grid, wanted: int, reach: float, visits: float, cell: pa
     rows, cells = grid.touched(vectors, radii * reach, visits)
     rows = np.concatenate([rows[cells != home], np.arange(len(seekers))])
     cells = np.concatenate([cells[cells != home], np.full(len(seekers), home)])
-    return _visits(seekers, rows, cells, radii[rows])
+    return _visits(seekers, rows, cells, radii)
+
+
+def _visits(seekers: pa.Table, rows: np.ndarray, cells: np.ndarray, radii: np.ndarray) -> pa.Table:
+    columns = [seekers["id"], seekers["vector"], radii, _cell_lists(rows, cells, len(seekers))]
+    return pa.table(columns, names=["seeker", "at", "radius", "cells"])
+
 
+def _cell_lists(rows: np.ndarray, cells: np.ndarray, count: int) -> pa.Array:
+    """Pairs of row number and cell as a list of cells for each of ``count`` rows."""
+    order = np.argsort(rows, kind="stable")
+    bounds = np.searchsorted(rows[order], np.arange(count + 1))
+    return pa.ListArray.from_arrays(bounds, cells[order])
 
-def _visits(seekers: pa.Table, rows, cells, radii) -> pa.Table:
-    taken = seekers.take(pa.array(rows, pa.int64()))
-    columns = [pa.array(cells, pa.int64()), taken["id"], taken["vector"], pa.array(radii, "double")]
-    return pa.table(columns, names=["cell", "seeker", "at", "radius"])
+
+def _remaining_visits(searched: DataFrame, grid: _Grid, wanted: int, reach: float) -> DataFrame:
+    """Each seeker's radius as tightened by its ``closest``, and all unvisited cells within it."""
+
+    def add_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _SEEKERS_PER_BLOCK):
+                block = batch.slice(start, _SEEKERS_PER_BLOCK)
+                radii = block["radius"].to_numpy() * reach
+                rows, cells = grid.touched(_matrix(block["at"]), radii, math.inf)
+                yield block.append_column("reached", _cell_lists(rows, cells, len(block)))
+
+    radius = F.least("radius", F.get("closest", wanted - 1)["distance"] * _MARGIN)
+    seekers = searched.select("seeker", "at", radius.alias("radius"), "cells")
+    reached = seekers.mapInArrow(add_reached, f"{seekers.schema.toDDL()}, reached array<bigint>")
+    return reached.withColumn("cells", F.array_except("reached", "cells"))
+
+
+def _visit(seekers: DataFrame, members: DataFrame, wanted: int, stage: str) -> DataFrame:
+    """For each ``seeker`` the ``closest`` members of its ``cells``, if any is within its radius."""
+    visitors = seekers.select(F.explode("cells").alias("cell"), "seeker", "at", "radius")
+    homes = members.withColumnRenamed("cell", "home").groupBy("home")
+    hosted = counted(visitors, stage).groupBy("cell").cogroup(homes)
+    found = hosted.applyInArrow(
+        lambda visitors, cell: _search(wanted, visitors, cell),
+        "seeker string, neighbour string, distance double",
+    )
+    closest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))), 1, wanted)
+    return found.groupBy("seeker").agg(closest.alias("closest"))
 
 
 def _search(wanted: int, visitors: pa.Table, cell: pa.Table) -> pa.Table:

@@ -35,8 +35,8 @@ def similar_countries(
 ) -> DataFrame:
     """Suggest peers for a comparison: the countries with the most similar recent inflation.
 
-    A country looks in its nearest ``cells`` of about a thousand countries each, so its work does
-    not grow with the data. That misses a few of the true peers, as does a ``reach`` below 1.
+    A country looks first in its nearest ``cells`` of about a thousand countries each, and then in
+    all others that can still hold a closer peer. The result is exact unless ``reach`` is below 1.
     """
     paths = _inflation_paths(spark, data_dir, last_year).toDF("id", "vector")
     nearest = nearest_neighbours(paths, peers, reach, visits=cells)

@@ -103,6 +103,15 @@ def test_visits_stay_bounded_and_recall_high_at_any_size(spark, sample, monkeypa
     assert np.mean(found.reshape(count, 7)[:200].T <= np.array(seventh) + 1e-12) >= 0.9
 
 
+@pytest.mark.parametrize("visits, cell_points", [(patterns.PEER_CELLS, 10), (1, 4)])
+def test_peers_beyond_the_first_cells_are_found(spark, visits, cell_points):
+    matrix = np.random.default_rng(1).normal(size=(1000, 10))
+    vectors = {f"p{number}": vector for number, vector in enumerate([*matrix, *matrix[:20]])}
+    points = spark.createDataFrame(pa.table({"id": list(vectors), "vector": [*vectors.values()]}))
+    nearest = nearest_neighbours(points, 7, cell_points=cell_points, visits=visits)
+    assert_rows(nearest, true_neighbours(vectors, 7))
+
+
 def test_full_reach_is_exact_with_copies_clumps_and_outliers(spark):
     generator = np.random.default_rng(1)
     matrix = np.concatenate(
