@@ -1,13 +1,14 @@
-"""A logistic classifier of single documents, from their style and from telling word stems."""
+"""A logistic classifier of single documents, from their style and from their word stems."""
 
 from math import log, prod
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.arrays import span_hashes
@@ -25,27 +26,43 @@ _STEM_BYTES = np.array([[4], [5], [6], [8], [64]])
 _CUES_PER_FAULT = 128
 _DENSITY_SCALE = 150
 _RIDGE = 0.05
+# The prior: one stem in a hundred tells of a fault, and the usual rate is worth two texts.
+_TELLING_ODDS = 0.01
+_PRIOR_TEXTS = 2
 
 
-class Classifier(NamedTuple):
-    """The hashes of the telling stems, and for each of ``FAULTS`` its weights and base rate."""
+class Stems(NamedTuple):
+    """All stems of the examples, as hashes. The ``cues`` have a feature each, the ``pooled`` share.
+
+    ``evidence`` has log odds by fault, view and pooled stem, and a last 0 for any other stem. The
+    first view is of all examples; two more leave out one without the fault, and one with it.
+    """
 
     cues: list[int]
+    pooled: pd.Index
+    evidence: np.ndarray
+
+
+class Classifier(NamedTuple):
+    """The stems that it knows, and for each of ``FAULTS`` its weights and base rate."""
+
+    stems: Stems
     weights: dict[str, np.ndarray]
     base_log_odds: dict[str, float]
 
     def log_odds(self, texts: Texts) -> dict[str, np.ndarray]:
         """For each fault, the log odds that each text has it."""
-        features = _features(texts, self.cues)
+        features = _features(texts, self.stems)
         return {fault: features @ weights for fault, weights in self.weights.items()}
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, *, max_labels: int = 10_000) -> Classifier:
     """Learn from the documents that ``labels`` marks as of good ``quality`` or ``toxic``, 0 or 1.
 
-    At most ``max_labels`` labelled ids are used, chosen by hash, and only their features are
-    collected. A null label teaches nothing about its fault; if an id is labelled twice, a fault
-    wins. Equal texts count once. Without labels the classifier finds no fault with any text.
+    At most ``max_labels`` labelled ids are used, chosen by hash, and only their features and the
+    counts of their stems are collected. A null label teaches nothing about its fault; if an id is
+    labelled twice, a fault wins. Equal texts count once. Without labels the classifier finds no
+    fault with any text.
     """
     marks = [F.max(F.expr(sign).cast("int")).alias(fault) for fault, sign in FAULTS.items()]
     marked = labels.groupBy("doc_id").agg(*marks).dropna(how="all", subset=list(FAULTS))
@@ -54,14 +71,17 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, *, max_labels: int = 10_0
     single = labelled.groupBy("doc_id", *FAULTS).agg(F.min("text").alias("text"))
     distinct = single.groupBy("text").agg(*(F.max(fault).alias(fault) for fault in FAULTS))
     with staged_briefly(distinct, "examples") as examples:
-        cues = _telling_stems(examples)
+        stems = _weighed_stems(examples)
 
         def describe(batch: pa.RecordBatch, texts: Texts) -> dict:
-            return {name: batch[name] for name in FAULTS} | {"row": list(_features(texts, cues))}
+            # An example is left out of its own evidence, or its rare stems would betray its label.
+            views = [batch[fault].fill_null(-1).to_numpy() + 1 for fault in FAULTS]
+            rows = list(_features(texts, stems, views))
+            return {name: batch[name] for name in FAULTS} | {"row": rows}
 
         schema = ", ".join([*(f"{fault} int" for fault in FAULTS), "row array<float>"])
         described = map_texts(examples, describe, schema).toArrow()
-    blank = _features(Texts([b""]), cues)
+    blank = _features(Texts([b""]), stems)
     weights, base_log_odds = {}, {}
     for fault in FAULTS:
         known = described.filter(described[fault].is_valid())
@@ -70,7 +90,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, *, max_labels: int = 10_0
         faulty = np.append(known[fault].to_numpy(), 0)
         weights[fault] = _logistic_fit(np.vstack([rows, blank]), faulty)
         base_log_odds[fault] = log((faulty.sum() + 0.5) / (len(faulty) - faulty.sum() + 0.5))
-    return Classifier(cues, weights, base_log_odds)
+    stems = stems._replace(evidence=stems.evidence[:, :1].copy())
+    return Classifier(stems, weights, base_log_odds)
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +103,8 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.broadcast_to(words.text_numbers(), ends.shape)[is_new], stems[is_new]
 
 
-def _telling_stems(examples: DataFrame) -> list[int]:
-    """The stems that go most clearly with a fault, if chance would hardly make any stem do so."""
+def _weighed_stems(examples: DataFrame) -> Stems:
+    """Make cues of the stems that go with a fault most clearly and beyond chance; pool the rest."""
     tallies = [(fault, tally) for fault in FAULTS for tally in ("sum", "count")]
     names = ["_".join(tally) for tally in tallies]
 
@@ -96,34 +117,57 @@ def _telling_stems(examples: DataFrame) -> list[int]:
 
     partial = map_texts(examples, count_terms, ", ".join(f"{n} long" for n in ("term", *names)))
     counted = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
-    cues = set()
-    with staged_briefly(counted, "terms") as terms:
-        by_chance = log(max(terms.count(), 1))
-        for fault, rate in zip(FAULTS, examples.agg(*map(F.avg, FAULTS)).first()):
-            if rate and rate < 1:
-                score = _surprise(F.col(f"{fault}_sum"), F.col(f"{fault}_count"), rate)
-                best = terms.where(score > by_chance).orderBy(score.desc(), "term")
-                cues.update(row.term for row in best.take(_CUES_PER_FAULT))
-    return sorted(cues)
-
-
-def _surprise(hits: Column, seen: Column, rate: float) -> Column:
-    """The log likelihood ratio of so many hits against the usual rate; null if they are fewer."""
-    misses = seen - hits
-    ratio = hits * F.log(hits / (seen * rate))
-    ratio += F.zeroifnull(misses * F.log(misses / (seen * (1 - rate))))
-    return F.when(hits > seen * rate, ratio)
-
-
-def _features(texts: Texts, cues: list[int]) -> np.ndarray:
-    """One row per text: how dense each telling stem is in it, its style, and a constant."""
-    text, terms = _terms(texts)
+    counts = counted.toArrow().sort_by("term")
+    terms = counts["term"].to_numpy()
+    is_cue, by_chance = np.zeros(len(terms), bool), log(max(len(terms), 1))
+    evidence = np.zeros((len(FAULTS), 3, len(terms)), np.float32)
+    for fault, rate, views in zip(FAULTS, examples.agg(*map(F.avg, FAULTS)).first(), evidence):
+        if rate and rate < 1:
+            hits = counts[f"{fault}_sum"].fill_null(0).to_numpy()
+            misses = counts[f"{fault}_count"].to_numpy() - hits
+            score = _surprise(hits, misses, rate)
+            best = np.argsort(-score, kind="stable")[:_CUES_PER_FAULT]
+            is_cue[best[score[best] > by_chance]] = True
+            views[0] = _shrunk_log_odds(hits, misses, rate)
+            views[1] = _shrunk_log_odds(hits, np.maximum(misses - 1, 0), rate)
+            views[2] = _shrunk_log_odds(np.maximum(hits - 1, 0), misses, rate)
+    evidence = np.pad(evidence[:, :, ~is_cue], [(0, 0), (0, 0), (0, 1)])
+    return Stems(terms[is_cue].tolist(), pd.Index(terms[~is_cue]), evidence)
+
+
+def _surprise(hits: np.ndarray, misses: np.ndarray, rate: float) -> np.ndarray:
+    """The log likelihood ratio of so many hits against the usual rate; 0 if they are fewer."""
+    seen = np.maximum(hits + misses, 1)
+    ratio = hits * np.log(np.maximum(hits, 1) / (seen * rate))
+    ratio += misses * np.log(np.maximum(misses, 1) / (seen * (1 - rate)))
+    return np.where(hits > seen * rate, ratio, 0)
+
+
+def _shrunk_log_odds(hits: np.ndarray, misses: np.ndarray, rate: float) -> np.ndarray:
+    """How far each stem moves the log odds of a fault, times the chance that it really does."""
+    odds = (hits + _PRIOR_TEXTS * rate) / (misses + _PRIOR_TEXTS * (1 - rate))
+    doubt = np.exp(-_surprise(hits, misses, rate)) / _TELLING_ODDS
+    return np.log(odds * (1 - rate) / rate) / (1 + doubt)
+
+
+def _features(texts: Texts, stems: Stems, views: list[np.ndarray] | None = None) -> np.ndarray:
+    """One row per text: how dense each cue and the pooled evidence are, its style, and a constant.
+
+    ``views`` tells for each fault and text which view of the evidence applies, if not the first.
+    """
+    (text, terms), cues = _terms(texts), stems.cues
     cue = pc.index_in(terms, pa.array(cues, pa.int64())).fill_null(len(cues)).to_numpy()
     shape = len(texts.sizes), len(cues) + 1
     counts = np.bincount(text * shape[1] + cue, minlength=prod(shape)).reshape(shape)
+    scale = _DENSITY_SCALE / (counts.sum(axis=1, keepdims=True) + 1)
     # Density rises steeply and then levels off: once in a long text may be chance, often is not.
-    density = np.tanh(_DENSITY_SCALE * counts[:, :-1] / (counts.sum(axis=1, keepdims=True) + 1))
-    return np.hstack([2 * density, _style(texts), np.ones((shape[0], 1))], dtype=np.float32)
+    density = np.tanh(scale * counts[:, :-1])
+    places, pooled = stems.pooled.get_indexer(terms), np.empty((shape[0], len(FAULTS)))
+    for fault, evidence in enumerate(stems.evidence):
+        view = views[fault][text] if views else 0
+        pooled[:, fault] = np.bincount(text, evidence[view, places], shape[0])
+    columns = [2 * density, scale * pooled, _style(texts), np.ones((shape[0], 1))]
+    return np.hstack(columns, dtype=np.float32)
 
 
 def _style(texts: Texts) -> np.ndarray:

@@ -1,11 +1,14 @@
 """The classifier by held-out labels, and the site priors on made-up sites."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from macroloom.llm.classifier import fit_classifier
 from macroloom.llm.documents import read_corpus
 from macroloom.llm.quality import drop_poor_quality, judge_quality, site_of
+from macroloom.llm.texts import Texts
 from tests.llm.corpus import CLASHING, frame, odd_rows, prose, unordered
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -35,6 +38,20 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, sample)
     assert kept[1, 0] > 0.98 and kept[0, 0] < 0.03 and kept[1, 1] < 0.05
 
 
+def test_weak_stems_catch_toxic_documents_in_a_language_with_few_labels(spark, sample):
+    docs, labels = (read_corpus(spark, sample("sf0.01"), name) for name in ("documents", "labels"))
+    labelled, seen, flagged = docs.join(labels, "doc_id").collect(), Counter(), Counter()
+    for fold in range(4):
+        learned = fit_classifier(docs, labels.where(f"doc_id % 4 != {fold}"))
+        held_out = [row for row in labelled if row.doc_id % 4 == fold]
+        log_odds = learned.log_odds(Texts([row.text.encode() for row in held_out]))["toxic"]
+        kinds = [row.lang if row.toxic else "harmless" for row in held_out]
+        seen.update(kinds)
+        flagged.update(kind for kind, odds in zip(kinds, log_odds) if odds > 0)
+    share = {kind: flagged[kind] / seen[kind] for kind in seen}
+    assert share["en"] > 0.85 and share["de"] >= 0.5 and share["harmless"] < 0.01
+
+
 def test_priors_follow_large_sites_and_shrink_sparse_ones(spark, classifier):
     sites = {
         **{f"https://www.good{n}.example/news/": (40, 2) for n in range(4)},
