@@ -19,13 +19,18 @@ from macroloom.sources.tables import table_path
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str, *, min_bytes: int = 400) -> DataFrame:
-    """Remove every long byte string that occurs twice, and report what each document loses."""
-    return remove_repeated_bytes(read_corpus(spark, data_dir), min_bytes=min_bytes).select(
+    """Remove every long byte string that occurs twice, and report what each document loses.
+
+    ``n_repeated`` counts the bytes in repeats of at least half that length, removed or not.
+    """
+    docs, half = read_corpus(spark, data_dir), (min_bytes + 1) // 2
+    return remove_repeated_bytes(docs, min_bytes=min_bytes, report_bytes=half).select(
         "doc_id",
         "n_bytes",
         _total_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _total_length("repeated").alias("n_repeated"),
     )
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.llm.anchors import Passages, passages_of, shared_anchors
@@ -40,11 +40,17 @@ _SAMPLES_PER_BUCKET = 32
 _MAX_OVERFILL = 6
 # ``before`` is stored backwards. The place breaks ties, so that splitters can part equal suffixes.
 _ORDER = ["after", "before", *KEY, "start"]
-_SPAN = f"{KEY_SCHEMA}, start long, end long"
+# A span is covered by repeated strings of ``window`` bytes.
+_SPAN = f"{KEY_SCHEMA}, start long, end long, window int"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, *, min_bytes: int = 400, bucket_size: int = 40_000, max_splitters: int = 32_768
+    docs: DataFrame,
+    *,
+    min_bytes: int = 400,
+    report_bytes: int | None = None,
+    bucket_size: int = 40_000,
+    max_splitters: int = 32_768,
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``min_bytes`` that also starts somewhere else.
 
@@ -53,25 +59,31 @@ def remove_repeated_bytes(
     Returns for each row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans and the ``kept``
     bytes; a cut can fall inside a character. Other columns are ignored, and no rows give no rows.
 
+    The maximal ``repeated`` spans follow the same rule with strings of ``report_bytes``, by default
+    ``min_bytes``. A lower value also shows the shared passages that are too short to be cut.
+
     A task sorts about ``bucket_size`` suffixes at a time, however often one string is repeated.
     At most ``max_splitters`` splitters are broadcast, of less than twice ``min_bytes`` each. If the
     ranges between them are then too large, each is dealt into several buckets by anchor.
     """
+    windows = _Windows(min_bytes if report_bytes is None else report_bytes, min_bytes)
+    if not 0 < windows.short <= windows.long:
+        raise ValueError("report_bytes must be from 1 to min_bytes")
 
     def cut(texts: Texts) -> tuple[Passages, np.ndarray]:
-        passages = _passages(texts, min_bytes)
+        passages = _passages(texts, windows)
         return passages, passages.end - passages.start
 
     texts = encoded(docs, *key_columns())
     anchors = staged(shared_anchors(texts, cut).drop("bytes"), "anchors")
     count = anchors.count()
     wanted = min(count // bucket_size, max_splitters)
-    splitters = _splitters(texts, anchors, min_bytes, wanted, count) if wanted else []
+    splitters = _splitters(texts, anchors, windows, wanted, count) if wanted else []
     parts = count // (bucket_size * (wanted + 1)) + 1
     dealer = docs.sparkSession.sparkContext.broadcast((splitters, parts))
 
     def deal_suffixes(batch: pa.RecordBatch, texts: Texts) -> dict:
-        return _dealt(batch, texts, min_bytes, _Dealer(*dealer.value))
+        return _dealt(batch, texts, windows, _Dealer(*dealer.value))
 
     found = arrow_schema(f"{_SPAN}, seam binary")
 
@@ -83,16 +95,16 @@ def remove_repeated_bytes(
         # An overfull bucket is sorted load by load, and any of its windows may be in another load.
         borders = _Dealer(*dealer.value).borders(key[0].as_py()) if len(first) == 1 else None
         for load in chain(first, loads):
-            for spans in _repeats(load, borders, min_bytes):
+            for spans in _repeats(load, borders, windows):
                 yield pa.record_batch({"seam": pa.nulls(len(spans["id"]))} | spans, found)
 
     suffix_schema = f"bucket int, after binary, before binary, {_SPAN}"
     suffixes = map_texts(_anchored(texts, anchors), deal_suffixes, suffix_schema)
     buckets = suffixes.repartitionById(_Dealer(splitters, parts).buckets, "bucket")
     spans = buckets.groupBy("bucket").applyInArrow(sort_bucket, f"{_SPAN}, seam binary")
-    removed = F.collect_list(F.struct("start", "end")).alias("removed")
-    listed = _across_borders(spans).groupBy(KEY).agg(removed)
-    schema = f"doc_id long, n_bytes long, removed {SPANS}, kept binary"
+    lists = _span_list(windows.long).alias("removed"), _span_list(windows.short).alias("repeated")
+    listed = _across_borders(spans).groupBy(KEY).agg(*lists)
+    schema = f"doc_id long, n_bytes long, removed {SPANS}, kept binary, repeated {SPANS}"
     return map_texts(texts.join(listed, KEY, "left"), _cut_spans, schema)
 
 
@@ -115,12 +127,28 @@ class _Dealer(NamedTuple):
         return [after for after, *rest in self.splitters[max(above - 1, 0) : above + 1] if rest]
 
 
-def _anchor_size(window: int) -> int:
-    return ceil(window / 2)
+class _Windows(NamedTuple):
+    """The sizes of the repeats to report and to cut. Windows with one start share their anchor."""
+
+    short: int
+    long: int
+
+    @property
+    def anchor_size(self) -> int:
+        """Smaller anchors lie further apart, so they shrink with the window, to a quarter of it."""
+        return max(self.short - self.long // 2, ceil(self.short / 4))
+
+    @property
+    def reach(self) -> int:
+        """How far before its anchor a window can start."""
+        return self.short - self.anchor_size
 
 
-def _passages(texts: Texts, window: int) -> Passages:
-    return passages_of(texts.bytes, texts.bounds, texts.sizes, window, _anchor_size(window))
+def _passages(texts: Texts, windows: _Windows) -> Passages:
+    """The passages of the short windows, lengthened to hold the long ones that start with them."""
+    found = passages_of(texts.bytes, texts.bounds, texts.sizes, windows.short, windows.anchor_size)
+    text_ends = (texts.bounds[:-1] + texts.sizes)[found.text]
+    return found._replace(end=np.minimum(found.end + windows.long - windows.short, text_ends))
 
 
 def _anchor_lists(anchors: DataFrame) -> DataFrame:
@@ -132,7 +160,7 @@ def _anchored(texts: DataFrame, anchors: DataFrame) -> DataFrame:
 
 
 def _splitters(
-    texts: DataFrame, anchors: DataFrame, window: int, wanted: int, count: int
+    texts: DataFrame, anchors: DataFrame, windows: _Windows, wanted: int, count: int
 ) -> list[tuple]:
     """At most ``wanted`` evenly spaced suffixes of a sample, as tuples that compare like suffixes.
 
@@ -143,7 +171,7 @@ def _splitters(
     chosen = broadcast_if_small(_anchor_lists(anchors.sample(share, seed=0)))
 
     def sample_suffixes(batch: pa.RecordBatch, texts: Texts) -> dict:
-        passages = _passages(texts, window)
+        passages = _passages(texts, windows)
         passages = passages.where(passages.has_anchor_in(batch["anchors"]))
         number = {pair: n for n, pair in enumerate(zip(passages.text, passages.anchor))}
         lists = batch["anchors"].to_pylist()
@@ -156,7 +184,7 @@ def _splitters(
     spaced = number_rows(sample, _ORDER).where(F.col("place") % step == 0)
     splitters, previous = [], None
     for suffix in sorted(map(tuple, spaced.select(_ORDER).collect())):
-        anchor = suffix[0][: _anchor_size(window)]
+        anchor = suffix[0][: windows.anchor_size]
         splitters.append(suffix if anchor == previous else (anchor,))
         previous = anchor
     return splitters
@@ -170,64 +198,73 @@ def _suffixes(batch: pa.RecordBatch, texts: Texts, passages: Passages) -> Iterat
         yield data[at:end], data[start:at][::-1], *keys[text], start - origins[text]
 
 
-def _dealt(batch: pa.RecordBatch, texts: Texts, window: int, dealer: _Dealer) -> dict:
+def _dealt(batch: pa.RecordBatch, texts: Texts, windows: _Windows, dealer: _Dealer) -> dict:
     """The distinct suffixes of a batch with their buckets, and spans that need no sorting.
 
     Equal passages within the batch, as in periodic text, are repeats already. Their spans travel
     without bytes, and one of them is sorted for the sake of the other batches.
     """
-    passages = _passages(texts, window)
+    passages = _passages(texts, windows)
     passages = passages.where(passages.has_anchor_in(batch["anchors"]))
     first, rows, repeated = {}, [], np.zeros(len(passages.text), bool)
     for number, suffix in enumerate(_suffixes(batch, texts, passages)):
         earliest = first.setdefault(suffix[:2], number)
         if earliest == number:
-            rows.append((dealer.bucket(suffix, passages.anchor[number]), *suffix, None))
+            rows.append((dealer.bucket(suffix, passages.anchor[number]), *suffix, None, None))
         else:
             repeated[earliest] = repeated[number] = True
-    starts, ends = merged(passages.start[repeated], passages.end[repeated])
-    for text, start, end in zip(owners(texts.bounds, starts), starts, ends):
-        key, origin = tuple(batch[name][text].as_py() for name in KEY), texts.bounds[text]
-        rows.append((hash(key) % dealer.buckets, None, None, *key, start - origin, end - origin))
-    return {name: [row[n] for row in rows] for n, name in enumerate(["bucket", *_ORDER, "end"])}
-
-
-def _repeats(rows: pa.RecordBatch, borders: list[bytes] | None, window: int) -> Iterator[dict]:
+    for window in set(windows):
+        settled = passages.where(repeated & (passages.end - passages.start >= window))
+        starts, ends = merged(settled.start, settled.end)
+        for text, start, end in zip(owners(texts.bounds, starts), starts, ends):
+            key, origin = tuple(batch[name][text].as_py() for name in KEY), texts.bounds[text]
+            span = *key, start - origin, end - origin, window
+            rows.append((hash(key) % dealer.buckets, None, None, *span))
+    names = ["bucket", *_ORDER, "end", "window"]
+    return {name: [row[n] for row in rows] for n, name in enumerate(names)}
+
+
+def _repeats(
+    rows: pa.RecordBatch, borders: list[bytes] | None, windows: _Windows
+) -> Iterator[dict]:
     """The repeated spans of one bucket, and a digest of each window that ties with a border.
 
     A window that starts ``back`` bytes before its anchor equals another if both suffixes share an
     interval of the sorted array at the remaining depth, and share the bytes before them too.
-    Without ``borders`` every window gets a digest.
+    Without ``borders`` every window gets a digest. That depends on ``back``, so that a short window
+    which lies in two passages does not match itself.
     """
     settled = rows.filter(rows["after"].is_null())
-    yield {name: settled[name] for name in (*KEY, "start", "end")}
+    yield {name: settled[name] for name in (*KEY, "start", "end", "window")}
     rows = rows.filter(rows["after"].is_valid())
     afters, befores = rows["after"].to_pylist(), rows["before"].to_pylist()
-    after, before = SortedStrings(afters, window), SortedStrings(befores, window // 2)
+    after, before = SortedStrings(afters, windows.long), SortedStrings(befores, windows.reach)
     at = rows["start"].to_numpy() + before.sizes
-    tied = np.full(len(rows), window if borders is None else 0)
+    tied = np.full(len(rows), windows.long if borders is None else 0)
     for border in borders or ():
         tied = np.maximum(tied, after.common_with(border))
 
-    def spans(chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
-        return {name: rows[name].take(chosen) for name in KEY} | {"start": starts, "end": ends}
-
-    left, right = np.zeros((2, len(rows)), np.int64)
-    for back in range(window - _anchor_size(window) + 1):
-        able = np.flatnonzero((before.sizes >= back) & (after.sizes >= window - back))
-        windows = after.classes(window - back)[able] * len(rows) + before.classes(back)[able]
-        distinct = np.unique_all(windows)
-        repeated = able[distinct.counts[distinct.inverse_indices] > 1]
-        left[repeated], right[repeated] = back, np.maximum(right[repeated], window - back)
-        witnesses = able[distinct.indices]
-        witnesses = witnesses[tied[witnesses] >= window - back]
-        if len(witnesses):
-            contents = (befores[n][:back][::-1] + afters[n][: window - back] for n in witnesses)
-            seams = [blake2b(content, digest_size=16).digest() for content in contents]
-            starts = at[witnesses] - back
-            yield spans(witnesses, starts, starts + window) | {"seam": seams}
-    chosen = np.flatnonzero(right)
-    yield spans(chosen, (at - left)[chosen], (at + right)[chosen])
+    def spans(chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int) -> dict:
+        keys = {name: rows[name].take(chosen) for name in KEY}
+        return keys | {"start": starts, "end": ends, "window": np.full(len(chosen), window)}
+
+    for window in set(windows):
+        left, right = np.zeros((2, len(rows)), np.int64)
+        for back in range(windows.reach + 1):
+            able = np.flatnonzero((before.sizes >= back) & (after.sizes >= window - back))
+            classes = after.classes(window - back)[able] * len(rows) + before.classes(back)[able]
+            distinct = np.unique_all(classes)
+            repeated = able[distinct.counts[distinct.inverse_indices] > 1]
+            left[repeated], right[repeated] = back, np.maximum(right[repeated], window - back)
+            witnesses = able[distinct.indices]
+            witnesses = witnesses[tied[witnesses] >= window - back]
+            if len(witnesses):
+                strings = (befores[n][:back][::-1] + afters[n][: window - back] for n in witnesses)
+                salt, starts = back.to_bytes(8), at[witnesses] - back
+                seams = [blake2b(string, digest_size=16, salt=salt).digest() for string in strings]
+                yield spans(witnesses, starts, starts + window, window) | {"seam": seams}
+        chosen = np.flatnonzero(right)
+        yield spans(chosen, (at - left)[chosen], (at + right)[chosen], window)
 
 
 def _across_borders(spans: DataFrame) -> DataFrame:
@@ -237,14 +274,20 @@ def _across_borders(spans: DataFrame) -> DataFrame:
     return spans.withColumn("buckets", buckets).where("seam is null or buckets > 1")
 
 
+def _span_list(window: int) -> Column:
+    return F.collect_list(F.when(F.col("window") == window, F.struct("start", "end")))
+
+
 def _cut_spans(batch: pa.RecordBatch, texts: Texts) -> dict:
     starts, ends = merged(*flat_spans(batch["removed"], texts.bounds))
     gone = covered(starts, ends, len(texts.bytes))
     gone[texts.bounds[1:] - 1] = True
     lost = offsets(ends - starts)[np.searchsorted(starts, texts.bounds)]
+    repeated = merged(*flat_spans(batch["repeated"], texts.bounds))
     return {
         "doc_id": batch["doc_id"],
         "n_bytes": texts.sizes,
         "removed": span_lists(starts, ends, texts.bounds),
         "kept": sliced(texts.bytes[~gone], offsets(texts.sizes) - lost),
+        "repeated": span_lists(*repeated, texts.bounds),
     }

@@ -14,7 +14,9 @@ from macroloom.storage.workspace import staged
 from tests.llm.corpus import frame, odd_rows, prose, unordered
 
 COLUMNS = {
-    jobs.suffix_array_dedup: "n_bytes long, n_removed long, n_spans long, kept_sha256 string",
+    jobs.suffix_array_dedup: (
+        "n_bytes long, n_removed long, n_spans long, kept_sha256 string, n_repeated long"
+    ),
     jobs.best_fit_packing: (
         "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     ),
@@ -72,7 +74,10 @@ def test_digests_of_a_null_and_a_known_text(spark, corpus):
     def rows(job) -> list[tuple]:
         return [row[1:] for row in sorted(job(spark, folder).collect())]
 
-    assert rows(jobs.suffix_array_dedup) == [(0, 0, 0, digest("")), (434, 401, 1, digest(start))]
+    assert rows(jobs.suffix_array_dedup) == [
+        (0, 0, 0, digest(""), 0),
+        (434, 401, 1, digest(start), 401),
+    ]
     assert rows(jobs.personal_data_scan) == [
         (0, 0, 0, 0, digest(""), ""),
         (1, 0, 0, 0, digest("email:2:13"), "email:2:13,secret:23:31"),
@@ -83,6 +88,15 @@ def test_digests_of_a_null_and_a_known_text(spark, corpus):
     assert sharded == [(8, 0, "bytes"), (442, crc32(text.encode()), "bytes")]
 
 
+def test_a_shared_passage_too_short_to_remove_is_counted_and_kept(spark, corpus):
+    passage = prose(1, 51)
+    texts = [f"<{passage}>", f"({passage})", prose(2, 200)]
+    folder = corpus(documents=[(n, text, "en", "web", 0) for n, text in enumerate(texts)])
+    rows = sorted(jobs.suffix_array_dedup(spark, folder).collect())
+    assert [(row.n_removed, row.kept_sha256) for row in rows] == [(0, digest(t)) for t in texts]
+    assert [row.n_repeated for row in rows] == [len(passage.encode())] * 2 + [0]
+
+
 def test_substring_dedup_equals_its_definition(spark, sample):
     database = duckdb.connect()
     database.read_parquet(f"{sample('sf0.01')}/documents.parquet").create_view("documents")
